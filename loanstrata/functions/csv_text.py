@@ -1,0 +1,53 @@
+"""Records and fields of CSV text that is held in a column.
+
+Spark's CSV source maps the files of one scan to one header by position, and ``from_csv`` needs the number
+of fields in advance. Landing files each have a header of their own, so they are taken apart here.
+
+Commas divide fields, and LF or CRLF ends a record. A field that opens with a double quote may hold commas,
+line breaks and doubled quotes. A byte-order mark and empty lines do not count.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Field values that spreadsheets, databases and data-frame tools write for a missing value.
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+# Every repetition is possessive, so matching needs no stack however long a field is.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+
+def _content(text: Column) -> Column:
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def fields(record: Column) -> Column:
+    """The fields of one record, unquoted but otherwise as written."""
+    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+
+
+def header(text: Column) -> Column:
+    """The first record of a file, or null if it has none."""
+    return F.regexp_substr(_content(text), F.lit(_RECORD))
+
+
+def records(text: Column) -> Column:
+    """All records of a file after its header, each as one piece of text."""
+    return F.filter(F.regexp_extract_all(_content(text), F.lit(_RECORD), 0), lambda _, line: line > 0)
+
+
+def missing_to_null(field: Column) -> Column:
+    """The field, or null if it is exactly one of the :data:`MISSING_TOKENS`."""
+    return F.when(~field.isin(*MISSING_TOKENS), field)
