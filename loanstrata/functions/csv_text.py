@@ -39,8 +39,9 @@ def fields(record: Column) -> Column:
 
 
 def header(text: Column) -> Column:
-    """The first record of a file, or null if it has none."""
-    return F.regexp_substr(_content(text), F.lit(_RECORD))
+    """The fields of a file's first record; none if the file is empty."""
+    first_record = F.array_remove(F.array(F.regexp_extract(_content(text), _RECORD, 0)), "")
+    return F.flatten(F.transform(first_record, fields))
 
 
 def records(text: Column) -> Column:

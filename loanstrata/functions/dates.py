@@ -35,9 +35,9 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(run_clock(moment).isoformat()).cast("timestamp_ntz")
 
 
-def batch_time() -> Column:
-    """The UTC time of a stream's micro-batch. A batch that is replayed after a failure keeps its time."""
-    return F.expr("timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01')")
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone as a zone-less one in UTC, whatever the session's time zone is."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
 def days(count: int) -> Column:
@@ -46,5 +46,5 @@ def days(count: int) -> Column:
 
 
 def days_between(start: Column, end: Column) -> Column:
-    """The days of 24 hours from one timestamp to another, as a decimal that keeps every microsecond."""
-    return (end - start).cast("decimal(20, 6)") / 86_400
+    """The days of 24 hours from one timestamp to another, with their fraction."""
+    return (end - start).cast("decimal(18, 6)").cast("double") / 86_400

@@ -13,6 +13,7 @@ Losses are discounted at the loan's own rate. A cured loan may default again.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +42,14 @@ LONGEST_LIFE, ASSUMED_LIFE = 360, 36
 _PERFORMING, _DEFAULTED, _OPEN = slice(0, 2), slice(2, 4), slice(0, 4)
 # A segment's moves are blended with this many moves at the rates of the whole book.
 _PRIOR_MOVES = 20
-_CURVE_SCHEMA = (
-    "risk_segment string, curve_state string, loss_given_default double, "
-    "default_within array<double>, loss_in_month array<double>"
+_CURVE_SCHEMA = pa.schema(
+    {
+        "risk_segment": pa.string(),
+        "curve_state": pa.string(),
+        "loss_given_default": pa.float64(),
+        "default_within": pa.list_(pa.float64()),
+        "loss_in_month": pa.list_(pa.float64()),
+    }
 )
 
 
@@ -54,7 +60,7 @@ class LossModel:
     chances: dict[str | None, np.ndarray]
     exposure_growth: float
 
-    def curves(self) -> list[tuple]:
+    def curves(self) -> pa.Table:
         """Per segment and open state: the loss given default, and two curves over the months ahead."""
         rows = []
         for segment, chances in self.chances.items():
@@ -69,7 +75,7 @@ class LossModel:
                 (segment, state, float(given_default[at]), default_within[:, at].tolist(), losses[:, at].tolist())
                 for at, state in enumerate(STATES[_OPEN])
             ]
-        return rows
+        return pa.table(list(zip(*rows, strict=True)), schema=_CURVE_SCHEMA)
 
 
 def _powers(matrix: np.ndarray) -> np.ndarray:
@@ -142,7 +148,7 @@ def loan_losses(loans: DataFrame, regions: DataFrame, model: LossModel) -> DataF
             "months_left": F.greatest(F.least(life, F.lit(LONGEST_LIFE)), F.lit(1)).cast("int"),
         }
     )
-    curves = loans.sparkSession.createDataFrame(model.curves(), _CURVE_SCHEMA)
+    curves = loans.sparkSession.createDataFrame(model.curves())
     modelled = left_lookup(described, curves, "risk_segment", F.col("state") == F.col("curve_state"))
 
     def add_month(loss: Column, month: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanstrata.functions.dates import in_utc
 from loanstrata.functions.parsing import finite, parse_as, parse_number, parse_timestamp
 from loanstrata.functions.text import is_blank, normalize_name, quoted
 from loanstrata.operators.profile import TypeRules, infer_types
@@ -112,6 +113,5 @@ def coerce_timestamps(table: DataFrame, columns: Sequence[str]) -> DataFrame:
             continue
         value = F.col(quoted(field.name))
         has_zone = field.dataType == T.TimestampType()
-        text = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSxxx") if has_zone else value.cast("string")
-        coerced[field.name] = parse_timestamp(text)
+        coerced[field.name] = in_utc(value) if has_zone else parse_timestamp(value.cast("string"))
     return table.withColumns(coerced)

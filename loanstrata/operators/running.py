@@ -21,8 +21,8 @@ from pyspark.sql.types import ArrayType
 
 from loanstrata.sources.scratch import materialize
 
-# The number of a row's slice, rising with the order; null in a group that was left whole.
-SLICE = "_slice"
+# Whether a row's group was cut, and if so the number of its slice, which rises with the order.
+_IS_CUT, _SLICE = "_is_cut", "_slice"
 
 MAX_SLICES = 16_384
 _SLICES_PER_TASK = 16
@@ -36,7 +36,7 @@ def slice_groups(
     tie_order: Sequence[str] | None = None,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the :data:`SLICE` column for groups of equal ``keys``, ascending in ``order`` with nulls first.
+    """Mark the slices of the groups of equal ``keys``, ascending in ``order`` with nulls first.
 
     Rows that are equal in ``order`` share a slice, unless ``tie_order`` lists the remaining sort columns
     (if any). Then a run of ties that outgrows a slice is cut as well, even between identical rows.
@@ -50,11 +50,15 @@ def slice_groups(
         columns += [*tie_order, "_lot"]
         cuts = _cut_points(rows, keys, columns)
 
-    as_json = "[" + ",".join(cut.point for cut in cuts) + "]"
-    points = F.sort_array(F.from_json(F.lit(as_json), ArrayType(rows.select(*columns).schema)))
     is_cut = _group_hash(keys).isin(sorted({cut.group for cut in cuts}))
-    number = _count_at_most(points, len(cuts), F.struct(*columns))
-    return rows.withColumn(SLICE, F.when(is_cut, number)).drop("_lot")
+    rows = rows.withColumns({_IS_CUT: is_cut, _SLICE: F.when(is_cut, 0), "_point": F.struct(*columns)})
+    point_list = ArrayType(rows.schema["_point"].dataType)
+    # A binary search among the cuts, unrolled into one projection per level so that it is compiled.
+    for level in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(cut.point for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), point_list), _SLICE)
+        rows = rows.withColumn(_SLICE, F.expr(f"2 * {_SLICE}") + F.when(middle <= F.col("_point"), 1).otherwise(0))
+    return rows.drop("_point", "_lot")
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> list[Row]:
@@ -77,16 +81,6 @@ def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _count_at_most(points: Column, size: int, value: Column) -> Column:
-    """How many of the sorted ``points`` are at most ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in range(max(size.bit_length(), 1) - 1, -1, -1)])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(points, found + stride - 1) <= value, found + stride).otherwise(found),
-    )
-
-
 @dataclass(frozen=True)
 class Fold:
     """A way to reduce a run of values that can be done piecewise. Null stands for the empty run."""
@@ -136,26 +130,26 @@ def after(fold: Fold, value: Column) -> Running:
 def with_running(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates to the result of :func:`slice_groups`. ``order`` is the full sort order."""
     summaries = (
-        sliced.where(F.col(SLICE).isNotNull())
-        .groupBy(F.struct(F.struct(F.lit(0), *keys).alias("group"), SLICE).alias("_of"))
+        sliced.where(_IS_CUT)
+        .groupBy(F.struct(F.struct(F.lit(0), *keys).alias("group"), _SLICE).alias("_of"))
         .agg(*(running.summary(order).alias(name) for name, running in columns.items()))
     )
     among_slices = Window.partitionBy("_of.group")
     carried = summaries.select(
         "_of",
         F.struct(
-            *(run.over(F.col(name), among_slices, [f"_of.{SLICE}"]).alias(name) for name, run in columns.items())
+            *(run.over(F.col(name), among_slices, [f"_of.{_SLICE}"]).alias(name) for name, run in columns.items())
         ).alias("_far"),
     )
 
-    within_slice = Window.partitionBy(*keys, SLICE)
+    within_slice = Window.partitionBy(*keys, _SLICE)
     local = sliced.withColumns({name: run.over(run.value, within_slice, order) for name, run in columns.items()})
-    same_slice = [F.col(SLICE) == F.col(f"_of.{SLICE}")]
+    same_slice = [F.col(_SLICE) == F.col(f"_of.{_SLICE}")]
     same_slice += [F.col(key).eqNullSafe(F.col(f"_of.group.{key}")) for key in keys]
     # Each cut point adds at most two summary rows, so MAX_SLICES bounds the broadcast.
     joined = local.join(F.broadcast(carried), same_slice, "left")
     whole = {name: run.fold.join(F.col(name), F.col(f"_far.{name}")) for name, run in columns.items()}
-    return joined.withColumns(whole).drop("_of", "_far")
+    return joined.withColumns(whole).drop("_of", "_far", _IS_CUT, _SLICE)
 
 
 def with_position(
@@ -166,4 +160,4 @@ def with_position(
     nulls_last = [column for pair in zip(flags, order, strict=True) for column in pair]
     sliced = slice_groups(rows.withColumns(flags), keys, nulls_last[:4], tie_order=nulls_last[4:])
     counted = with_running(sliced, keys, nulls_last, _earlier=before(SUM, F.lit(1)))
-    return counted.withColumn(name, F.coalesce("_earlier", F.lit(0)) + 1).drop("_earlier", SLICE, *flags)
+    return counted.withColumn(name, F.coalesce("_earlier", F.lit(0)) + 1).drop("_earlier", *flags)

@@ -12,8 +12,9 @@ from loanstrata.plans.gold import build_marts
 from loanstrata.plans.report import write_report
 from loanstrata.plans.silver import clean
 from loanstrata.schema import COHORT_MART, INGEST_TYPES
-from loanstrata.session import side_by_side
+from loanstrata.session import preferred_settings, side_by_side
 from loanstrata.sources.extract import RUN_TIME, Extract
+from loanstrata.sources.landing import MANY_SMALL_FILES
 from loanstrata.sources.tables import read_table
 
 
@@ -33,7 +34,8 @@ def run_all_layers(
             raise FileNotFoundError(f"No CSV files in {lake.landing(source)}")
         clean(spark, lake, source, moment.date(), rules)
 
-    side_by_side(spark, load, INGEST_TYPES)
+    with preferred_settings(spark, MANY_SMALL_FILES):
+        side_by_side(spark, load, INGEST_TYPES)
     build_marts(spark, lake)
     return write_report(spark, lake, moment)
 

@@ -23,8 +23,9 @@ from loanstrata.schema import (
     REGIONS,
     ddl,
 )
+from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import RUN_TIME, Extract, restore_landing
-from loanstrata.sources.landing import read_landing
+from loanstrata.sources.landing import MANY_SMALL_FILES, read_landing
 from loanstrata.sources.tables import is_stream_sink, read_drifting_table, read_table, replace_partitions
 
 log = logging.getLogger(__name__)
@@ -52,12 +53,13 @@ def ingest(spark: SparkSession, lake: Lake, source: str, ingest_type: str, run_t
     """
     if is_stream_sink(spark, lake.bronze(source)):
         raise FileExistsError(f"{lake.bronze(source)} belongs to a streaming ingest")
-    records = read_landing(spark, lake.landing(source))
-    if records is None:
-        log.info("No CSV files to ingest for %s", source)
-        return False
-    rows = with_lineage(records, source, ingest_type, timestamp(run_clock(run_time)))
-    replace_partitions(rows, lake.bronze(source), PARTITION)
+    with preferred_settings(spark, MANY_SMALL_FILES):
+        records = read_landing(spark, lake.landing(source))
+        if records is None:
+            log.info("No CSV files to ingest for %s", source)
+            return False
+        rows = with_lineage(records, source, ingest_type, timestamp(run_clock(run_time)))
+        replace_partitions(rows, lake.bronze(source), PARTITION)
     return True
 
 

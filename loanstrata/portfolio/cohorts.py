@@ -11,7 +11,7 @@ from loanstrata.operators.events import enrich, latest_versions, without_provena
 from loanstrata.operators.pick import ranking
 from loanstrata.operators.union import union_by_name
 from loanstrata.plans.gold import cohort_measures, cohort_metrics
-from loanstrata.schema import COHORT_KEYS
+from loanstrata.schema import COHORT_KEYS, REGION_ATTRIBUTES
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.tables import store
 
@@ -24,11 +24,50 @@ _SKETCH_BITS = 14
 def subtotals(events: DataFrame, regions: DataFrame) -> DataFrame:
     """The cohort measures for every subset of the cohort keys; ``grain`` names the subset.
 
-    Distinct loans and rates cannot be added up from the mart's rows, so they are computed from the events.
+    Distinct loans and rates cannot be added up from the mart's rows. A cube over the events would shuffle
+    each of them eight times, so they are first reduced: to sums per cohort, and to each loan's months.
     """
-    grain = names_that_hold({name: F.grouping(name) == 0 for name in COHORT_KEYS})
-    cube = enrich(events, regions).cube(*COHORT_KEYS).agg(grain.alias("grain"), *cohort_measures())
-    return cube.replace("", "total", "grain").selectExpr("grain", "* EXCEPT (grain)")
+    enriched = enrich(events, regions)
+    sums = enriched.groupBy(*COHORT_KEYS).agg(
+        F.count("*").alias("events"),
+        F.count_if("is_in_default").alias("defaults"),
+        F.sum("outstanding_balance").alias("balance"),
+        F.sum("balance_at_risk").alias("risk"),
+        F.sum(F.col("days_past_due").cast("double")).alias("days"),
+        F.count("days_past_due").alias("with_days"),
+    )
+    months = enriched.groupBy("loan_id", *REGION_ATTRIBUTES).agg(F.collect_set("cohort_month").alias("months"))
+    loans = (
+        _with_and_without(months.where(F.isnotnull("loan_id")), REGION_ATTRIBUTES)
+        .groupBy("loan_id", *REGION_ATTRIBUTES, *(f"by_{key}" for key in REGION_ATTRIBUTES))
+        .agg(F.array_distinct(F.flatten(F.collect_list("months"))).alias("months"))
+        .withColumn("cohort_month", F.explode(F.array_append("months", F.lit(None).cast("string"))))
+        .withColumn("by_cohort_month", F.isnotnull("cohort_month"))
+    )
+
+    flags = {key: F.col(f"by_{key}") for key in COHORT_KEYS}
+    totals = (
+        _with_and_without(sums, COHORT_KEYS)
+        .unionByName(loans, allowMissingColumns=True)
+        .groupBy(*flags.values(), *COHORT_KEYS)
+        .agg(
+            F.count("loan_id").alias("loans"),
+            total("balance").alias("total_balance"),
+            total("risk").alias("balance_at_risk"),
+            F.try_divide(F.sum("days"), F.sum("with_days")).alias("avg_dpd"),
+            (F.sum("defaults") / F.sum("events")).alias("default_rate"),
+        )
+    )
+    grain = F.coalesce(F.nullif(names_that_hold(flags), F.lit("")), F.lit("total"))
+    return totals.select(grain.alias("grain"), *totals.columns[len(flags) :])
+
+
+def _with_and_without(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once per subset of the keys. A key outside the subset is null, and its ``by_<key>`` false."""
+    for key in keys:
+        rows = rows.withColumn(f"by_{key}", F.explode(F.lit([True, False])))
+        rows = rows.withColumn(key, F.when(F.col(f"by_{key}"), F.col(key)))
+    return rows
 
 
 def loan_sketches(events: DataFrame, regions: DataFrame) -> DataFrame:

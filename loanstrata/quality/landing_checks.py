@@ -26,7 +26,7 @@ def header_spellings(files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("files"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
     )
     names = (
-        headers.withColumn("raw_name", F.explode(F.array_distinct(csv_text.fields(F.col("header")))))
+        headers.withColumn("raw_name", F.explode(F.array_distinct("header")))
         .where(F.col("raw_name") != "")
         .groupBy("raw_name", normal_name("raw_name").alias("column_name"))
         .agg(
@@ -49,12 +49,11 @@ def validate_files(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
     # Only a digest of the content goes on to the search for copies.
     measured = materialize(
         files.where(is_csv_file())
-        .withColumn("header", csv_text.header(text))
         .select(
             "file_name",
             "arrived_at",
             F.sha2(text, 256).alias("digest"),
-            F.coalesce(column_names(F.col("header")), F.array()).alias("names"),
+            column_names(csv_text.header(text)).alias("names"),
             F.transform(csv_text.records(text), lambda record: F.size(csv_text.fields(record))).alias("widths"),
         )
         .select(

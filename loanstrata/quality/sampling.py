@@ -51,7 +51,8 @@ def _lowest_lots(ticket: Column, copies: Column, size: int) -> Column:
     def lot(rank: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), rank), F.lit(0.0), lambda lower, step: lower + gap(step))
 
-    return F.transform(F.sequence(F.lit(1), F.least(copies, F.lit(size))), lot)
+    several = F.transform(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int")), lot)
+    return F.when(copies == 1, F.array(gap(F.lit(1)))).otherwise(several)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 0) -> DataFrame:

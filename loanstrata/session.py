@@ -25,14 +25,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config(map=settings or {})
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_missing(spark)
+    _set_missing(spark, {})
     return spark
 
 
 @contextmanager
-def preferred_settings(spark: SparkSession) -> Iterator[None]:
+def preferred_settings(spark: SparkSession, further: dict[str, str] | None = None) -> Iterator[None]:
     """Fill in, for the length of the block, the settings that someone else's session leaves open."""
-    added = _set_missing(spark)
+    added = _set_missing(spark, further or {})
     try:
         yield
     finally:
@@ -40,9 +40,9 @@ def preferred_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _set_missing(spark: SparkSession) -> list[str]:
+def _set_missing(spark: SparkSession, further: dict[str, str]) -> list[str]:
     cores = str(spark.sparkContext.defaultParallelism)
-    preferred = {
+    preferred = further | {
         # No event is ever too late, so streaming state never expires and has to live off the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +63,9 @@ class KeyedTable:
             self._create(newest, rows)
             return
 
-        def merge(stored: DataFrame, bucket: Column) -> DataFrame:
+        def merge(stored: DataFrame, layout: dict) -> DataFrame:
             # At most two rows per key are left, so one shuffle both pairs them and lays out the files.
-            both = stored.unionByName(newest).withColumn(BUCKET, bucket)
+            both = stored.unionByName(newest).withColumn(BUCKET, self._bucket(layout))
             return pick(both.repartitionByRange(BUCKET, self.key), [BUCKET, self.key])
 
         self._rewrite_buckets(rows, merge)
@@ -77,10 +79,10 @@ class KeyedTable:
             self._create(rows, scope)
             return
 
-        def merge(stored: DataFrame, bucket: Column) -> DataFrame:
+        def merge(stored: DataFrame, layout: dict) -> DataFrame:
             in_scope = F.col(self.key).eqNullSafe(F.col("_key")) & condition
             kept = stored.join(scope.withColumnRenamed(self.key, "_key"), in_scope, "left_anti")
-            return kept.unionByName(rows).withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+            return self._by_bucket(kept.unionByName(rows), layout)
 
         self._rewrite_buckets(scope, merge)
 
@@ -88,21 +90,29 @@ class KeyedTable:
         if StoragePath(self.spark, self.path).glob("*.parquet"):
             raise FileExistsError(f"{self.path} holds a table that is not kept by key")
         buckets = self.buckets or self.spark.sparkContext.defaultParallelism
-        places = keys.select(self._place(rows.schema).alias("place")).distinct()
-        low, high = places.approxQuantile("place", [0.25, 0.75], 0.01) or (0, 0)
         layout = {
-            "width": min(max(int(2 * (high - low) / buckets), 1), 2**62),
+            "width": min(max(int(self._key_span(keys) / buckets), 1), 2**62),
             "buckets": buckets * _ROOM_TO_GROW,
             "schema": rows.schema.jsonValue(),
         }
-        replace_table(rows.withColumn(BUCKET, self._bucket(layout)).hint("rebalance", BUCKET), self.path, BUCKET)
+        replace_table(self._by_bucket(rows, layout), self.path, BUCKET)
         self._layout_file().write_json(layout)
 
-    def _rewrite_buckets(self, keys: DataFrame, merge: Callable[[DataFrame, Column], DataFrame]) -> None:
+    def _key_span(self, keys: DataFrame) -> float:
+        """The range that the keys cover, judged by their typical density, which outliers do not move."""
+        places = keys.select(self._place(keys.schema).alias("place"))
+        marks = places.approxQuantile("place", [part / 16 for part in range(17)], 0.005)
+        gaps = [high - low for low, high in pairwise(marks) if high > low]
+        return median(gaps) * len(gaps) if gaps else 0
+
+    def _by_bucket(self, rows: DataFrame, layout: dict) -> DataFrame:
+        return rows.withColumn(BUCKET, self._bucket(layout)).hint("rebalance", layout["buckets"], BUCKET)
+
+    def _rewrite_buckets(self, keys: DataFrame, merge: Callable[[DataFrame, dict], DataFrame]) -> None:
         finish_rewrites(self.spark, self.path)
         layout = self._layout_file().read_json()
         if touched := self._touched(layout, keys):
-            rewrite(merge(self._scan(layout, touched), self._bucket(layout)), self.path, BUCKET, touched)
+            rewrite(merge(self._scan(layout, touched), layout), self.path, BUCKET, touched)
 
     def _touched(self, layout: dict, keys: DataFrame) -> list[int]:
         return [row[0] for row in keys.select(self._bucket(layout)).distinct().collect()]

@@ -4,21 +4,30 @@ A file counts if it lies directly in the folder and its name ends in ``.csv``. A
 names that begin with ``.`` or ``_`` are taken for unfinished files and skipped.
 """
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from loanstrata.functions import csv_text
+from loanstrata.functions.dates import in_utc
 from loanstrata.functions.text import normal_name, quoted
 from loanstrata.schema import LINEAGE_COLUMNS
 from loanstrata.sources.files import StoragePath
+from loanstrata.sources.task_files import csv_headers
 
 CSV_SUFFIX = ".csv"
+# A larger file is not held in memory, but streamed through Spark's CSV reader.
+WHOLE_FILE_BYTES = 32 << 20
+# By default a task gets 32 files at most, however small they are, and every task writes a file of its own.
+MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
+
+_CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"'}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_TASK_BYTES = 512 << 20
 
 
 def is_csv_file() -> Column:
@@ -27,52 +36,63 @@ def is_csv_file() -> Column:
 
 
 def landing_files(spark: SparkSession, folder: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-    """One row per CSV file of a folder: ``file_name``, ``arrived_at`` and ``csv_text``."""
+    """One row per CSV file of a folder: ``file_name``, ``arrived_at``, ``csv_text``, ``path`` and ``length``."""
     if not StoragePath(spark, folder).exists():
         raise FileNotFoundError(f"No landing folder at {folder}")
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", f"*{CSV_SUFFIX}")
     return files.load(folder).select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
+        in_utc(F.col("modificationTime")).alias("arrived_at"),
         F.col("content").cast("string").alias("csv_text"),
+        "path",
+        "length",
+    )
+
+
+def read_landing(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame | None:
+    """The records of a folder under every column that some header names; None if no file has a header.
+
+    One pass finds the headers and a second parses the records. Neither shuffles any content.
+    """
+    files = landing_files(spark, folder, spark.read)
+    is_small = F.col("length") <= whole_file_bytes
+    small, large = files.where(is_small), files.where(~is_small)
+    headers = small.select(_header_fields().alias("header")).unionByName(
+        large.select("path"), allowMissingColumns=True
     )
+    layouts = headers.groupBy("header").agg(F.count("*").alias("files"), F.count("path").alias("large"))
+    layouts = layouts.select("files", column_names(F.col("header")).alias("names"), "large").collect()
+    large_layouts = _large_layouts(large, folder) if any(layout.large for layout in layouts) else []
+
+    by_frequency = sorted((layout for layout in layouts if layout.names), reverse=True)
+    columns = list(dict.fromkeys(name for layout in by_frequency + large_layouts for name in layout.names))
+    if not columns:
+        return None
+    streamed = (_stream_records(spark, layout.paths, layout.names, columns) for layout in large_layouts)
+    return reduce(DataFrame.union, streamed, parse_records(small, columns))
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files of any size that all have the same header, as text with nulls for missing-value tokens."""
+    rows = spark.read.options(**_CSV_DIALECT, enforceSchema=False).csv(path)
+    return rows.withColumns({name: csv_text.missing_to_null(F.col(quoted(name))) for name in rows.columns})
 
 
 def column_names(header: Column) -> Column:
-    """The column that each field of a header record goes to.
+    """The column that each field of a header goes to.
 
     That is its normal name. A field without a name is called by its position, and one that is named like
     a lineage column gets the prefix ``raw_``.
     """
 
-    def distinct_from_lineage(name: Column, index: Column) -> Column:
+    def storable(name: Column, index: Column) -> Column:
         return (
             F.when(name == "", F.format_string("unnamed_%d", index))
             .when(name.isin(*LINEAGE_COLUMNS), F.format_string("raw_%s", name))
             .otherwise(name)
         )
 
-    return F.transform(F.transform(csv_text.fields(header), normal_name), distinct_from_lineage)
-
-
-def read_landing(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The records of a folder under every column that some header names; None if no file has a header.
-
-    One pass finds the headers and a second parses the records. Neither shuffles any content.
-    """
-    files = landing_files(spark, folder, spark.read)
-    layouts = (
-        files.groupBy(csv_text.header(F.col("csv_text")).alias("header"))
-        .agg(F.sum(F.octet_length("csv_text")).alias("size"))
-        .select("size", F.coalesce(column_names(F.col("header")), F.array()).alias("names"))
-        .collect()
-    )
-    columns = dict.fromkeys(name for layout in sorted(layouts, reverse=True) for name in layout.names)
-    if not columns:
-        return None
-    # Spark gives each task a few dozen files, however small they are, and each task writes its own output.
-    tasks = max(spark.sparkContext.defaultParallelism, sum(layout.size for layout in layouts) // _TASK_BYTES)
-    return parse_records(files.coalesce(tasks), list(columns))
+    return F.transform(F.transform(header, normal_name), storable)
 
 
 def parse_records(files: DataFrame, columns: Sequence[str], rest: str | None = None) -> DataFrame:
@@ -82,31 +102,66 @@ def parse_records(files: DataFrame, columns: Sequence[str], rest: str | None = N
     or if it holds a missing-value token; of several fields with one name the leftmost non-null one counts.
     ``rest`` names a further column that keeps the fields under all other names as a JSON object.
     """
-    wanted = F.lit(list(columns)).cast("array<string>")
-    names = F.col("names")
-    places = F.transform(
-        wanted, lambda column: F.array_compact(F.transform(names, lambda name, at: F.when(name == column, at)))
-    )
     records = (
-        files.select("*", csv_text.header(F.col("csv_text")).alias("header"))
-        .select("*", column_names(F.col("header")).alias("names"))
-        .select("*", places.alias("places"))
-        .select("file_name", "names", "places", F.explode(csv_text.records(F.col("csv_text"))).alias("record"))
-        .withColumn("fields", F.transform(csv_text.fields(F.col("record")), csv_text.missing_to_null))
+        _with_places(files.withColumn("names", column_names(_header_fields())), columns)
+        .withColumn("record", F.explode(csv_text.records(F.col("csv_text"))))
+        .withColumn("fields", csv_text.fields(F.col("record")))
     )
+    return _by_column(records, columns, rest)
+
+
+def _header_fields() -> Column:
+    return csv_text.header(F.col("csv_text"))
 
-    def leftmost_value(candidates: Column) -> Column:
-        nothing = F.lit(None).cast("string")
-        return F.aggregate(candidates, nothing, lambda found, at: F.coalesce(found, F.get("fields", at)))
 
-    aligned = records.withColumns({"aligned": F.transform("places", leftmost_value), "rest": _rest(wanted)})
-    picked = [f"aligned[{index}] AS {quoted(name)}" for index, name in enumerate(columns)]
-    return aligned.selectExpr(*picked, *([f"rest AS {quoted(rest)}"] if rest else []), "file_name AS source_file")
+def _large_layouts(files: DataFrame, folder: str) -> list[Row]:
+    """The ``paths`` of the files for each list of column ``names``."""
+    named = csv_headers(files, folder).groupBy(column_names(F.col("header")).alias("names"))
+    return sorted(layout for layout in named.agg(F.collect_list("path").alias("paths")).collect() if layout.names)
 
 
-def _rest(wanted: Column) -> Column:
-    entries = F.filter(
-        F.arrays_zip("names", "fields"),
-        lambda entry: entry["fields"].isNotNull() & ~F.array_contains(wanted, entry["names"]),
+def _stream_records(spark: SparkSession, paths: list[str], names: list[str], columns: Sequence[str]) -> DataFrame:
+    """:func:`parse_records` for files of any size that share one header."""
+    by_position = ", ".join(f"field_{index} string" for index in range(len(names)))
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    records = spark.read.options(**_CSV_DIALECT).csv(literal_paths, by_position).select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.lit(names).alias("names"),
+        F.array("*").alias("fields"),
     )
-    return F.nullif(F.to_json(entries), F.lit("[]"))
+    return _by_column(_with_places(records, columns), columns)
+
+
+def _with_places(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Work out once, from a file's column ``names``, where each column stands in its records."""
+    wanted = F.lit(list(columns))
+    return files.withColumns(
+        {
+            "places": F.transform(wanted, _place_of),
+            "other_names": F.array_except("names", wanted),
+            "names_collide": F.size(F.array_distinct("names")) < F.size("names"),
+        }
+    )
+
+
+def _place_of(name: Column) -> Column:
+    return (F.array_position("names", name) - 1).cast("int")
+
+
+def _by_column(records: DataFrame, columns: Sequence[str], rest: str | None = None) -> DataFrame:
+    def leftmost_value(name: Column) -> Column:
+        return F.get(F.filter("values", lambda value, at: value.isNotNull() & (F.get("names", at) == name)), 0)
+
+    merged = F.when(F.col("names_collide"), F.transform("names", leftmost_value)).otherwise(F.col("values"))
+    records = records.withColumn("values", F.transform("fields", csv_text.missing_to_null)).withColumn("values", merged)
+    picked = [f"get(values, places[{index}]) AS {quoted(name)}" for index, name in enumerate(columns)]
+    if rest:
+        records = records.withColumn("rest", _other_values())
+        picked.append(f"rest AS {quoted(rest)}")
+    return records.selectExpr(*picked, "file_name AS source_file")
+
+
+def _other_values() -> Column:
+    values = F.transform("other_names", lambda name: F.get("values", _place_of(name)))
+    given = F.map_filter(F.map_from_arrays("other_names", values), lambda _, value: value.isNotNull())
+    return F.when((F.size("other_names") > 0) & (F.size(given) > 0), F.to_json(given))

@@ -3,8 +3,10 @@
 The task functions are self-contained, so executors need PyArrow but not this package.
 """
 
+import csv
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from io import TextIOWrapper
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -43,19 +45,35 @@ def write_text_files(files: DataFrame, folder: str, name: str, text: str) -> Dat
 
 
 def parquet_shapes(files: DataFrame, folder: str) -> DataFrame:
-    """Add to each ``path`` of a Parquet file under ``folder`` its ``shape``: its column names and types."""
+    """Each ``path`` of a Parquet file under ``folder`` with its ``shape``: its column names and types."""
+
+    def shape(storage: FileSystem, path: str) -> list[str]:
+        return sorted(f"{field.name}: {field.type}" for field in read_schema(path, filesystem=storage))
+
+    return _peek(files, folder, "shape", shape)
+
+
+def csv_headers(files: DataFrame, folder: str) -> DataFrame:
+    """Each ``path`` of a CSV file under ``folder`` with the fields of its ``header``."""
+
+    def header(storage: FileSystem, path: str) -> list[str]:
+        with TextIOWrapper(storage.open_input_file(path), "utf-8-sig", "replace", newline="") as text:
+            return next(filter(None, csv.reader(text)), [])
+
+    return _peek(files, folder, "header", header)
+
+
+def _peek(files: DataFrame, folder: str, name: str, describe: Callable[[FileSystem, str], list[str]]) -> DataFrame:
     prefix = str(StoragePath(files.sparkSession, folder))
     uri = arrow_uri(prefix)
 
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
         for batch in batches:
-            paths = (root + path.removeprefix(prefix) for path in batch["path"].to_pylist())
-            schemas = (read_schema(path, filesystem=storage) for path in paths)
-            shapes = [repr(sorted((field.name, str(field.type)) for field in schema)) for schema in schemas]
-            yield batch.append_column("shape", pa.array(shapes, pa.string()))
+            found = [describe(storage, root + path.removeprefix(prefix)) for path in batch["path"].to_pylist()]
+            yield batch.append_column(name, pa.array(found, pa.list_(pa.string())))
 
-    return files.select("path").mapInArrow(read_footers, "path string, shape string")
+    return files.select("path").mapInArrow(describe_all, f"path string, {name} array<string>")
 
 
 def arrow_uri(hadoop_path: str) -> str:

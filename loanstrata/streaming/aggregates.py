@@ -39,16 +39,20 @@ def follow_cohort_metrics(
             (F.min("batch") == F.max("batch")).alias("is_new"),
             F.when(F.grouping("loan_id") == 1, F.struct(F.count("*").alias("events"), *event_measures())).alias("so_far"),
         )
-        .select(*keys, (F.col("is_new") & F.isnotnull("loan_id")).cast("bigint").alias("loans"), "so_far")
+        .select(*keys, (F.col("is_new") & F.isnotnull("loan_id")).cast("bigint").alias("loans"), "so_far.*")
     )
 
     def combine(rows: DataFrame) -> DataFrame:
-        # Of two versions of a cohort's measures, the one with more events is the later.
-        return rows.groupBy(*keys).agg(F.sum("loans").alias("loans"), F.max("so_far").alias("so_far"))
+        # The many loan rows have no measures, and collapse first. Of a cohort's old and new measures, those
+        # with more events are the later.
+        measures = [name for name in rows.columns if name not in (*keys, "loans")]
+        versions = rows.groupBy(*keys, *measures).agg(F.sum("loans").alias("loans"))
+        latest = versions.groupBy(*keys).agg(F.sum("loans").alias("loans"), F.max(F.struct(measures)).alias("so_far"))
+        return latest.select(*keys, "loans", "so_far.*")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         totals = accumulate(batch, batch_id, f"{checkpoint}/totals", combine)
-        replace_table(totals.select(*keys, "loans", "so_far.*").drop("events"), lake.mart(COHORT_MART))
+        replace_table(totals.drop("events"), lake.mart(COHORT_MART))
 
     return for_each_batch(updates, publish, checkpoint, interval, mode="update")
 

@@ -3,9 +3,10 @@
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanstrata.functions.dates import batch_time, run_clock
+from loanstrata.functions.dates import in_utc, run_clock
 from loanstrata.lake import Lake
 from loanstrata.operators.cleaning import apply_types
 from loanstrata.plans.bronze import PARTITION, ingest, with_lineage
@@ -24,7 +25,7 @@ from loanstrata.schema import (
 )
 from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import Extract
-from loanstrata.sources.landing import is_csv_file, landing_files, parse_records
+from loanstrata.sources.landing import MANY_SMALL_FILES, is_csv_file, landing_files, parse_records
 from loanstrata.streaming.runner import (
     FILES_PER_BATCH,
     append_stream,
@@ -55,8 +56,9 @@ def follow_landing(
     kept as JSON in ``other_fields``, and no value is lost when a source adds a column.
     """
     files = landing_files(spark, lake.landing(source), file_reader(spark, files_per_batch))
-    records = parse_records(files.coalesce(spark.sparkContext.defaultParallelism), columns, rest=OTHER_FIELDS)
-    rows = with_lineage(records, source, ingest_type, batch_time())
+    records = parse_records(files, columns, rest=OTHER_FIELDS)
+    # In a stream this is the time of the micro-batch, which keeps it when it is replayed.
+    rows = with_lineage(records, source, ingest_type, in_utc(F.current_timestamp()))
     return append_stream(rows, lake.bronze(source), lake.checkpoint(f"bronze_{source}"), interval, PARTITION)
 
 
@@ -111,7 +113,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed event files into Bronze, each exactly once, and return the Bronze rows."""
     extract = Extract(spark, data_dir)
     lake = extract.landed(EVENTS)
-    with preferred_settings(spark):
+    with preferred_settings(spark, MANY_SMALL_FILES):
         finish(follow_landing(spark, lake, EVENTS, INGEST_TYPES[EVENTS], EVENT_COLUMNS, _batch_size(extract)))
     columns = _RAW_EVENT_TYPES | LINEAGE_TYPES
     return spark.read.schema(ddl(columns)).parquet(lake.bronze(EVENTS)).select(*columns)
@@ -134,7 +136,7 @@ def stream_landing_to_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files through all layers, and return the current-state mart."""
     extract = Extract(spark, data_dir)
     lake = extract.landed(EVENTS, REGIONS)
-    with preferred_settings(spark):
+    with preferred_settings(spark, MANY_SMALL_FILES):
         follow_all_layers(spark, lake, _batch_size(extract))
     return state_overview(spark, lake)
 
