@@ -41,7 +41,7 @@ def assign_segments(traits: DataFrame, segments: int = 5, starts: int = 3, seed:
     scaled = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(vectors).transform(vectors)
     fits = side_by_side(
         traits.sparkSession,
-        lambda start: KMeans(k=segments, seed=seed + start, maxIter=50, tol=0.01).fit(scaled),
+        lambda start: KMeans(k=segments, seed=seed + start, maxIter=50, tol=0.01, solver="row").fit(scaled),
         range(starts),
     )
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -37,7 +37,7 @@ class Typing:
 
     def clean(self, table: DataFrame) -> DataFrame:
         """The table under the inferred types, without null columns, blank rows and exact duplicates."""
-        return apply_types(table.drop(*self.dropped), self.types, self.day_first).dropDuplicates()
+        return distinct_rows(apply_types(table.drop(*self.dropped), self.types, self.day_first))
 
 
 def normalize_columns(table: DataFrame) -> DataFrame:
@@ -75,6 +75,11 @@ def apply_types(table: DataFrame, types: Mapping[str, str], day_first: bool = Fa
     return table.where(~all_blank(list(types))).withColumns(parsed)
 
 
+def distinct_rows(table: DataFrame) -> DataFrame:
+    """One of the rows that are equal in every column. Unlike ``distinct()``, this accepts map columns."""
+    return table.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("_copies")).drop("_copies")
+
+
 def clean_table(table: DataFrame, rules: TypeRules = TypeRules()) -> DataFrame:
     """Normalize names, drop what is empty, infer types, trim text and remove exact duplicates.
 

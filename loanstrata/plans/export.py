@@ -42,9 +42,11 @@ def export_batches(
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     columns = [quoted(name) for name in rows.columns]
-    header = _csv_line(F.struct(*map(F.lit, rows.columns)))
+    # A lone null is spelled out, since readers would skip it as an empty line.
+    options = _CSV_OPTIONS | {"nullValue": "NULL" if len(columns) == 1 else ""}
+    header = F.to_csv(F.struct(*map(F.lit, rows.columns)), options)
     # A group is one batch, so the list holds at most batch_size lines.
-    lines = F.sort_array(F.collect_list(F.struct("_position", _csv_line(F.struct(*columns)).alias("line"))))
+    lines = F.sort_array(F.collect_list(F.struct("_position", F.to_csv(F.struct(*columns), options).alias("line"))))
     stamp = f"{run_clock(run_time):%Y%m%dT%H%M%S}"
     batches = (
         with_position(rows, columns, name="_position")
@@ -65,11 +67,6 @@ def export_batches(
     return write_text_files(batches, folder, "batch_label", "csv_text")
 
 
-def _csv_line(record: Column) -> Column:
-    """A record as CSV. A lone null is quoted, as readers would skip it as an empty line."""
-    return F.coalesce(F.nullif(F.to_csv(record, _CSV_OPTIONS), F.lit("")), F.lit('""'))
-
-
 def csv_batch_export(
     spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, run_time: datetime = RUN_TIME
 ) -> DataFrame:

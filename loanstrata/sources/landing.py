@@ -27,6 +27,7 @@ WHOLE_FILE_BYTES = 32 << 20
 MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
 
 _CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"'}
+_PATH_SEGMENT = "[^/]+"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -37,10 +38,14 @@ def is_csv_file() -> Column:
 
 def landing_files(spark: SparkSession, folder: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
     """One row per CSV file of a folder: ``file_name``, ``arrived_at``, ``csv_text``, ``path`` and ``length``."""
-    if not StoragePath(spark, folder).exists():
+    landing = StoragePath(spark, folder)
+    if not landing.exists():
         raise FileNotFoundError(f"No landing folder at {folder}")
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", f"*{CSV_SUFFIX}")
-    return files.load(folder).select(
+    # Without the recursive lookup, a stream reads a micro-batch twice if one name in it holds a bracket.
+    options = {"pathGlobFilter": f"*{CSV_SUFFIX}", "recursiveFileLookup": True}
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder)
+    depth = len(re.findall(_PATH_SEGMENT, str(landing))) + 1
+    return files.where(F.regexp_count("_metadata.file_path", F.lit(_PATH_SEGMENT)) == depth).select(
         F.substring_index("path", "/", -1).alias("file_name"),
         in_utc(F.col("modificationTime")).alias("arrived_at"),
         F.col("content").cast("string").alias("csv_text"),
