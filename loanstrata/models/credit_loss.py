@@ -29,7 +29,7 @@ from loanstrata.operators.events import (
     open_loans,
     with_region_attributes,
 )
-from loanstrata.operators.lookup import left_lookup
+from loanstrata.operators.lookup import Lookup
 from loanstrata.schema import REGION_ATTRIBUTES
 from loanstrata.sources.extract import Extract
 
@@ -149,7 +149,7 @@ def loan_losses(loans: DataFrame, regions: DataFrame, model: LossModel) -> DataF
         }
     )
     curves = loans.sparkSession.createDataFrame(model.curves())
-    modelled = left_lookup(described, curves, "risk_segment", F.col("state") == F.col("curve_state"))
+    modelled = Lookup(curves, "risk_segment").join(described, condition=F.col("state") == F.col("curve_state"))
 
     def add_month(loss: Column, month: Column) -> Column:
         exposure = scheduled_balance(balance, F.col("installment"), F.col("rate"), month - 1)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanstrata.operators.lookup import Lookup, fits_broadcast
 from loanstrata.sources.scratch import materialize
 
 
@@ -14,31 +15,30 @@ def least_connected(links: DataFrame) -> DataFrame:
     Their number never grows, chains shrink geometrically, and no node's neighbours are gathered.
     """
     one, other = links.columns
-    edges = links.where(F.col(one) != F.col(other))
-    edges = materialize(edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct())
+    ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    edges = materialize(ordered.where(F.col("high") > F.col("low")).distinct())
+    is_small = fits_broadcast(edges)
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges, is_small), is_small))
         if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _least_neighbours(edges: DataFrame, as_column: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")).toDF(as_column, "least")
+def _with_least_neighbour(edges: DataFrame, end: str, is_small: bool) -> DataFrame:
+    """Add the ``least`` lower neighbour of one ``end`` of each edge, if it has any."""
+    return Lookup(edges.groupBy("high").agg(F.min("low")).toDF(end, "least"), end, is_small).join(edges)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Move the lower end of each edge on to that end's least neighbour."""
-    return edges.join(_least_neighbours(edges, "low"), "low", "left").select(
-        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
+    return _with_least_neighbour(edges, "low", is_small).selectExpr(
+        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Leave each node only its least lower neighbour, and tie its other lower neighbours to that one."""
-    is_least = F.col("low") == F.col("least")
-    rewired = edges.join(_least_neighbours(edges, "high"), "high").select(
-        F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
-        F.col("least").alias("low"),
-        (F.col("moved") | ~is_least).alias("moved"),
+    rewired = _with_least_neighbour(edges, "high", is_small).selectExpr(
+        "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
     )
     return rewired.groupBy("high", "low").agg(F.max("moved").alias("moved"))

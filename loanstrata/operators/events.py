@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import cohort_month, month_index
 from loanstrata.functions.risk import balance_at_risk, is_in_default
-from loanstrata.operators.lookup import left_lookup
+from loanstrata.operators.lookup import Lookup
 from loanstrata.operators.pick import greatest_row, ranking
 from loanstrata.operators.running import Running, slice_groups, with_running
 from loanstrata.schema import LINEAGE_COLUMNS, REGION_COLUMNS
@@ -17,7 +17,9 @@ LOAN = ("loan_id",)
 
 def event_order(events: DataFrame) -> list[str]:
     """The columns that put a loan's events in order. The remaining columns break any further tie."""
-    return [name for name in ("event_time", "event_id", "ingest_timestamp") if name in events.columns]
+    # After the region join, an event's own ingest time carries a suffix.
+    ordering = ("event_time", "event_id", "ingest_timestamp", "ingest_timestamp_x")
+    return [name for name in ordering if name in events.columns]
 
 
 def without_provenance(events: DataFrame) -> DataFrame:
@@ -95,9 +97,9 @@ def enrich(events: DataFrame, regions: DataFrame) -> DataFrame:
     Regions match as exact text, and null matches null. A region that the lookup repeats multiplies its
     events; one that it lacks gets null attributes.
     """
-    return with_risk_columns(left_lookup(events, regions, "region"))
+    return with_risk_columns(Lookup(regions, "region").join(events))
 
 
 def with_region_attributes(rows: DataFrame, regions: DataFrame) -> DataFrame:
     """Add ``macro_region`` and ``risk_segment`` without multiplying rows: the greatest match wins."""
-    return left_lookup(rows, greatest_row(regions.select(*REGION_COLUMNS), ["region"]), "region")
+    return Lookup(greatest_row(regions.select(*REGION_COLUMNS), ["region"]), "region").join(rows)

@@ -1,57 +1,77 @@
-"""The join of a large table to a dimension."""
+"""Joining many rows, whose keys may be skewed, to a table that has few rows per key."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import total
 from loanstrata.functions.text import quoted
+from loanstrata.operators.skew import cut_points, is_large_group, shuffle_tasks
+from loanstrata.operators.union import common_type
 
 BROADCAST_BYTES = 64 << 20
-SALTS = 64
+# What a row costs in a hash table, beyond its values.
+_ROW_OVERHEAD = 64
 # How many times larger than its compressed files a table is feared to be in memory.
 _WORST_EXPANSION = 1_000
+_STREAM_SALTS = 16
 
 
-def left_lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    condition: Column | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """Left-join ``facts`` to ``dimension`` on ``key`` and on an optional further ``condition``.
+def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether the table takes at most ``limit`` bytes. It is measured, unless its files are far smaller."""
+    stored = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(stored)) * _WORST_EXPANSION <= limit:
+        return True
+    return table.agg(total(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD)).first()[0] <= limit
+
 
-    Null matches null, and a key that the dimension repeats multiplies its facts. The key appears once;
-    other columns that both sides have get the suffixes ``_x`` (facts) and ``_y`` (dimension).
+class Lookup:
+    """A table to join to by ``key``, where null matches null.
 
-    The dimension is measured first, and broadcast only if it is within ``broadcast_bytes``. A larger one
-    is joined by a shuffle in which each key is salted, so that a dominant key is spread over many tasks.
-    ``facts`` may be a stream.
+    The table is broadcast only if it is known to be small: it is measured, unless ``is_small`` passes on an
+    earlier :func:`fits_broadcast`. Otherwise the join is a shuffle in which frequent keys are salted.
+    Spark's own skew handling is not relied on, as it stands back when an aggregation shares the join's key.
     """
-    shared = [name for name in facts.columns if name in dimension.columns and name != key]
-    left = facts.withColumnsRenamed({name: f"{name}_x" for name in shared})
-    right = dimension.withColumnsRenamed({key: "_key"} | {name: f"{name}_y" for name in shared})
-    matches = F.col(quoted(key)).eqNullSafe(F.col("_key"))
-    if condition is not None:
-        matches &= condition
-
-    if _fits(dimension, broadcast_bytes):
-        return left.join(F.broadcast(right), matches, "left").drop("_key")
-
-    # The salt comes from the row itself, so a task that is retried sends each row the same way again.
-    left = left.withColumn("_salt", F.pmod(F.hash(_row_as_text()), F.lit(SALTS)))
-    right = right.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = left.join(right, matches & (F.col("_salt") == F.col("_copy")), "left")
-    return salted.drop("_key", "_salt", "_copy")
-
-
-def _fits(rows: DataFrame, limit: int) -> bool:
-    """Whether the rows take at most ``limit`` bytes. They are counted unless their files are far smaller."""
-    stored = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(stored)) * _WORST_EXPANSION <= limit:
-        return True
-    return rows.agg(total(F.octet_length(_row_as_text()))).first()[0] <= limit
+
+    def __init__(self, table: DataFrame, key: str, is_small: bool | None = None):
+        self.table = table
+        self.key = key
+        self._is_small = fits_broadcast(table) if is_small is None else is_small
+
+    def join(self, rows: DataFrame, how: str = "left", condition: Column | None = None) -> DataFrame:
+        """Join ``rows``, which may be a stream, on the key and on an optional further ``condition``.
+
+        ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The key appears once; other columns that both
+        sides have get the suffixes ``_x`` (rows) and ``_y`` (table).
+        """
+        shared = set(rows.columns) & set(self.table.columns) - {self.key}
+        key_type = common_type({side.schema[self.key].dataType for side in (rows, self.table)})
+        key = F.col(quoted(self.key)).cast(key_type)
+        left = rows.withColumnsRenamed({name: f"{name}_x" for name in shared}).withColumn("_wanted", key)
+        right = self.table.withColumnsRenamed({name: f"{name}_y" for name in shared})
+        right = right.withColumn("_offered", key).drop(self.key)
+
+        matches = [F.equal_null("_wanted", "_offered"), *([] if condition is None else [condition])]
+        if self._is_small:
+            right = F.broadcast(right)
+        else:
+            left, right = _salted(left, right)
+            matches.append(F.col("_salt") == F.col("_copy"))
+        return left.join(right, matches, how).drop("_wanted", "_offered", "_salt", "_copy")
 
 
-def _row_as_text() -> Column:
-    return F.struct("*").cast("string")
+def _salted(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of each frequent key one of many salts, and the table a copy of that key for each."""
+    if rows.isStreaming:
+        # A stream cannot be sampled, so every key counts as frequent, with fewer copies.
+        row_salts = table_salts = F.lit(_STREAM_SALTS)
+    else:
+        cuts = cut_points(rows, ["_wanted"])
+        row_salts, table_salts = (
+            F.when(is_large_group([key], cuts), 4 * shuffle_tasks(rows)).otherwise(1)
+            for key in ("_wanted", "_offered")
+        )
+    # The task's number parts even identical rows, and unlike a random salt it is the same on a retry.
+    return (
+        rows.withColumn("_salt", F.spark_partition_id() % row_salts),
+        table.withColumn("_copy", F.explode(F.sequence(F.lit(0), table_salts - 1))),
+    )

@@ -4,9 +4,9 @@ The pick is an aggregate, not a window, so each task reduces its own rows before
 holds a third of the table sends one row per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
@@ -19,12 +19,12 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -
     Nulls are lowest, and null keys form a group. As every column breaks ties, the result does not depend
     on the order or the partitioning of the input.
     """
-    return _pick(rows, keys, by, F.max, F.max_by)
+    return _pick(rows, keys, by, "max")
 
 
 def least_row(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per key, the row that :func:`greatest_row` would rank last."""
-    return _pick(rows, keys, by, F.min, F.min_by)
+    return _pick(rows, keys, by, "min")
 
 
 def ranking(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> list[str]:
@@ -32,19 +32,13 @@ def ranking(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> list[str
     return [*by, *(name for name in rows.columns if name not in (*keys, *by))]
 
 
-def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    by: Sequence[str],
-    extreme: Callable[[Column], Column],
-    extreme_by: Callable[[Column, Column], Column],
-) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], by: Sequence[str], extreme: str) -> DataFrame:
     ranked = ranking(rows, keys, by)
     comparable = [name for name in ranked if _is_comparable(rows.schema[name].dataType)]
-    row = F.struct(*map(quoted, ranked))
-    winner = extreme(row) if comparable == ranked else extreme_by(row, F.struct(*map(quoted, comparable)))
-    picked = rows.groupBy(*map(quoted, keys)).agg(winner.alias("_row"))
-    return picked.select(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns))
+    row, rank = (f"struct({', '.join(map(quoted, names))})" for names in (ranked, comparable))
+    winner = f"{extreme}({row})" if row == rank else f"{extreme}_by({row}, {rank})"
+    picked = rows.groupBy(*map(quoted, keys)).agg(F.expr(winner).alias("_row"))
+    return picked.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns))
 
 
 def _is_comparable(kind: DataType) -> bool:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.operators.lookup import left_lookup
+from loanstrata.operators.lookup import Lookup
 from loanstrata.operators.running import SUM, before, slice_groups, with_running
 from loanstrata.sources.scratch import materialize
 
@@ -20,4 +20,4 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, parts: int) -> DataFr
 
     reached = (F.coalesce("_below", F.lit(0)) + F.col("_count")) * parts
     edges = (F.min(F.when(reached >= F.col("_size") * part, F.col(value))) for part in range(1, parts))
-    return left_lookup(counted, sizes, key).groupBy(key).agg(F.array(*edges).alias("edges"))
+    return Lookup(sizes, key).join(counted).groupBy(key).agg(F.array(*edges).alias("edges"))

@@ -3,8 +3,7 @@
 A window partitioned by loan sends all rows of a loan to one task, and one without partitions sends the
 whole table there. This module does the same work in two steps that need neither:
 
-1. :func:`slice_groups` cuts each large group into consecutive slices of similar size, at points drawn from
-   a sample. Small groups stay whole. The sample affects only the balance of the work, never a result.
+1. :func:`slice_groups` cuts each large group into consecutive slices of similar size. Small groups stay whole.
 2. :func:`with_running` runs an ordinary window inside each slice, and adds what the group's other slices
    contribute. That takes one summary row per slice.
 
@@ -13,21 +12,17 @@ The rows themselves are shuffled once.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from loanstrata.operators.skew import cut_points, is_large_group
 from loanstrata.sources.scratch import materialize
 
 # Whether a row's group was cut, and if so the number of its slice, which rises with the order.
 _IS_CUT, _SLICE = "_is_cut", "_slice"
 
-MAX_SLICES = 16_384
-_SLICES_PER_TASK = 16
-_SAMPLES_PER_SLICE = 16
-
 
 def slice_groups(
     rows: DataFrame,
@@ -42,43 +37,22 @@ def slice_groups(
     (if any). Then a run of ties that outgrows a slice is cut as well, even between identical rows.
     ``sample_from`` is a stand-in with the same keys and order that is cheaper to read than ``rows``.
     """
-    columns = [*keys, *order]
-    cuts = _cut_points(rows if sample_from is None else sample_from, keys, columns)
+    cuts = cut_points(rows if sample_from is None else sample_from, keys, order)
     if tie_order is not None and len(set(cuts)) < len(cuts):
-        # The lots are stored, so that every later read, and every retry, sees the same ones.
-        rows = materialize(rows.withColumn("_lot", F.rand()))
-        columns += [*tie_order, "_lot"]
-        cuts = _cut_points(rows, keys, columns)
+        # The random numbers are stored, so that every later read, and every retry, sees the same ones.
+        rows = materialize(rows.withColumn("_tiebreak", F.rand()))
+        order = [*order, *tie_order, "_tiebreak"]
+        cuts = cut_points(rows, keys, order)
 
-    is_cut = _group_hash(keys).isin(sorted({cut.group for cut in cuts}))
-    rows = rows.withColumns({_IS_CUT: is_cut, _SLICE: F.when(is_cut, 0), "_point": F.struct(*columns)})
+    is_cut = is_large_group(keys, cuts)
+    rows = rows.withColumns({_IS_CUT: is_cut, _SLICE: F.when(is_cut, 0), "_point": F.struct(*keys, *order)})
     point_list = ArrayType(rows.schema["_point"].dataType)
     # A binary search among the cuts, unrolled into one projection per level so that it is compiled.
     for level in reversed(range(len(cuts).bit_length())):
         middles = ",".join(cut.point for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
         middle = F.get(F.from_json(F.lit(f"[{middles}]"), point_list), _SLICE)
         rows = rows.withColumn(_SLICE, F.expr(f"2 * {_SLICE}") + F.when(middle <= F.col("_point"), 1).otherwise(0))
-    return rows.drop("_point", "_lot")
-
-
-def _cut_points(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> list[Row]:
-    """Evenly spaced sort keys of each large group, from a sample whose size does not grow with the data."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(tasks * _SLICES_PER_TASK, MAX_SLICES) * _SAMPLES_PER_SLICE
-    sample = (
-        rows.select(*columns)
-        .sample(wanted / max(rows.count(), wanted), seed=0)
-        .orderBy(*columns)
-        .limit(2 * wanted)
-        .select(_group_hash(keys).alias("group"), F.to_json(F.struct(*columns)).alias("point"))
-        .collect()
-    )
-    groups = (list(members) for _, members in groupby(sample, key=lambda row: row.group))
-    return [cut for members in groups for cut in members[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
-
-
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+    return rows.drop("_point", "_tiebreak")
 
 
 @dataclass(frozen=True)
@@ -146,7 +120,7 @@ def with_running(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], *
     local = sliced.withColumns({name: run.over(run.value, within_slice, order) for name, run in columns.items()})
     same_slice = [F.col(_SLICE) == F.col(f"_of.{_SLICE}")]
     same_slice += [F.col(key).eqNullSafe(F.col(f"_of.group.{key}")) for key in keys]
-    # Each cut point adds at most two summary rows, so MAX_SLICES bounds the broadcast.
+    # Each cut point adds at most two summary rows, so MAX_CUTS bounds the broadcast.
     joined = local.join(F.broadcast(carried), same_slice, "left")
     whole = {name: run.fold.join(F.col(name), F.col(f"_far.{name}")) for name, run in columns.items()}
     return joined.withColumns(whole).drop("_of", "_far", _IS_CUT, _SLICE)

@@ -12,16 +12,12 @@ from loanstrata.functions.text import quoted
 
 
 def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all tables. Columns align by name, and those that a table lacks are null.
-
-    Where types disagree, integers mixed with fractions become double, dates mixed with times become
-    timestamps, and anything else becomes text. Spark's own rule would cast the text to a number and fail.
-    """
+    """All rows of all tables. Columns align by name under their :func:`common_type`; absent ones are null."""
     seen = defaultdict(set)
     for table in tables:
         for field in table.schema:
             seen[field.name.lower()].add(field.dataType)
-    common = {name: _common_type(kinds) for name, kinds in seen.items()}
+    common = {name: common_type(kinds) for name, kinds in seen.items()}
     widened = (
         table.select(*(F.col(quoted(name)).cast(common[name.lower()]).alias(name) for name in table.columns))
         for table in tables
@@ -29,7 +25,12 @@ def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), widened)
 
 
-def _common_type(kinds: set[T.DataType]) -> T.DataType:
+def common_type(kinds: set[T.DataType]) -> T.DataType:
+    """A type that holds the values of all the given ones.
+
+    Integers mixed with fractions become double, dates mixed with times become timestamps, and any other mix
+    becomes text. Spark's own rule would cast text to a number, and fail.
+    """
     kinds = kinds - {T.NullType()} or {T.StringType()}
     if len(kinds) == 1:
         return kinds.pop()

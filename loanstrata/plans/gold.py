@@ -23,6 +23,7 @@ from loanstrata.schema import (
 )
 from loanstrata.session import side_by_side
 from loanstrata.sources.extract import Extract
+from loanstrata.sources.keyed import BUCKET
 from loanstrata.sources.tables import read_table, replace_table
 
 
@@ -38,7 +39,7 @@ def conform_events(events: DataFrame) -> DataFrame:
 
 def read_events(spark: SparkSession, lake: Lake) -> DataFrame:
     """The Silver events, conformed."""
-    return conform_events(read_table(spark, lake.silver(EVENTS)))
+    return conform_events(read_table(spark, lake.silver(EVENTS)).drop(BUCKET))
 
 
 def read_regions(spark: SparkSession, lake: Lake) -> DataFrame:

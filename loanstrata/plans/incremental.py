@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import cohort_month
 from loanstrata.lake import Lake
-from loanstrata.operators.events import (
-    latest_events,
-    latest_versions,
-    with_region_attributes,
-    with_risk_columns,
-    without_provenance,
-)
-from loanstrata.plans.gold import cohort_metrics
-from loanstrata.schema import COHORT_MART, EVENTS, STATE_MART
+from loanstrata.operators.events import latest_events, latest_versions
+from loanstrata.plans.gold import cohort_metrics, current_state
+from loanstrata.schema import COHORT_MART, EVENTS, LINEAGE_COLUMNS, STATE_MART
 from loanstrata.sources.extract import Extract
+from loanstrata.sources.files import StoragePath
 from loanstrata.sources.keyed import KeyedTable
+from loanstrata.sources.staging import finish_rewrites, rewrite
 from loanstrata.sources.tables import append_to_table, read_table, replace_partitions, replace_table
 
 STATE_OVERVIEW = (
@@ -49,15 +45,17 @@ def event_table(spark: SparkSession, lake: Lake) -> KeyedTable:
 def merge_events(lake: Lake, delivery: DataFrame) -> None:
     """Merge a delivery into the Silver events, so that each id keeps only its latest version.
 
-    The first delivery starts the table. Rows without an id cannot be merged and go to the reject table,
-    where each distinct row is kept once. Deliveries may be repeated, reordered or restarted.
+    The first delivery starts the table, or takes over the one that batch cleaning wrote. Rows without an id
+    cannot be merged and go to the reject table, where each distinct row is kept once. Deliveries may be
+    repeated, reordered or restarted.
     """
     spark = delivery.sparkSession
-    event_table(spark, lake).upsert(delivery.where(F.isnotnull("event_id")), latest_versions)
-
-    rejected = read_table(spark, lake.rejects(EVENTS), if_missing=delivery.schema.toNullable().toDDL())
-    new_rejects = delivery.where(F.isnull("event_id")).select(*rejected.columns).subtract(rejected)
+    table = event_table(spark, lake)
+    rows = table.with_unkeyed_rows(delivery)
+    rejected = read_table(spark, lake.rejects(EVENTS), if_missing=rows.schema.toNullable().toDDL())
+    new_rejects = rows.where(F.isnull("event_id")).to(rejected.schema).subtract(rejected)
     append_to_table(new_rejects, lake.rejects(EVENTS))
+    table.upsert(rows.where(F.isnotnull("event_id")), latest_versions)
 
 
 def state_table(spark: SparkSession, lake: Lake) -> KeyedTable:
@@ -73,14 +71,13 @@ def state_overview(spark: SparkSession, lake: Lake) -> DataFrame:
 def update_current_state(lake: Lake, delivery: DataFrame, regions: DataFrame) -> None:
     """Update the current-state mart from a delivery and the stored mart alone.
 
-    The mart keeps every column that ranks events, so a late event never replaces a newer one, and the
-    result equals a rebuild. Deliveries may be repeated, reordered or restarted.
+    A late event never replaces a newer one, so the result equals a rebuild. The first delivery starts the
+    mart, or takes over the one that a batch run built. Deliveries may be repeated, reordered or restarted.
     """
-    state_table(delivery.sparkSession, lake).upsert(
-        without_provenance(delivery),
-        pick=latest_events,
-        derive=lambda latest: with_risk_columns(with_region_attributes(latest, regions)),
-    )
+    table = state_table(delivery.sparkSession, lake)
+    # Lineage that only the lookup has would pass for that of the event.
+    lookup = regions.drop(*(name for name in LINEAGE_COLUMNS if name not in delivery.columns))
+    table.upsert(table.with_unkeyed_rows(current_state(delivery, lookup)), latest_events, keys=delivery)
 
 
 def refresh_cohort_months(lake: Lake, events: DataFrame, new_events: DataFrame, regions: DataFrame) -> list[str]:
@@ -88,14 +85,19 @@ def refresh_cohort_months(lake: Lake, events: DataFrame, new_events: DataFrame,
 
     ``events`` is the whole history with the new events in it. Distinct loans cannot be added to a stored
     figure, so a touched month is recomputed from all its events; older events are skipped at the scan.
-    The mart is partitioned by month, and a refresh can be repeated.
+    A mart from a batch run is first partitioned by month. A refresh can be repeated or restarted.
     """
+    spark, mart = events.sparkSession, lake.mart(COHORT_MART)
+    finish_rewrites(spark, mart)
+    if any(StoragePath(spark, mart).glob("*.parquet")):
+        rewrite(read_table(spark, mart), mart, "cohort_month")
+
     months = sorted(row[0] for row in new_events.select(cohort_month()).distinct().collect())
     if months:
         since = F.lit(f"{months[0]}-01").try_cast("timestamp_ntz")
         recent = events.where((F.col("event_time") >= since) | F.isnull("event_time"))
         refreshed = cohort_metrics(recent.where(cohort_month().isin(months)), regions)
-        replace_partitions(refreshed, lake.mart(COHORT_MART), "cohort_month")
+        replace_partitions(refreshed, mart, "cohort_month")
     return months
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.text import blank_to_null
 from loanstrata.operators.events import with_risk_columns
-from loanstrata.operators.lookup import left_lookup
+from loanstrata.operators.lookup import Lookup
 from loanstrata.operators.pick import greatest_row
 from loanstrata.plans.gold import cohort_measures
 from loanstrata.schema import COHORT_KEYS, REGION_ATTRIBUTES, REGION_COLUMNS
@@ -41,7 +41,7 @@ def with_attributes_in_force(events: DataFrame, versions: DataFrame) -> DataFram
     """Join each event to the one version of its region that was valid at its time, if there is any."""
     time = F.col("event_time")
     in_force = (time >= F.col("valid_from")) & (F.isnull("valid_to") | (time < F.col("valid_to")))
-    return left_lookup(events, versions, "region", in_force)
+    return Lookup(versions, "region").join(events, condition=in_force)
 
 
 def region_history(spark: SparkSession, data_dir: str) -> DataFrame:

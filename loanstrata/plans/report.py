@@ -6,7 +6,7 @@ The report only counts. A failed rule neither stops a run nor removes a row.
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import run_clock, timestamp
@@ -77,9 +77,10 @@ def record_categories(silver: DataFrame, quarantine: DataFrame) -> DataFrame:
 def monthly_risk(cohort_mart: DataFrame) -> DataFrame:
     """The mart's balance at risk per month, with the month's ``position``. Undated events come last."""
     months = cohort_mart.groupBy("cohort_month").agg(total("balance_at_risk").alias("balance_at_risk"))
-    # One row per calendar month is left, so a window without partitions is harmless.
-    position = F.row_number().over(Window.orderBy("cohort_month")).cast("bigint")
-    return months.select("cohort_month", position.alias("position"), "balance_at_risk")
+    in_order = months.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("calendar"))
+    return in_order.select(F.posexplode("calendar")).selectExpr(
+        "col.cohort_month", "pos + 1L AS position", "col.balance_at_risk"
+    )
 
 
 def write_summary(spark: SparkSession, lake: Lake, run_time: datetime | None = None) -> DataFrame:

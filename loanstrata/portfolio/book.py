@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanstrata.functions.numbers import total
 from loanstrata.functions.risk import arrears_bucket, balance_at_risk, is_in_default
 from loanstrata.operators.events import open_loans, with_region_attributes
-from loanstrata.operators.lookup import left_lookup
+from loanstrata.operators.lookup import Lookup
 from loanstrata.operators.running import with_position
 from loanstrata.operators.top import top_rows
 from loanstrata.schema import REGION_ATTRIBUTES
@@ -72,7 +72,7 @@ def concentration(loans: DataFrame, regions: DataFrame) -> DataFrame:
         .agg(F.sum("outstanding_balance").alias("exposure"))
     )
     ranked = with_position(exposures, ["exposure", "customer_id"], keys=["macro_region"], name="rank")
-    sized = left_lookup(ranked, exposures.groupBy("macro_region").count(), "macro_region")
+    sized = Lookup(exposures.groupBy("macro_region").count(), "macro_region").join(ranked)
 
     exposure, rank, customers, whole = F.col("exposure"), F.col("rank"), F.col("count"), F.sum("exposure")
     return sized.groupBy("macro_region").agg(

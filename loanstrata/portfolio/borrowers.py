@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.operators.components import least_connected
+from loanstrata.operators.lookup import Lookup
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.scratch import materialize
 
@@ -13,25 +14,31 @@ def connected_customers(events: DataFrame) -> DataFrame:
 
     ``group_id`` is the least customer id in the group. A customer who shares no loan is a group of one.
     """
-    borrowers = events.where(F.isnotnull("customer_id")).select("customer_id", "loan_id").distinct()
+    borrowers = materialize(events.where(F.isnotnull("customer_id")).select("customer_id", "loan_id").distinct())
     # Linking a loan's customers to the least of them connects them all, without forming their pairs.
-    leads = borrowers.groupBy("loan_id").agg(F.min("customer_id").alias("lead"))
-    links = materialize(
-        borrowers.join(leads, "loan_id", "left")
-        .groupBy("customer_id", "lead")
-        .agg(F.count_if(F.col("customer_id") == F.col("lead")).alias("loans_led"))
+    joint_loans = (
+        borrowers.where(F.isnotnull("loan_id"))
+        .groupBy("loan_id")
+        .agg(F.min("customer_id").alias("lead"), F.count("*").alias("customers"))
+        .where(F.col("customers") > 1)
     )
+    links = Lookup(materialize(joint_loans), "loan_id").join(borrowers)
     roots = least_connected(links.select("customer_id", "lead")).toDF("customer_id", "root")
-    members = (
-        links.groupBy("customer_id")
-        .agg(F.sum("loans_led").alias("loans_led"))
-        .join(roots, "customer_id", "left")
-        .withColumn("group_id", F.coalesce("root", "customer_id"))
+
+    # Each loan is counted for one of its customers: the only one, or the lead.
+    counts_loan = F.isnotnull("loan_id") & (F.coalesce("lead", "customer_id") == F.col("customer_id"))
+    customers = links.groupBy("customer_id").agg(F.count_if(counts_loan).alias("loans"))
+    members = materialize(
+        customers.join(roots, "customer_id", "left").withColumn("group_id", F.coalesce("root", "customer_id"))
+    )
+    groups = (
+        members.groupBy("group_id")
+        .agg(F.count("*").alias("size"), F.sum("loans").alias("all_loans"))
+        .where(F.col("size") > 1)
     )
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_customers"), F.sum("loans_led").alias("group_loans")
+    return Lookup(groups, "group_id").join(members).selectExpr(
+        "customer_id", "group_id", "coalesce(size, 1) AS group_customers", "coalesce(all_loans, loans) AS group_loans"
     )
-    return members.join(materialize(groups), "group_id").select("customer_id", *groups.columns)
 
 
 def borrower_groups(spark: SparkSession, data_dir: str) -> DataFrame:

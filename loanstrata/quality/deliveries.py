@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loanstrata.functions.dates import month_index, month_label
 from loanstrata.functions.numbers import percent, total
 from loanstrata.functions.rules import all_rules, breaks_any, failure_counts, presence_rules, range_rules
+from loanstrata.operators.lookup import Lookup
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.scratch import materialize
 
@@ -24,13 +25,14 @@ def delivery_scorecard(events: DataFrame) -> DataFrame:
 
     # Most ids occur once and matter to neither count. Null ids count as equal, but never as seen before.
     repeated_ids = (
-        events.groupBy(F.col("event_id").alias("repeated_id"))
+        events.groupBy("event_id")
         .agg(F.count("*").alias("copies"), F.min("ingest_timestamp").alias("first_ingest"))
         .where(F.col("copies") > 1)
     )
     came_before = F.isnotnull("event_id") & (F.col("ingest_timestamp") > F.col("first_ingest"))
     repeats = (
-        events.join(materialize(repeated_ids), F.col("event_id").eqNullSafe(F.col("repeated_id")))
+        Lookup(materialize(repeated_ids), "event_id")
+        .join(events, "inner")
         .groupBy(*_DELIVERY, "event_id")
         .agg((F.count("*") - 1).alias("repeated_in_file"), F.count_if(came_before).alias("seen_before"))
     )

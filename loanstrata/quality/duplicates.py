@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.functions.rules import names_that_hold
+from loanstrata.operators.lookup import Lookup
 from loanstrata.schema import EVENT_COLUMNS, LINEAGE_COLUMNS
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.scratch import materialize
@@ -21,7 +22,8 @@ def conflicting_versions(events: DataFrame, columns: Sequence[str] = EVENT_COLUM
     repeated = materialize(ids.where(F.col("count") > 1).select("event_id"))
     disagreements = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in columns}
     return (
-        events.join(repeated, "event_id", "left_semi")
+        Lookup(repeated, "event_id")
+        .join(events, "semi")
         .groupBy("event_id")
         .agg(
             F.count("*").alias("row_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions import csv_text
 from loanstrata.functions.text import normal_name
+from loanstrata.operators.lookup import Lookup
 from loanstrata.operators.running import MAX, MIN, after, before, slice_groups, with_running
 from loanstrata.schema import EVENTS, REQUIRED_COLUMNS
 from loanstrata.sources.extract import Extract
@@ -79,7 +80,8 @@ def validate_files(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
         .otherwise("ok")
     )
     verdicts = (
-        measured.join(originals, "digest", "left")
+        Lookup(originals, "digest")
+        .join(measured)
         .withColumn("copy_of", F.nullif("original", "file_name"))
         .withColumn("status", status)
         .select("file_name", "status", "records", "short_records", "long_records", "missing_columns", "copy_of")

@@ -7,9 +7,11 @@ from loanstrata.functions.rules import Rules, all_rules, breaks_any, names_that_
 from loanstrata.functions.text import quoted
 from loanstrata.lake import Lake
 from loanstrata.operators.events import latest_versions
+from loanstrata.operators.lookup import Lookup
 from loanstrata.plans.gold import read_events
 from loanstrata.schema import EVENTS
 from loanstrata.sources.extract import Extract
+from loanstrata.sources.keyed import KeyedTable
 from loanstrata.sources.scratch import materialize
 from loanstrata.sources.staging import finish_rewrites, rewrite
 from loanstrata.sources.tables import append_to_table, read_table, replace_table
@@ -36,14 +38,16 @@ def replay_outcomes(quarantine: DataFrame, loaded: DataFrame, rules: Rules) -> D
 
     The outcomes are computed at once, so that they stay true when the two tables change.
     """
-    held_ids = quarantine.select("event_id").distinct()
-    known = loaded.select("event_id").join(held_ids, "event_id", "left_semi").distinct()
+    held_ids = quarantine.select("event_id").dropna().distinct()
+    known = materialize(Lookup(held_ids, "event_id").join(loaded.select("event_id"), "semi").distinct())
     verdict = F.when(F.col("_known"), "already_loaded").when(
         F.isnull("event_id") | breaks_any(rules), "still_invalid"
     )
     # The stored serial number tells identical copies apart, so that only one of them is released.
     checked = materialize(
-        quarantine.join(known.withColumn("_known", F.lit(True)), "event_id", "left").select(
+        Lookup(known.withColumn("_known", F.lit(True)), "event_id")
+        .join(quarantine)
+        .select(
             *map(quoted, quarantine.columns),
             verdict.alias("outcome"),
             F.monotonically_increasing_id().alias("_serial"),
@@ -64,11 +68,16 @@ def replay_quarantine(
     Only the rows that are still invalid stay in the quarantine. Released rows are added before it is
     rewritten, so a replay that is repeated or restarted finds them already loaded. Returns the outcomes.
     """
-    target, held = into or lake.silver(EVENTS), lake.quarantine(EVENTS)
-    finish_rewrites(spark, held)
-    loaded = read_table(spark, target)
+    target, held = KeyedTable(spark, into or lake.silver(EVENTS), "event_id"), lake.quarantine(EVENTS)
+    for path in (target.path, held):
+        finish_rewrites(spark, path)
+    loaded = target.read()
     outcomes = replay_outcomes(read_table(spark, held), loaded, rules or all_rules())
-    append_to_table(outcomes.where(F.col("outcome") == "released").to(loaded.schema), target)
+    released = outcomes.where(F.col("outcome") == "released").to(loaded.schema)
+    if target.is_keyed():
+        target.upsert(released, latest_versions)
+    else:
+        append_to_table(released, target.path)
     rewrite(outcomes.where(F.col("outcome") == "still_invalid").drop("outcome"), held)
     return outcomes
 

@@ -7,7 +7,7 @@ from loanstrata.functions.dates import cohort_month
 from loanstrata.functions.numbers import total
 from loanstrata.functions.parsing import parse_as
 from loanstrata.operators.cleaning import all_blank, clean_table
-from loanstrata.operators.lookup import left_lookup
+from loanstrata.operators.lookup import Lookup
 from loanstrata.operators.profile import payload_columns
 from loanstrata.plans.gold import conform_events
 from loanstrata.sources.extract import Extract
@@ -39,7 +39,7 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, regions: DataFrame) -
     matches = regions.groupBy("region").agg(F.count("*").alias("_matches"))
     copies = F.coalesce("_matches", F.lit(1))
     balance = F.col("outstanding_balance").cast("double")
-    cleaned = left_lookup(conform_events(silver), matches, "region").select(
+    cleaned = Lookup(matches, "region").join(conform_events(silver)).select(
         cohort_month().alias("cohort_month"),
         F.lit(1).alias("silver_rows"),
         copies.alias("gold_rows"),

@@ -1,6 +1,7 @@
 """Single paths on any file system that the session's Hadoop configuration can reach."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
 
@@ -29,10 +30,10 @@ class StoragePath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths below this one that match the pattern, sorted."""
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The paths below this one that match the pattern."""
         found = self._fs.globStatus((self / pattern)._path) or []
-        return sorted(status.getPath().toString() for status in found)
+        return (status.getPath().toString() for status in found)
 
     def write_json(self, content: Any) -> None:
         """Create a marker file. It appears complete or not at all."""

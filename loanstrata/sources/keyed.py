@@ -1,7 +1,7 @@
 """Parquet tables that are updated by key."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 from statistics import median
 
@@ -9,18 +9,52 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from loanstrata.operators.lookup import Lookup
 from loanstrata.sources.files import StoragePath
 from loanstrata.sources.staging import finish_rewrites, rewrite
-from loanstrata.sources.tables import replace_table
+from loanstrata.sources.tables import has_data, read_table, replace_table
 
 BUCKET = "key_bucket"
-_LAYOUT = "_layout.json"
+_LAYOUT_FILE = "_layout.json"
 # The keys may grow to this many times their first range before they wrap around to the first bucket.
 _ROOM_TO_GROW = 4
 
 Pick = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How a table's rows are dealt into buckets. It is fixed by the first load, and stored with the table."""
+
+    key: str
+    width: float
+    buckets: int
+    schema: dict
+
+    @classmethod
+    def fit(cls, schema: StructType, keys: DataFrame, key: str, buckets: int) -> "_Layout":
+        """Cut the range of the keys into ``buckets``, judging it by their typical density to ignore outliers."""
+        places = keys.select(_place(schema, key).alias("place"))
+        marks = places.approxQuantile("place", [part / 16 for part in range(17)], 0.005)
+        gaps = [high - low for low, high in pairwise(marks) if high > low] or [0]
+        width = max(median(gaps) * len(gaps) / buckets, 1)
+        return cls(key, width, buckets * _ROOM_TO_GROW, schema.toNullable().jsonValue())
+
+    def bucket(self) -> Column:
+        block = F.floor(_place(StructType.fromJson(self.schema), self.key) / self.width)
+        return F.coalesce(F.pmod(block, self.buckets), F.lit(0)).cast("int")
+
+    def touched_by(self, keys: DataFrame) -> list[int]:
+        return [row[0] for row in keys.select(self.bucket()).distinct().collect()]
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, self.bucket()).hint("rebalance", self.buckets, BUCKET)
+
+
+def _place(schema: StructType, key: str) -> Column:
+    return F.col(key) if isinstance(schema[key].dataType, IntegralType) else F.hash(key)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table partitioned into ranges of its key, so that an update rewrites only the ranges it touches.
@@ -35,98 +69,71 @@ class KeyedTable:
     key: str
     buckets: int | None = None
 
-    def exists(self) -> bool:
+    def is_keyed(self) -> bool:
         """Whether a first load has been completed."""
         return self._layout_file().exists()
 
     def read(self) -> DataFrame:
         """All rows."""
-        if not self.exists():
-            raise FileNotFoundError(f"No keyed table at {self.path}")
-        return self._scan(self._layout_file().read_json())
+        return self._scan(self._layout()) if self.is_keyed() else read_table(self.spark, self.path).drop(BUCKET)
 
-    def rows_of(self, scope: DataFrame) -> DataFrame:
-        """The rows that a writer builds on: those with a key in ``scope``, joined to it."""
+    def with_unkeyed_rows(self, rows: DataFrame) -> DataFrame:
+        """The ``rows``, plus those of a plain table at this path, which the first load would replace."""
         finish_rewrites(self.spark, self.path)
-        layout = self._layout_file().read_json()
-        return self._scan(layout, self._touched(layout, scope)).join(scope, self.key)
+        if self.is_keyed() or not has_data(self.spark, self.path):
+            return rows
+        return self.read().unionByName(rows, allowMissingColumns=True)
 
-    def upsert(self, rows: DataFrame, pick: Pick, derive: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def upsert(self, rows: DataFrame, pick: Pick, keys: DataFrame | None = None) -> None:
         """Keep for each key the row that ``pick`` chooses among the stored one and the new ``rows``.
 
         With a pick that ignores order and repeats, updates can be repeated and reordered freely.
-        ``derive`` adds the table's further columns to the new rows, once these are down to one per key.
+        ``keys`` is a stand-in with the same keys that is cheaper to read than ``rows``.
         """
-        newest = pick(rows, [self.key])
-        newest = derive(newest) if derive else newest
-        if not self.exists():
-            self._create(newest, rows)
+        newest, keys = pick(rows, [self.key]), rows if keys is None else keys
+        if not self.is_keyed():
+            self._first_load(newest, keys)
             return
-
-        def merge(stored: DataFrame, layout: dict) -> DataFrame:
+        layout, touched, stored = self._open_buckets(keys)
+        if touched:
             # At most two rows per key are left, so one shuffle both pairs them and lays out the files.
-            both = stored.unionByName(newest).withColumn(BUCKET, self._bucket(layout))
-            return pick(both.repartitionByRange(BUCKET, self.key), [BUCKET, self.key])
+            both = stored.unionByName(newest).withColumn(BUCKET, layout.bucket())
+            merged = pick(both.repartitionByRange(BUCKET, self.key), [BUCKET, self.key])
+            rewrite(merged, self.path, BUCKET, touched)
 
-        self._rewrite_buckets(rows, merge)
+    def revise(self, scope: Lookup, recompute: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Replace all rows of the keys in ``scope`` with what ``recompute`` makes of them.
 
-    def replace_rows(self, scope: DataFrame, condition: Column, rows: DataFrame) -> None:
-        """Remove the stored rows that join ``scope`` on the key and meet ``condition``; then add ``rows``.
-
-        ``scope`` has one row per key, and covers every key of ``rows``.
+        It is given those rows joined to ``scope``, or None on the first load.
         """
-        if not self.exists():
-            self._create(rows, scope)
+        if not self.is_keyed():
+            self._first_load(recompute(None), scope.table)
             return
+        layout, touched, stored = self._open_buckets(scope.table)
+        if touched:
+            revised = scope.join(stored, "anti").unionByName(recompute(scope.join(stored, "inner")))
+            rewrite(layout.dealt(revised), self.path, BUCKET, touched)
 
-        def merge(stored: DataFrame, layout: dict) -> DataFrame:
-            in_scope = F.col(self.key).eqNullSafe(F.col("_key")) & condition
-            kept = stored.join(scope.withColumnRenamed(self.key, "_key"), in_scope, "left_anti")
-            return self._by_bucket(kept.unionByName(rows), layout)
-
-        self._rewrite_buckets(scope, merge)
-
-    def _create(self, rows: DataFrame, keys: DataFrame) -> None:
-        if StoragePath(self.spark, self.path).glob("*.parquet"):
-            raise FileExistsError(f"{self.path} holds a table that is not kept by key")
-        buckets = self.buckets or self.spark.sparkContext.defaultParallelism
-        layout = {
-            "width": min(max(int(self._key_span(keys) / buckets), 1), 2**62),
-            "buckets": buckets * _ROOM_TO_GROW,
-            "schema": rows.schema.jsonValue(),
-        }
-        replace_table(self._by_bucket(rows, layout), self.path, BUCKET)
-        self._layout_file().write_json(layout)
-
-    def _key_span(self, keys: DataFrame) -> float:
-        """The range that the keys cover, judged by their typical density, which outliers do not move."""
-        places = keys.select(self._place(keys.schema).alias("place"))
-        marks = places.approxQuantile("place", [part / 16 for part in range(17)], 0.005)
-        gaps = [high - low for low, high in pairwise(marks) if high > low]
-        return median(gaps) * len(gaps) if gaps else 0
-
-    def _by_bucket(self, rows: DataFrame, layout: dict) -> DataFrame:
-        return rows.withColumn(BUCKET, self._bucket(layout)).hint("rebalance", layout["buckets"], BUCKET)
-
-    def _rewrite_buckets(self, keys: DataFrame, merge: Callable[[DataFrame, dict], DataFrame]) -> None:
+    def _first_load(self, rows: DataFrame, keys: DataFrame) -> None:
+        layout = _Layout.fit(rows.schema, keys, self.key, self.buckets or self.spark.sparkContext.defaultParallelism)
         finish_rewrites(self.spark, self.path)
-        layout = self._layout_file().read_json()
-        if touched := self._touched(layout, keys):
-            rewrite(merge(self._scan(layout, touched), layout), self.path, BUCKET, touched)
+        write = rewrite if has_data(self.spark, self.path) else replace_table
+        write(layout.dealt(rows), self.path, BUCKET)
+        self._layout_file().write_json(asdict(layout))
 
-    def _touched(self, layout: dict, keys: DataFrame) -> list[int]:
-        return [row[0] for row in keys.select(self._bucket(layout)).distinct().collect()]
+    def _open_buckets(self, keys: DataFrame) -> tuple[_Layout, list[int], DataFrame]:
+        """The layout, the buckets that hold the keys, and their rows, once any stopped update is complete."""
+        finish_rewrites(self.spark, self.path)
+        layout = self._layout()
+        touched = layout.touched_by(keys)
+        return layout, touched, self._scan(layout, touched)
 
-    def _scan(self, layout: dict, buckets: Sequence[int] | None = None) -> DataFrame:
-        rows = self.spark.read.schema(StructType.fromJson(layout["schema"]).add(BUCKET, "integer")).parquet(self.path)
+    def _scan(self, layout: _Layout, buckets: Sequence[int] | None = None) -> DataFrame:
+        rows = self.spark.read.schema(StructType.fromJson(layout.schema).add(BUCKET, "integer")).parquet(self.path)
         return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
 
-    def _bucket(self, layout: dict) -> Column:
-        place = self._place(StructType.fromJson(layout["schema"]))
-        return F.coalesce(F.pmod(F.floor(place / layout["width"]), layout["buckets"]), F.lit(0)).cast("int")
-
-    def _place(self, schema: StructType) -> Column:
-        return F.col(self.key) if isinstance(schema[self.key].dataType, IntegralType) else F.hash(self.key)
+    def _layout(self) -> _Layout:
+        return _Layout(**self._layout_file().read_json())
 
     def _layout_file(self) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path}/{_LAYOUT}")
+        return StoragePath(self.spark, f"{self.path}/{_LAYOUT_FILE}")

@@ -23,17 +23,18 @@ def rewrite(
     rows: DataFrame,
     path: str,
     partition_by: str | None = None,
-    partitions: Sequence[object] = (),
+    partitions: Sequence[object] | None = None,
     arrange: Arrange | None = None,
 ) -> None:
-    """Replace the given ``partitions`` of a table, or all of an unpartitioned one, with ``rows``.
+    """Replace the given ``partitions`` of a table, or else all of it, with ``rows``.
 
     ``rows`` may be computed from the table, provided that :func:`finish_rewrites` ran before it was read.
     ``arrange`` can redistribute the staged rows to decide which of them share a file.
     """
     stage = OwnFolder(rows.sparkSession, _staging_area(path), "rewrite")
     rows.write.parquet(f"{stage}/rows", partitionBy=partition_by)
-    plan = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "partitions": [*map(str, partitions)]}
+    replaced = None if partitions is None else [str(value) for value in partitions]
+    plan = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "partitions": replaced}
     (stage / _READY).write_json(plan)
     _publish(rows.sparkSession, stage, path, arrange)
     stage.remove(first=_READY)
@@ -53,8 +54,8 @@ def _publish(spark: SparkSession, stage: StoragePath, path: str, arrange: Arrang
     staged = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{stage}/rows")
     rows = arrange(staged) if arrange else staged
     column = plan["partition_by"]
-    if column is None:
-        replace_table(rows, path)
+    if plan["partitions"] is None:
+        replace_table(rows, path, column)
         return
 
     replace_partitions(rows, path, column)

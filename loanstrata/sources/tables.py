@@ -10,19 +10,18 @@ from loanstrata.operators.union import union_by_name
 from loanstrata.sources.files import StoragePath
 from loanstrata.sources.task_files import parquet_shapes
 
-_NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
 
 def read_table(spark: SparkSession, path: str, if_missing: str | None = None, **options: str) -> DataFrame:
     """Read a table. One without files is an error, or is empty if ``if_missing`` gives it a schema."""
     try:
-        return spark.read.options(**options).parquet(path)
+        if StoragePath(spark, path).exists():
+            return spark.read.options(**options).parquet(path)
     except AnalysisException as error:
-        if error.getCondition() not in _NO_FILES:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        if if_missing is None:
-            raise FileNotFoundError(f"No Parquet files under {path}") from error
-        return spark.range(0).select(F.lit(None).cast(f"struct<{if_missing}>").alias("row")).select("row.*")
+    if if_missing is None:
+        raise FileNotFoundError(f"No Parquet files under {path}")
+    return spark.createDataFrame([], if_missing).limit(0)
 
 
 def read_drifting_table(spark: SparkSession, path: str, if_missing: str | None = None) -> DataFrame:
@@ -50,6 +49,11 @@ def _paths_by_shape(spark: SparkSession, path: str) -> list[list[str]]:
     return sorted(sorted(group.paths) for group in groups.collect())
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds any file or partition that readers would look at."""
+    return any(StoragePath(spark, path).glob("[!_.]*"))
+
+
 def is_stream_sink(spark: SparkSession, path: str) -> bool:
     """Whether a stream appends to the table. Readers then see only the files in that stream's log."""
     return StoragePath(spark, f"{path}/_spark_metadata").exists()
@@ -78,7 +82,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
 
 def append_to_table(rows: DataFrame, path: str) -> None:
     """Add rows to an unpartitioned table. One whose readers would not see them is refused."""
-    if is_stream_sink(rows.sparkSession, path) or StoragePath(rows.sparkSession, path).glob("*=*"):
+    if is_stream_sink(rows.sparkSession, path) or any(StoragePath(rows.sparkSession, path).glob("*=*")):
         raise ValueError(f"{path} is partitioned or written by a stream, so rows cannot simply be added")
     rows.write.parquet(path, mode="append")
 

@@ -5,6 +5,8 @@ timeline table instead, and only the loans that it touches are looked at again,
 on. Every step gives the same result when a batch is replayed.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +15,9 @@ from loanstrata.functions.dates import days, month_index
 from loanstrata.functions.risk import is_in_default
 from loanstrata.lake import Lake
 from loanstrata.operators.events import LOAN, along_timeline, event_order, loan_timeline
+from loanstrata.operators.lookup import Lookup
 from loanstrata.operators.pick import greatest_row
-from loanstrata.operators.running import NEAREST, after, before
+from loanstrata.operators.running import MIN, NEAREST, after, before
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.keyed import KeyedTable
 from loanstrata.sources.scratch import materialize
@@ -41,23 +44,22 @@ def follow_default_alerts(lake: Lake, events: DataFrame, interval: str | None =
     """
     checkpoint = lake.checkpoint(DEFAULT_ALERTS)
 
-    def revise(batch: DataFrame, _: int) -> None:
-        table = alert_table(batch.sparkSession, lake)
+    def update(batch: DataFrame, _: int) -> None:
         touched, tails = _extend_timeline(batch, f"{checkpoint}/timeline")
-        points = greatest_row(tails, _POINT, event_order(tails)[1:]).select(*_POINT, *_ALERT_DETAILS, "since")
-        if table.exists():
-            # A loan's last alert before its tail tells the status with which the tail begins.
-            standing = table.rows_of(touched).where(F.col("event_time") < F.col("since"))
-            points = points.unionByName(greatest_row(standing, LOAN, ["event_time"]).drop("alert"))
+        alert_table(batch.sparkSession, lake).revise(touched, partial(_revised_alerts, tails))
+
+    return for_each_batch(loan_timeline(events).where(F.col("days_past_due") >= 0), update, checkpoint, interval)
 
-        in_tail = F.col("event_time") >= F.col("since")
-        scanned = along_timeline(materialize(points), was_in_default=before(NEAREST, is_in_default()))
-        alerts = scanned.where(in_tail & (is_in_default() != F.coalesce("was_in_default", F.lit(False)))).select(
-            *_POINT, F.when(is_in_default(), "entered").otherwise("cured").alias("alert"), *_ALERT_DETAILS
-        )
-        table.replace_rows(touched, in_tail, alerts)
 
-    return for_each_batch(loan_timeline(events).where(F.col("days_past_due") >= 0), revise, checkpoint, interval)
+def _revised_alerts(tails: DataFrame, standing: DataFrame | None) -> DataFrame:
+    points = greatest_row(tails, _POINT, event_order(tails)[1:]).select(*_POINT, *_ALERT_DETAILS)
+    if standing is not None:
+        # The alerts before a loan's tail stand in for all its events until then: they hold every change.
+        points = points.union(standing.where(F.col("event_time") < F.col("since")).select(*points.columns))
+    scanned = along_timeline(materialize(points), was_in_default=before(NEAREST, is_in_default()))
+    changes = scanned.where(is_in_default() != F.coalesce("was_in_default", F.lit(False)))
+    alert = F.when(is_in_default(), "entered").otherwise("cured")
+    return changes.select(*_POINT, alert.alias("alert"), *_ALERT_DETAILS)
 
 
 def follow_silences(
@@ -70,33 +72,41 @@ def follow_silences(
     """
     checkpoint = lake.checkpoint(SILENT_LOANS)
 
-    def is_silence(end: Column) -> Column:
-        return (F.col("balance") > 0) & (end > F.col("last_seen") + days(silent_after_days))
-
-    def revise(batch: DataFrame, _: int) -> None:
-        # Holds the silences that have ended, and the open gap after each loan's latest event.
+    def update(batch: DataFrame, _: int) -> None:
         gaps = KeyedTable(batch.sparkSession, f"{checkpoint}/gaps", "loan_id")
         touched, tails = _extend_timeline(batch, f"{checkpoint}/timeline")
-        points = tails.groupBy(*_POINT).agg(F.max("outstanding_balance").alias("balance"))
-        reaches_tail = F.isnull("resumed_at") | (F.col("resumed_at") >= F.col("since"))
-        if gaps.exists():
-            # New events only shorten gaps, so one that was too short to be stored cannot matter.
-            entered = gaps.rows_of(touched).where(reaches_tail & (F.col("last_seen") < F.col("since")))
-            points = points.union(entered.select("loan_id", "last_seen", "balance"))
-
-        scanned = along_timeline(materialize(points), resumed_at=after(NEAREST, F.col("event_time")))
-        revised = scanned.select("loan_id", F.col("event_time").alias("last_seen"), "resumed_at", "balance")
-        gaps.replace_rows(touched, reaches_tail, revised.where(F.isnull("resumed_at") | is_silence(F.col("resumed_at"))))
+        gaps.revise(touched, partial(_revised_gaps, silent_after_days, tails))
 
         stored = gaps.read()
-        clock = stored.agg(F.max("last_seen")).scalar()
-        replace_table(stored.where(is_silence(F.coalesce("resumed_at", clock))), lake.mart(SILENT_LOANS))
+        end = F.coalesce("resumed_at", stored.agg(F.max("last_seen")).scalar())
+        replace_table(stored.where(_is_silence(end, silent_after_days)), lake.mart(SILENT_LOANS))
 
     points = loan_timeline(events).select(*_POINT, "outstanding_balance")
-    return for_each_batch(points, revise, checkpoint, interval)
+    return for_each_batch(points, update, checkpoint, interval)
+
+
+def _revised_gaps(silent_after_days: int, tails: DataFrame, standing: DataFrame | None) -> DataFrame:
+    """The gaps worth keeping: silences that have ended, and the open gap after each loan's latest event."""
+    points = tails.groupBy(*_POINT).agg(F.max("outstanding_balance").alias("balance"))
+    is_settled = F.coalesce(F.col("resumed_at") < F.col("since"), F.lit(False))
+    if standing is not None:
+        # New events only shorten gaps, so one that was too short to be kept cannot matter.
+        interrupted = standing.where(~is_settled & (F.col("last_seen") < F.col("since")))
+        points = points.union(interrupted.select("loan_id", "last_seen", "balance"))
+
+    gaps = (
+        along_timeline(materialize(points), resumed_at=after(MIN, F.col("event_time")))
+        .select("loan_id", F.col("event_time").alias("last_seen"), "resumed_at", "balance")
+        .where(F.isnull("resumed_at") | _is_silence(F.col("resumed_at"), silent_after_days))
+    )
+    return gaps if standing is None else gaps.union(standing.where(is_settled).select(*gaps.columns))
+
+
+def _is_silence(end: Column, silent_after_days: int) -> Column:
+    return (F.col("balance") > 0) & (end > F.col("last_seen") + days(silent_after_days))
 
 
-def _extend_timeline(batch: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def _extend_timeline(batch: DataFrame, path: str) -> tuple[Lookup, DataFrame]:
     """Append a batch. Returns its loans, each with its earliest new time ``since``, and their events from then.
 
     A replayed batch is appended twice, which is harmless to readers that keep one row per loan and time.
@@ -104,10 +114,10 @@ def _extend_timeline(batch: DataFrame, path: str) -> tuple[DataFrame, DataFrame]
     """
     monthly = batch.withColumn("month", month_index("event_time"))
     monthly.hint("rebalance", "month").write.parquet(path, mode="append", partitionBy="month")
-    touched = materialize(batch.groupBy(*LOAN).agg(F.min("event_time").alias("since")))
-    first_month = touched.agg(month_index(F.min("since"))).first()[0]
+    touched = Lookup(materialize(batch.groupBy(*LOAN).agg(F.min("event_time").alias("since"))), "loan_id")
+    first_month = touched.table.agg(month_index(F.min("since"))).first()[0]
     recent = batch.sparkSession.read.schema(monthly.schema).parquet(path).where(F.col("month") >= F.lit(first_month))
-    return touched, recent.drop("month").join(touched, "loan_id").where(F.col("event_time") >= F.col("since"))
+    return touched, touched.join(recent.drop("month"), "semi", F.col("event_time") >= F.col("since"))
 
 
 def stream_default_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

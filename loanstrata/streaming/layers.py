@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,10 +68,20 @@ def follow_bronze_events(lake: Lake, bronze: DataFrame, interval: str | None = N
 
     Lineage is left behind, so copies go whichever file or run they came in. Corrections stay.
     """
-    events = apply_types(bronze.select(*EVENT_COLUMNS), EVENT_TYPES).dropDuplicates()
+    events = _without_close_copies(apply_types(bronze.select(*EVENT_COLUMNS), EVENT_TYPES)).dropDuplicates()
     return append_stream(events, lake.silver(EVENTS), lake.checkpoint(f"silver_{EVENTS}"), interval)
 
 
+def _without_close_copies(rows: DataFrame) -> DataFrame:
+    """Thin out copies within each task. A stream's deduplication would send them all to a single one."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def follow_current_state(
     lake: Lake, events: DataFrame, regions: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -91,8 +102,8 @@ def follow_all_layers(
     three keep running; without, each catches up in turn, and they have ended when this returns.
     """
     now = run_clock()
-    ingest(spark, lake, REGIONS, INGEST_TYPES[REGIONS], now)
-    clean(spark, lake, REGIONS, now.date())
+    if ingest(spark, lake, REGIONS, INGEST_TYPES[REGIONS], now):
+        clean(spark, lake, REGIONS, now.date())
 
     def layers() -> Iterator[StreamingQuery]:
         yield follow_landing(spark, lake, EVENTS, INGEST_TYPES[EVENTS], EVENT_COLUMNS, files_per_batch, interval)

@@ -4,15 +4,15 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from loanstrata.lake import Lake
 from loanstrata.schema import EVENTS
 from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import Extract
-from loanstrata.sources.files import StoragePath
 from loanstrata.sources.scratch import scratch_path, scratch_scope
-from loanstrata.sources.tables import is_stream_sink, read_table, store
+from loanstrata.sources.tables import has_data, is_stream_sink, read_table, store
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
@@ -39,7 +39,7 @@ def append_stream(
     caught up, and the next start resumes from the checkpoint.
     """
     spark = rows.sparkSession
-    if not is_stream_sink(spark, path) and StoragePath(spark, path).glob("[!_.]*"):
+    if not is_stream_sink(spark, path) and has_data(spark, path):
         raise FileExistsError(f"{path} was written in batch; a stream's log would hide those files from readers")
     writer = rows.writeStream.format("parquet").option("path", path)
     return _start(spark, writer.partitionBy(partition_by) if partition_by else writer, checkpoint, interval)
@@ -103,7 +103,8 @@ def replay(extract: Extract, follow: Callable[[Lake, DataFrame], StreamingQuery]
     files = len(rows.inputFiles())
     if files < REPLAY_BATCHES:
         files, path = REPLAY_BATCHES * spark.sparkContext.defaultParallelism, scratch_path(spark, "replay")
-        rows.repartitionByRange(files, "ingest_timestamp", "event_id").write.parquet(path)
+        numbered = rows.withColumn("_line", F.col("_metadata.row_index"))
+        numbered.repartitionByRange(files, "ingest_timestamp", "_line").drop("_line").write.parquet(path)
     with preferred_settings(spark):
         finish(follow(lake, table_stream(spark, path, files_per_replay_batch(files), rows.schema.toDDL())))
     return lake

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from loanstrata.operators.events import latest_versions
+from loanstrata.operators.lookup import Lookup
 from loanstrata.operators.pick import greatest_row
-from loanstrata.plans.gold import cohort_metrics
+from loanstrata.plans.gold import MARTS, build_marts, cohort_metrics, read_events
 from loanstrata.plans.incremental import (
     event_table,
     merge_events,
@@ -17,12 +19,13 @@ from loanstrata.plans.incremental import (
     update_current_state,
 )
 from loanstrata.quality.quarantine import quarantine_events, replay_quarantine
-from loanstrata.schema import COHORT_MART, EVENTS
+from loanstrata.schema import COHORT_MART, EVENTS, REGIONS
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.keyed import KeyedTable
 from loanstrata.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from loanstrata.sources.tables import read_table, replace_table
 from tests.builders import bag, events, regions, stored_files, table
+from tests.compare import assert_same_table
 from tests.faults import Stopped, stop_while_publishing
 
 LATER = datetime(2025, 12, 8)
@@ -54,8 +57,8 @@ def test_a_stopped_upsert_is_completed_by_the_next(spark, keyed):
     assert bag(keyed.read(), "version") == {(1,): 797, (2,): 1, (3,): 1, (4,): 1}
 
 
-def test_replacing_rows_can_empty_a_range(spark, keyed):
-    keyed.replace_rows(spark.range(400), F.col("version") == 1, table(spark, "id bigint, version int", (399, 9)))
+def test_a_revision_can_empty_a_range(spark, keyed):
+    keyed.revise(Lookup(spark.range(400), "id"), lambda rows: rows.where("id = 399").withColumn("version", F.lit(9)))
     assert bag(keyed.read(), "version") == {(1,): 400, (9,): 1}
 
 
@@ -100,6 +103,27 @@ def test_a_refresh_leaves_the_files_of_other_months_alone(spark, lake):
     assert bag(read_table(spark, mart), *rebuilt.columns) == bag(rebuilt)
 
 
+def test_tables_from_a_batch_run_are_continued_incrementally(spark, lake, tangled):
+    extract = Extract(spark, tangled)
+    history, incoming, lookup = extract.events(), extract.incoming_events(), extract.regions()
+    everything = history.union(incoming)
+    replace_table(history, lake.silver(EVENTS))
+    replace_table(lookup, lake.silver(REGIONS))
+    build_marts(spark, lake)
+
+    with stop_while_publishing(), pytest.raises(Stopped):
+        merge_events(lake, incoming)
+    merge_events(lake, incoming)
+    assert_same_table(read_events(spark, lake), latest_versions(everything.where("event_id IS NOT NULL")))
+    assert_same_table(read_table(spark, lake.rejects(EVENTS)), everything.where("event_id IS NULL").distinct())
+
+    update_current_state(lake, incoming, lookup)
+    refresh_cohort_months(lake, everything, incoming, lookup)
+    for name, rebuild in MARTS.items():
+        rebuilt = rebuild(everything, lookup)
+        assert_same_table(read_table(spark, lake.mart(name)).select(*rebuilt.columns), rebuilt)
+
+
 def test_valid_and_quarantined_rows_are_the_input(spark, lake, tangled):
     silver = Extract(spark, tangled).events()
     replace_table(silver, lake.silver(EVENTS))
@@ -109,9 +133,12 @@ def test_valid_and_quarantined_rows_are_the_input(spark, lake, tangled):
     assert bag(read_table(spark, lake.valid(EVENTS))) + bag(held_back) == bag(silver)
 
 
-def test_a_replay_that_is_stopped_and_repeated_releases_each_event_once(spark, lake):
+@pytest.mark.parametrize("silver_is_keyed", [False, True])
+def test_a_replay_that_is_stopped_and_repeated_releases_each_event_once(spark, lake, silver_is_keyed):
     held = [{"event_id": 1}, {"event_id": 2}, {"event_id": 2}, {"days_past_due": -1}, {"event_id": None}]
     replace_table(events(spark, {}), lake.silver(EVENTS))
+    if silver_is_keyed:
+        merge_events(lake, events(spark))
     replace_table(events(spark, *held), lake.quarantine(EVENTS))
     with stop_while_publishing(), pytest.raises(Stopped):
         replay_quarantine(spark, lake)

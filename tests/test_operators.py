@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from loanstrata.operators.components import least_connected
 from loanstrata.operators.events import latest_events
 from loanstrata.operators.fuzzy import close_matches
-from loanstrata.operators.lookup import left_lookup
+from loanstrata.operators.lookup import Lookup, fits_broadcast
 from loanstrata.operators.pick import greatest_row, least_row
 from loanstrata.operators.quantiles import exact_quantiles
 from loanstrata.operators.running import MAX, MIN, NEAREST, SUM, after, before, slice_groups, with_position, with_running
 from loanstrata.operators.top import top_rows
 from loanstrata.operators.union import union_by_name
+from loanstrata.session import preferred_settings
 from tests.builders import bag, events, physical_plan, table
 
 
@@ -109,15 +110,36 @@ def test_the_latest_event_is_the_undated_one_unless_told_otherwise(spark):
     assert bag(latest_events(rows, undated_wins=False), "loan_id", "event_id") == Counter([(1, 2), (2, 5)])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 200, 0])
-def test_lookup_matches_nulls_multiplies_and_suffixes(spark, broadcast_bytes):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_lookup_matches_nulls_multiplies_and_suffixes(spark, is_small):
     facts = table(spark, "key string, note string", ("a", "f1"), (None, "f2"), ("A", "f3"))
     dimension = table(spark, "key string, note string, size int", ("a", "d1", 1), ("a", "d2", 2), (None, "d3", 3))
-    joined = left_lookup(facts, dimension, "key", broadcast_bytes=broadcast_bytes)
+    joined = Lookup(dimension, "key", is_small).join(facts)
     assert joined.columns == ["key", "note_x", "note_y", "size"]
     expected = [("a", "f1", "d1", 1), ("a", "f1", "d2", 2), (None, "f2", "d3", 3), ("A", "f3", None, None)]
     assert bag(joined) == Counter(expected)
-    assert ("_salt" in physical_plan(joined)) == (broadcast_bytes == 0)
+
+
+def test_a_table_is_measured_before_it_is_broadcast(spark):
+    assert fits_broadcast(spark.range(1_000))
+    assert fits_broadcast(spark.range(100_000))
+    assert not fits_broadcast(spark.range(2_000_000))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_salted_join_equals_a_broadcast_one(spark, skewed, how):
+    rows = skewed.repartition(8)
+    dimension = table(spark, "key int, size int", (0, 1), (0, 2), (None, 3), *((key, 4) for key in range(1, 99)))
+    salted, broadcast = (Lookup(dimension, "key", is_small).join(rows, how) for is_small in (False, True))
+    assert bag(salted) == bag(broadcast)
+
+
+def test_a_salted_join_spreads_identical_rows(spark):
+    rows = spark.range(40_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    dimension = spark.range(40_000).toDF("key").hint("merge")
+    with preferred_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = Lookup(dimension, "key", is_small=False).join(rows).withColumn("task", F.spark_partition_id())
+        assert max(bag(joined).values()) <= 10_000
 
 
 def test_union_widens_conflicting_types(spark):
@@ -127,7 +149,9 @@ def test_union_widens_conflicting_types(spark):
     assert bag(union_by_name([first, second])) == Counter(expected)
 
 
-def test_components_of_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_components_of_chains_stars_and_cycles(spark, monkeypatch, is_small):
+    monkeypatch.setattr("loanstrata.operators.components.fits_broadcast", lambda _: is_small)
     shuffled = Random(2).sample(range(1_000, 1_200), 200)
     links = [*pairwise(range(100)), *pairwise(shuffled), *((2_500, leaf) for leaf in range(2_000, 2_400))]
     links += [(3_001, 3_002), (3_002, 3_000), (3_000, 3_001), (4_000, 4_000), (4_001, None)]

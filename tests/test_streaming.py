@@ -20,6 +20,7 @@ from loanstrata.streaming.aggregates import (
     follow_cohort_metrics,
     follow_quality,
     follow_sliding_risk,
+    stream_sliding_risk,
 )
 from loanstrata.streaming.alerts import SILENT_LOANS, alert_table, follow_default_alerts, follow_silences
 from loanstrata.streaming.layers import (
@@ -71,6 +72,11 @@ def test_disorder_restarts_and_replays_change_nothing(spark, lake, tangled, name
     assert_same_table(read(spark, lake), run_sql(statement(name), tangled))
 
 
+def test_a_stream_joins_a_lookup_that_is_too_large_to_broadcast(spark, tangled, monkeypatch):
+    monkeypatch.setattr("loanstrata.operators.lookup.fits_broadcast", lambda _: False)
+    assert_same_table(stream_sliding_risk(spark, tangled), run_sql(statement("stream_sliding_risk"), tangled))
+
+
 def test_late_events_withdraw_and_move_alerts(spark, lake):
     def alerts_after(*reports: tuple[int, int]) -> Counter:
         changes = ({"event_time": datetime(2025, month, 1), "days_past_due": days} for month, days in reports)
