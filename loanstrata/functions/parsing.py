@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanstrata.functions.text import tidy
+from loanstrata.functions.text import BLANK_TOKENS, tidy
 
 _PADDING = r"\p{IsWhite_Space}*+"
 _INTEGER = r"[+-]?\d++"
@@ -23,9 +23,14 @@ _UTC_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _PLAIN_TIME = r" \d\d?:\d\d(?::\d\d)?"
 
 
+def _padded(pattern: str) -> str:
+    """A pattern that matches if the given one matches all of a text but its padding."""
+    return rf"\A{_PADDING}(?:{pattern}){_PADDING}\z"
+
+
 def _well_formed(text: Column, pattern: str) -> Column:
     """The pattern's first group if the pattern matches all of the text but its padding, else null."""
-    return F.nullif(F.regexp_extract(text, rf"\A{_PADDING}{pattern}{_PADDING}\z", 1), F.lit(""))
+    return F.get(F.regexp_extract_all(text, F.lit(_padded(pattern))), 0)
 
 
 def without_commas(text: Column) -> Column:
@@ -74,6 +79,27 @@ def parse_timestamp(text: Column, day_first: bool = False) -> Column:
     )
 
 
+def text_kind(text: Column, day_first: bool = False) -> Column:
+    """What a text is: ``null``, ``blank``, ``integer``, ``fraction``, ``time``, ``boolean`` or other ``text``."""
+    # Most cells are plain digits or words. Those are settled with one pattern, and without any cast.
+    is_word = (text >= "A") & (text < "{")
+    may_be_date = text.contains("-") | text.contains("/")
+    is_plain_number = ~may_be_date & text.rlike(r"\A\d{1,18}+(?:\.\d++)?\z")
+    parsed = (
+        F.when(is_plain_number, F.when(text.contains("."), "fraction").otherwise("integer"))
+        .when(may_be_date & parse_timestamp(text, day_first).isNotNull(), "time")
+        .when(parse_as(text, "bigint").isNotNull(), "integer")
+        .when(parse_as(text, "double").isNotNull(), "fraction")
+    )
+    unparsed = (
+        F.when(text.isNull(), "null")
+        .when(text.rlike(_padded(_BOOLEAN)), "boolean")
+        .when(text.rlike(_padded("|".join(BLANK_TOKENS))), "blank")
+        .otherwise("text")
+    )
+    return F.coalesce(F.when(~is_word, parsed), unparsed)
+
+
 def parse_as(text: Column, kind: str, day_first: bool = False) -> Column:
     """Text as Silver stores it under the given type. Numbers may have thousands separators."""
     match kind:

@@ -7,14 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import percent, total
-from loanstrata.functions.parsing import (
-    parse_boolean,
-    parse_integer,
-    parse_number,
-    parse_timestamp,
-    without_commas,
-)
-from loanstrata.functions.text import is_blank, quoted
+from loanstrata.functions.parsing import text_kind
+from loanstrata.functions.text import quoted
 from loanstrata.schema import LINEAGE_COLUMNS
 
 # Words, in English and Spanish, that mark a column name as that of a date or a time.
@@ -50,7 +44,7 @@ def profile_columns(table: DataFrame, day_first: bool = False) -> DataFrame:
     ``booleans``, and from those ``null_pct``, ``numeric_ratio`` and ``timestamp_ratio``.
     """
     payload = payload_columns(table)
-    tally = cells(table, payload).groupBy("column_name", _kind(F.col("value"), day_first).alias("kind")).count()
+    tally = cells(table, payload).groupBy("column_name", text_kind(F.col("value"), day_first).alias("kind")).count()
     # A table without rows still has columns to report on.
     every_column = table.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(payload)).alias("column_name")
@@ -82,21 +76,6 @@ def profile_columns(table: DataFrame, day_first: bool = False) -> DataFrame:
     )
 
 
-def _kind(value: Column, day_first: bool) -> Column:
-    """The one kind that a value is of. Cheap tests stand in front of the patterns they can rule out."""
-    digits = without_commas(value)
-    may_be_date = value.contains("-") | value.contains("/")
-    return (
-        F.when(value.isNull(), "null")
-        .when(~value.contains(".") & ~value.contains(":") & parse_integer(digits).isNotNull(), "integer")
-        .when(may_be_date & parse_timestamp(value, day_first).isNotNull(), "time")
-        .when(parse_number(digits).isNotNull(), "fraction")
-        .when(is_blank(value), "blank")
-        .when(parse_boolean(value).isNotNull(), "boolean")
-        .otherwise("text")
-    )
-
-
 def infer_types(table: DataFrame, rules: TypeRules = TypeRules()) -> DataFrame:
     """The profile of each payload column with its ``inferred_type`` and the ``reason`` for it.
 

@@ -45,7 +45,8 @@ def slice_groups(
         cuts = cut_points(rows, keys, order)
 
     is_cut = is_large_group(keys, cuts)
-    rows = rows.withColumns({_IS_CUT: is_cut, _SLICE: F.when(is_cut, 0), "_point": F.struct(*keys, *order)})
+    point = F.when(is_cut, F.struct(*keys, *order))
+    rows = rows.withColumns({_IS_CUT: is_cut, _SLICE: F.when(is_cut, 0), "_point": point})
     point_list = ArrayType(rows.schema["_point"].dataType)
     # A binary search among the cuts, unrolled into one projection per level so that it is compiled.
     for level in reversed(range(len(cuts).bit_length())):

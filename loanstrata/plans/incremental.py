@@ -46,14 +46,13 @@ def merge_events(lake: Lake, delivery: DataFrame) -> None:
     """Merge a delivery into the Silver events, so that each id keeps only its latest version.
 
     The first delivery starts the table, or takes over the one that batch cleaning wrote. Rows without an id
-    cannot be merged and go to the reject table, where each distinct row is kept once. Deliveries may be
-    repeated, reordered or restarted.
+    cannot be merged and go to the reject table. Deliveries may be repeated, reordered or restarted.
     """
     spark = delivery.sparkSession
     table = event_table(spark, lake)
     rows = table.with_unkeyed_rows(delivery)
     rejected = read_table(spark, lake.rejects(EVENTS), if_missing=rows.schema.toNullable().toDDL())
-    new_rejects = rows.where(F.isnull("event_id")).to(rejected.schema).subtract(rejected)
+    new_rejects = rows.where(F.isnull("event_id")).to(rejected.schema).exceptAll(rejected)
     append_to_table(new_rejects, lake.rejects(EVENTS))
     table.upsert(rows.where(F.isnotnull("event_id")), latest_versions)
 

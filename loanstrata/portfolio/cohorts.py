@@ -89,7 +89,8 @@ def estimate_loans(sketches: DataFrame, grains: Mapping[str, Sequence[str]] = SK
         )
 
     estimates = union_by_name([at_grain(grain, keys) for grain, keys in grains.items()])
-    return estimates.select("grain", *(key for key in COHORT_KEYS if key in estimates.columns), "events", "approx_loans")
+    keys = [key for key in COHORT_KEYS if key in estimates.columns]
+    return estimates.select("grain", *keys, "events", "approx_loans")
 
 
 def trusted_cohort_metrics(events: DataFrame, regions: DataFrame) -> DataFrame:
@@ -103,39 +104,37 @@ def restatements(published: DataFrame, incoming: DataFrame, regions: DataFrame)
 
     ``change`` is ``added``, ``removed`` or ``restated``. Amounts are compared in cents.
     """
-    published, incoming = (without_provenance(rows).where(F.isnotnull("event_id")) for rows in (published, incoming))
-    version = F.struct(*ranking(published, ["event_id"], ["ingest_timestamp"]))
-    # Both versions of every event come out of one shuffle. An unchanged event goes on as a single row.
-    pairs = (
-        published.withColumn("is_published", F.lit(True))
-        .unionByName(incoming, allowMissingColumns=True)
-        .groupBy("event_id")
-        .agg(F.max(F.when(F.col("is_published"), version)).alias("before"), F.max(version).alias("after"))
-    )
-    replaced = F.nullif("before", "after")
-    versions = pairs.withColumn("version", F.explode(F.array("after", replaced))).where(F.isnotnull("version"))
-    sides = versions.select(
-        "version.*", *(F.equal_null("version", side).alias(f"counts_{side}") for side in ("before", "after"))
-    )
-
     per_loan = (
-        enrich(sides, regions)
+        enrich(_versions_that_count(published, incoming), regions)
         .groupBy(*COHORT_KEYS, "loan_id")
         .agg(*_loan_figures("before"), *_loan_figures("after"))
     )
-    cohorts = per_loan.groupBy(*COHORT_KEYS).agg(
-        F.sum("loans_before").alias("loans_before"),
-        F.sum("loans_after").alias("loans_after"),
-        *(F.round(F.sum(name), 2).alias(name) for name in ("balance_before", "balance_after", "risk_before", "risk_after")),
-    )
-    before, after = (F.array(f"loans_{side}", f"balance_{side}", f"risk_{side}") for side in ("before", "after"))
+    figures = [f"{figure}_{side}" for figure in ("loans", "balance", "risk") for side in ("before", "after")]
+    cohorts = per_loan.groupBy(*COHORT_KEYS).agg(*(F.round(F.sum(name), 2).alias(name) for name in figures))
     change = (
         F.when(F.isnull("loans_before"), "added")
         .when(F.isnull("loans_after"), "removed")
-        .when(before != after, "restated")
+        .when(F.array(figures[0::2]) != F.array(figures[1::2]), "restated")
+    )
+    return cohorts.select(*COHORT_KEYS, change.alias("change"), *figures).where(F.isnotnull("change"))
+
+
+def _versions_that_count(published: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The versions of each event that ``counts_before`` or ``counts_after`` the merge, from one shuffle.
+
+    An event that the merge leaves alone is a single row, so it adds exactly the same to both sides.
+    """
+    both = published.withColumn("is_published", F.lit(True)).unionByName(incoming, allowMissingColumns=True)
+    version = F.struct(*ranking(without_provenance(published), ["event_id"], ["ingest_timestamp"]))
+    pairs = (
+        both.where(F.isnotnull("event_id"))
+        .groupBy("event_id")
+        .agg(F.max(F.when(F.col("is_published"), version)).alias("before"), F.max(version).alias("after"))
+    )
+    versions = pairs.withColumn("version", F.explode(F.array("after", F.nullif("before", "after"))))
+    return versions.where(F.isnotnull("version")).select(
+        "version.*", *(F.equal_null("version", side).alias(f"counts_{side}") for side in ("before", "after"))
     )
-    figure_names = cohorts.columns[len(COHORT_KEYS) :]
-    return cohorts.select(*COHORT_KEYS, change.alias("change"), *figure_names).where(F.isnotnull("change"))
 
 
 def _loan_figures(side: str) -> list[Column]:

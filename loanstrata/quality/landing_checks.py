@@ -1,7 +1,7 @@
 """Checks of landed files before they are ingested.
 
 They take a table of files (``file_name``, ``arrived_at``, ``csv_text``), such as
-:func:`loanstrata.sources.landing.landing_files` reads from a folder.
+:func:`loanstrata.sources.landing.landing_files` reads from a folder. That reader omits files of zero bytes.
 """
 
 from collections.abc import Sequence

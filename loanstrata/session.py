@@ -43,6 +43,8 @@ def preferred_settings(spark: SparkSession, further: dict[str, str] | None = Non
 def _set_missing(spark: SparkSession, further: dict[str, str]) -> list[str]:
     cores = str(spark.sparkContext.defaultParallelism)
     preferred = further | {
+        # The JVM does not compile longer methods, and the cleaning of a wide table would be one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # No event is ever too late, so streaming state never expires and has to live off the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -31,13 +31,14 @@ def follow_cohort_metrics(
     for each loan in it. A loan row that has only ever been touched by the present batch adds one loan.
     """
     checkpoint, keys = lake.checkpoint(COHORT_MART), list(COHORT_KEYS)
+    so_far = F.struct(F.count("*").alias("events"), *event_measures())
     updates = (
         enrich(events, regions)
         .withColumn("batch", F.current_timestamp())
         .groupingSets([keys, [*keys, "loan_id"]], *keys, "loan_id")
         .agg(
             (F.min("batch") == F.max("batch")).alias("is_new"),
-            F.when(F.grouping("loan_id") == 1, F.struct(F.count("*").alias("events"), *event_measures())).alias("so_far"),
+            F.when(F.grouping("loan_id") == 1, so_far).alias("so_far"),
         )
         .select(*keys, (F.col("is_new") & F.isnotnull("loan_id")).cast("bigint").alias("loans"), "so_far.*")
     )

@@ -16,6 +16,7 @@ from loanstrata.sources.tables import has_data, is_stream_sink, read_table, stor
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
+_MOST_FILES_PER_REPLAY_BATCH = 10_000
 
 
 def file_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
@@ -89,8 +90,9 @@ def finish(query: StreamingQuery) -> None:
 
 
 def files_per_replay_batch(files: int) -> int:
-    """The batch size at which so many files take :data:`REPLAY_BATCHES` micro-batches, or more if large."""
-    return min(max(math.ceil(files / REPLAY_BATCHES), 1), 10 * FILES_PER_BATCH)
+    """The batch size at which so many files take at least :data:`REPLAY_BATCHES` micro-batches, if they can."""
+    even, leaving_one = math.ceil(files / REPLAY_BATCHES), (files - 1) // (REPLAY_BATCHES - 1)
+    return max(min(even, leaving_one, _MOST_FILES_PER_REPLAY_BATCH), 1)
 
 
 def replay(extract: Extract, follow: Callable[[Lake, DataFrame], StreamingQuery], table: str = EVENTS) -> Lake:

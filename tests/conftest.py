@@ -11,8 +11,7 @@ from tests.tangled import write_tangled_extract
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # The zone is far from UTC and has daylight saving time, so that any dependence on it shows.
-    settings = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.driver.memory": "4g"}
-    session = build_session("local[4]", settings)
+    session = build_session("local[4]", {"spark.sql.session.timeZone": "America/Los_Angeles"})
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -91,7 +91,11 @@ def test_types_may_drift_between_dates_and_within_one(spark, lake):
     for day, schema, row in files:
         table(spark, schema, row).write.parquet(f"{lake.bronze('feed')}/ingest_date={day}", mode="append")
     assert bag(read_bronze(spark, lake, "feed"), "id", "days", "term", "ingest_date") == Counter(
-        [(str(2**62 + 1), 1.0, None, MONDAY.date()), ("A-7", 2.5, None, TUESDAY.date()), ("3", None, 12, TUESDAY.date())]
+        [
+            (str(2**62 + 1), 1.0, None, MONDAY.date()),
+            ("A-7", 2.5, None, TUESDAY.date()),
+            ("3", None, 12, TUESDAY.date()),
+        ]
     )
 
 
@@ -121,9 +125,10 @@ def test_a_csv_file_is_cut_into_full_batches_and_a_rest(spark, tmp_path):
 @pytest.fixture
 def fragmented(spark, lake):
     """A table with a large date and a small one, each in twelve files, and a date in one file."""
-    day = F.when(F.col("id") == 1, date(2025, 1, 8)).when(F.col("id") % 500 == 0, MONDAY.date()).otherwise(TUESDAY.date())
+    number = F.col("id")
+    day = F.when(number == 1, date(2025, 1, 8)).when(number % 500 == 0, MONDAY.date()).otherwise(TUESDAY.date())
     rows = spark.range(24_000, numPartitions=12).select(
-        F.sha1((F.col("id") / 2).cast("int").cast("string")).alias("text"), day.alias("ingest_date")
+        F.sha1((number / 2).cast("int").cast("string")).alias("text"), day.alias("ingest_date")
     )
     rows.write.parquet(lake.bronze("feed"), partitionBy="ingest_date")
     return rows

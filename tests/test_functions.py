@@ -81,7 +81,8 @@ def test_months(spark):
 
 
 def test_zoned_times_become_utc(spark):
-    check(spark, lambda text: in_utc(text.cast("timestamp")), {"2025-11-02 01:30:00-08:00": datetime(2025, 11, 2, 9, 30)})
+    repeated_hour = {"2025-11-02 01:30:00-08:00": datetime(2025, 11, 2, 9, 30)}
+    check(spark, lambda text: in_utc(text.cast("timestamp")), repeated_hour)
     assert run_clock(datetime(2025, 1, 1, 1, tzinfo=timezone(timedelta(hours=2)))) == datetime(2024, 12, 31, 23)
 
 

@@ -115,7 +115,7 @@ def test_tables_from_a_batch_run_are_continued_incrementally(spark, lake, tangle
         merge_events(lake, incoming)
     merge_events(lake, incoming)
     assert_same_table(read_events(spark, lake), latest_versions(everything.where("event_id IS NOT NULL")))
-    assert_same_table(read_table(spark, lake.rejects(EVENTS)), everything.where("event_id IS NULL").distinct())
+    assert_same_table(read_table(spark, lake.rejects(EVENTS)), everything.where("event_id IS NULL"))
 
     update_current_state(lake, incoming, lookup)
     refresh_cohort_months(lake, everything, incoming, lookup)

@@ -126,7 +126,8 @@ def test_the_loss_model_recovers_a_known_process(spark):
     for loan in range(3_000):
         in_default = False
         for month in range(1, 13):
-            rows.append(terms | {"loan_id": loan, "event_time": datetime(2025, month, 1), "days_past_due": 45 * in_default})
+            report = {"loan_id": loan, "event_time": datetime(2025, month, 1), "days_past_due": 45 * in_default}
+            rows.append(terms | report)
             if in_default and random.random() < 0.4:
                 break
             in_default = not in_default and random.random() < 0.05

@@ -15,7 +15,17 @@ from loanstrata.operators.fuzzy import close_matches
 from loanstrata.operators.lookup import Lookup, fits_broadcast
 from loanstrata.operators.pick import greatest_row, least_row
 from loanstrata.operators.quantiles import exact_quantiles
-from loanstrata.operators.running import MAX, MIN, NEAREST, SUM, after, before, slice_groups, with_position, with_running
+from loanstrata.operators.running import (
+    MAX,
+    MIN,
+    NEAREST,
+    SUM,
+    after,
+    before,
+    slice_groups,
+    with_position,
+    with_running,
+)
 from loanstrata.operators.top import top_rows
 from loanstrata.operators.union import union_by_name
 from loanstrata.session import preferred_settings

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from loanstrata import Lake
 from loanstrata.plans.bronze import ingest, read_bronze
 from loanstrata.plans.incremental import state_overview
-from loanstrata.schema import COHORT_MART, EVENTS, REGIONS
+from loanstrata.schema import COHORT_MART, EVENTS, REGIONS, STATE_MART
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.tables import read_table
 from loanstrata.statements import statement
@@ -22,7 +23,13 @@ from loanstrata.streaming.aggregates import (
     follow_sliding_risk,
     stream_sliding_risk,
 )
-from loanstrata.streaming.alerts import SILENT_LOANS, alert_table, follow_default_alerts, follow_silences
+from loanstrata.streaming.alerts import (
+    DEFAULT_ALERTS,
+    SILENT_LOANS,
+    alert_table,
+    follow_default_alerts,
+    follow_silences,
+)
 from loanstrata.streaming.layers import (
     follow_all_layers,
     follow_bronze_events,
@@ -35,15 +42,15 @@ from tests.builders import bag, events, land
 from tests.compare import assert_same_table, run_sql
 from tests.faults import lose_last_commit
 
-# For each stream: how it is started, whether it takes the regions, and how its table is read.
+# For each stream: how it is started, whether it takes the regions, and the layer and name of its table.
 _STREAMS = {
-    "stream_silver_clean": (follow_bronze_events, False, lambda spark, lake: read_table(spark, lake.silver(EVENTS))),
-    "stream_cohort_metrics": (follow_cohort_metrics, True, lambda spark, lake: read_table(spark, lake.mart(COHORT_MART))),
-    "stream_current_state": (follow_current_state, True, state_overview),
-    "stream_quality_monitor": (follow_quality, False, lambda spark, lake: read_table(spark, lake.report(QUALITY_MONITOR))),
-    "stream_sliding_risk": (follow_sliding_risk, True, lambda spark, lake: read_table(spark, lake.mart(SLIDING_RISK))),
-    "stream_default_alerts": (follow_default_alerts, False, lambda spark, lake: alert_table(spark, lake).read()),
-    "stream_silent_loans": (follow_silences, False, lambda spark, lake: read_table(spark, lake.mart(SILENT_LOANS))),
+    "stream_silver_clean": (follow_bronze_events, False, Lake.silver, EVENTS),
+    "stream_cohort_metrics": (follow_cohort_metrics, True, Lake.mart, COHORT_MART),
+    "stream_current_state": (follow_current_state, True, Lake.mart, STATE_MART),
+    "stream_quality_monitor": (follow_quality, False, Lake.report, QUALITY_MONITOR),
+    "stream_sliding_risk": (follow_sliding_risk, True, Lake.mart, SLIDING_RISK),
+    "stream_default_alerts": (follow_default_alerts, False, Lake.mart, DEFAULT_ALERTS),
+    "stream_silent_loans": (follow_silences, False, Lake.mart, SILENT_LOANS),
 }
 
 
@@ -61,7 +68,7 @@ def lose_last_commits(lake) -> None:
 
 @pytest.mark.parametrize("name", _STREAMS)
 def test_disorder_restarts_and_replays_change_nothing(spark, lake, tangled, name):
-    follow, takes_regions, read = _STREAMS[name]
+    follow, takes_regions, layer, table = _STREAMS[name]
     extract = Extract(spark, tangled)
     rows = extract.bronze_events() if follow is follow_bronze_events else extract.events()
     for part in range(3):
@@ -69,7 +76,8 @@ def test_disorder_restarts_and_replays_change_nothing(spark, lake, tangled, name
         deliver(lake, arrived, follow, *([extract.regions()] if takes_regions else []))
         if part == 1:
             lose_last_commits(lake)
-    assert_same_table(read(spark, lake), run_sql(statement(name), tangled))
+    expected = run_sql(statement(name), tangled)
+    assert_same_table(read_table(spark, layer(lake, table)).select(expected.column_names), expected)
 
 
 def test_a_stream_joins_a_lookup_that_is_too_large_to_broadcast(spark, tangled, monkeypatch):
