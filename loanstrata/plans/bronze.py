@@ -26,7 +26,7 @@ from loanstrata.schema import (
 from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import RUN_TIME, Extract, restore_landing
 from loanstrata.sources.landing import MANY_SMALL_FILES, read_landing
-from loanstrata.sources.tables import is_stream_sink, read_drifting_table, read_table, replace_partitions
+from loanstrata.sources.tables import read_drifting_table, read_table, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +51,6 @@ def ingest(spark: SparkSession, lake: Lake, source: str, ingest_type: str, run_t
     A run replaces the rows of its own date and leaves other dates alone, so it can simply be repeated.
     A missing landing folder is an error.
     """
-    if is_stream_sink(spark, lake.bronze(source)):
-        raise FileExistsError(f"{lake.bronze(source)} belongs to a streaming ingest")
     with preferred_settings(spark, MANY_SMALL_FILES):
         records = read_landing(spark, lake.landing(source))
         if records is None:

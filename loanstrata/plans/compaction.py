@@ -10,8 +10,8 @@ from loanstrata.lake import Lake
 from loanstrata.operators.cleaning import with_columns_present
 from loanstrata.plans.bronze import PARTITION, read_bronze
 from loanstrata.sources.scratch import materialize
-from loanstrata.sources.staging import finish_rewrites, rewrite
-from loanstrata.sources.tables import data_files, is_stream_sink, read_drifting_table
+from loanstrata.sources.staging import prepare_to_write, rewrite
+from loanstrata.sources.tables import data_files, read_drifting_table
 
 TARGET_FILE_BYTES = 128 << 20
 # Rows move to their new file in runs of this length, which keeps neighbours together for compression.
@@ -25,9 +25,7 @@ def compact(
 
     A run that was stopped is completed by the next, and a run on a compact table rewrites nothing.
     """
-    if is_stream_sink(spark, path):
-        raise ValueError(f"The files of {path} are listed in a stream's log, and cannot be replaced")
-    finish_rewrites(spark, path)
+    prepare_to_write(spark, path)
     rewritten = set()
     # Merged files take less room than their parts, so a partition may turn out to need fewer still.
     while wanted := _files_wanted(spark, path, partition_by, target_bytes):
@@ -63,7 +61,7 @@ def file_counts(spark: SparkSession, path: str, partition_by: str = PARTITION) -
 def compact_bronze(spark: SparkSession, lake: Lake, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a Bronze table, and report per date its rows, source files and data files before and after."""
     path = lake.bronze(table)
-    finish_rewrites(spark, path)
+    prepare_to_write(spark, path)
     before = materialize(file_counts(spark, path).select(PARTITION, F.col("files").alias("files_before")))
     compact(spark, path, target_bytes)
     after = file_counts(spark, path).select(PARTITION, F.col("files").alias("files_after"))

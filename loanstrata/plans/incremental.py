@@ -13,7 +13,7 @@ from loanstrata.schema import COHORT_MART, EVENTS, LINEAGE_COLUMNS, STATE_MART
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.files import StoragePath
 from loanstrata.sources.keyed import KeyedTable
-from loanstrata.sources.staging import finish_rewrites, rewrite
+from loanstrata.sources.staging import prepare_to_write, rewrite
 from loanstrata.sources.tables import append_to_table, read_table, replace_partitions, replace_table
 
 STATE_OVERVIEW = (
@@ -87,7 +87,7 @@ def refresh_cohort_months(lake: Lake, events: DataFrame, new_events: DataFrame,
     A mart from a batch run is first partitioned by month. A refresh can be repeated or restarted.
     """
     spark, mart = events.sparkSession, lake.mart(COHORT_MART)
-    finish_rewrites(spark, mart)
+    prepare_to_write(spark, mart)
     if any(StoragePath(spark, mart).glob("*.parquet")):
         rewrite(read_table(spark, mart), mart, "cohort_month")
 

@@ -4,18 +4,18 @@ The report only counts. A failed rule neither stops a run nor removes a row.
 """
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import run_clock, timestamp
 from loanstrata.functions.numbers import percent, total
-from loanstrata.functions.rules import CRITICAL_FIELDS, failure_counts, range_rules
+from loanstrata.functions.rules import CRITICAL_FIELDS, range_rules
 from loanstrata.lake import Lake
 from loanstrata.plans.bronze import read_bronze
 from loanstrata.plans.gold import build_marts, read_events
 from loanstrata.schema import COHORT_MART, EVENTS, STATE_MART
+from loanstrata.session import side_by_side
 from loanstrata.sources.extract import RUN_TIME, Extract
 from loanstrata.sources.tables import read_table, replace_table, store
 
@@ -24,54 +24,58 @@ QUALITY = "quality_summary"
 MONTHLY_RISK = "risk_by_month"
 
 
-def duplicate_count(rows: DataFrame, key: str) -> DataFrame:
-    """One row: the ``distinct_keys``, and the ``duplicate_rows`` beyond the first of each. Nulls are equal."""
-    per_key = rows.groupBy(key).count()
-    return per_key.agg(F.count("*").alias("distinct_keys"), total(F.col("count") - 1).alias("duplicate_rows"))
-
-
 def summarize(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame, gold: DataFrame) -> DataFrame:
     """The figures of a run as rows of ``section``, ``metric`` and ``value``."""
     rows = F.count("*")
-    deliveries = bronze.groupBy("ingest_date", "source_file").count()
-    rules = range_rules()
-    parts = [
-        _figures(
-            deliveries,
-            execution={
-                "micro_batches": F.count_distinct("ingest_date"),
-                "source_files": F.count_distinct("source_file"),
-            },
-            layers={"bronze_rows": total("count")},
-        ),
-        _figures(
-            silver,
-            layers={"silver_rows": rows},
-            quality=dict(zip(rules, failure_counts(rules), strict=True)),
-            null_pct={name: percent(F.count_if(F.isnull(name)), rows) for name in CRITICAL_FIELDS},
-        ),
-        _figures(duplicate_count(silver, "event_id"), quality={"duplicate_rows": F.col("duplicate_rows")}),
-        _figures(quarantine, layers={"quarantine_rows": rows}),
-        _figures(gold, layers={"gold_rows": rows}),
-    ]
-    return reduce(DataFrame.union, parts)
+    delivered = _figures(
+        bronze.groupBy("ingest_date", "source_file").count(),
+        execution={"micro_batches": F.count_distinct("ingest_date"), "source_files": F.count_distinct("source_file")},
+        layers={"bronze_rows": total("count")},
+    )
+    checked = _figures(
+        silver,
+        quality={name: F.count_if(fails) for name, fails in range_rules().items()},
+        null_pct={name: percent(F.count_if(F.isnull(name)), rows) for name in CRITICAL_FIELDS},
+    )
+    published = _figures(gold, layers={"gold_rows": rows})
+    return delivered.union(record_counts(silver, quarantine)).union(checked).union(published)
+
+
+def record_counts(silver: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The figures that count records. A duplicate is a row beyond the first of its event id; nulls are equal."""
+    kept = _figures(
+        silver.groupBy("event_id").count(),
+        layers={"silver_rows": total("count")},
+        quality={"duplicate_rows": total(F.col("count") - 1)},
+    )
+    return kept.union(_figures(quarantine, layers={"quarantine_rows": F.count("*")}))
 
 
 def _figures(table: DataFrame, **sections: dict[str, Column]) -> DataFrame:
     """Aggregates of one table, computed together, as one row each."""
-    entries = (
-        F.struct(F.lit(section).alias("section"), F.lit(metric).alias("metric"), value.cast("double").alias("value"))
+    values = (
+        value.cast("double").alias(f"{section}/{metric}")
         for section, metrics in sections.items()
         for metric, value in metrics.items()
     )
-    return table.select(F.array(*entries).alias("figures")).select(F.inline("figures"))
+    named = table.agg(*values).unpivot([], None, "name", "value")
+    return named.selectExpr("split_part(name, '/', 1) AS section", "split_part(name, '/', 2) AS metric", "value")
+
+
+def record_categories(figures: DataFrame) -> DataFrame:
+    """Valid, duplicate and quarantined records, from :func:`record_counts` or a whole summary.
 
+    Valid here means only that a record is not a duplicate.
+    """
+
+    def figure(metric: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col("value"))).cast("bigint")
 
-def record_categories(silver: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """The ``row_count`` of valid, duplicate and quarantined records. Valid means only not a duplicate."""
-    counts = duplicate_count(silver, "event_id").toDF("valid", "duplicate")
-    held_back = quarantine.agg(F.lit("quarantined"), F.count("*"))
-    return counts.unpivot([], None, "category", "row_count").union(held_back)
+    return figures.agg(
+        (figure("silver_rows") - figure("duplicate_rows")).alias("valid"),
+        figure("duplicate_rows").alias("duplicate"),
+        figure("quarantine_rows").alias("quarantined"),
+    ).unpivot([], None, "category", "row_count")
 
 
 def monthly_risk(cohort_mart: DataFrame) -> DataFrame:
@@ -107,8 +111,11 @@ def write_summary(spark: SparkSession, lake: Lake, run_time: datetime | None = N
 def write_report(spark: SparkSession, lake: Lake, run_time: datetime | None = None) -> DataFrame:
     """Store the summary and the data of the quality and risk charts. Returns the summary."""
     summary = write_summary(spark, lake, run_time)
-    replace_table(record_categories(read_events(spark, lake), _quarantine(spark, lake)), lake.report(QUALITY))
-    replace_table(monthly_risk(read_table(spark, lake.mart(COHORT_MART))), lake.report(MONTHLY_RISK))
+    charts = {
+        QUALITY: record_categories(summary),
+        MONTHLY_RISK: monthly_risk(read_table(spark, lake.mart(COHORT_MART))),
+    }
+    side_by_side(spark, lambda name: replace_table(charts[name], lake.report(name)), charts)
     return summary
 
 
@@ -125,7 +132,7 @@ def run_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count valid, duplicate and quarantined records."""
     lake = Extract(spark, data_dir).lake("silver", "quarantine")
-    return record_categories(read_events(spark, lake), _quarantine(spark, lake))
+    return record_categories(record_counts(read_events(spark, lake), _quarantine(spark, lake)))
 
 
 def risk_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

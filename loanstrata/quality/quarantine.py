@@ -13,7 +13,7 @@ from loanstrata.schema import EVENTS
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.keyed import KeyedTable
 from loanstrata.sources.scratch import materialize
-from loanstrata.sources.staging import finish_rewrites, rewrite
+from loanstrata.sources.staging import prepare_to_write, rewrite
 from loanstrata.sources.tables import append_to_table, read_table, replace_table
 
 
@@ -70,7 +70,7 @@ def replay_quarantine(
     """
     target, held = KeyedTable(spark, into or lake.silver(EVENTS), "event_id"), lake.quarantine(EVENTS)
     for path in (target.path, held):
-        finish_rewrites(spark, path)
+        prepare_to_write(spark, path)
     loaded = target.read()
     outcomes = replay_outcomes(read_table(spark, held), loaded, rules or all_rules())
     released = outcomes.where(F.col("outcome") == "released").to(loaded.schema)

@@ -15,7 +15,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for this library's jobs. What ``settings`` or ``spark-submit`` set takes precedence."""
+    """A session for this library's jobs, without the web UI. ``settings`` take precedence."""
     builder = (
         SparkSession.builder.appName("loanstrata")
         .config("spark.ui.enabled", "false")

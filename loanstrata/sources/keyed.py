@@ -11,13 +11,14 @@ from pyspark.sql.types import IntegralType, StructType
 
 from loanstrata.operators.lookup import Lookup
 from loanstrata.sources.files import StoragePath
-from loanstrata.sources.staging import finish_rewrites, rewrite
+from loanstrata.sources.staging import prepare_to_read, prepare_to_write, rewrite
 from loanstrata.sources.tables import has_data, read_table, replace_table
 
 BUCKET = "key_bucket"
 _LAYOUT_FILE = "_layout.json"
 # The keys may grow to this many times their first range before they wrap around to the first bucket.
 _ROOM_TO_GROW = 4
+_ROWS_PER_BUCKET = 100_000_000
 
 Pick = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -60,8 +61,8 @@ class KeyedTable:
     """A table partitioned into ranges of its key, so that an update rewrites only the ranges it touches.
 
     Ids roughly follow time, so a delivery touches the few newest ranges, however long the history is. Text
-    keys are spread by their hash. The first load is cut into ``buckets`` ranges, by default one per core.
-    The folder is plain partitioned Parquet that any tool can read.
+    keys are spread by their hash. The first load is cut into ``buckets`` ranges; by default its size
+    decides, with at least one per core. The folder is plain partitioned Parquet that any tool can read.
     """
 
     spark: SparkSession
@@ -75,11 +76,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows."""
+        prepare_to_read(self.spark, self.path)
         return self._scan(self._layout()) if self.is_keyed() else read_table(self.spark, self.path).drop(BUCKET)
 
     def with_unkeyed_rows(self, rows: DataFrame) -> DataFrame:
         """The ``rows``, plus those of a plain table at this path, which the first load would replace."""
-        finish_rewrites(self.spark, self.path)
+        prepare_to_write(self.spark, self.path)
         if self.is_keyed() or not has_data(self.spark, self.path):
             return rows
         return self.read().unionByName(rows, allowMissingColumns=True)
@@ -115,15 +117,16 @@ class KeyedTable:
             rewrite(layout.dealt(revised), self.path, BUCKET, touched)
 
     def _first_load(self, rows: DataFrame, keys: DataFrame) -> None:
-        layout = _Layout.fit(rows.schema, keys, self.key, self.buckets or self.spark.sparkContext.defaultParallelism)
-        finish_rewrites(self.spark, self.path)
+        buckets = self.buckets or max(self.spark.sparkContext.defaultParallelism, keys.count() // _ROWS_PER_BUCKET)
+        layout = _Layout.fit(rows.schema, keys, self.key, buckets)
+        prepare_to_write(self.spark, self.path)
         write = rewrite if has_data(self.spark, self.path) else replace_table
         write(layout.dealt(rows), self.path, BUCKET)
         self._layout_file().write_json(asdict(layout))
 
     def _open_buckets(self, keys: DataFrame) -> tuple[_Layout, list[int], DataFrame]:
         """The layout, the buckets that hold the keys, and their rows, once any stopped update is complete."""
-        finish_rewrites(self.spark, self.path)
+        prepare_to_write(self.spark, self.path)
         layout = self._layout()
         touched = layout.touched_by(keys)
         return layout, touched, self._scan(layout, touched)

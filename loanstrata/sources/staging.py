@@ -2,7 +2,8 @@
 
 Spark's overwrite deletes the old files before the new ones are in place, so a stop in between would lose
 rows that exist nowhere else. The new rows are therefore first stored beside the table and marked as ready.
-From then on the overwrite can be repeated until it succeeds. A table has one writer at a time.
+From then on the overwrite can be repeated until it succeeds: the table's next writer does so, and until then
+readers are turned away. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanstrata.sources.files import OwnFolder, StoragePath
-from loanstrata.sources.tables import replace_partitions, replace_table
 
 _READY = "ready.json"
 _PUBLISHED = "published.json"
@@ -19,6 +19,33 @@ _PUBLISHED = "published.json"
 Arrange = Callable[[DataFrame], DataFrame]
 
 
+class UnfinishedRewrite(RuntimeError):
+    """A table is being rewritten, or was when its writer stopped, so it may lack rows."""
+
+
+def is_stream_sink(spark: SparkSession, path: str) -> bool:
+    """Whether a stream appends to the table. Readers then see only the files in that stream's log."""
+    return StoragePath(spark, f"{path}/_spark_metadata").exists()
+
+
+def prepare_to_read(spark: SparkSession, path: str) -> None:
+    """Fail if the table is only half rewritten."""
+    if _unfinished_stages(spark, path):
+        raise UnfinishedRewrite(f"{path} is half rewritten; if its writer has stopped, run that job again")
+
+
+def prepare_to_write(spark: SparkSession, path: str) -> None:
+    """Complete any rewrite that an earlier run left unfinished, and refuse a table that a stream owns.
+
+    The earlier run's staging folder is marked as published, and kept.
+    """
+    if is_stream_sink(spark, path):
+        raise FileExistsError(f"{path} is written by a stream, whose log lists its files")
+    for stage in _unfinished_stages(spark, path):
+        _publish(spark, stage, path)
+        (stage / _PUBLISHED).write_json(True)
+
+
 def rewrite(
     rows: DataFrame,
     path: str,
@@ -28,8 +55,8 @@ def rewrite(
 ) -> None:
     """Replace the given ``partitions`` of a table, or else all of it, with ``rows``.
 
-    ``rows`` may be computed from the table, provided that :func:`finish_rewrites` ran before it was read.
-    ``arrange`` can redistribute the staged rows to decide which of them share a file.
+    Call :func:`prepare_to_write` first, before the table is read. ``arrange`` can redistribute the staged
+    rows, to decide which of them share a file.
     """
     stage = OwnFolder(rows.sparkSession, _staging_area(path), "rewrite")
     rows.write.parquet(f"{stage}/rows", partitionBy=partition_by)
@@ -40,30 +67,29 @@ def rewrite(
     stage.remove(first=_READY)
 
 
-def finish_rewrites(spark: SparkSession, path: str) -> None:
-    """Complete a rewrite of the table that an earlier run left ready. Its staging folder is kept."""
-    for marker in StoragePath(spark, _staging_area(path)).glob(f"*/{_READY}"):
-        stage = StoragePath(spark, marker.removesuffix(f"/{_READY}"))
-        if not (stage / _PUBLISHED).exists():
-            _publish(spark, stage, path)
-            (stage / _PUBLISHED).write_json(True)
+def overwrite(rows: DataFrame, path: str, partition_by: str | None, whole_table: bool) -> None:
+    """Spark's overwrite of a whole table, or of just the partitions in which there are ``rows``."""
+    scope = "static" if whole_table else "dynamic"
+    rows.write.option("partitionOverwriteMode", scope).parquet(path, "overwrite", partition_by)
 
 
 def _publish(spark: SparkSession, stage: StoragePath, path: str, arrange: Arrange | None = None) -> None:
     plan = (stage / _READY).read_json()
+    column, partitions = plan["partition_by"], plan["partitions"]
     staged = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{stage}/rows")
-    rows = arrange(staged) if arrange else staged
-    column = plan["partition_by"]
-    if plan["partitions"] is None:
-        replace_table(rows, path, column)
-        return
-
-    replace_partitions(rows, path, column)
-    filled = {folder.rpartition("=")[2] for folder in stage.glob(f"rows/{column}=*")}
-    for value in set(plan["partitions"]) - filled:
-        emptied = f"{path}/{column}={value}"
+    overwrite(arrange(staged) if arrange else staged, path, column, whole_table=partitions is None)
+
+    # A partition that is left without rows would otherwise keep its old ones.
+    filled = {folder.rpartition("=")[2] for folder in stage.glob("rows/*=*")}
+    for emptied in (f"{path}/{column}={value}" for value in partitions or () if value not in filled):
         if StoragePath(spark, emptied).exists():
-            replace_table(staged.drop(column).limit(0), emptied)
+            overwrite(staged.drop(column).limit(0), emptied, None, whole_table=True)
+
+
+def _unfinished_stages(spark: SparkSession, path: str) -> list[StoragePath]:
+    markers = StoragePath(spark, _staging_area(path)).glob(f"*/{_READY}")
+    stages = (StoragePath(spark, marker.removesuffix(f"/{_READY}")) for marker in markers)
+    return [stage for stage in stages if not (stage / _PUBLISHED).exists()]
 
 
 def _staging_area(path: str) -> str:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from loanstrata.functions.text import quoted
 from loanstrata.operators.union import union_by_name
 from loanstrata.sources.files import StoragePath
+from loanstrata.sources.staging import overwrite, prepare_to_read, prepare_to_write
 from loanstrata.sources.task_files import parquet_shapes
 
 
 def read_table(spark: SparkSession, path: str, if_missing: str | None = None, **options: str) -> DataFrame:
     """Read a table. One without files is an error, or is empty if ``if_missing`` gives it a schema."""
+    prepare_to_read(spark, options.get("basePath", path))
     try:
         if StoragePath(spark, path).exists():
             return spark.read.options(**options).parquet(path)
@@ -54,11 +56,6 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(StoragePath(spark, path).glob("[!_.]*"))
 
 
-def is_stream_sink(spark: SparkSession, path: str) -> bool:
-    """Whether a stream appends to the table. Readers then see only the files in that stream's log."""
-    return StoragePath(spark, f"{path}/_spark_metadata").exists()
-
-
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``length`` and partition values of each file of a table. No file is opened."""
     return spark.read.format("binaryFile").load(path).drop("content", "modificationTime")
@@ -71,19 +68,22 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace a whole table."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    """Replace a whole table with rows that do not come from it."""
+    prepare_to_write(rows.sparkSession, path)
+    overwrite(rows, path, partition_by, whole_table=True)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions in which there are ``rows``. The files of all others stay untouched."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition_by)
+    prepare_to_write(rows.sparkSession, path)
+    overwrite(rows, path, partition_by, whole_table=False)
 
 
 def append_to_table(rows: DataFrame, path: str) -> None:
-    """Add rows to an unpartitioned table. One whose readers would not see them is refused."""
-    if is_stream_sink(rows.sparkSession, path) or any(StoragePath(rows.sparkSession, path).glob("*=*")):
-        raise ValueError(f"{path} is partitioned or written by a stream, so rows cannot simply be added")
+    """Add rows to an unpartitioned table."""
+    prepare_to_write(rows.sparkSession, path)
+    if any(StoragePath(rows.sparkSession, path).glob("*=*")):
+        raise ValueError(f"{path} is partitioned, so its readers would not see rows added beside the partitions")
     rows.write.parquet(path, mode="append")
 
 

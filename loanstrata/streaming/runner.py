@@ -12,7 +12,8 @@ from loanstrata.schema import EVENTS
 from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.scratch import scratch_path, scratch_scope
-from loanstrata.sources.tables import has_data, is_stream_sink, read_table, store
+from loanstrata.sources.staging import is_stream_sink
+from loanstrata.sources.tables import has_data, read_table, store
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3

@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 from pyspark.sql import DataFrame
 
-from loanstrata.sources import staging, tables
+from loanstrata.sources.staging import overwrite
 
 
 class Stopped(Exception):
@@ -18,12 +18,11 @@ class Stopped(Exception):
 def stop_while_publishing() -> Iterator[None]:
     """Stop the next rewrite when old rows are already gone and most of the new ones are not yet in place."""
 
-    def half_done(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-        replace = tables.replace_partitions if partition_by else tables.replace_table
-        replace(rows.limit(1), path, partition_by)
+    def half_done(rows: DataFrame, path: str, partition_by: str | None, whole_table: bool) -> None:
+        overwrite(rows.limit(1), path, partition_by, whole_table)
         raise Stopped
 
-    with patch.multiple(staging, replace_partitions=half_done, replace_table=half_done):
+    with patch("loanstrata.sources.staging.overwrite", half_done):
         yield
 
 

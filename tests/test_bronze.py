@@ -14,6 +14,7 @@ from loanstrata.plans.export import export_batches
 from loanstrata.schema import EVENT_COLUMNS, EVENT_TYPES, LINEAGE_COLUMNS
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.landing import read_csv, read_landing
+from loanstrata.sources.staging import UnfinishedRewrite
 from tests.builders import bag, land, physical_plan, stored_files, table
 from tests.faults import Stopped, stop_while_publishing
 
@@ -149,8 +150,22 @@ def test_compaction_aims_at_the_target_and_then_rests(spark, lake, fragmented):
 def test_a_stopped_compaction_loses_nothing(spark, lake, fragmented):
     with stop_while_publishing(), pytest.raises(Stopped):
         compact(spark, lake.bronze("feed"))
-    assert read_bronze(spark, lake, "feed").count() < fragmented.count()
+    assert spark.read.parquet(lake.bronze("feed")).count() < fragmented.count()
+    with pytest.raises(UnfinishedRewrite):
+        read_bronze(spark, lake, "feed")
 
     compact(spark, lake.bronze("feed"))
     assert bag(read_bronze(spark, lake, "feed")) == bag(fragmented)
     assert len(stored_files(lake.bronze("feed"))) == 3
+
+
+def test_a_stopped_compaction_never_undoes_a_later_ingest(spark, lake, fragmented):
+    with stop_while_publishing(), pytest.raises(Stopped):
+        compact(spark, lake.bronze("feed"))
+    land(lake, "feed", {"a.csv": "text\nnew\n"})
+    ingest(spark, lake, "feed", "FACT", TUESDAY)
+    compact(spark, lake.bronze("feed"))
+
+    other_dates = bag(fragmented.where(F.col("ingest_date") != TUESDAY.date()))
+    stored = bag(read_bronze(spark, lake, "feed"), "text", "ingest_date")
+    assert stored == other_dates + Counter([("new", TUESDAY.date())])

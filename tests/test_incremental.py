@@ -23,6 +23,7 @@ from loanstrata.schema import COHORT_MART, EVENTS, REGIONS
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.keyed import KeyedTable
 from loanstrata.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
+from loanstrata.sources.staging import UnfinishedRewrite
 from loanstrata.sources.tables import read_table, replace_table
 from tests.builders import bag, events, regions, stored_files, table
 from tests.compare import assert_same_table
@@ -50,7 +51,9 @@ def test_an_upsert_rewrites_only_the_ranges_it_touches(spark, keyed):
 def test_a_stopped_upsert_is_completed_by_the_next(spark, keyed):
     with stop_while_publishing(), pytest.raises(Stopped):
         keyed.upsert(table(spark, "id bigint, version int", (5, 2)), greatest_row)
-    assert keyed.read().count() < 800
+    assert spark.read.parquet(keyed.path).count() < 800
+    with pytest.raises(UnfinishedRewrite):
+        keyed.read()
 
     for version in (3, 4):
         keyed.upsert(table(spark, "id bigint, version int", (version, version)), greatest_row)

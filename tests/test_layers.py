@@ -11,7 +11,7 @@ from loanstrata.plans import all_layers
 from loanstrata.plans.all_layers import run_all_layers
 from loanstrata.plans.bronze import ingest
 from loanstrata.plans.gold import build_marts, cohort_metrics
-from loanstrata.plans.report import MONTHLY_RISK, QUALITY, record_categories, write_summary
+from loanstrata.plans.report import MONTHLY_RISK, QUALITY, record_categories, record_counts, write_summary
 from loanstrata.plans.silver import clean
 from loanstrata.schema import COHORT_MART, EVENTS, OPTIONAL_COLUMNS, REGIONS, STATE_MART
 from loanstrata.sources.extract import Extract
@@ -118,4 +118,5 @@ def test_missing_bronze_and_quarantine_count_as_empty(spark, lake):
 
 def test_null_ids_are_duplicates_of_each_other(spark):
     silver = events(spark, *({"event_id": event_id} for event_id in (1, 1, None, None)))
-    assert dict(record_categories(silver, silver.limit(1)).collect()) == {"valid": 2, "duplicate": 2, "quarantined": 1}
+    categories = record_categories(record_counts(silver, quarantine=silver.limit(1)))
+    assert dict(categories.collect()) == {"valid": 2, "duplicate": 2, "quarantined": 1}
