@@ -44,16 +44,28 @@ def slice_groups(
         order = [*order, *tie_order, "_tiebreak"]
         cuts = cut_points(rows, keys, order)
 
+    as_json = "[" + ",".join(cut.point for cut in cuts) + "]"
+    points = F.from_json(F.lit(as_json), ArrayType(rows.select(*keys, *order).schema))
+    number = _count_at_most(points, len(cuts), F.struct(*keys, *order))
     is_cut = is_large_group(keys, cuts)
-    point = F.when(is_cut, F.struct(*keys, *order))
-    rows = rows.withColumns({_IS_CUT: is_cut, _SLICE: F.when(is_cut, 0), "_point": point})
-    point_list = ArrayType(rows.schema["_point"].dataType)
-    # A binary search among the cuts, unrolled into one projection per level so that it is compiled.
-    for level in reversed(range(len(cuts).bit_length())):
-        middles = ",".join(cut.point for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
-        middle = F.get(F.from_json(F.lit(f"[{middles}]"), point_list), _SLICE)
-        rows = rows.withColumn(_SLICE, F.expr(f"2 * {_SLICE}") + F.when(middle <= F.col("_point"), 1).otherwise(0))
-    return rows.drop("_point", "_tiebreak")
+    return rows.withColumns({_IS_CUT: is_cut, _SLICE: F.when(is_cut, number)}).drop("_tiebreak")
+
+
+def _count_at_most(points: Column, size: int, value: Column) -> Column:
+    """How many of the sorted ``points`` are at most ``value``, by binary search.
+
+    The count never falls as the value rises, even if JSON has cost the points some precision.
+    """
+    strides = F.lit([2**level for level in reversed(range(size.bit_length() or 1))])
+
+    def search(wanted: Column) -> Column:
+        def advance(last: Column, stride: Column) -> Column:
+            return F.when(F.get(points, last + stride) <= wanted, last + stride).otherwise(last)
+
+        return F.aggregate(strides, F.lit(-1), advance) + 1
+
+    # As the element of an array, the value is computed once instead of at every step.
+    return F.transform(F.array(value), search)[0]
 
 
 @dataclass(frozen=True)
@@ -119,8 +131,8 @@ def with_running(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
     within_slice = Window.partitionBy(*keys, _SLICE)
     local = sliced.withColumns({name: run.over(run.value, within_slice, order) for name, run in columns.items()})
-    same_slice = [F.col(_SLICE) == F.col(f"_of.{_SLICE}")]
-    same_slice += [F.col(key).eqNullSafe(F.col(f"_of.group.{key}")) for key in keys]
+    same_slice = [F.equal_null(_SLICE, f"_of.{_SLICE}")]
+    same_slice += [F.equal_null(key, f"_of.group.{key}") for key in keys]
     # Each cut point adds at most two summary rows, so MAX_CUTS bounds the broadcast.
     joined = local.join(F.broadcast(carried), same_slice, "left")
     whole = {name: run.fold.join(F.col(name), F.col(f"_far.{name}")) for name, run in columns.items()}

@@ -78,6 +78,13 @@ def test_identical_copies_are_sliced_too(spark):
     assert [row.step for row in numbered] == [2, *[5] * 4_000, 9, None]
 
 
+def test_numbering_with_as_many_slices_as_a_large_cluster_has(spark, monkeypatch):
+    monkeypatch.setattr("loanstrata.operators.skew.shuffle_tasks", lambda _: 4_000)
+    numbered = with_position(spark.range(200_000).selectExpr("-id AS step"), ["step"])
+    assert numbered.count() == 200_000
+    assert numbered.where("position != step + 200000").isEmpty()
+
+
 def test_numbering_no_rows(spark):
     assert with_position(table(spark, "step bigint"), ["step"]).collect() == []
 
