@@ -15,9 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from loanstrata.operators.skew import cut_points, is_large_group
+from loanstrata.operators.skew import as_array, cut_points, is_large_group
 from loanstrata.sources.scratch import materialize
 
 # Whether a row's group was cut, and if so the number of its slice, which rises with the order.
@@ -44,18 +43,14 @@ def slice_groups(
         order = [*order, *tie_order, "_tiebreak"]
         cuts = cut_points(rows, keys, order)
 
-    as_json = "[" + ",".join(cut.point for cut in cuts) + "]"
-    points = F.from_json(F.lit(as_json), ArrayType(rows.select(*keys, *order).schema))
+    points = as_array(cuts, rows.select(*keys, *order).schema)
     number = _count_at_most(points, len(cuts), F.struct(*keys, *order))
     is_cut = is_large_group(keys, cuts)
     return rows.withColumns({_IS_CUT: is_cut, _SLICE: F.when(is_cut, number)}).drop("_tiebreak")
 
 
 def _count_at_most(points: Column, size: int, value: Column) -> Column:
-    """How many of the sorted ``points`` are at most ``value``, by binary search.
-
-    The count never falls as the value rises, even if JSON has cost the points some precision.
-    """
+    """How many of the sorted ``points`` are at most ``value``, by binary search."""
     strides = F.lit([2**level for level in reversed(range(size.bit_length() or 1))])
 
     def search(wanted: Column) -> Column:
@@ -116,27 +111,29 @@ def after(fold: Fold, value: Column) -> Running:
 
 def with_running(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates to the result of :func:`slice_groups`. ``order`` is the full sort order."""
+    within_slice = Window.partitionBy(*keys, _SLICE)
+    near = sliced.withColumns({name: run.over(run.value, within_slice, order) for name, run in columns.items()})
+    # Each cut point adds at most two slices, so MAX_CUTS bounds this broadcast.
+    far = F.broadcast(_from_other_slices(sliced, keys, order, columns))
+    same_slice = [F.equal_null(_SLICE, "_of.slice"), *(F.equal_null(key, f"_of.group.{key}") for key in keys)]
+    whole = {name: run.fold.join(F.col(name), F.col(f"_far.{name}")) for name, run in columns.items()}
+    return near.join(far, same_slice, "left").withColumns(whole).drop("_of", "_far", _IS_CUT, _SLICE)
+
+
+def _from_other_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
+    """One row per slice: which one it is (``_of``), and what the rest of its group contributes (``_far``)."""
+    # The constant gives the group a field even when there are no keys.
+    group = F.struct(F.lit(0), *keys)
     summaries = (
         sliced.where(_IS_CUT)
-        .groupBy(F.struct(F.struct(F.lit(0), *keys).alias("group"), _SLICE).alias("_of"))
-        .agg(*(running.summary(order).alias(name) for name, running in columns.items()))
+        .groupBy(F.struct(group.alias("group"), F.col(_SLICE).alias("slice")).alias("_of"))
+        .agg(*(run.summary(order).alias(name) for name, run in columns.items()))
     )
     among_slices = Window.partitionBy("_of.group")
-    carried = summaries.select(
-        "_of",
-        F.struct(
-            *(run.over(F.col(name), among_slices, [f"_of.{_SLICE}"]).alias(name) for name, run in columns.items())
-        ).alias("_far"),
-    )
-
-    within_slice = Window.partitionBy(*keys, _SLICE)
-    local = sliced.withColumns({name: run.over(run.value, within_slice, order) for name, run in columns.items()})
-    same_slice = [F.equal_null(_SLICE, f"_of.{_SLICE}")]
-    same_slice += [F.equal_null(key, f"_of.group.{key}") for key in keys]
-    # Each cut point adds at most two summary rows, so MAX_CUTS bounds the broadcast.
-    joined = local.join(F.broadcast(carried), same_slice, "left")
-    whole = {name: run.fold.join(F.col(name), F.col(f"_far.{name}")) for name, run in columns.items()}
-    return joined.withColumns(whole).drop("_of", "_far", _IS_CUT, _SLICE)
+    folded = (run.over(F.col(name), among_slices, ["_of.slice"]).alias(name) for name, run in columns.items())
+    return summaries.select("_of", F.struct(*folded).alias("_far"))
 
 
 def with_position(
@@ -145,6 +142,7 @@ def with_position(
     """Number the rows of each group, or of the whole table, from 1: ascending in ``order``, nulls last."""
     flags = {f"_no_{index}": F.isnull(column) for index, column in enumerate(order)}
     nulls_last = [column for pair in zip(flags, order, strict=True) for column in pair]
+    # Two columns, with their flags, nearly always suffice to cut by, and keep the summary scan narrow.
     sliced = slice_groups(rows.withColumns(flags), keys, nulls_last[:4], tie_order=nulls_last[4:])
     counted = with_running(sliced, keys, nulls_last, _earlier=before(SUM, F.lit(1)))
     return counted.withColumn(name, F.coalesce("_earlier", F.lit(0)) + 1).drop("_earlier", *flags)

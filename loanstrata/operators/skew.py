@@ -9,10 +9,15 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 MAX_CUTS = 16_384
 _CUTS_PER_TASK = 16
 _SAMPLES_PER_CUT = 16
+_EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -32,13 +37,19 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
         .sample(wanted / max(rows.count(), wanted), seed=0)
         .orderBy(*columns)
         .limit(2 * wanted)
-        .select(_group_hash(keys).alias("group"), F.to_json(F.struct(*columns)).alias("point"))
+        .select(_group_hash(keys).alias("group"), F.to_json(F.struct(*columns), _EXACT_TIMES).alias("point"))
         .collect()
     )
     groups = (list(members) for _, members in groupby(sample, key=lambda row: row.group))
     return [cut for members in groups for cut in members[_SAMPLES_PER_CUT::_SAMPLES_PER_CUT]]
 
 
+def as_array(cuts: Sequence[Row], point_type: StructType) -> Column:
+    """The :func:`cut_points` as one literal array of structs."""
+    points = ",".join(cut.point for cut in cuts)
+    return F.from_json(F.lit(f"[{points}]"), ArrayType(point_type), _EXACT_TIMES)
+
+
 def is_large_group(keys: Sequence[str], cuts: Sequence[Row]) -> Column:
     """Whether a row is in one of the groups in which :func:`cut_points` fall."""
     return _group_hash(keys).isin(sorted({cut.group for cut in cuts}))

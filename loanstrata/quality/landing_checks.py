@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from loanstrata.functions import csv_text
 from loanstrata.functions.text import normal_name
 from loanstrata.operators.lookup import Lookup
+from loanstrata.operators.records import column_names
 from loanstrata.operators.running import MAX, MIN, after, before, slice_groups, with_running
 from loanstrata.schema import EVENTS, REQUIRED_COLUMNS
 from loanstrata.sources.extract import Extract
-from loanstrata.sources.landing import column_names, is_csv_file
+from loanstrata.sources.landing import is_csv_file
 from loanstrata.sources.scratch import materialize
 
 

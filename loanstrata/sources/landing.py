@@ -5,7 +5,6 @@ names that begin with ``.`` or ``_`` are taken for unfinished files and skipped.
 """
 
 import re
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -15,8 +14,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from loanstrata.functions import csv_text
 from loanstrata.functions.dates import in_utc
-from loanstrata.functions.text import normal_name, quoted
-from loanstrata.schema import LINEAGE_COLUMNS
+from loanstrata.functions.text import quoted
+from loanstrata.operators.records import align_fields, column_names, parse_files
 from loanstrata.sources.files import StoragePath
 from loanstrata.sources.task_files import csv_headers
 
@@ -62,19 +61,22 @@ def read_landing(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE
     files = landing_files(spark, folder, spark.read)
     is_small = F.col("length") <= whole_file_bytes
     small, large = files.where(is_small), files.where(~is_small)
-    headers = small.select(_header_fields().alias("header")).unionByName(
-        large.select("path"), allowMissingColumns=True
+    headers = small.select(csv_text.header(F.col("csv_text")).alias("header"))
+    layouts = (
+        headers.unionByName(large.select("path"), allowMissingColumns=True)
+        .groupBy("header")
+        .agg(F.count("*").alias("files"), F.count("path").alias("large_files"))
+        .select("files", column_names(F.col("header")).alias("names"), "large_files")
+        .collect()
     )
-    layouts = headers.groupBy("header").agg(F.count("*").alias("files"), F.count("path").alias("large"))
-    layouts = layouts.select("files", column_names(F.col("header")).alias("names"), "large").collect()
-    large_layouts = _large_layouts(large, folder) if any(layout.large for layout in layouts) else []
+    large_layouts = _large_layouts(large, folder) if any(layout.large_files for layout in layouts) else []
 
-    by_frequency = sorted((layout for layout in layouts if layout.names), reverse=True)
-    columns = list(dict.fromkeys(name for layout in by_frequency + large_layouts for name in layout.names))
+    most_common_first = sorted((layout for layout in layouts if layout.names), reverse=True)
+    columns = list(dict.fromkeys(name for layout in most_common_first + large_layouts for name in layout.names))
     if not columns:
         return None
-    streamed = (_stream_records(spark, layout.paths, layout.names, columns) for layout in large_layouts)
-    return reduce(DataFrame.union, streamed, parse_records(small, columns))
+    scans = (align_fields(_scan_fields(spark, paths, len(names)), names, columns) for names, paths in large_layouts)
+    return reduce(DataFrame.union, scans, parse_files(small, columns))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -83,90 +85,17 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumns({name: csv_text.missing_to_null(F.col(quoted(name))) for name in rows.columns})
 
 
-def column_names(header: Column) -> Column:
-    """The column that each field of a header goes to.
-
-    That is its normal name. A field without a name is called by its position, and one that is named like
-    a lineage column gets the prefix ``raw_``.
-    """
-
-    def storable(name: Column, index: Column) -> Column:
-        return (
-            F.when(name == "", F.format_string("unnamed_%d", index))
-            .when(name.isin(*LINEAGE_COLUMNS), F.format_string("raw_%s", name))
-            .otherwise(name)
-        )
-
-    return F.transform(F.transform(header, normal_name), storable)
-
-
-def parse_records(files: DataFrame, columns: Sequence[str], rest: str | None = None) -> DataFrame:
-    """One row per CSV record, with the given text ``columns`` and its ``source_file``.
-
-    Fields go to columns by their own file's header. A column is null if the header or the record lacks it,
-    or if it holds a missing-value token; of several fields with one name the leftmost non-null one counts.
-    ``rest`` names a further column that keeps the fields under all other names as a JSON object.
-    """
-    records = (
-        _with_places(files.withColumn("names", column_names(_header_fields())), columns)
-        .withColumn("record", F.explode(csv_text.records(F.col("csv_text"))))
-        .withColumn("fields", csv_text.fields(F.col("record")))
-    )
-    return _by_column(records, columns, rest)
-
-
-def _header_fields() -> Column:
-    return csv_text.header(F.col("csv_text"))
-
-
 def _large_layouts(files: DataFrame, folder: str) -> list[Row]:
     """The ``paths`` of the files for each list of column ``names``."""
     named = csv_headers(files, folder).groupBy(column_names(F.col("header")).alias("names"))
     return sorted(layout for layout in named.agg(F.collect_list("path").alias("paths")).collect() if layout.names)
 
 
-def _stream_records(spark: SparkSession, paths: list[str], names: list[str], columns: Sequence[str]) -> DataFrame:
-    """:func:`parse_records` for files of any size that share one header."""
-    by_position = ", ".join(f"field_{index} string" for index in range(len(names)))
+def _scan_fields(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    """The ``file_name`` and ``fields`` of each record in files of any size whose headers are equally wide."""
+    by_position = ", ".join(f"field_{index} string" for index in range(width))
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    records = spark.read.options(**_CSV_DIALECT).csv(literal_paths, by_position).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.lit(names).alias("names"),
-        F.array("*").alias("fields"),
-    )
-    return _by_column(_with_places(records, columns), columns)
-
-
-def _with_places(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Work out once, from a file's column ``names``, where each column stands in its records."""
-    wanted = F.lit(list(columns))
-    return files.withColumns(
-        {
-            "places": F.transform(wanted, _place_of),
-            "other_names": F.array_except("names", wanted),
-            "names_collide": F.size(F.array_distinct("names")) < F.size("names"),
-        }
-    )
-
-
-def _place_of(name: Column) -> Column:
-    return (F.array_position("names", name) - 1).cast("int")
-
-
-def _by_column(records: DataFrame, columns: Sequence[str], rest: str | None = None) -> DataFrame:
-    def leftmost_value(name: Column) -> Column:
-        return F.get(F.filter("values", lambda value, at: value.isNotNull() & (F.get("names", at) == name)), 0)
-
-    merged = F.when(F.col("names_collide"), F.transform("names", leftmost_value)).otherwise(F.col("values"))
-    records = records.withColumn("values", F.transform("fields", csv_text.missing_to_null)).withColumn("values", merged)
-    picked = [f"get(values, places[{index}]) AS {quoted(name)}" for index, name in enumerate(columns)]
-    if rest:
-        records = records.withColumn("rest", _other_values())
-        picked.append(f"rest AS {quoted(rest)}")
-    return records.selectExpr(*picked, "file_name AS source_file")
-
-
-def _other_values() -> Column:
-    values = F.transform("other_names", lambda name: F.get("values", _place_of(name)))
-    given = F.map_filter(F.map_from_arrays("other_names", values), lambda _, value: value.isNotNull())
-    return F.when((F.size("other_names") > 0) & (F.size(given) > 0), F.to_json(given))
+    # The name is URL-encoded, but a plus in it is a plus.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    records = spark.read.options(**_CSV_DIALECT).csv(literal_paths, by_position)
+    return records.select(file_name.alias("file_name"), F.array("*").alias("fields"))

@@ -62,9 +62,13 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of very few files before heavy per-row work. A scan of real size stays as it is."""
+    """Spread a scan whose rows lie in very few tasks, before heavy per-row work. A large scan stays as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    tasks = scan.rdd.getNumPartitions()
+    if cores / 2 <= tasks <= cores * 2:
+        # Parquet is split between row groups only, so some of these tasks may have nothing to read.
+        tasks = len(scan.select(F.spark_partition_id()).distinct().collect())
+    return scan.repartition(cores) if 2 * tasks < cores else scan
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

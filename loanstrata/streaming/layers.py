@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanstrata.functions.dates import in_utc, run_clock
 from loanstrata.lake import Lake
 from loanstrata.operators.cleaning import apply_types
+from loanstrata.operators.records import parse_files
 from loanstrata.plans.bronze import PARTITION, ingest, with_lineage
 from loanstrata.plans.gold import read_regions
 from loanstrata.plans.incremental import state_overview, update_current_state
@@ -26,7 +27,7 @@ from loanstrata.schema import (
 )
 from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import Extract
-from loanstrata.sources.landing import MANY_SMALL_FILES, is_csv_file, landing_files, parse_records
+from loanstrata.sources.landing import MANY_SMALL_FILES, is_csv_file, landing_files
 from loanstrata.streaming.runner import (
     FILES_PER_BATCH,
     append_stream,
@@ -57,7 +58,7 @@ def follow_landing(
     kept as JSON in ``other_fields``, and no value is lost when a source adds a column.
     """
     files = landing_files(spark, lake.landing(source), file_reader(spark, files_per_batch))
-    records = parse_records(files, columns, rest=OTHER_FIELDS)
+    records = parse_files(files, columns, rest=OTHER_FIELDS)
     # In a stream this is the time of the micro-batch, which keeps it when it is replayed.
     rows = with_lineage(records, source, ingest_type, in_utc(F.current_timestamp()))
     return append_stream(rows, lake.bronze(source), lake.checkpoint(f"bronze_{source}"), interval, PARTITION)

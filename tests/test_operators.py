@@ -78,6 +78,11 @@ def test_identical_copies_are_sliced_too(spark):
     assert [row.step for row in numbered] == [2, *[5] * 4_000, 9, None]
 
 
+def test_copies_are_sliced_even_at_a_time_with_microseconds(spark):
+    rows = table(spark, "step timestamp_ntz", *[(datetime(2025, 3, 9, 2, 30, 0, 123_456),)] * 4_000)
+    assert _largest_slice(slice_groups(rows, [], ["step"], tie_order=[])) < 300
+
+
 def test_numbering_with_as_many_slices_as_a_large_cluster_has(spark, monkeypatch):
     monkeypatch.setattr("loanstrata.operators.skew.shuffle_tasks", lambda _: 4_000)
     numbered = with_position(spark.range(200_000).selectExpr("-id AS step"), ["step"])
