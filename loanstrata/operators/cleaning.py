@@ -37,7 +37,12 @@ class Typing:
 
     def clean(self, table: DataFrame) -> DataFrame:
         """The table under the inferred types, without null columns, blank rows and exact duplicates."""
-        return distinct_rows(apply_types(table.drop(*self.dropped), self.types, self.day_first))
+        return (
+            table.drop(*self.dropped)
+            .transform(drop_blank_rows, list(self.types))
+            .transform(parse_columns, self.types, self.day_first)
+            .transform(distinct_rows)
+        )
 
 
 def normalize_columns(table: DataFrame) -> DataFrame:
@@ -65,14 +70,15 @@ def all_blank(columns: Sequence[str]) -> Column:
     return reduce(operator.and_, blanks, F.lit(True))
 
 
-def apply_types(table: DataFrame, types: Mapping[str, str], day_first: bool = False) -> DataFrame:
-    """Drop the rows that are blank in all the columns of ``types``, and parse those that are text.
+def drop_blank_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop the rows that are null or blank in all of the columns."""
+    return table.where(~all_blank(columns))
 
-    Each row is treated on its own, so the table may be a stream.
-    """
+
+def parse_columns(table: DataFrame, types: Mapping[str, str], day_first: bool = False) -> DataFrame:
+    """Parse each text column as its given type; one that stays text is trimmed. The table may be a stream."""
     text = [field.name for field in table.schema if field.name in types and field.dataType == T.StringType()]
-    parsed = {name: parse_as(F.col(quoted(name)), types[name], day_first) for name in text}
-    return table.where(~all_blank(list(types))).withColumns(parsed)
+    return table.withColumns({name: parse_as(F.col(quoted(name)), types[name], day_first) for name in text})
 
 
 def distinct_rows(table: DataFrame) -> DataFrame:

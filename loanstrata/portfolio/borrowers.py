@@ -42,5 +42,5 @@ def connected_customers(events: DataFrame) -> DataFrame:
 
 
 def borrower_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customers who are connected through shared loans, to judge their exposure together."""
+    """Group the customers who are connected through shared loans, to assess their exposure together."""
     return connected_customers(Extract(spark, data_dir).events())

@@ -63,7 +63,7 @@ def follow_quality(lake: Lake, events: DataFrame, interval: str | None = None) -
 
     An event id is original on the earliest ingest date that has it; all its other rows are duplicates. The
     state has a row for each date, with its counts, and one for each id, with the dates on which it came in
-    each batch. When an earlier date turns up, the id's credit moves there.
+    each batch, however many rows that was. When an earlier date turns up, the id's credit moves there.
     """
     checkpoint, rules = lake.checkpoint(QUALITY_MONITOR), all_rules()
     this_batch = F.current_timestamp()
@@ -76,6 +76,7 @@ def follow_quality(lake: Lake, events: DataFrame, interval: str | None = None) -
             F.struct(F.count("*").alias("row_count"), *failure_counts(rules)).alias("so_far"),
         )
     )
+    # An id moves one original from the date credited so far, if any, to its earliest. A date passes on its counts.
     credited = F.array_min(F.filter("arrivals", lambda arrival: arrival["batch"] != this_batch))["ingest_date"]
     earliest = F.array_min("arrivals")["ingest_date"]
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanstrata.functions.dates import in_utc, run_clock
 from loanstrata.lake import Lake
-from loanstrata.operators.cleaning import apply_types
+from loanstrata.operators.cleaning import drop_blank_rows, parse_columns
 from loanstrata.operators.records import parse_files
 from loanstrata.plans.bronze import PARTITION, ingest, with_lineage
 from loanstrata.plans.gold import read_regions
@@ -69,7 +69,8 @@ def follow_bronze_events(lake: Lake, bronze: DataFrame, interval: str | None = N
 
     Lineage is left behind, so copies go whichever file or run they came in. Corrections stay.
     """
-    events = _without_close_copies(apply_types(bronze.select(*EVENT_COLUMNS), EVENT_TYPES)).dropDuplicates()
+    typed = parse_columns(drop_blank_rows(bronze, EVENT_COLUMNS), EVENT_TYPES).select(*EVENT_COLUMNS)
+    events = _without_close_copies(typed).dropDuplicates()
     return append_stream(events, lake.silver(EVENTS), lake.checkpoint(f"silver_{EVENTS}"), interval)
 
 

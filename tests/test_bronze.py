@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loanstrata.operators.cleaning import apply_types
+from loanstrata.operators.cleaning import parse_columns
 from loanstrata.plans.bronze import ingest, read_bronze
 from loanstrata.plans.compaction import compact, file_counts
 from loanstrata.plans.export import export_batches
@@ -110,7 +110,7 @@ def test_an_export_is_ingested_as_the_same_rows(spark, lake, tangled):
     assert {file.name for file in Path(lake.landing("feed")).iterdir()} == {
         f"feed_batch_{number}_20250106T235900.csv" for number in range(-(-rows.count() // 100))
     }
-    typed = apply_types(bronze, {name: kind for name, kind in EVENT_TYPES.items() if kind != "string"})
+    typed = parse_columns(bronze, {name: kind for name, kind in EVENT_TYPES.items() if kind != "string"})
     assert bag(typed, *EVENT_COLUMNS) == bag(rows.replace("", None))
 
 
