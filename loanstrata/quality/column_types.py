@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.functions.parsing import parse_as
-from loanstrata.functions.text import is_blank, strip
+from loanstrata.functions.parsing import text_kind
+from loanstrata.functions.text import strip
 from loanstrata.operators.cleaning import Typing
 from loanstrata.operators.profile import TypeRules, cells, infer_types, payload_columns, profile_columns
 from loanstrata.sources.extract import Extract
@@ -21,12 +21,12 @@ def lost_values(bronze: DataFrame, rules: TypeRules = TypeRules()) -> DataFrame:
     numeric = [name for name, kind in types.items() if kind in ("bigint", "double")]
     temporal = [name for name, kind in types.items() if kind == "timestamp"]
     column, value = F.col("column_name"), F.col("value")
-    fails = F.when(column.isin(numeric), F.isnull(parse_as(value, "double"))).when(
-        column.isin(temporal), F.isnull(parse_as(value, "timestamp", rules.day_first))
+    survivors = F.when(column.isin(numeric), F.lit(["null", "blank", "integer", "fraction"])).when(
+        column.isin(temporal), F.lit(["null", "blank", "time"])
     )
     return (
         cells(bronze, numeric + temporal or payload_columns(bronze), keep=["source_file", "ingest_date"])
-        .where(value.isNotNull() & fails & ~is_blank(value))
+        .where(~F.array_contains(survivors, text_kind(value, rules.day_first)))
         .groupBy(column, strip(value).alias("lost_value"))
         .agg(
             F.count("*").alias("row_count"),
