@@ -26,7 +26,8 @@ from loanstrata.schema import (
 from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import RUN_TIME, Extract, restore_landing
 from loanstrata.sources.landing import MANY_SMALL_FILES, read_landing
-from loanstrata.sources.tables import read_drifting_table, read_table, replace_partitions
+from loanstrata.sources.staging import prepare_to_write
+from loanstrata.sources.tables import has_data, read_drifting_table, read_table, replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -56,8 +57,15 @@ def ingest(spark: SparkSession, lake: Lake, source: str, ingest_type: str, run_t
         if records is None:
             log.info("No CSV files to ingest for %s", source)
             return False
-        rows = with_lineage(records, source, ingest_type, timestamp(run_clock(run_time)))
-        replace_partitions(rows, lake.bronze(source), PARTITION)
+        moment = run_clock(run_time)
+        rows = with_lineage(records, source, ingest_type, timestamp(moment))
+        own_date = _date_folder(lake, source, moment.date())
+        if has_data(spark, own_date) and rows.isEmpty():
+            # An overwrite by partition would find no date to replace.
+            prepare_to_write(spark, lake.bronze(source))
+            replace_table(rows.drop(PARTITION), own_date)
+        else:
+            replace_partitions(rows, lake.bronze(source), PARTITION)
     return True
 
 
@@ -73,10 +81,14 @@ def read_bronze(
     if ingest_date is None:
         bronze = read_drifting_table(spark, path, if_missing)
     else:
-        bronze = read_table(spark, f"{path}/{PARTITION}={ingest_date}", if_missing, basePath=path)
+        bronze = read_table(spark, _date_folder(lake, table, ingest_date), if_missing, basePath=path)
     return bronze.withColumn(PARTITION, F.col(PARTITION).try_cast("date")) if PARTITION in bronze.columns else bronze
 
 
+def _date_folder(lake: Lake, table: str, ingest_date: date) -> str:
+    return f"{lake.bronze(table)}/{PARTITION}={ingest_date}"
+
+
 def bronze_rows(spark: SparkSession, lake: Lake, source: str, columns: Sequence[str]) -> DataFrame:
     """The given columns and the lineage of a Bronze table. Columns that were never delivered are null."""
     bronze = read_bronze(spark, lake, source, optional=True)

@@ -4,6 +4,7 @@ A file counts if it lies directly in the folder and its name ends in ``.csv``. A
 names that begin with ``.`` or ``_`` are taken for unfinished files and skipped.
 """
 
+import logging
 import re
 from functools import reduce
 
@@ -19,6 +20,8 @@ from loanstrata.operators.records import align_fields, column_names, parse_files
 from loanstrata.sources.files import StoragePath
 from loanstrata.sources.task_files import csv_headers
 
+log = logging.getLogger(__name__)
+
 CSV_SUFFIX = ".csv"
 # A larger file is not held in memory, but streamed through Spark's CSV reader.
 WHOLE_FILE_BYTES = 32 << 20
@@ -40,6 +43,8 @@ def landing_files(spark: SparkSession, folder: str, reader: DataFrameReader | Da
     landing = StoragePath(spark, folder)
     if not landing.exists():
         raise FileNotFoundError(f"No landing folder at {folder}")
+    if hidden := next(landing.glob(f"[._]*{CSV_SUFFIX}"), None):
+        log.warning("Skipping %s, and any other file whose name begins with . or _", hidden)
     # Without the recursive lookup, a stream reads a micro-batch twice if one name in it holds a bracket.
     options = {"pathGlobFilter": f"*{CSV_SUFFIX}", "recursiveFileLookup": True}
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder)

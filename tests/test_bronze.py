@@ -66,6 +66,19 @@ def test_a_rerun_replaces_its_own_date_only(spark, lake):
     )
 
 
+def test_a_rerun_without_records_empties_its_date(spark, lake):
+    for text, run_time in (("x\n1\n", MONDAY), ("x\n2\n", TUESDAY), ("x\n", TUESDAY)):
+        land(lake, "feed", {"a.csv": text})
+        ingest(spark, lake, "feed", "FACT", run_time)
+    assert bag(read_bronze(spark, lake, "feed"), "x", "ingest_date") == Counter([("1", MONDAY.date())])
+
+
+def test_hidden_files_are_skipped_with_a_warning(spark, lake, caplog):
+    land(lake, "feed", {"_upload.csv": "x\n1\n"})
+    assert not ingest(spark, lake, "feed", "FACT")
+    assert "_upload.csv" in caplog.text
+
+
 def test_no_folder_fails_and_no_files_write_nothing(spark, lake):
     with pytest.raises(FileNotFoundError):
         ingest(spark, lake, "feed", "FACT")
