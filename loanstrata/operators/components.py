@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.operators.lookup import Lookup, fits_broadcast
-from loanstrata.sources.scratch import materialize
+from loanstrata.sources.scratch import materialize, materialized
 
 
+@materialized
 def least_connected(links: DataFrame) -> DataFrame:
     """Map each ``node`` of a two-column table of links to the least node that it is connected to, ``root``.
 

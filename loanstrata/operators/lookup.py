@@ -2,26 +2,32 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from loanstrata.functions.numbers import total
 from loanstrata.functions.text import quoted
-from loanstrata.operators.skew import cut_points, is_large_group, shuffle_tasks
+from loanstrata.operators.skew import cut_points, group_pieces
 from loanstrata.operators.union import common_type
 
 BROADCAST_BYTES = 64 << 20
 # What a row costs in a hash table, beyond its values.
 _ROW_OVERHEAD = 64
-# How many times larger than its compressed files a table is feared to be in memory.
-_WORST_EXPANSION = 1_000
+_NUMBER_BYTES = 8
 _STREAM_SALTS = 16
 
 
 def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Whether the table takes at most ``limit`` bytes. It is measured, unless its files are far smaller."""
-    stored = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(stored)) * _WORST_EXPANSION <= limit:
-        return True
-    return table.agg(total(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD)).first()[0] <= limit
+    """Whether the table takes at most ``limit`` bytes. Its rows are measured, as compressed files prove nothing."""
+    return table.agg(total(sum(map(_value_bytes, table.schema), F.lit(_ROW_OVERHEAD)))).first()[0] <= limit
+
+
+def _value_bytes(field: StructField) -> Column:
+    value, kind = F.col(quoted(field.name)), field.dataType
+    if isinstance(kind, NumericType):
+        return F.lit(_NUMBER_BYTES)
+    holds_numbers = isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType)
+    size = F.array_size(value) * _NUMBER_BYTES if holds_numbers else F.octet_length(value.cast("string"))
+    return F.coalesce(size, F.lit(0)).cast("bigint")
 
 
 class Lookup:
@@ -37,14 +43,17 @@ class Lookup:
         self.key = key
         self._is_small = fits_broadcast(table) if is_small is None else is_small
 
-    def join(self, rows: DataFrame, how: str = "left", condition: Column | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "left", condition: Column | None = None, sample_from: DataFrame | None = None
+    ) -> DataFrame:
         """Join ``rows``, which may be a stream, on the key and on an optional further ``condition``.
 
         ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The key appears once; other columns that both
-        sides have get the suffixes ``_x`` (rows) and ``_y`` (table).
+        sides have get the suffixes ``_x`` (rows) and ``_y`` (table). ``sample_from`` is a stand-in with the
+        same keys that is cheaper to read than ``rows``.
         """
         shared = set(rows.columns) & set(self.table.columns) - {self.key}
-        key_type = common_type({side.schema[self.key].dataType for side in (rows, self.table)})
+        key_type = common_type({side.schema.toNullable()[self.key].dataType for side in (rows, self.table)})
         key = F.col(quoted(self.key)).cast(key_type)
         left = rows.withColumnsRenamed({name: f"{name}_x" for name in shared}).withColumn("_wanted", key)
         right = self.table.withColumnsRenamed({name: f"{name}_y" for name in shared})
@@ -54,22 +63,19 @@ class Lookup:
         if self._is_small:
             right = F.broadcast(right)
         else:
-            left, right = _salted(left, right)
+            left, right = _salted(left, right, left if sample_from is None else sample_from.withColumn("_wanted", key))
             matches.append(F.col("_salt") == F.col("_copy"))
         return left.join(right, matches, how).drop("_wanted", "_offered", "_salt", "_copy")
 
 
-def _salted(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give the rows of each frequent key one of many salts, and the table a copy of that key for each."""
+def _salted(rows: DataFrame, table: DataFrame, sample_from: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of a frequent key salts in proportion to their number, and the table a copy for each salt."""
     if rows.isStreaming:
-        # A stream cannot be sampled, so every key counts as frequent, with fewer copies.
+        # A stream cannot be sampled, so every key counts as frequent, with few copies.
         row_salts = table_salts = F.lit(_STREAM_SALTS)
     else:
-        cuts = cut_points(rows, ["_wanted"])
-        row_salts, table_salts = (
-            F.when(is_large_group([key], cuts), 4 * shuffle_tasks(rows)).otherwise(1)
-            for key in ("_wanted", "_offered")
-        )
+        cuts = cut_points(sample_from, ["_wanted"])
+        row_salts, table_salts = (group_pieces([key], cuts) for key in ("_wanted", "_offered"))
     # The task's number parts even identical rows, and unlike a random salt it is the same on a retry.
     return (
         rows.withColumn("_salt", F.spark_partition_id() % row_salts),

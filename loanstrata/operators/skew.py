@@ -4,6 +4,8 @@ They are found from a sample whose size does not grow with the data. The sample
 divided, never what a result holds.
 """
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -55,5 +57,12 @@ def is_large_group(keys: Sequence[str], cuts: Sequence[Row]) -> Column:
     return _group_hash(keys).isin(sorted({cut.group for cut in cuts}))
 
 
+def group_pieces(keys: Sequence[str], cuts: Sequence[Row]) -> Column:
+    """Into how many pieces the :func:`cut_points` divide a row's group."""
+    pieces = [{"group": group, "pieces": count + 1} for group, count in Counter(cut.group for cut in cuts).items()]
+    by_group = F.map_from_entries(F.from_json(F.lit(json.dumps(pieces)), "array<struct<group: bigint, pieces: int>>"))
+    return F.when(is_large_group(keys, cuts), by_group[_group_hash(keys)]).otherwise(1)
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)

@@ -1,16 +1,19 @@
 """Working space that every executor can reach and that survives the loss of any of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanstrata.session import is_local
+from loanstrata.session import is_local, preferred_settings
 from loanstrata.sources.files import OwnFolder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[str, OwnFolder] = {}
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -57,6 +60,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are stored as Parquet, so later steps read only the columns they need, and Spark plans joins
     from their real size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialized(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of many steps, whose first argument is a table, leave nothing on disk but its result.
+
+    The shuffle files of each step go when the step ends, and the job's scratch tables when the job does.
+    """
+
+    @wraps(job)
+    def run(table: DataFrame, /, *arguments: object, **options: object) -> DataFrame:
+        spark = table.sparkSession
+        path = scratch_path(spark, job.__name__.strip("_"))
+        with scratch_scope(spark), preferred_settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
+            return _stored(job(table, *arguments, **options), path)
+
+    return run
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
