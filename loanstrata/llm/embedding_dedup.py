@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from loanstrata.functions.numbers import total
 from loanstrata.llm.linking import TILE_SIDE, tiled, with_group_first
 from loanstrata.llm.multi_index import MultiIndex, cosines, unit_rows
-from loanstrata.llm.rows import column, digest, join_results, lookup
+from loanstrata.llm.rows import column, digest, lookup
 from loanstrata.llm.words import Sequences, bounds_of
 from loanstrata.operators.components import least_connected
 from loanstrata.sources.scratch import materialize, materialized
@@ -72,7 +72,7 @@ def embedding_groups(
     recall = groups.agg(F.max("audited_recall")).first()[0]
     keyed = rows.select("vec_id", digest("vector").alias("key"))
     return (
-        join_results(keyed, groups.drop("audited_recall"))
+        keyed.join(groups.drop("audited_recall"), "key", "left")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(group_first, vec_id) AS component_id")
         .withColumns({"kept": F.equal_null("vec_id", "component_id"), "audited_recall": F.lit(recall).cast("double")})
     )

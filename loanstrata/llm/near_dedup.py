@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from loanstrata.llm.linking import linked_groups, shared_postings, with_both_ends, with_group_first
-from loanstrata.llm.rows import document_key, join_results, lookup, pack, unpack, whole_text
+from loanstrata.llm.rows import document_key, join_results, pack, unpack, whole_text
 from loanstrata.llm.words import chunks, hash_words, per_word, window_hashes
+from loanstrata.operators.lookup import Lookup
 from loanstrata.sources.scratch import materialize, materialized
 
 
@@ -116,9 +117,9 @@ def _groups(docs: DataFrame, resemblance: Resemblance, id_column: str, text_colu
     wanted_texts = join_results(texts, wanted.selectExpr("first AS key", "node"), "inner").drop("key").distinct()
     roots = linked_groups(postings, partial(_confirmed, resemblance, wanted, materialize(wanted_texts)))
 
-    firsts = materialize(with_group_first(sets, roots).selectExpr("digest", "group_first.id AS first_id"))
+    firsts = with_group_first(sets, roots).selectExpr("digest", "group_first.id AS first_id")
     return (
-        lookup(firsts, "digest")
+        Lookup(firsts, "digest", is_small=False)
         .join(sketches.drop("sketch"))
         .selectExpr("key", "n_shingles", "coalesce(first_id, key.id) AS component_id")
         .withColumn("kept", F.equal_null("key.id", "component_id"))
