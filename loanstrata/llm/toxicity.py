@@ -36,7 +36,7 @@ class Training:
 
     max_rows: int = 30_000
     max_terms: int = 2_000
-    min_evidence: float = 20.0
+    min_evidence: float = 10.83
     folds: int = 5
     penalty: float = 0.05
     seed: int = 0
