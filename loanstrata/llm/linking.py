@@ -5,8 +5,9 @@ are candidates if they are on a common list.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.llm.rows import is_small, lookup
@@ -28,8 +29,21 @@ def shared_postings(postings: DataFrame) -> DataFrame:
     return ordinary.unionByName(crowded.join(sizes, "key")).where("list_size > 1")
 
 
+class Sieve(NamedTuple):
+    """Finer lists for the nodes that the first ones leave unsettled. They lose no link, but cost more per node.
+
+    ``relist`` makes stored postings for the nodes in a table. ``may_link`` is a condition on a ``left`` and a ``right``
+    posting of one list, which two linked nodes meet on at least one of their lists.
+    """
+
+    relist: Callable[[DataFrame], DataFrame]
+    may_link: Column
+
+
 @materialized
-def linked_groups(postings: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    postings: DataFrame, confirm: Callable[[DataFrame], DataFrame], sieve: Sieve | None = None
+) -> DataFrame:
     """The connected components of the candidates that ``confirm`` keeps, as ``node`` and ``root``.
 
     ``postings`` are stored :func:`shared_postings`, and ``confirm`` filters a table of pairs, ``one`` and
@@ -37,16 +51,20 @@ def linked_groups(postings: DataFrame, confirm: Callable[[DataFrame], DataFrame]
 
     1. Each node is tried against the most central node of each of its lists. That ties a group of near copies
        together with work in proportion to its size.
-    2. Only a pair that is still in two different groups can change anything, and all of these are tried.
+    2. Only a pair that is still in two different groups can change anything. All of these are tried, unless
+       the ``sieve`` rules them out.
 
     Roots, and nodes without links, have no row.
     """
     spokes = materialize(_spokes(postings))
     stars = least_connected(confirm(spokes).select("one", "other"))
-    untried = materialize(_pairs_across_groups(postings, stars).join(spokes, ["one", "other"], "anti"))
-    if untried.isEmpty():
+    unsettled = _on_divided_lists(postings, stars)
+    if sieve and not unsettled.isEmpty():
+        unsettled = _on_divided_lists(sieve.relist(unsettled), stars)
+    if unsettled.isEmpty():
         return stars
-    bridges = materialize(confirm(untried).select("one", "other"))
+    across = _pairs_across_groups(unsettled, sieve.may_link if sieve else F.lit(True))
+    bridges = materialize(confirm(materialize(across.join(spokes, ["one", "other"], "anti"))).select("one", "other"))
     return stars if bridges.isEmpty() else least_connected(stars.union(bridges))
 
 
@@ -57,9 +75,9 @@ def _spokes(postings: DataFrame) -> DataFrame:
     return _distinct_pairs(lookup(hubs, "key").join(postings).where("node != hub"), "node", "hub")
 
 
-def _pairs_across_groups(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """All candidates in different groups. The largest group on a list is never paired with itself."""
-    placed = materialize(lookup(roots, "node").join(postings).selectExpr("key", "node", "coalesce(root, node) AS root"))
+def _on_divided_lists(postings: DataFrame, roots: DataFrame) -> DataFrame:
+    """The postings on lists with several groups, with the ``root`` of their own group and that of the ``largest``."""
+    placed = materialize(lookup(roots, "node").join(postings).withColumn("root", F.coalesce("root", "node")))
     divided = (
         placed.groupBy("key", "root")
         .count()
@@ -67,12 +85,17 @@ def _pairs_across_groups(postings: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "root")).root.alias("largest"), F.count("*").alias("groups"))
         .where("groups > 1")
     )
-    members = lookup(materialize(divided), "key").join(placed, "inner")
+    return materialize(lookup(materialize(divided.drop("groups")), "key").join(placed, "inner"))
+
+
+def _pairs_across_groups(postings: DataFrame, may_link: Column) -> DataFrame:
+    """The pairs of different groups on each list. Its largest group is never paired with itself."""
     sides = F.when(F.col("root") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    tiles = tiled(materialize(members.withColumn("is_left", F.explode(sides))))
-    left = tiles.where("is_left").selectExpr("key", "tile", "node AS left_node", "root AS left_root")
-    pairs = left.join(tiles.where("NOT is_left"), ["key", "tile"]).where("root = largest OR left_root < root")
-    return _distinct_pairs(pairs, "left_node", "node")
+    tiles = tiled(postings.select("key", "node", F.struct("*").alias("posting"), F.explode(sides).alias("is_left")))
+    left = tiles.where("is_left").selectExpr("key", "tile", "posting AS left")
+    right = tiles.where("NOT is_left").selectExpr("key", "tile", "posting AS right")
+    pairs = left.join(right, ["key", "tile"]).where("right.root = right.largest OR left.root < right.root")
+    return _distinct_pairs(pairs.where(may_link), "left.node", "right.node")
 
 
 def _distinct_pairs(rows: DataFrame, *ends: str) -> DataFrame:
@@ -104,6 +127,12 @@ def tiled(sides: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     )
 
 
+def only_nodes(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``node`` occurs in ``wanted``."""
+    nodes = materialize(wanted.select("node").distinct())
+    return rows.join(F.broadcast(nodes) if is_small(nodes) else nodes, "node", "semi")
+
+
 def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Give stored pairs the columns that ``nodes`` has for their ends, as ``one_<name>`` and ``other_<name>``."""
     fits, joined = is_small(nodes), pairs

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from loanstrata.llm.linking import linked_groups, shared_postings, with_both_ends, with_group_first
-from loanstrata.llm.rows import document_key, join_results, pack, unpack, whole_text
+from loanstrata.llm.linking import Sieve, linked_groups, only_nodes, shared_postings, with_both_ends, with_group_first
+from loanstrata.llm.rows import document_key, join_results, lookup, pack, unpack, whole_text
 from loanstrata.llm.words import chunks, hash_words, per_word, window_hashes
 from loanstrata.operators.lookup import Lookup
 from loanstrata.sources.scratch import materialize, materialized
@@ -113,9 +113,9 @@ def _groups(docs: DataFrame, resemblance: Resemblance, id_column: str, text_colu
         .withColumn("node", F.monotonically_increasing_id())
     )
     postings = materialize(_rarest_postings(sets, resemblance))
-    wanted = materialize(sets.join(postings.select("node").distinct(), "node"))
-    wanted_texts = join_results(texts, wanted.selectExpr("first AS key", "node"), "inner").drop("key").distinct()
-    roots = linked_groups(postings, partial(_confirmed, resemblance, wanted, materialize(wanted_texts)))
+    listed = materialize(only_nodes(sets, postings))
+    fetched = materialize(join_results(texts, listed.selectExpr("first AS key", "node"), "inner").drop("key").distinct())
+    roots = linked_groups(postings, partial(_confirmed, resemblance, listed, fetched), _sieve(resemblance, fetched))
 
     firsts = with_group_first(sets, roots).selectExpr("digest", "group_first.id AS first_id")
     return (
@@ -126,23 +126,24 @@ def _groups(docs: DataFrame, resemblance: Resemblance, id_column: str, text_colu
     )
 
 
+def _hashed_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The distinct hashes of each text's shingles, in ascending order."""
+    words = per_word(texts, lambda distinct: hash_words(pc.ascii_lower(distinct)))
+    shingles = window_hashes(words.values, range(width))
+    for start, stop in pairwise(words.bounds.tolist()):
+        if stop - start >= width:
+            ordered = np.sort(shingles[start : stop - width + 1])
+            yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
+        else:
+            yield window_hashes(words.values[start:stop], range(width))[:1]
+
+
 def _sketches(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each document's ``sketch``, with the size and a ``digest`` of its whole set."""
 
-    def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        width = resemblance.shingle_words
-        words = per_word(batch["text"], lambda distinct: hash_words(pc.ascii_lower(distinct)))
-        shingles = window_hashes(words.values, range(width))
-        for start, stop in pairwise(words.bounds.tolist()):
-            if stop - start >= width:
-                ordered = np.sort(shingles[start : stop - width + 1])
-                yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
-            else:
-                yield window_hashes(words.values[start:stop], range(width))[:1]
-
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            sets = list(shingle_sets(batch))
+            sets = list(_hashed_sets(batch["text"], resemblance.shingle_words))
             yield pa.record_batch(
                 {
                     "key": batch["key"],
@@ -163,10 +164,44 @@ def _rarest_postings(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     more than that per document, and to take the rarest: passages that many documents have then make no long lists.
     """
     values = sets.select("node", "n_shingles", F.explode("sketch").alias("key"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("list_size"), "key")
     skipped = F.least("n_shingles", F.lit(resemblance.sketch_size)) - resemblance.tolerated_for(F.col("n_shingles")) - 1
-    ranked = shared_postings(values).withColumn("rank", F.row_number().over(commonest_first))
-    return ranked.where(F.col("rank") > skipped).select("key", "node", "list_size")
+    return _ranked_postings(values).where(F.col("rank") > skipped).select("key", "node", "list_size")
+
+
+def _ranked_postings(values: DataFrame) -> DataFrame:
+    """The values that a document shares with others, with their ``rank`` from 1, commonest first."""
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("list_size"), "key")
+    return shared_postings(values).withColumn("rank", F.row_number().over(commonest_first))
+
+
+def _sieve(resemblance: Resemblance, texts: DataFrame) -> Sieve:
+    """Tell apart documents that are alike but below the threshold, which sketches are too coarse for.
+
+    This is the positional filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008),
+    on full sets: two documents share no more shingles than the rank that their rarest common one has in either.
+    """
+    shared, union = resemblance.ratio.as_integer_ratio()
+
+    def suffices(overlap: Column, size: Column, other_size: Column) -> Column:
+        return overlap.cast("bigint") * (shared + union) >= (size + other_size) * shared
+
+    def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            sets = pa.array(_hashed_sets(batch["text"], resemblance.shingle_words), pa.list_(pa.int64()))
+            yield pa.record_batch({"node": batch["node"], "keys": sets})
+
+    def relist(nodes: DataFrame) -> DataFrame:
+        sets = only_nodes(texts, nodes).mapInArrow(hash_all, "node bigint, keys array<bigint>")
+        values = materialize(sets.selectExpr("node", "bigint(size(keys)) AS n_shingles", "explode(keys) AS key"))
+        rank, size = F.col("rank"), F.col("n_shingles")
+        rare = materialize(_ranked_postings(values).where(rank.cast("bigint") * union >= size * shared))
+        # A posting is of use only if it leaves room for the smallest document that could be its partner on that list.
+        partners = rare.where(suffices(rank, size, size)).groupBy("key").agg(F.min(size).alias("smallest"))
+        useful = lookup(materialize(partners), "key").join(rare, "semi", suffices(rank, size, F.col("smallest")))
+        return materialize(useful)
+
+    sizes = F.col("left.n_shingles"), F.col("right.n_shingles")
+    return Sieve(relist, suffices(F.least("left.rank", "right.rank"), *sizes))
 
 
 def _confirmed(resemblance: Resemblance, sets: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
