@@ -107,7 +107,8 @@ def dedup_lines(
     """
     key = document_key(id_column, text_column)
     kept = _kept_lines(docs.select(key.alias("key"), column(text_column).alias("text")), similarity, simhash)
-    joined = join_results(pack(docs, key=key), kept)
+    # There is a row for nearly every document, so this is never a broadcast.
+    joined = pack(docs, key=key).join(kept, "key", "left")
     rewritten = joined.select("row", let(F.split(F.col("row")[text_column], "\n"), _rewrite).alias("new"))
     return unpack(
         rewritten,
