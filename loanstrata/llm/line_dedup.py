@@ -20,6 +20,9 @@ _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # A long holds two counters, in its lower and its upper half. This is a 1 in each.
 _BOTH_HALVES = 1 << 32 | 1
 _MAJORITY_BIT = 30
+# For a run of words that is too short to overflow them, each half holds three narrow counters instead.
+_LANES, _LANE_BITS, _MAX_WEIGHT = 3, 10, 15
+_ALL_LANES = _BOTH_HALVES * sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 
 
 @dataclass(frozen=True)
@@ -41,31 +44,48 @@ class SimHash:
     def of_lines(self, lines: DataFrame) -> DataFrame:
         """Replace the ``normal`` text of distinct rows by its ``fingerprint``, an array of blocks.
 
-        Each distinct word votes on every bit with the weight of its length, so that the short words that all
-        lines have count for little.
+        Each distinct word votes on every bit with the weight of its length, up to 15, so that the short words
+        that all lines have count for little.
         """
         identity = [name for name in lines.columns if name != "normal"]
-        halves, bits = range(self.blocks // 2), range(self.block_bits)
-        words = lines.select(*identity, F.explode(F.array_distinct(F.split("normal", " "))).alias("word"))
-        hashed = words.selectExpr(
-            *identity, "bigint(length(word)) AS weight", *(f"xxhash64({pair}, word) AS hash_{pair}" for pair in halves)
-        )
-        votes = hashed.groupBy(*identity).agg(
-            # Added to a counter, this reaches the majority bit if more than half of the weight voted for a 1.
-            F.expr(f"({(1 << _MAJORITY_BIT) - 1} - sum(weight) DIV 2) * {_BOTH_HALVES}").alias("shortfall"),
-            *(
-                F.expr(f"sum(weight * (shiftright(hash_{pair}, {bit}) & {_BOTH_HALVES})) AS votes_{pair}_{bit}")
-                for pair in halves
-                for bit in bits
-            ),
-        )
+        pairs, bits = range(self.blocks // 2), range(self.block_bits)
+
+        def widened(pair: int, bit: int) -> Column:
+            shift, lane = divmod(bit, _LANES)
+            counters = F.shiftright(f"narrow_{pair}_{shift}", lane * _LANE_BITS)
+            return F.sum(counters.bitwiseAND(((1 << _LANE_BITS) - 1) * _BOTH_HALVES)).alias(f"votes_{pair}_{bit}")
+
+        # Added to a counter, the shortfall reaches the majority bit if more than half of the weight voted for a 1.
+        shortfall = F.expr(f"({(1 << _MAJORITY_BIT) - 1} - sum(weight) DIV 2) * {_BOTH_HALVES} AS shortfall")
+        runs = self._votes_by_run(lines, identity)
+        votes = runs.groupBy(*identity).agg(shortfall, *(widened(pair, bit) for pair in pairs for bit in bits))
 
         def two_blocks(pair: int) -> Column:
             counters = F.expr(f"array({', '.join(f'votes_{pair}_{bit}' for bit in reversed(bits))})")
             both = F.aggregate(counters, F.lit(0).cast("bigint"), _append_majorities)
             return let(both, lambda value: F.array(value.bitwiseAND((1 << 32) - 1), F.shiftright(value, 32)))
 
-        return votes.select(*identity, F.concat(*map(two_blocks, halves)).alias("fingerprint"))
+        return votes.select(*identity, F.concat(*map(two_blocks, pairs)).alias("fingerprint"))
+
+    def _votes_by_run(self, lines: DataFrame, identity: list[str]) -> DataFrame:
+        """Sum the votes of each short run of words in narrow counters. One addition then serves six bits."""
+        pairs, shifts = range(self.blocks // 2), range(-(-self.block_bits // _LANES))
+        words = lines.select(*identity, F.posexplode(F.array_distinct(F.split("normal", " "))).alias("place", "word"))
+        weighed = words.selectExpr(
+            *identity,
+            f"place DIV {((1 << _LANE_BITS) - 1) // _MAX_WEIGHT} AS run",
+            f"bigint(least(length(word), {_MAX_WEIGHT})) AS weight",
+            "xxhash64(word) AS word_hash",
+        )
+        hashed = weighed.selectExpr("*", *(f"xxhash64({pair}, word_hash) AS hash_{pair}" for pair in pairs))
+        return hashed.groupBy(*identity, "run").agg(
+            F.sum("weight").alias("weight"),
+            *(
+                F.expr(f"sum(weight * (shiftright(hash_{pair}, {shift}) & {_ALL_LANES})) AS narrow_{pair}_{shift}")
+                for pair in pairs
+                for shift in shifts
+            ),
+        )
 
     def keys(self, fingerprint: Column) -> Column:
         """One key for each pair of blocks: the number of the pair, followed by the bits of both."""
