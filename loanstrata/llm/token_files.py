@@ -9,7 +9,7 @@ Bloom filters on ``doc_id`` let a reader skip every stripe and row group that la
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, islice, pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 from zlib import crc32
 
@@ -26,7 +26,8 @@ STRIPE_BYTES = 32 << 20
 ROW_GROUP_DOCUMENTS = 1_000
 # A remembered word takes about 150 bytes in each Python worker.
 REMEMBERED_WORDS = 1_000_000
-_ENCODE_AT_ONCE = 1_000
+_WORDS_PER_CALL = 100
+_DIVIDER = " ~ "
 _SPACING_PROBE = " It's  1 2,\tof the\n\n(New York)\r\n\v\f. \N{COMBINING ACUTE ACCENT}e - - "
 
 
@@ -44,11 +45,11 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Sequences:
         if self.drops_white_space:
             return per_word(texts, self._encode_words)
-        return _as_sequences(list(self._packed_ids(texts.to_pylist())))
+        return _as_sequences(list(map(self._packed_ids, texts.to_pylist())))
 
     @cached_property
     def drops_white_space(self) -> bool:
-        whole, *words = self._packed_ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        whole, *words = map(self._packed_ids, [_SPACING_PROBE, *_SPACING_PROBE.split()])
         added = self._tokenizer.get_added_tokens_decoder().values()
         return whole == b"".join(words) and all(token.content.split() == [token.content] for token in added)
 
@@ -59,16 +60,24 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
-        portions = (texts[first : first + _ENCODE_AT_ONCE] for first in range(0, len(texts), _ENCODE_AT_ONCE))
-        encodings = (self._tokenizer.encode_batch_fast(portion, add_special_tokens=False) for portion in portions)
-        return (array("i", encoding.ids).tobytes() for encoding in chain.from_iterable(encodings))
+    def _packed_ids(self, text: str) -> bytes:
+        # The batch methods would start a thread per core of the machine, while a task owns only one.
+        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _packed_ids_of_words(self, words: list[str]) -> Iterator[bytes]:
+        """Encode many words per call, with a divider between them; one by one if they hold its ids themselves."""
+        divider = self._packed_ids(_DIVIDER)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            portion = words[first : first + _WORDS_PER_CALL]
+            pieces = self._packed_ids(_DIVIDER.join(portion)).split(divider) if divider else []
+            is_clean = len(pieces) == len(portion) and not any(len(piece) % 4 for piece in pieces)
+            yield from pieces if is_clean else map(self._packed_ids, portion)
 
     def _encode_words(self, distinct: pa.Array) -> Sequences:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         known = list(map(self._remembered.get, words))
         new_words = [word for word, ids in zip(words, known, strict=True) if ids is None]
-        new_ids = list(self._packed_ids(new_words))
+        new_ids = list(self._packed_ids_of_words(new_words))
         self._remembered.update(islice(zip(new_words, new_ids, strict=True), REMEMBERED_WORDS - len(self._remembered)))
         fresh = iter(new_ids)
         return _as_sequences([next(fresh) if ids is None else ids for ids in known])
