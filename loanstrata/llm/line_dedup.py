@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.llm.linking import linked_groups, shared_postings, with_both_ends, with_group_first
+from loanstrata.llm.linking import linked_groups, only_nodes, shared_postings, with_both_ends, with_group_first
 from loanstrata.llm.rows import column, digest, document_key, join_results, let, pack, unpack
 from loanstrata.sources.scratch import materialize, materialized
 
@@ -42,12 +42,12 @@ class SimHash:
             raise ValueError("A fingerprint has an even number of blocks from 2 to 16, of 1 to 28 bits each")
 
     def of_lines(self, lines: DataFrame) -> DataFrame:
-        """Replace the ``normal`` text of distinct rows by its ``fingerprint``, an array of blocks.
+        """Replace the ``line`` of distinct rows by its ``fingerprint``, an array of blocks.
 
         Each distinct word votes on every bit with the weight of its length, up to 15, so that the short words
         that all lines have count for little.
         """
-        identity = [name for name in lines.columns if name != "normal"]
+        identity = [name for name in lines.columns if name != "line"]
         pairs, bits = range(self.blocks // 2), range(self.block_bits)
 
         def widened(pair: int, bit: int) -> Column:
@@ -70,7 +70,7 @@ class SimHash:
     def _votes_by_run(self, lines: DataFrame, identity: list[str]) -> DataFrame:
         """Sum the votes of each short run of words in narrow counters. One addition then serves six bits."""
         pairs, shifts = range(self.blocks // 2), range(-(-self.block_bits // _LANES))
-        words = lines.select(*identity, F.posexplode(F.array_distinct(F.split("normal", " "))).alias("place", "word"))
+        words = lines.select(*identity, F.posexplode(F.array_distinct(_split_words(lines.line))).alias("place", "word"))
         weighed = words.selectExpr(
             *identity,
             f"place DIV {((1 << _LANE_BITS) - 1) // _MAX_WEIGHT} AS run",
@@ -101,9 +101,10 @@ def _append_majorities(bits: Column, counters: Column) -> Column:
     return F.shiftleft(bits, 1) + F.shiftright(counters + F.col("shortfall"), _MAJORITY_BIT).bitwiseAND(_BOTH_HALVES)
 
 
-def normal_line(line: Column) -> Column:
-    """The words of a line (runs of letters, marks and digits) in lower case, with one space between them."""
-    return F.trim(F.regexp_replace(F.lower(line), f"[^{_WORD_CHARACTERS}]+", " "))
+def _split_words(line: Column) -> Column:
+    """The words of a line (runs of letters, marks and digits) in lower case, with empty strings among them."""
+    # Most characters are letters, so asking that first is faster than one class of all word characters.
+    return F.split(F.lower(line), rf"\P{{L}}(?<![{_WORD_CHARACTERS}])")
 
 
 def dedup_lines(
@@ -115,9 +116,10 @@ def dedup_lines(
 ) -> DataFrame:
     """Keep one occurrence of each group of similar lines. Adds ``n_lines`` (before) and ``n_removed``.
 
-    Two lines are linked if their :func:`normal_line` is equal, or if they are :class:`SimHash` candidates and
-    1 - (edit distance in words) / (words of the longer) is at least ``similarity``. Of each connected group, the
-    first line of the document with the least id stays, unchanged. Lines end at LF; a CR stays with its line.
+    Lines are compared by their words, whatever their case and punctuation. Two are linked if they are
+    :class:`SimHash` candidates, as those with the same words always are, and 1 - (edit distance in words) / (words
+    of the longer) is at least ``similarity``. Of each connected group, the first line of the document with the
+    least id stays, unchanged. Lines end at LF; a CR stays with its line.
 
     - Lines without words, such as blank lines and rules, always stay.
     - Every row is returned, even if it loses all its lines. A null text stays null, and has no lines.
@@ -156,23 +158,22 @@ def _kept_lines(texts: DataFrame, similarity: float, simhash: SimHash) -> DataFr
     lines = _distinct_lines(texts, simhash)
     keys = lines.select("node", F.explode(simhash.keys(lines.fingerprint)).alias("key"))
     postings = materialize(shared_postings(keys))
-    candidates = materialize(_word_symbols(texts, lines.join(postings.select("node").distinct(), "node")))
+    candidates = materialize(_word_symbols(texts, only_nodes(lines, postings)))
     roots = linked_groups(postings, partial(_similar_pairs, candidates, similarity))
     firsts = with_group_first(lines, roots).where("first = group_first")
     return firsts.groupBy(F.col("first.key").alias("key")).agg(F.collect_list("first.number").alias("kept"))
 
 
 def _distinct_lines(texts: DataFrame, simhash: SimHash) -> DataFrame:
-    """One ``node`` per normal line, with its ``fingerprint`` and the document and number of its ``first`` use."""
+    """One ``node`` per distinct line, with its ``fingerprint`` and the document and number of its ``first`` use."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    normal = lines.select(F.struct("key", "number").alias("place"), normal_line(F.col("line")).alias("normal"))
     distinct = (
-        normal.groupBy(*(digest("normal")[half].alias(half) for half in ("high", "low")))
-        .agg(F.min("place").alias("first"), F.any_value("normal").alias("normal"))
-        .where("normal != ''")
+        lines.groupBy(*(digest("line")[half].alias(half) for half in ("high", "low")))
+        .agg(F.min(F.struct("key", "number")).alias("first"), F.any_value("line").alias("line"))
+        .where(F.col("line").rlike(f"[{_WORD_CHARACTERS}]"))
     )
     # With the digest among its keys, the vote needs no further shuffle. Flat keys make it fast.
-    fingerprints = simhash.of_lines(distinct.select("high", "low", "first.key.*", "first.number", "normal"))
+    fingerprints = simhash.of_lines(distinct.select("high", "low", "first.key.*", "first.number", "line"))
     first = F.struct(F.struct(*texts.schema["key"].dataType.names).alias("key"), "number")
     return materialize(
         fingerprints.select(F.monotonically_increasing_id().alias("node"), first.alias("first"), "fingerprint")
@@ -195,7 +196,7 @@ def _word_symbols(texts: DataFrame, lines: DataFrame) -> DataFrame:
         return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
 
     found = join_results(texts, materialize(wanted), "inner").select(F.inline(let(F.split("text", "\n"), pick)))
-    code_points = F.transform(F.split(normal_line(F.col("line")), " "), code_point)
+    code_points = F.transform(F.array_remove(_split_words(F.col("line")), ""), code_point)
     return found.select("node", F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32").alias("symbols")).distinct()
 
 
