@@ -5,23 +5,22 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstrata.catalog import find_queries
 from loanstrata.lake import Lake
 from loanstrata.operators.profile import TypeRules
-from loanstrata.plans.all_layers import run_all_layers
-from loanstrata.plans.bronze import ingest
+from loanstrata.plans.all_layers import clean_tables, ingest_sources, run_all_layers
 from loanstrata.plans.compaction import TARGET_FILE_BYTES, compact_bronze
-from loanstrata.plans.export import BATCH_SIZE, export_batches
+from loanstrata.plans.export import BATCH_SIZE, export_batches, raw_files, split_csv
 from loanstrata.plans.gold import build_marts
 from loanstrata.plans.report import write_report
-from loanstrata.plans.silver import clean
 from loanstrata.quality.quarantine import quarantine_events
 from loanstrata.schema import EVENTS, INGEST_TYPES
 from loanstrata.session import build_session
-from loanstrata.sources.landing import read_csv
+from loanstrata.sources.keyed import fold
 from loanstrata.sources.tables import read_table
 from loanstrata.streaming.layers import follow_all_layers
 from loanstrata.streaming.runner import FILES_PER_BATCH
@@ -49,14 +48,14 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
-    """Ingest the CSV files of a source's landing folder into Bronze."""
-    ingest_type = options.type or INGEST_TYPES.get(options.source, "FACT")
-    ingest(spark, options.root, options.source, ingest_type, options.run_time)
+    """Ingest the CSV files of the landing folders into Bronze."""
+    sources = {source: options.type or INGEST_TYPES.get(source, "FACT") for source in options.source}
+    ingest_sources(spark, options.root, options.run_time, sources)
 
 
 def _clean(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild a Silver table from Bronze."""
-    clean(spark, options.root, options.table, options.ingest_date, _type_rules(options))
+    """Rebuild the Silver tables from Bronze."""
+    clean_tables(spark, options.root, options.ingest_date, _type_rules(options), options.table)
 
 
 def _marts(spark: SparkSession, options: Namespace) -> None:
@@ -86,21 +85,48 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def _fold(spark: SparkSession, options: Namespace) -> None:
+    """Fold the pending updates of a table into its files, so that other tools see them too."""
+    fold(spark, options.path)
+
+
 def _export(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Cut a CSV file or a Parquet table into numbered CSV batch files."""
-    rows = read_csv(spark, options.input) if options.format == "csv" else read_table(spark, options.input)
-    return export_batches(rows, options.out, options.source, options.batch_size, options.run_time)
+    """Cut a CSV file, a folder of them or a Parquet table into numbered CSV batch files."""
+    read, export = (raw_files, split_csv) if options.format == "csv" else (read_table, export_batches)
+    rows = read(spark, options.input)
+    return export(rows, options.out, options.source, options.batch_size, options.run_time, options.order_by)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
-    """Run a ready-made query on an extract."""
-    result = find_queries()[options.name](spark, options.data)
+    """Run a ready-made query on a lake or an extract."""
+    query = find_queries()[options.name]
+    result = query(spark, options.data, **{name: getattr(options, name) for name in _parameters(query)})
     if options.out is None:
         return result
     result.write.parquet(options.out)
     return None
 
 
+def _parameters(query: Callable) -> dict[str, inspect.Parameter]:
+    return dict(list(inspect.signature(query).parameters.items())[2:])
+
+
+def _add_query_options(options: ArgumentParser, query: Callable) -> None:
+    """Where the query reads and writes, and an option for each of its parameters."""
+    options.add_argument("--data", "--root", required=True, help="root folder of a lake, or folder of an extract")
+    options.add_argument("--out", help="store the result here as Parquet, instead of showing its first rows")
+    for name, parameter in _parameters(query).items():
+        is_list = get_origin(parameter.annotation) is Sequence
+        kind = (*get_args(parameter.annotation), parameter.annotation)[0]
+        options.add_argument(
+            f"--{name.replace('_', '-')}",
+            type=datetime.fromisoformat if kind is datetime else kind,
+            nargs="+" if is_list else None,
+            default=parameter.default,
+            help="default: %(default)s",
+        )
+
+
 def _type_rules(options: Namespace) -> TypeRules:
     return TypeRules(day_first=options.day_first, keep_as_text=options.keep_as_text)
 
@@ -132,11 +158,11 @@ def _parser() -> ArgumentParser:
     add("run", _run, lake, timed, typed)
 
     options = add("ingest", _ingest, lake, timed)
-    options.add_argument("--source", default=EVENTS)
+    options.add_argument("--source", nargs="+", default=list(INGEST_TYPES), help="default: events and regions")
     options.add_argument("--type", choices=["FACT", "DIMENSION"])
 
     options = add("clean", _clean, lake, typed)
-    options.add_argument("--table", default=EVENTS)
+    options.add_argument("--table", nargs="+", default=list(INGEST_TYPES), help="default: events and regions")
     options.add_argument("--ingest-date", type=date.fromisoformat, help="clean this date only (default: all)")
 
     add("marts", _marts, lake)
@@ -147,6 +173,8 @@ def _parser() -> ArgumentParser:
     options.add_argument("--table", default=EVENTS)
     options.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20)
 
+    add("fold", _fold).add_argument("path", help="folder of the table")
+
     options = add("stream", _stream, lake)
     options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     options.add_argument("--interval", help="keep running at this pace, e.g. '30 seconds' (default: catch up and end)")
@@ -157,11 +185,11 @@ def _parser() -> ArgumentParser:
     options.add_argument("--out", required=True, help="folder for the batch files")
     options.add_argument("--source", default=EVENTS)
     options.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+    options.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN", help="default for CSV: as it came")
 
-    options = add("query", _query)
-    options.add_argument("name", choices=find_queries(), metavar="NAME")
-    options.add_argument("--data", required=True, help="folder of the extract")
-    options.add_argument("--out", help="store the result here as Parquet, instead of showing its first rows")
+    queries = add("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, query in find_queries().items():
+        _add_query_options(queries.add_parser(name, description=_summary(query)), query)
 
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
     return parser

@@ -7,19 +7,30 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import cohort_month, month_index
 from loanstrata.functions.risk import balance_at_risk, is_in_default
+from loanstrata.operators.cleaning import coerce_numbers, coerce_timestamps, with_columns_present
 from loanstrata.operators.lookup import Lookup
 from loanstrata.operators.pick import greatest_row, ranking
 from loanstrata.operators.running import Running, slice_groups, with_running
-from loanstrata.schema import LINEAGE_COLUMNS, REGION_COLUMNS
+from loanstrata.schema import EVENT_TYPES, LINEAGE_COLUMNS, MEASURES, REGION_COLUMNS, REQUIRED_COLUMNS
 
 LOAN = ("loan_id",)
+# After the region join, an event's own ingest time carries a suffix.
+EVENT_ORDER = ("event_time", "event_id", "ingest_timestamp", "ingest_timestamp_x")
+
+
+def conform_events(events: DataFrame) -> DataFrame:
+    """Give events the types that the marts compute with, whatever Silver inferred.
+
+    Values that do not fit become null. Optional columns that are absent stay absent. Required ones come
+    back as nulls, since Silver drops a column that is null throughout.
+    """
+    complete = with_columns_present(events, {name: EVENT_TYPES[name] for name in REQUIRED_COLUMNS})
+    return coerce_timestamps(coerce_numbers(complete, MEASURES), ["event_time"])
 
 
 def event_order(events: DataFrame) -> list[str]:
     """The columns that put a loan's events in order. The remaining columns break any further tie."""
-    # After the region join, an event's own ingest time carries a suffix.
-    ordering = ("event_time", "event_id", "ingest_timestamp", "ingest_timestamp_x")
-    return [name for name in ordering if name in events.columns]
+    return [name for name in EVENT_ORDER if name in events.columns]
 
 
 def without_provenance(events: DataFrame) -> DataFrame:

@@ -4,82 +4,99 @@ A column is null if the header or the record lacks it, or if it holds a missing-
 fields with one name the leftmost non-null one counts, and fields beyond the header are ignored.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from loanstrata.functions import csv_text
-from loanstrata.functions.text import normal_name, quoted
+import json
+from collections.abc import Iterator, Sequence
+from math import inf
+from typing import BinaryIO
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from loanstrata.functions.text import normalize_name
 from loanstrata.schema import LINEAGE_COLUMNS
+from loanstrata.sources.csv_blocks import read_header, read_records
+from loanstrata.sources.task_files import File, describe_files, read_files
 
+# Field values that spreadsheets, databases and data-frame tools write for a missing value.
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+# The arrival of a record's file, the offset of its piece of that file, and its number in the piece from 0.
+# No column of a file can have these names, as they hold a space.
+ARRIVAL, PIECE, LINE = "file arrival", "piece start", "record number"
 
-def column_names(header: Column) -> Column:
+
+def column_names(header: Sequence[str]) -> list[str]:
     """The column that each field of a header goes to.
 
     That is its normal name. A field without a name is called by its position, and one that is named like
     a lineage column gets the prefix ``raw_``.
     """
-
-    def storable(name: Column, index: Column) -> Column:
-        return (
-            F.when(name == "", F.format_string("unnamed_%d", index))
-            .when(name.isin(*LINEAGE_COLUMNS), F.format_string("raw_%s", name))
-            .otherwise(name)
-        )
-
-    return F.transform(F.transform(header, normal_name), storable)
-
-
-def parse_files(files: DataFrame, columns: Sequence[str], rest: str | None = None) -> DataFrame:
-    """From rows of ``file_name`` and ``csv_text``, one row per record: the ``columns`` and ``source_file``.
-
-    ``rest`` names a further column that keeps the fields under all other names as a JSON object.
-    """
-    text = F.col("csv_text")
-    records = (
-        _with_places(files.withColumn("names", column_names(csv_text.header(text))), columns)
-        .withColumn("record", F.explode(csv_text.records(text)))
-        .withColumn("fields", csv_text.fields(F.col("record")))
-    )
-    return _by_column(records, columns, rest)
-
-
-def align_fields(records: DataFrame, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """:func:`parse_files` for rows of ``file_name`` and ``fields`` whose header gives these column ``names``."""
-    return _by_column(_with_places(records.withColumn("names", F.lit(list(names))), columns), columns)
+    names = (normalize_name(field) or f"unnamed_{index}" for index, field in enumerate(header))
+    return [f"raw_{name}" if name in LINEAGE_COLUMNS else name for name in names]
 
 
-def _with_places(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Work out once, from a file's column ``names``, where each column stands in its records."""
-    wanted = F.lit(list(columns))
-    return files.withColumns(
-        {
-            "places": F.transform(wanted, _place_of),
-            "other_names": F.array_except("names", wanted),
-            "names_collide": F.size(F.array_distinct("names")) < F.size("names"),
-        }
-    )
+def with_headers(files: DataFrame) -> DataFrame:
+    """Add each file's ``header`` as written, and its column ``names``. Only the start of a file is read."""
 
+    def header_of(_: File, content: BinaryIO) -> tuple[list[str], list[str]]:
+        header = read_header(content)
+        return header, column_names(header)
 
-def _place_of(name: Column) -> Column:
-    return (F.array_position("names", name) - 1).cast("int")
+    return describe_files(files, header_of, "header array<string>, names array<string>")
 
 
-def _by_column(records: DataFrame, columns: Sequence[str], rest: str | None = None) -> DataFrame:
-    def leftmost_value(name: Column) -> Column:
-        return F.get(F.filter("given", lambda value, at: value.isNotNull() & (F.get("names", at) == name)), 0)
+def parse_files(
+    files: DataFrame, columns: Sequence[str], rest: str | None = None, with_places: bool = False
+) -> DataFrame:
+    """One row per record of a table of files, which may be a stream: the ``columns`` and ``source_file``.
 
-    merged = F.when(F.col("names_collide"), F.transform("names", leftmost_value)).otherwise(F.col("given"))
-    records = records.withColumn("given", F.transform("fields", csv_text.missing_to_null)).withColumn("values", merged)
-    picked = [f"get(values, places[{index}]) AS {quoted(name)}" for index, name in enumerate(columns)]
-    if rest:
-        records = records.withColumn("rest", _other_values())
-        picked.append(f"rest AS {quoted(rest)}")
-    return records.selectExpr(*picked, "file_name AS source_file")
-
-
-def _other_values() -> Column:
-    values = F.transform("other_names", lambda name: F.get("values", _place_of(name)))
-    present = F.map_filter(F.map_from_arrays("other_names", values), lambda _, value: value.isNotNull())
-    return F.when((F.size("other_names") > 0) & (F.size(present) > 0), F.to_json(present))
+    A row of ``files`` that has a ``start`` and a ``stop`` stands for that piece of its file. ``rest`` names a further
+    column that keeps the fields under all other names as a JSON object. ``with_places`` adds :data:`ARRIVAL`,
+    :data:`PIECE` and :data:`LINE`. A task holds one block of records at a time, however large the file is.
+    """
+    texts = dict.fromkeys([*columns, *([rest] if rest else []), "source_file"], pa.string())
+    places = {ARRIVAL: pa.timestamp("us"), PIECE: pa.int64(), LINE: pa.int64()}
+    schema = pa.schema(texts | (places if with_places else {}))
+
+    def parse(file: File, content: BinaryIO) -> Iterator[pa.RecordBatch]:
+        names, start, line = column_names(read_header(content)), file.get("start") or 0, 0
+        for records in read_records(content, start, file.get("stop") or inf):
+            count, found = len(records), _by_name(records, names)
+            arrays = [found.pop(name, pa.nulls(count, pa.string())) for name in columns]
+            arrays += [_as_json(found, count)] if rest else []
+            arrays.append(pa.repeat(file["file_name"], count))
+            if with_places:
+                arrays += [pa.repeat(file["arrived_at"], count), pa.repeat(start, count), np.arange(line, line + count)]
+            yield pa.record_batch(arrays, schema=schema)
+            line += count
+
+    return read_files(files, parse, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+
+
+def _by_name(records: list[list[str]], names: Sequence[str]) -> dict[str, pa.Array]:
+    lists = pa.array(records, pa.list_(pa.string()))
+    fields = pc.if_else(pc.is_in(lists.values, pa.array(MISSING_TOKENS)), None, lists.values)
+    bounds = lists.offsets.to_numpy()
+    wanted = bounds[:-1] + np.arange(len(names))[:, None]
+    by_place = fields.take(pa.array(wanted.ravel(), mask=(wanted >= bounds[1:]).ravel()))
+    found = {}
+    for place, name in enumerate(names):
+        values = by_place.slice(place * len(records), len(records))
+        found[name] = pc.coalesce(found[name], values) if name in found else values
+    return found
+
+
+def _as_json(columns: dict[str, pa.Array], count: int) -> pa.Array:
+    """The values that are not null as one object per record; null if there are none."""
+    objects = [{} for _ in range(count)]
+    for name, values in columns.items():
+        for fields, value in zip(objects, values.to_numpy(zero_copy_only=False), strict=True):
+            if value is not None:
+                fields[name] = value
+    encode = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
+    return pa.array([encode(fields) if fields else None for fields in objects], pa.string())

@@ -1,23 +1,44 @@
 """One run through all layers, from landed CSV files to the marts and the report."""
 
-from datetime import datetime
+from collections.abc import Collection, Mapping
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstrata.functions.dates import run_clock
 from loanstrata.lake import Lake
 from loanstrata.operators.profile import TypeRules
-from loanstrata.plans.bronze import ingest
+from loanstrata.plans.bronze import ingest, read_bronze
 from loanstrata.plans.gold import build_marts
-from loanstrata.plans.report import write_report
+from loanstrata.plans.report import SUMMARY, write_report
 from loanstrata.plans.silver import clean
-from loanstrata.schema import COHORT_MART, INGEST_TYPES
+from loanstrata.schema import COHORT_MART, INGEST_TYPES, REGIONS
 from loanstrata.session import preferred_settings, side_by_side
 from loanstrata.sources.extract import RUN_TIME, Extract
-from loanstrata.sources.landing import MANY_SMALL_FILES
 from loanstrata.sources.tables import read_table
 
 
+def ingest_sources(
+    spark: SparkSession, lake: Lake, run_time: datetime | None = None, sources: Mapping[str, str] = INGEST_TYPES
+) -> None:
+    """Ingest both sources, or the given ones with their ingest types, under one run time."""
+    moment = run_clock(run_time)
+    side_by_side(spark, lambda source: ingest(spark, lake, source, sources[source], moment), sources)
+
+
+def clean_tables(
+    spark: SparkSession,
+    lake: Lake,
+    ingest_date: date | None = None,
+    rules: TypeRules = TypeRules(),
+    tables: Collection[str] = tuple(INGEST_TYPES),
+) -> None:
+    """Rebuild both Silver tables, or the named ones, from Bronze."""
+    with preferred_settings(spark):
+        side_by_side(spark, lambda table: clean(spark, lake, table, ingest_date, rules), tables)
+
+
 def run_all_layers(
     spark: SparkSession, lake: Lake, run_time: datetime | None = None, rules: TypeRules = TypeRules()
 ) -> DataFrame:
@@ -34,7 +55,7 @@ def run_all_layers(
             raise FileNotFoundError(f"No CSV files in {lake.landing(source)}")
         clean(spark, lake, source, moment.date(), rules)
 
-    with preferred_settings(spark, MANY_SMALL_FILES):
+    with preferred_settings(spark):
         side_by_side(spark, load, INGEST_TYPES)
     build_marts(spark, lake)
     return write_report(spark, lake, moment)
@@ -45,3 +66,20 @@ def full_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME)
     lake = Extract(spark, data_dir).landed(*INGEST_TYPES)
     run_all_layers(spark, lake, run_time)
     return read_table(spark, lake.mart(COHORT_MART))
+
+
+def layer_by_layer_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Build the lake with one command per layer, and return the report with the sizes of the remaining tables."""
+    lake = Extract(spark, data_dir).landed(*INGEST_TYPES)
+    ingest_sources(spark, lake, run_time)
+    clean_tables(spark, lake)
+    build_marts(spark, lake)
+    write_report(spark, lake, run_time)
+
+    unreported = {
+        "bronze_region_rows": read_bronze(spark, lake, REGIONS),
+        "silver_region_rows": read_table(spark, lake.silver(REGIONS)),
+        "cohort_rows": read_table(spark, lake.mart(COHORT_MART)),
+    }
+    sizes = (rows.selectExpr("'layers'", f"'{metric}'", "double(count(*))") for metric, rows in unreported.items())
+    return reduce(DataFrame.union, sizes, read_table(spark, lake.report(SUMMARY)).select("section", "metric", "value"))

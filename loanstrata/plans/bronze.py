@@ -23,11 +23,11 @@ from loanstrata.schema import (
     REGIONS,
     ddl,
 )
-from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import RUN_TIME, Extract, restore_landing
-from loanstrata.sources.landing import MANY_SMALL_FILES, read_landing
+from loanstrata.sources.landing import read_landing
+from loanstrata.sources.scratch import scratch_scope
 from loanstrata.sources.staging import prepare_to_write
-from loanstrata.sources.tables import has_data, read_drifting_table, read_table, replace_partitions, replace_table
+from loanstrata.sources.tables import has_data, read_drifting_table, replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -52,14 +52,14 @@ def ingest(spark: SparkSession, lake: Lake, source: str, ingest_type: str, run_t
     A run replaces the rows of its own date and leaves other dates alone, so it can simply be repeated.
     A missing landing folder is an error.
     """
-    with preferred_settings(spark, MANY_SMALL_FILES):
+    with scratch_scope(spark):
         records = read_landing(spark, lake.landing(source))
         if records is None:
             log.info("No CSV files to ingest for %s", source)
             return False
         moment = run_clock(run_time)
         rows = with_lineage(records, source, ingest_type, timestamp(moment))
-        own_date = _date_folder(lake, source, moment.date())
+        own_date = f"{lake.bronze(source)}/{_date_folder(moment.date())}"
         if has_data(spark, own_date) and rows.isEmpty():
             # An overwrite by partition would find no date to replace.
             prepare_to_write(spark, lake.bronze(source))
@@ -76,17 +76,13 @@ def read_bronze(
 
     A table without files is an error, or is empty if it is ``optional``.
     """
-    path = lake.bronze(table)
     if_missing = ddl(LINEAGE_TYPES) if optional else None
-    if ingest_date is None:
-        bronze = read_drifting_table(spark, path, if_missing)
-    else:
-        bronze = read_table(spark, _date_folder(lake, table, ingest_date), if_missing, basePath=path)
+    bronze = read_drifting_table(spark, lake.bronze(table), if_missing, ingest_date and _date_folder(ingest_date))
     return bronze.withColumn(PARTITION, F.col(PARTITION).try_cast("date")) if PARTITION in bronze.columns else bronze
 
 
-def _date_folder(lake: Lake, table: str, ingest_date: date) -> str:
-    return f"{lake.bronze(table)}/{PARTITION}={ingest_date}"
+def _date_folder(ingest_date: date) -> str:
+    return f"{PARTITION}={ingest_date}"
 
 
 def bronze_rows(spark: SparkSession, lake: Lake, source: str, columns: Sequence[str]) -> DataFrame:

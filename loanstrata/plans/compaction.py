@@ -3,7 +3,7 @@
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.lake import Lake
@@ -11,7 +11,7 @@ from loanstrata.operators.cleaning import with_columns_present
 from loanstrata.plans.bronze import PARTITION, read_bronze
 from loanstrata.sources.scratch import materialize
 from loanstrata.sources.staging import prepare_to_write, rewrite
-from loanstrata.sources.tables import data_files, read_drifting_table
+from loanstrata.sources.tables import data_files, scans_by_schema, unless_types_conflict
 
 TARGET_FILE_BYTES = 128 << 20
 # Rows move to their new file in runs of this length, which keeps neighbours together for compression.
@@ -23,23 +23,38 @@ def compact(
 ) -> list:
     """Rewrite each partition that has more files than its size calls for. Returns those partitions.
 
+    Files that give a column different types are never merged with one another, so no value is converted.
     A run that was stopped is completed by the next, and a run on a compact table rewrites nothing.
     """
     prepare_to_write(spark, path)
     rewritten = set()
     # Merged files take less room than their parts, so a partition may turn out to need fewer still.
-    while wanted := _files_wanted(spark, path, partition_by, target_bytes):
-        rows = read_drifting_table(spark, path).where(F.col(partition_by).isin(list(wanted)))
-        rewrite(rows, path, partition_by, list(wanted), partial(_one_task_per_file, partition_by, wanted))
-        rewritten |= wanted.keys()
+    while merged := _merge_files(spark, path, partition_by, _crowded(spark, path, partition_by, target_bytes)):
+        rewritten |= merged
     return sorted(rewritten)
 
 
-def _files_wanted(spark: SparkSession, path: str, partition_by: str, target_bytes: int) -> dict[object, int]:
-    """For each partition with too many files, how many it should have."""
-    wanted = F.ceil(F.col("bytes") / target_bytes)
-    crowded = file_counts(spark, path, partition_by).where(F.col("files") > wanted)
-    return dict(crowded.select(partition_by, wanted).collect())
+def _crowded(spark: SparkSession, path: str, partition_by: str, target_bytes: int) -> list[Row]:
+    """The ``value`` of each partition that has more ``files`` than are ``wanted``."""
+    counts = file_counts(spark, path, partition_by).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
+    return counts.where("files > wanted").select(F.col(partition_by).alias("value"), "files", "wanted").collect()
+
+
+def _merge_files(spark: SparkSession, path: str, partition_by: str, crowded: list[Row]) -> set:
+    """Rewrite the partitions together if their types agree, and else one by one and schema by schema."""
+    if not crowded:
+        return set()
+    wanted = {partition.value: partition.wanted for partition in crowded}
+    folders = [f"{path}/{partition_by}={value}" for value in wanted]
+    rows = unless_types_conflict(lambda: spark.read.options(basePath=path, mergeSchema=True).parquet(*folders))
+    if rows is None and len(crowded) > 1:
+        return set().union(*(_merge_files(spark, path, partition_by, [partition]) for partition in crowded))
+    if rows is None:
+        rows = scans_by_schema(spark, path, folders[0])
+        if crowded[0].files <= crowded[0].wanted * len(rows):
+            return set()
+    rewrite(rows, path, partition_by, list(wanted), partial(_one_task_per_file, partition_by, wanted))
+    return set(wanted)
 
 
 def _one_task_per_file(partition_by: str, wanted: dict[object, int], rows: DataFrame) -> DataFrame:

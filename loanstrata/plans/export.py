@@ -1,5 +1,6 @@
-"""A large table cut into numbered CSV files, as a landing folder expects them."""
+"""A large table, or raw CSV files, cut into numbered CSV files as a landing folder expects them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +8,19 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import run_clock
 from loanstrata.functions.numbers import total
-from loanstrata.functions.text import quoted
+from loanstrata.functions.text import normalize_name, quoted
+from loanstrata.operators.records import ARRIVAL, LINE, PIECE, parse_files
 from loanstrata.operators.running import with_position
 from loanstrata.schema import EVENT_COLUMNS, EVENTS
 from loanstrata.sources.extract import RUN_TIME, Extract
-from loanstrata.sources.task_files import write_text_files
+from loanstrata.sources.files import StoragePath
+from loanstrata.sources.landing import is_csv_file, landing_files, read_csv_files
+from loanstrata.sources.scratch import materialize
+from loanstrata.sources.task_files import written_to_files
 
 BATCH_SIZE = 500
 
+_AS_RECEIVED = (ARRIVAL, "source_file", PIECE, LINE)
 # By default Spark's writer escapes with a backslash, trims padding and drops microseconds.
 _CSV_OPTIONS = {
     "escape": '"',
@@ -31,40 +37,66 @@ def export_batches(
     source: str,
     batch_size: int = BATCH_SIZE,
     run_time: datetime | None = None,
+    order_by: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
     **figures: Column,
 ) -> DataFrame:
     """Write ``<source>_batch_<number>_<time>.csv`` files of ``batch_size`` rows, and return their manifest.
 
-    Rows are ordered by all their columns, nulls last, so the same rows always give the same files. Only
-    the last batch may be short. The manifest has ``batch_id``, ``batch_label`` (the file name),
+    Rows are ordered by ``order_by`` and then by all other columns, nulls last, so the same rows always give the
+    same files. These hold the given ``columns``, by default all. Only the last batch may be short, and a batch may
+    be of any size, as its lines are streamed. The manifest has ``batch_id``, ``batch_label`` (the file name),
     ``row_count`` and the aggregates given as ``figures``.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    columns = [quoted(name) for name in rows.columns]
+    columns = columns or rows.columns
+    order = [quoted(name) for name in dict.fromkeys([*order_by, *rows.columns])]
+    batch = F.expr(f"(_position - 1) div {batch_size:d}")
+    numbered = with_position(rows, order, name="_position").withColumn("_batch", batch)
+
     # A lone null is spelled out, since readers would skip it as an empty line.
     options = _CSV_OPTIONS | {"nullValue": "NULL" if len(columns) == 1 else ""}
-    header = F.to_csv(F.struct(*map(F.lit, rows.columns)), options)
-    # A group is one batch, so the list holds at most batch_size lines.
-    lines = F.sort_array(F.collect_list(F.struct("_position", F.to_csv(F.struct(*columns), options).alias("line"))))
-    stamp = f"{run_clock(run_time):%Y%m%dT%H%M%S}"
-    batches = (
-        with_position(rows, columns, name="_position")
-        .groupBy(F.expr(f"(_position - 1) div {batch_size:d}").alias("_batch"))
-        .agg(
-            F.concat_ws("\n", header, lines["line"], F.lit("")).alias("csv_text"),
-            F.count("*").alias("row_count"),
-            *(figure.alias(name) for name, figure in figures.items()),
-        )
-        .select(
-            F.col("_batch").alias("batch_id"),
-            F.format_string("%s_batch_%d_%s.csv", F.lit(source), "_batch", F.lit(stamp)).alias("batch_label"),
-            "csv_text",
-            "row_count",
-            *figures,
-        )
+    header = F.when((F.col("_position") - 1) % batch_size == 0, F.to_csv(F.struct(*map(F.lit, columns)), options))
+    lines = F.concat_ws("\n", header, F.to_csv(F.struct(*map(quoted, columns)), options), F.lit(""))
+    label = F.concat(F.lit(f"{source}_batch_"), "_batch", F.lit(f"_{run_clock(run_time):%Y%m%dT%H%M%S}.csv"))
+    written = (
+        numbered.repartition("_batch")
+        .sortWithinPartitions("_position")
+        .withColumn("_is_written", written_to_files(rows.sparkSession, folder, label, lines))
+    )
+    batches = written.groupBy("_batch").agg(
+        F.count_if("_is_written").alias("row_count"), *(figure.alias(name) for name, figure in figures.items())
     )
-    return write_text_files(batches, folder, "batch_label", "csv_text")
+    manifest = batches.select(F.col("_batch").alias("batch_id"), label.alias("batch_label"), "row_count", *figures)
+    return materialize(manifest)
+
+
+def raw_files(spark: SparkSession, path: str) -> DataFrame:
+    """The input of :func:`split_csv`: one file, whatever its name, or the CSV files of a folder."""
+    files = landing_files(spark, path)
+    return files.where(is_csv_file()) if StoragePath(spark, path).is_folder() else files
+
+
+def split_csv(
+    files: DataFrame,
+    folder: str,
+    source: str,
+    batch_size: int = BATCH_SIZE,
+    run_time: datetime | None = None,
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`export_batches` for the records of :func:`raw_files`, under the normal names of all their columns.
+
+    Records keep the order in which they came: by the arrival of their file, its name, and their place in it.
+    ``order_by`` names columns whose text is to decide first.
+    """
+    records = read_csv_files(files, with_places=True)
+    if records is None:
+        raise FileNotFoundError("There are no CSV files to split")
+    order = [*map(normalize_name, order_by), *_AS_RECEIVED]
+    columns = [name for name in records.columns if name not in _AS_RECEIVED]
+    return export_batches(materialize(records), folder, source, batch_size, run_time, order, columns)
 
 
 def csv_batch_export(
@@ -82,3 +114,21 @@ def csv_batch_export(
         max_event_id=F.max("event_id"),
         total_balance=total("outstanding_balance"),
     )
+
+
+def raw_csv_split(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Cut the landed event files into even batches in the order of arrival, and return the records written."""
+    extract = Extract(spark, data_dir)
+    # Files that are restored from an extract are all new, but it knows when they first arrived.
+    arrivals = extract.landing_files().select("file_name", "arrived_at")
+    files = raw_files(spark, extract.landed(EVENTS).landing(EVENTS)).drop("arrived_at").join(arrivals, "file_name")
+    folder = extract.lake().landing(EVENTS)
+    split_csv(files, folder, EVENTS, batch_size, run_time)
+    return parse_files(landing_files(spark, folder).where(is_csv_file()), EVENT_COLUMNS, with_places=True).select(
+        F.regexp_extract("source_file", r"_batch_(\d+)_", 1).cast("bigint").alias("batch_id"),
+        F.col(LINE).alias("position"),
+        F.col("source_file").alias("batch_label"),
+        *EVENT_COLUMNS,
+    )

@@ -7,39 +7,18 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import share, total
 from loanstrata.lake import Lake
-from loanstrata.operators.cleaning import coerce_numbers, coerce_timestamps, with_columns_present
-from loanstrata.operators.events import enrich, latest_events
+from loanstrata.operators.cleaning import with_columns_present
+from loanstrata.operators.events import conform_events, enrich, latest_events
 from loanstrata.operators.pick import greatest_row
-from loanstrata.schema import (
-    COHORT_KEYS,
-    COHORT_MART,
-    EVENT_TYPES,
-    EVENTS,
-    MEASURES,
-    REGION_COLUMNS,
-    REGIONS,
-    REQUIRED_COLUMNS,
-    STATE_MART,
-)
+from loanstrata.schema import COHORT_KEYS, COHORT_MART, EVENTS, MEASURES, REGION_COLUMNS, REGIONS, STATE_MART
 from loanstrata.session import side_by_side
 from loanstrata.sources.extract import Extract
-from loanstrata.sources.keyed import BUCKET
 from loanstrata.sources.tables import read_table, replace_table
 
 
-def conform_events(events: DataFrame) -> DataFrame:
-    """Give events the types that the marts compute with, whatever Silver inferred.
-
-    Values that do not fit become null. Optional columns that are absent stay absent. Required ones come
-    back as nulls, since Silver drops a column that is null throughout.
-    """
-    complete = with_columns_present(events, {name: EVENT_TYPES[name] for name in REQUIRED_COLUMNS})
-    return coerce_timestamps(coerce_numbers(complete, MEASURES), ["event_time"])
-
-
 def read_events(spark: SparkSession, lake: Lake) -> DataFrame:
     """The Silver events, conformed."""
-    return conform_events(read_table(spark, lake.silver(EVENTS)).drop(BUCKET))
+    return conform_events(read_table(spark, lake.silver(EVENTS)))
 
 
 def read_regions(spark: SparkSession, lake: Lake) -> DataFrame:

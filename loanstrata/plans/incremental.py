@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import cohort_month
 from loanstrata.lake import Lake
-from loanstrata.operators.events import latest_events, latest_versions
+from loanstrata.operators.events import EVENT_ORDER, LOAN
+from loanstrata.operators.union import union_by_name
 from loanstrata.plans.gold import cohort_metrics, current_state
 from loanstrata.schema import COHORT_MART, EVENTS, LINEAGE_COLUMNS, STATE_MART
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.files import StoragePath
 from loanstrata.sources.keyed import KeyedTable
 from loanstrata.sources.staging import prepare_to_write, rewrite
-from loanstrata.sources.tables import append_to_table, read_table, replace_partitions, replace_table
+from loanstrata.sources.tables import append_to_table, has_data, read_table, replace_partitions, replace_table
 
 STATE_OVERVIEW = (
     "loan_id",
@@ -39,27 +40,42 @@ def deliveries(events: DataFrame) -> Iterator[DataFrame]:
 
 def event_table(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The Silver events, kept by event id."""
-    return KeyedTable(spark, lake.silver(EVENTS), "event_id")
+    return KeyedTable(spark, lake.silver(EVENTS), ["event_id"], by=["ingest_timestamp"])
 
 
 def merge_events(lake: Lake, delivery: DataFrame) -> None:
     """Merge a delivery into the Silver events, so that each id keeps only its latest version.
 
     The first delivery starts the table, or takes over the one that batch cleaning wrote. Rows without an id
-    cannot be merged and go to the reject table. Deliveries may be repeated, reordered or restarted.
+    cannot be merged and go to the reject table. Deliveries may be repeated, reordered or restarted, and may
+    bring new columns or other types, which widen those of the table.
     """
     spark = delivery.sparkSession
     table = event_table(spark, lake)
-    rows = table.with_unkeyed_rows(delivery)
-    rejected = read_table(spark, lake.rejects(EVENTS), if_missing=rows.schema.toNullable().toDDL())
-    new_rejects = rows.where(F.isnull("event_id")).to(rejected.schema).exceptAll(rejected)
-    append_to_table(new_rejects, lake.rejects(EVENTS))
-    table.upsert(rows.where(F.isnotnull("event_id")), latest_versions)
+    prepare_to_write(spark, table.path)
+    if has_data(spark, table.path) and not table.is_keyed():
+        cleaned = table.read()
+        _reject(union_by_name([cleaned, delivery]).where("event_id IS NULL"), lake.rejects(EVENTS))
+        table.load(union_by_name([cleaned, delivery]).where("event_id IS NOT NULL"))
+    else:
+        _reject(delivery.where("event_id IS NULL"), lake.rejects(EVENTS))
+        table.upsert(delivery.where("event_id IS NOT NULL"))
+
+
+def _reject(rows: DataFrame, path: str) -> None:
+    """Add the rows that the reject table does not have yet."""
+    prepare_to_write(rows.sparkSession, path)
+    stored = read_table(rows.sparkSession, path, if_missing=rows.schema.toNullable().toDDL())
+    earlier, offered = union_by_name([stored, rows.limit(0)]), union_by_name([stored.limit(0), rows])
+    if earlier.dtypes == stored.dtypes:
+        append_to_table(offered.exceptAll(earlier), path)
+    else:
+        rewrite(earlier.union(offered.exceptAll(earlier)), path)
 
 
 def state_table(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The current-state mart, kept by loan."""
-    return KeyedTable(spark, lake.mart(STATE_MART), "loan_id")
+    return KeyedTable(spark, lake.mart(STATE_MART), LOAN, by=["event_time IS NULL", *EVENT_ORDER])
 
 
 def state_overview(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -76,7 +92,7 @@ def update_current_state(lake: Lake, delivery: DataFrame, regions: DataFrame) ->
     table = state_table(delivery.sparkSession, lake)
     # Lineage that only the lookup has would pass for that of the event.
     lookup = regions.drop(*(name for name in LINEAGE_COLUMNS if name not in delivery.columns))
-    table.upsert(table.with_unkeyed_rows(current_state(delivery, lookup)), latest_events, keys=delivery)
+    table.upsert(current_state(delivery, lookup))
 
 
 def refresh_cohort_months(lake: Lake, events: DataFrame, new_events: DataFrame, regions: DataFrame) -> list[str]:

@@ -1,30 +1,34 @@
 """Checks of landed files before they are ingested.
 
-They take a table of files (``file_name``, ``arrived_at``, ``csv_text``), such as
-:func:`loanstrata.sources.landing.landing_files` reads from a folder. That reader omits files of zero bytes.
+They take a table of files with their ``arrived_at``, such as :func:`loanstrata.sources.landing.landing_files`
+lists for a folder.
 """
 
+from collections import Counter
 from collections.abc import Sequence
+from hashlib import file_digest
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanstrata.functions import csv_text
 from loanstrata.functions.text import normal_name
 from loanstrata.operators.lookup import Lookup
-from loanstrata.operators.records import column_names
+from loanstrata.operators.records import column_names, with_headers
 from loanstrata.operators.running import MAX, MIN, after, before, slice_groups, with_running
 from loanstrata.schema import EVENTS, REQUIRED_COLUMNS
+from loanstrata.sources.csv_blocks import read_header, read_records
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.landing import is_csv_file
 from loanstrata.sources.scratch import materialize
+from loanstrata.sources.task_files import File, describe_files
 
 
 def header_spellings(files: DataFrame) -> DataFrame:
     """Every spelling of a header field, with its column, its files and how many spellings that column has."""
     headers = (
-        files.where(is_csv_file())
-        .groupBy(csv_text.header(F.col("csv_text")).alias("header"))
+        with_headers(files.where(is_csv_file()))
+        .groupBy("header")
         .agg(F.count("*").alias("files"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
     )
     names = (
@@ -46,28 +50,17 @@ def validate_files(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
     The ``status`` is the first that holds of ``ignored`` (not a CSV file), ``empty``, ``copy``,
     ``missing_columns``, ``malformed`` (a record with too few or too many fields) and ``ok``.
     """
-    text = F.col("csv_text")
-    width = F.size("names")
+
+    def measure(_: File, content: BinaryIO) -> tuple[bytes, int, int, int, str]:
+        digest, names = file_digest(content, "sha256").digest(), column_names(read_header(content))
+        widths = Counter(len(record) for records in read_records(content) for record in records)
+        short = sum(count for width, count in widths.items() if width < len(names))
+        missing = ",".join(name for name in required if name not in names)
+        return digest, widths.total(), short, widths.total() - short - widths[len(names)], missing
+
     # Only a digest of the content goes on to the search for copies.
-    measured = materialize(
-        files.where(is_csv_file())
-        .select(
-            "file_name",
-            "arrived_at",
-            F.sha2(text, 256).alias("digest"),
-            column_names(csv_text.header(text)).alias("names"),
-            F.transform(csv_text.records(text), lambda record: F.size(csv_text.fields(record))).alias("widths"),
-        )
-        .select(
-            "file_name",
-            "arrived_at",
-            "digest",
-            F.size("widths").cast("bigint").alias("records"),
-            F.size(F.filter("widths", lambda found: found < width)).cast("bigint").alias("short_records"),
-            F.size(F.filter("widths", lambda found: found > width)).cast("bigint").alias("long_records"),
-            F.array_join(F.array_except(F.lit(list(required)), "names"), ",").alias("missing_columns"),
-        )
-    )
+    figures = "digest binary, records bigint, short_records bigint, long_records bigint, missing_columns string"
+    measured = materialize(describe_files(files.where(is_csv_file()), measure, figures))
     originals = (
         measured.groupBy("digest")
         .agg(F.min_by("file_name", F.struct("arrived_at", "file_name")).alias("original"), F.count("*").alias("n"))

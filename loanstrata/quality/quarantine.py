@@ -1,5 +1,7 @@
 """Holding back events that break a rule, and releasing them once they pass."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from loanstrata.lake import Lake
 from loanstrata.operators.events import latest_versions
 from loanstrata.operators.lookup import Lookup
 from loanstrata.plans.gold import read_events
+from loanstrata.plans.incremental import event_table
 from loanstrata.schema import EVENTS
 from loanstrata.sources.extract import Extract
-from loanstrata.sources.keyed import KeyedTable
 from loanstrata.sources.scratch import materialize
 from loanstrata.sources.staging import prepare_to_write, rewrite
 from loanstrata.sources.tables import append_to_table, read_table, replace_table
@@ -68,14 +70,14 @@ def replay_quarantine(
     Only the rows that are still invalid stay in the quarantine. Released rows are added before it is
     rewritten, so a replay that is repeated or restarted finds them already loaded. Returns the outcomes.
     """
-    target, held = KeyedTable(spark, into or lake.silver(EVENTS), "event_id"), lake.quarantine(EVENTS)
+    target, held = replace(event_table(spark, lake), path=into or lake.silver(EVENTS)), lake.quarantine(EVENTS)
     for path in (target.path, held):
         prepare_to_write(spark, path)
     loaded = target.read()
     outcomes = replay_outcomes(read_table(spark, held), loaded, rules or all_rules())
     released = outcomes.where(F.col("outcome") == "released").to(loaded.schema)
     if target.is_keyed():
-        target.upsert(released, latest_versions)
+        target.upsert(released)
     else:
         append_to_table(released, target.path)
     rewrite(outcomes.where(F.col("outcome") == "still_invalid").drop("outcome"), held)

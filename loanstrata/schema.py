@@ -2,6 +2,7 @@
 
 EVENTS = "credit_events"
 REGIONS = "region_reference"
+LEDGER = "loss_ledger"
 INGEST_TYPES = {EVENTS: "FACT", REGIONS: "DIMENSION"}
 
 COHORT_MART = "loan_cohort_metrics"

@@ -1,28 +1,40 @@
 """Extracts: the input of the ready-made queries, which all take ``(spark, data_dir)``.
 
-An extract is a flat folder with one Parquet table per kind of input, ``<data_dir>/<name>.parquet``. It is
-only ever read. A query that has to store something does so in a new lake in scratch space.
+An extract is a flat folder with one Parquet table per kind of input, ``<data_dir>/<name>.parquet``. The root of a
+lake can stand in for one. Either is only ever read: a query that has to store something does so in a new lake in
+scratch space.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanstrata.lake import Lake
-from loanstrata.schema import EVENTS, REGIONS
+from loanstrata.operators.cleaning import with_columns_present
+from loanstrata.operators.events import conform_events
+from loanstrata.schema import EVENT_TYPES, EVENTS, LEDGER, REGION_COLUMNS, REGIONS
+from loanstrata.sources.files import StoragePath
+from loanstrata.sources.landing import landing_files
 from loanstrata.sources.scratch import scratch_path
-from loanstrata.sources.task_files import write_text_files
+from loanstrata.sources.tables import read_drifting_table
+from loanstrata.sources.task_files import written_to_files
 
 # The time with which the ready-made queries stamp their runs by default, so that results can be repeated.
 RUN_TIME = datetime(2026, 2, 2, 6)
 
 _LANDING_ARCHIVES = {EVENTS: "landing_event_files", REGIONS: "landing_region_files"}
+# For each layer, the tables of an extract and their places in a lake.
 _LAYERS = {
-    "bronze": {f"bronze/{EVENTS}": "bronze_events", f"bronze/{REGIONS}": "bronze_regions"},
-    "silver": {f"silver/{EVENTS}": EVENTS, f"silver/{REGIONS}": REGIONS},
-    "quarantine": {f"silver/quarantine/{EVENTS}": "quarantined_events"},
+    "landing": {name: f"landing/{source}" for source, name in _LANDING_ARCHIVES.items()},
+    "bronze": {"bronze_events": f"bronze/{EVENTS}", "bronze_regions": f"bronze/{REGIONS}"},
+    "silver": {name: f"silver/{name}" for name in (EVENTS, REGIONS, LEDGER, "incoming_events")},
+    "quarantine": {"quarantined_events": f"silver/quarantine/{EVENTS}"},
 }
+_PLACES = {name: place for tables in _LAYERS.values() for name, place in tables.items()}
+_TYPED_EVENTS = (EVENTS, "incoming_events", "quarantined_events")
 
 
 @dataclass(frozen=True)
@@ -32,41 +44,53 @@ class Extract:
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def is_lake(self) -> bool:
+        """Whether the folder is the root of a lake."""
+        return any((StoragePath(self.spark, self.folder) / layer).exists() for layer in ("landing", "bronze", "silver"))
+
     def events(self) -> DataFrame:
         """Typed but unvalidated loan events, as in Silver."""
-        return self._table(EVENTS)
+        return self.table(EVENTS)
 
     def incoming_events(self) -> DataFrame:
         """Deliveries that have not been merged into the events yet."""
-        return self._table("incoming_events")
+        return self.table("incoming_events")
 
     def quarantined_events(self) -> DataFrame:
         """Events that a check has held back."""
-        return self._table("quarantined_events")
+        return self.table("quarantined_events")
+
+    def ledger(self) -> DataFrame:
+        """Write-offs and recoveries, typed but unvalidated."""
+        return self.table(LEDGER)
 
     def regions(self) -> DataFrame:
         """The cleaned region lookup."""
-        return self._table(REGIONS)
+        return self.table(REGIONS)
 
     def bronze_events(self) -> DataFrame:
         """Events as ingested: text with lineage."""
-        return self._table("bronze_events")
+        return self.table("bronze_events")
 
     def bronze_regions(self) -> DataFrame:
         """Every delivery of the region list, as ingested."""
-        return self._table("bronze_regions")
+        return self.table("bronze_regions")
 
     def landing_files(self, source: str = EVENTS) -> DataFrame:
-        """A source's landing folder as a table: ``file_name``, ``arrived_at`` and ``csv_text``."""
-        return self._table(_LANDING_ARCHIVES[source])
+        """A source's landing folder as a table of files, with their ``arrived_at``."""
+        name = _LANDING_ARCHIVES[source]
+        return landing_files(self.spark, self.path(name)) if self.is_lake else self.table(name)
 
     def lake(self, *layers: str) -> Lake:
         """A new lake that reads the named input layers (bronze, silver, quarantine) from this extract."""
-        mounts = {place: self.path(name) for layer in layers for place, name in _LAYERS[layer].items()}
+        mounts = {place: self.path(name) for layer in layers for name, place in _LAYERS[layer].items()}
         return Lake(scratch_path(self.spark, "lake"), mounts)
 
     def landed(self, *sources: str) -> Lake:
         """A new lake in which the landing folders of the sources hold their files."""
+        if self.is_lake:
+            return self.lake("landing")
         lake = self.lake()
         for source in sources:
             restore_landing(self.landing_files(source), lake.landing(source))
@@ -74,12 +98,23 @@ class Extract:
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{_PLACES[name]}" if self.is_lake else f"{self.folder}/{name}.parquet"
+
+    def has(self, name: str) -> bool:
+        """Whether there is such a table."""
+        return StoragePath(self.spark, self.path(name)).exists()
 
-    def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def table(self, name: str) -> DataFrame:
+        """A table by name. One from a lake gets back the columns and types that cleaning may have taken."""
+        if not self.is_lake:
+            return self.spark.read.parquet(self.path(name))
+        rows = read_drifting_table(self.spark, self.path(name))
+        if name in _TYPED_EVENTS:
+            return conform_events(with_columns_present(rows, EVENT_TYPES))
+        return with_columns_present(rows, dict.fromkeys(REGION_COLUMNS, "string")) if name == REGIONS else rows
 
 
 def restore_landing(files: DataFrame, folder: str) -> None:
     """Turn the rows of a landing table back into the files of a folder."""
-    write_text_files(files.select("file_name", "csv_text"), folder, "file_name", "csv_text")
+    written = written_to_files(files.sparkSession, folder, F.col("file_name"), F.col("csv_text"))
+    files.select(written).write.format("noop").mode("append").save()

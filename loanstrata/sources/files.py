@@ -27,6 +27,14 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def usage(self) -> tuple[int, int]:
+        """The number of files below this path, and their bytes."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -1,142 +1,111 @@
-"""Parquet tables that are updated by key."""
+"""Parquet tables that are updated by key, at a cost that follows the update and not the table."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from itertools import pairwise
-from statistics import median
+from dataclasses import dataclass
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
-from loanstrata.operators.lookup import Lookup
+from loanstrata.operators.union import union_by_name
+from loanstrata.sources.changes import CHANGES, IS_LIVE, REVISION, RULE_FILE, Rule, pending_changes, without_removals
 from loanstrata.sources.files import StoragePath
-from loanstrata.sources.staging import prepare_to_read, prepare_to_write, rewrite
+from loanstrata.sources.staging import prepare_to_write, rewrite
 from loanstrata.sources.tables import has_data, read_table, replace_table
 
-BUCKET = "key_bucket"
-_LAYOUT_FILE = "_layout.json"
-# The keys may grow to this many times their first range before they wrap around to the first bucket.
-_ROOM_TO_GROW = 4
-_ROWS_PER_BUCKET = 100_000_000
-
-Pick = Callable[[DataFrame, Sequence[str]], DataFrame]
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """How a table's rows are dealt into buckets. It is fixed by the first load, and stored with the table."""
-
-    key: str
-    width: float
-    buckets: int
-    schema: dict
-
-    @classmethod
-    def fit(cls, schema: StructType, keys: DataFrame, key: str, buckets: int) -> "_Layout":
-        """Cut the range of the keys into ``buckets``, judging it by their typical density to ignore outliers."""
-        places = keys.select(_place(schema, key).alias("place"))
-        marks = places.approxQuantile("place", [part / 16 for part in range(17)], 0.005)
-        gaps = [high - low for low, high in pairwise(marks) if high > low] or [0]
-        width = max(median(gaps) * len(gaps) / buckets, 1)
-        return cls(key, width, buckets * _ROOM_TO_GROW, schema.toNullable().jsonValue())
-
-    def bucket(self) -> Column:
-        block = F.floor(_place(StructType.fromJson(self.schema), self.key) / self.width)
-        return F.coalesce(F.pmod(block, self.buckets), F.lit(0)).cast("int")
-
-    def touched_by(self, keys: DataFrame) -> list[int]:
-        return [row[0] for row in keys.select(self.bucket()).distinct().collect()]
-
-    def dealt(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, self.bucket()).hint("rebalance", self.buckets, BUCKET)
-
-
-def _place(schema: StructType, key: str) -> Column:
-    return F.col(key) if isinstance(schema[key].dataType, IntegralType) else F.hash(key)
+# Opening a file costs about as much as reading so many bytes.
+_OPEN_COST = 4 << 20
+_NEGLIGIBLE_COST = 64 * _OPEN_COST
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table partitioned into ranges of its key, so that an update rewrites only the ranges it touches.
+    """A table with one row per value of its ``keys``: the greatest in the SQL expressions ``by``.
 
-    Ids roughly follow time, so a delivery touches the few newest ranges, however long the history is. Text
-    keys are spread by their hash. The first load is cut into ``buckets`` ranges; by default its size
-    decides, with at least one per core. The folder is plain partitioned Parquet that any tool can read.
+    An update only appends its rows under ``_changes``, and :func:`~loanstrata.sources.tables.read_table` picks the
+    winners. As that pick ignores order and repeats, updates can be repeated, reordered or stopped at any point.
+    They may also add columns or change types; readers widen these. Once the changes cost as much to read as the
+    table, they are folded into it. Other tools see a plain Parquet table as of the last :func:`fold`.
     """
 
     spark: SparkSession
     path: str
-    key: str
-    buckets: int | None = None
+    keys: Sequence[str]
+    by: Sequence[str] = (REVISION, IS_LIVE)
 
     def is_keyed(self) -> bool:
-        """Whether a first load has been completed."""
-        return self._layout_file().exists()
+        """Whether the table is known to have one row per key."""
+        return self._rule_file().exists()
 
     def read(self) -> DataFrame:
         """All rows."""
-        prepare_to_read(self.spark, self.path)
-        return self._scan(self._layout()) if self.is_keyed() else read_table(self.spark, self.path).drop(BUCKET)
+        return read_table(self.spark, self.path)
 
-    def with_unkeyed_rows(self, rows: DataFrame) -> DataFrame:
-        """The ``rows``, plus those of a plain table at this path, which the first load would replace."""
+    def read_to_update(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """The rows of the keys that ``narrow`` keeps, without merging any others. None before the first load."""
         prepare_to_write(self.spark, self.path)
-        if self.is_keyed() or not has_data(self.spark, self.path):
-            return rows
-        return self.read().unionByName(rows, allowMissingColumns=True)
-
-    def upsert(self, rows: DataFrame, pick: Pick, keys: DataFrame | None = None) -> None:
-        """Keep for each key the row that ``pick`` chooses among the stored one and the new ``rows``.
+        if not has_data(self.spark, self.path):
+            return None
+        versions = union_by_name([self.spark.read.parquet(self.path), *pending_changes(self.spark, self.path)])
+        return without_removals(self._winners(narrow(versions)))
 
-        With a pick that ignores order and repeats, updates can be repeated and reordered freely.
-        ``keys`` is a stand-in with the same keys that is cheaper to read than ``rows``.
-        """
-        newest, keys = pick(rows, [self.key]), rows if keys is None else keys
-        if not self.is_keyed():
-            self._first_load(newest, keys)
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows. The first load starts the table, or takes over a plain table at its path."""
+        prepare_to_write(self.spark, self.path)
+        if not has_data(self.spark, self.path):
+            self.load(rows)
             return
-        layout, touched, stored = self._open_buckets(keys)
-        if touched:
-            # At most two rows per key are left, so one shuffle both pairs them and lays out the files.
-            both = stored.unionByName(newest).withColumn(BUCKET, layout.bucket())
-            merged = pick(both.repartitionByRange(BUCKET, self.key), [BUCKET, self.key])
-            rewrite(merged, self.path, BUCKET, touched)
-
-    def revise(self, scope: Lookup, recompute: Callable[[DataFrame | None], DataFrame]) -> None:
-        """Replace all rows of the keys in ``scope`` with what ``recompute`` makes of them.
-
-        It is given those rows joined to ``scope``, or None on the first load.
-        """
+        folded = self.spark.read.parquet(self.path)
+        self._refuse_other_keys(folded, rows)
         if not self.is_keyed():
-            self._first_load(recompute(None), scope.table)
+            self.load(union_by_name([folded, rows]))
             return
-        layout, touched, stored = self._open_buckets(scope.table)
-        if touched:
-            revised = scope.join(stored, "anti").unionByName(recompute(scope.join(stored, "inner")))
-            rewrite(layout.dealt(revised), self.path, BUCKET, touched)
-
-    def _first_load(self, rows: DataFrame, keys: DataFrame) -> None:
-        buckets = self.buckets or max(self.spark.sparkContext.defaultParallelism, keys.count() // _ROWS_PER_BUCKET)
-        layout = _Layout.fit(rows.schema, keys, self.key, buckets)
-        prepare_to_write(self.spark, self.path)
+        schema = sha256(rows.schema.simpleString().encode()).hexdigest()[:16]
+        self._winners(rows).write.parquet(f"{self.path}/{CHANGES}/schema-{schema}", mode="append")
+        pending = self._read_cost(f"{self.path}/{CHANGES}")
+        if pending > max(self._read_cost(self.path) - pending, _NEGLIGIBLE_COST):
+            fold(self.spark, self.path)
+
+    def load(self, rows: DataFrame) -> None:
+        """Replace the whole table with the winners among ``rows``, which may come from it."""
         write = rewrite if has_data(self.spark, self.path) else replace_table
-        write(layout.dealt(rows), self.path, BUCKET)
-        self._layout_file().write_json(asdict(layout))
+        write(without_removals(self._winners(rows)), self.path)
+        self._rule_file().write_json(Rule(self.keys, self.by))
 
-    def _open_buckets(self, keys: DataFrame) -> tuple[_Layout, list[int], DataFrame]:
-        """The layout, the buckets that hold the keys, and their rows, once any stopped update is complete."""
-        prepare_to_write(self.spark, self.path)
-        layout = self._layout()
-        touched = layout.touched_by(keys)
-        return layout, touched, self._scan(layout, touched)
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return Rule(self.keys, self.by).winners(rows)
+
+    def _refuse_other_keys(self, stored: DataFrame, rows: DataFrame) -> None:
+        for key in self.keys:
+            kinds = {side.schema[key].dataType for side in (stored, rows)}
+            if len(kinds) > 1 and not all(isinstance(kind, IntegralType) for kind in kinds):
+                raise TypeError(f"The key {key} of {self.path} cannot change its type, as that could merge rows")
+
+    def _read_cost(self, path: str) -> int:
+        files, size = StoragePath(self.spark, path).usage()
+        return size + files * _OPEN_COST
 
-    def _scan(self, layout: _Layout, buckets: Sequence[int] | None = None) -> DataFrame:
-        rows = self.spark.read.schema(StructType.fromJson(layout.schema).add(BUCKET, "integer")).parquet(self.path)
-        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
+    def _rule_file(self) -> StoragePath:
+        return StoragePath(self.spark, self.path) / RULE_FILE
 
-    def _layout(self) -> _Layout:
-        return _Layout(**self._layout_file().read_json())
 
-    def _layout_file(self) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path}/{_LAYOUT_FILE}")
+def revision(number: int, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """An update for a :class:`KeyedTable` without ``by``: drop the keys of ``removed``, then add ``rows``.
+
+    It overrides all revisions with a lower number.
+    """
+    changes = rows.withColumn(IS_LIVE, F.lit(True))
+    if removed is not None:
+        changes = changes.union(removed.select(*rows.columns, F.lit(False)))
+    return changes.withColumn(REVISION, F.lit(number).cast("bigint"))
+
+
+def fold(spark: SparkSession, path: str) -> None:
+    """Fold any pending changes into the table at ``path``. A fold that is stopped is completed by the next writer."""
+    prepare_to_write(spark, path)
+    if pending_changes(spark, path):
+        rule_file = StoragePath(spark, path) / RULE_FILE
+        rule = rule_file.read_json()
+        rewrite(read_table(spark, path), path)
+        rule_file.write_json(rule)

@@ -1,36 +1,24 @@
-"""Landing folders: CSV micro-batches, each with a header of its own.
+"""Landing folders: CSV files of any size, each with a header of its own.
 
-A file counts if it lies directly in the folder and its name ends in ``.csv``. As everywhere in Spark,
-names that begin with ``.`` or ``_`` are taken for unfinished files and skipped.
+A file counts if it lies directly in the folder and its name ends in ``.csv``, whatever else the name holds.
 """
 
-import logging
-import re
-from functools import reduce
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
-from loanstrata.functions import csv_text
-from loanstrata.functions.dates import in_utc
-from loanstrata.functions.text import quoted
-from loanstrata.operators.records import align_fields, column_names, parse_files
+from loanstrata.operators.records import parse_files, with_headers
+from loanstrata.sources.csv_blocks import scan_quotes
 from loanstrata.sources.files import StoragePath
-from loanstrata.sources.task_files import csv_headers
-
-log = logging.getLogger(__name__)
+from loanstrata.sources.scratch import materialize
+from loanstrata.sources.task_files import File, describe_files, list_files
 
 CSV_SUFFIX = ".csv"
-# A larger file is not held in memory, but streamed through Spark's CSV reader.
-WHOLE_FILE_BYTES = 32 << 20
-# By default a task gets 32 files at most, however small they are, and every task writes a file of its own.
-MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
-
-_CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"'}
-_PATH_SEGMENT = "[^/]+"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# About how much one task parses. A larger file is shared between tasks; its records are the same either way.
+PIECE_BYTES = 128 << 20
+# A task is not worth starting for fewer small files than this.
+_FILES_PER_TASK = 32
 
 
 def is_csv_file() -> Column:
@@ -38,69 +26,63 @@ def is_csv_file() -> Column:
     return F.col("file_name").endswith(CSV_SUFFIX)
 
 
-def landing_files(spark: SparkSession, folder: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-    """One row per CSV file of a folder: ``file_name``, ``arrived_at``, ``csv_text``, ``path`` and ``length``."""
-    landing = StoragePath(spark, folder)
-    if not landing.exists():
-        raise FileNotFoundError(f"No landing folder at {folder}")
-    if hidden := next(landing.glob(f"[._]*{CSV_SUFFIX}"), None):
-        log.warning("Skipping %s, and any other file whose name begins with . or _", hidden)
-    # Without the recursive lookup, a stream reads a micro-batch twice if one name in it holds a bracket.
-    options = {"pathGlobFilter": f"*{CSV_SUFFIX}", "recursiveFileLookup": True}
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder)
-    depth = len(re.findall(_PATH_SEGMENT, str(landing))) + 1
-    return files.where(F.regexp_count("_metadata.file_path", F.lit(_PATH_SEGMENT)) == depth).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        in_utc(F.col("modificationTime")).alias("arrived_at"),
-        F.col("content").cast("string").alias("csv_text"),
-        "path",
-        "length",
-    )
+def landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """All files of a landing folder, or a single file, as a table of files that is spread over all cores."""
+    if not StoragePath(spark, path).exists():
+        raise FileNotFoundError(f"No landing folder at {path}")
+    return list_files(spark, path).repartition(spark.sparkContext.defaultParallelism, "file_name")
 
 
-def read_landing(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame | None:
-    """The records of a folder under every column that some header names; None if no file has a header.
+def read_landing(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame | None:
+    """:func:`read_csv_files` for the CSV files of a folder."""
+    return read_csv_files(landing_files(spark, folder).where(is_csv_file()), piece_bytes)
 
-    One pass finds the headers and a second parses the records. Neither shuffles any content.
-    """
-    files = landing_files(spark, folder, spark.read)
-    is_small = F.col("length") <= whole_file_bytes
-    small, large = files.where(is_small), files.where(~is_small)
-    headers = small.select(csv_text.header(F.col("csv_text")).alias("header"))
-    layouts = (
-        headers.unionByName(large.select("path"), allowMissingColumns=True)
-        .groupBy("header")
-        .agg(F.count("*").alias("files"), F.count("path").alias("large_files"))
-        .select("files", column_names(F.col("header")).alias("names"), "large_files")
-        .collect()
-    )
-    large_layouts = _large_layouts(large, folder) if any(layout.large_files for layout in layouts) else []
 
-    most_common_first = sorted((layout for layout in layouts if layout.names), reverse=True)
-    columns = list(dict.fromkeys(name for layout in most_common_first + large_layouts for name in layout.names))
-    if not columns:
-        return None
-    scans = (align_fields(_scan_fields(spark, paths, len(names)), names, columns) for names, paths in large_layouts)
-    return reduce(DataFrame.union, scans, parse_files(small, columns))
+def read_csv_files(files: DataFrame, piece_bytes: int = PIECE_BYTES, with_places: bool = False) -> DataFrame | None:
+    """The records of :func:`landing_files` under every column that some header names; None if there are no files.
 
+    One pass reads the headers and a second parses the records. Neither shuffles any content.
+    """
+    files = materialize(with_headers(files).drop("header"))
+    layouts = files.groupBy("names").agg(F.count("*"), F.sum("length"), F.max("length")).collect()
+    if not layouts:
+        return None
+    headers, counts, sizes, largest = zip(*layouts, strict=True)
+    most_common_first = sorted(zip(counts, headers, strict=True), reverse=True)
+    columns = list(dict.fromkeys(name for _, names in most_common_first for name in names))
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files of any size that all have the same header, as text with nulls for missing-value tokens."""
-    rows = spark.read.options(**_CSV_DIALECT, enforceSchema=False).csv(path)
-    return rows.withColumns({name: csv_text.missing_to_null(F.col(quoted(name))) for name in rows.columns})
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(sum(sizes) // piece_bytes, min(sum(counts) // _FILES_PER_TASK + sum(sizes) // (1 << 20), cores - 1)) + 1
+    pieces = files.drop("names")
+    if max(largest) > piece_bytes:
+        is_large = F.col("length") > piece_bytes
+        cut = _cut_between_records(pieces.where(is_large), piece_bytes, tasks)
+        pieces = pieces.where(~is_large).unionByName(cut, allowMissingColumns=True)
+    return parse_files(pieces.repartition(tasks), columns, with_places=with_places)
 
 
-def _large_layouts(files: DataFrame, folder: str) -> list[Row]:
-    """The ``paths`` of the files for each list of column ``names``."""
-    named = csv_headers(files, folder).groupBy(column_names(F.col("header")).alias("names"))
-    return sorted(layout for layout in named.agg(F.collect_list("path").alias("paths")).collect() if layout.names)
+def _cut_between_records(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+    """Pieces of the files, from a ``start`` to a ``stop``, that each begin with a record.
 
+    Whether a line begins a record depends on all quotes before it. So each task reports on its range of bytes for
+    both cases, and going through these few reports in order settles it.
+    """
 
-def _scan_fields(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
-    """The ``file_name`` and ``fields`` of each record in files of any size whose headers are equally wide."""
-    by_position = ", ".join(f"field_{index} string" for index in range(width))
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    # The name is URL-encoded, but a plus in it is a plus.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    records = spark.read.options(**_CSV_DIALECT).csv(literal_paths, by_position)
-    return records.select(file_name.alias("file_name"), F.array("*").alias("fields"))
+    def report(file: File, content: BinaryIO) -> tuple[list[tuple[int | None, bool]]]:
+        return ([scan_quotes(content, file["offset"], file["offset"] + piece_bytes, case) for case in (False, True)],)
+
+    def settle(state: Column, next_range: Column) -> Column:
+        found = next_range.cases[state.is_inside.cast("int")]
+        return F.struct(found.ends_inside.alias("is_inside"), F.array_append(state.starts, found.start).alias("starts"))
+
+    ranges = files.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))))
+    cases = "cases array<struct<start: bigint, ends_inside: boolean>>"
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "cases")))
+    settled = F.aggregate(in_order, F.expr("struct(false AS is_inside, array(0L) AS starts)"), settle)
+    pieces = "inline(transform(starts, (start, at) -> struct(start AS start, get(starts, at + 1) AS stop)))"
+    return materialize(
+        describe_files(ranges.repartition(tasks), report, cases)
+        .groupBy(*files.columns)
+        .agg(F.array_distinct(F.array_compact(settled.starts)).alias("starts"))
+        .selectExpr(*files.columns, pieces)
+    )

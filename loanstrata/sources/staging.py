@@ -47,7 +47,7 @@ def prepare_to_write(spark: SparkSession, path: str) -> None:
 
 
 def rewrite(
-    rows: DataFrame,
+    rows: DataFrame | Sequence[DataFrame],
     path: str,
     partition_by: str | None = None,
     partitions: Sequence[object] | None = None,
@@ -56,14 +56,18 @@ def rewrite(
     """Replace the given ``partitions`` of a table, or else all of it, with ``rows``.
 
     Call :func:`prepare_to_write` first, before the table is read. ``arrange`` can redistribute the staged
-    rows, to decide which of them share a file.
+    rows, to decide which of them share a file. The rows of a single partition may come in several parts, each
+    of which keeps its own schema.
     """
-    stage = OwnFolder(rows.sparkSession, _staging_area(path), "rewrite")
-    rows.write.parquet(f"{stage}/rows", partitionBy=partition_by)
+    parts = [rows] if isinstance(rows, DataFrame) else rows
+    spark = parts[0].sparkSession
+    stage = OwnFolder(spark, _staging_area(path), "rewrite")
+    for number, part in enumerate(parts):
+        part.write.parquet(f"{stage}/rows-{number}", partitionBy=partition_by)
     replaced = None if partitions is None else [str(value) for value in partitions]
-    plan = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "partitions": replaced}
-    (stage / _READY).write_json(plan)
-    _publish(rows.sparkSession, stage, path, arrange)
+    schemas = [part.schema.jsonValue() for part in parts]
+    (stage / _READY).write_json({"schemas": schemas, "partition_by": partition_by, "partitions": replaced})
+    _publish(spark, stage, path, arrange)
     stage.remove(first=_READY)
 
 
@@ -76,11 +80,16 @@ def overwrite(rows: DataFrame, path: str, partition_by: str | None, whole_table:
 def _publish(spark: SparkSession, stage: StoragePath, path: str, arrange: Arrange | None = None) -> None:
     plan = (stage / _READY).read_json()
     column, partitions = plan["partition_by"], plan["partitions"]
-    staged = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{stage}/rows")
-    overwrite(arrange(staged) if arrange else staged, path, column, whole_table=partitions is None)
+    for number, schema in enumerate(plan["schemas"]):
+        staged = spark.read.schema(StructType.fromJson(schema)).parquet(f"{stage}/rows-{number}")
+        arranged = arrange(staged) if arrange else staged
+        if number:
+            arranged.write.parquet(path, "append", column)
+        else:
+            overwrite(arranged, path, column, whole_table=partitions is None)
 
     # A partition that is left without rows would otherwise keep its old ones.
-    filled = {folder.rpartition("=")[2] for folder in stage.glob("rows/*=*")}
+    filled = {folder.rpartition("=")[2] for folder in stage.glob("rows-*/*=*")}
     for emptied in (f"{path}/{column}={value}" for value in partitions or () if value not in filled):
         if StoragePath(spark, emptied).exists():
             overwrite(staged.drop(column).limit(0), emptied, None, whole_table=True)

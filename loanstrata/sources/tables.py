@@ -1,5 +1,7 @@
 """Parquet tables: plain reads and writes, and a read that copes with schema drift."""
 
+from collections.abc import Callable
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +9,21 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.text import quoted
 from loanstrata.operators.union import union_by_name
+from loanstrata.sources.changes import with_changes
 from loanstrata.sources.files import StoragePath
 from loanstrata.sources.staging import overwrite, prepare_to_read, prepare_to_write
 from loanstrata.sources.task_files import parquet_shapes
 
 
 def read_table(spark: SparkSession, path: str, if_missing: str | None = None, **options: str) -> DataFrame:
-    """Read a table. One without files is an error, or is empty if ``if_missing`` gives it a schema."""
+    """Read a table, with its pending changes if it is keyed.
+
+    One without files is an error, or is empty if ``if_missing`` gives it a schema.
+    """
     prepare_to_read(spark, options.get("basePath", path))
     try:
         if StoragePath(spark, path).exists():
-            return spark.read.options(**options).parquet(path)
+            return with_changes(spark.read.options(**options).parquet(path), path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -26,19 +32,32 @@ def read_table(spark: SparkSession, path: str, if_missing: str | None = None, **
     return spark.createDataFrame([], if_missing).limit(0)
 
 
-def read_drifting_table(spark: SparkSession, path: str, if_missing: str | None = None) -> DataFrame:
-    """Read a table whose files may differ in columns, column order and types, losing no value.
+def read_drifting_table(
+    spark: SparkSession, path: str, if_missing: str | None = None, partition: str | None = None
+) -> DataFrame:
+    """Read a table, or one ``partition`` folder of it, whose files may differ in columns, column order and types.
 
     Spark merges schemas that differ in their columns only. If types conflict as well, the files are
     grouped by schema, and the groups are scanned separately and widened as :func:`union_by_name` does.
     """
+    folder, options = (f"{path}/{partition}", {"basePath": path}) if partition else (path, {})
+    merged = unless_types_conflict(lambda: read_table(spark, folder, if_missing, mergeSchema="true", **options))
+    return union_by_name(scans_by_schema(spark, path, folder)) if merged is None else merged
+
+
+def unless_types_conflict(read_merged: Callable[[], DataFrame]) -> DataFrame | None:
+    """The result of a read with ``mergeSchema``, or None if the files give a column different types."""
     try:
-        return read_table(spark, path, if_missing, mergeSchema="true")
+        return read_merged()
     except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
-    scans = [spark.read.option("basePath", path).parquet(*paths) for paths in _paths_by_shape(spark, path)]
-    return union_by_name(scans)
+    return None
+
+
+def scans_by_schema(spark: SparkSession, path: str, folder: str) -> list[DataFrame]:
+    """One scan for each schema among the files in a ``folder`` of the table at ``path``."""
+    return [spark.read.option("basePath", path).parquet(*paths) for paths in _paths_by_shape(spark, folder)]
 
 
 def _paths_by_shape(spark: SparkSession, path: str) -> list[list[str]]:

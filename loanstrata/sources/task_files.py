@@ -1,79 +1,137 @@
 """File work that Spark's sources and sinks do not offer, done inside tasks through Arrow.
 
-The task functions are self-contained, so executors need PyArrow but not this package.
+A *table of files* has a row per file, with its ``file_name`` and either the ``folder`` that it lies in or its whole
+content as ``csv_text``.
 """
 
-import csv
 import re
-from collections.abc import Callable, Iterator
-from io import TextIOWrapper
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import cache
+from io import BufferedReader, BytesIO
+from itertools import pairwise
+from typing import Any, BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
 from pyarrow.parquet import read_schema
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loanstrata.sources.files import StoragePath
-from loanstrata.sources.scratch import materialize
 
+File = dict[str, Any]
 
-def write_text_files(files: DataFrame, folder: str, name: str, text: str) -> DataFrame:
-    """Write the ``text`` of each row as a UTF-8 file with exactly the ``name`` of that row.
+_LISTING = pa.schema(
+    {"file_name": pa.string(), "arrived_at": pa.timestamp("us"), "length": pa.int64(), "folder": pa.string()}
+)
+_LISTED_PER_BATCH = 10_000
+_READ_BUFFER_BYTES = 64 << 10
 
-    Each file is written under a hidden name and then moved into place, so a reader never sees half of one
-    and a task that is retried does no harm. Returns the rows without their text.
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """A table of the files directly in a folder, or of a single file, with ``arrived_at`` and ``length``.
+
+    Unlike Spark's sources, this leaves out neither empty files nor any names.
     """
-    target = StoragePath(files.sparkSession, folder)
-    target.make_folder()
-    uri = arrow_uri(str(target))
+    uri = arrow_uri(str(StoragePath(spark, path)))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for file_name, content in zip(batch[name].to_pylist(), batch[text], strict=True):
-                if "/" in file_name:
-                    raise ValueError(f"Not a plain file name: {file_name!r}")
-                draft = f"{root}/.{uuid4().hex}.draft"
-                with storage.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                storage.move(draft, f"{root}/{file_name}")
-            yield batch.drop_columns([text])
+        itself = storage.get_file_info(root)
+        folder = uri.rpartition("/")[0] if itself.is_file else uri
+        found = [itself] if itself.is_file else storage.get_file_info(FileSelector(root))
+        rows = [(file.base_name, file.mtime, file.size, folder) for file in found if file.is_file]
+        yield from pa.Table.from_struct_array(pa.array(rows, pa.struct(_LISTING))).to_batches(_LISTED_PER_BATCH)
 
-    return materialize(files.mapInArrow(write, files.drop(text).schema))
+    return spark.range(1, numPartitions=1).mapInArrow(listing, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True))
 
 
-def parquet_shapes(files: DataFrame, folder: str) -> DataFrame:
-    """Each ``path`` of a Parquet file under ``folder`` with its ``shape``: its column names and types."""
+def read_files(
+    files: DataFrame, read: Callable[[File, BinaryIO], Iterable[pa.RecordBatch]], schema: StructType
+) -> DataFrame:
+    """Open each file of a table of files, and gather the rows that ``read`` makes of its row and its content."""
 
-    def shape(storage: FileSystem, path: str) -> list[str]:
-        return sorted(f"{field.name}: {field.type}" for field in read_schema(path, filesystem=storage))
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        locate = cache(FileSystem.from_uri)
 
-    return _peek(files, folder, "shape", shape)
+        def opened(file: File) -> BinaryIO:
+            if "csv_text" in file:
+                return BytesIO(file["csv_text"].encode())
+            storage, root = locate(file["folder"])
+            return BufferedReader(storage.open_input_file(f"{root}/{file['file_name']}"), _READ_BUFFER_BYTES)
 
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with opened(file) as content:
+                yield from read(file, content)
 
-def csv_headers(files: DataFrame, folder: str) -> DataFrame:
-    """Each ``path`` of a CSV file under ``folder`` with the fields of its ``header``."""
+    return files.mapInArrow(read_all, schema)
 
-    def header(storage: FileSystem, path: str) -> list[str]:
-        with TextIOWrapper(storage.open_input_file(path), "utf-8-sig", "replace", newline="") as text:
-            return next(filter(None, csv.reader(text)), [])
 
-    return _peek(files, folder, "header", header)
+def describe_files(files: DataFrame, describe: Callable[[File, BinaryIO], tuple], columns: str) -> DataFrame:
+    """A table of files without their content, and with the values that ``describe`` finds for further ``columns``."""
+    added = StructType.fromDDL(columns)
+    schema = StructType([*files.drop("csv_text").schema.toNullable(), *added])
+    arrow_schema = to_arrow_schema(schema)
 
+    def one_row(file: File, content: BinaryIO) -> list[pa.RecordBatch]:
+        row = file | dict(zip(added.names, describe(file, content), strict=True))
+        return [pa.RecordBatch.from_pylist([row], arrow_schema)]
 
-def _peek(files: DataFrame, folder: str, name: str, describe: Callable[[FileSystem, str], list[str]]) -> DataFrame:
-    prefix = str(StoragePath(files.sparkSession, folder))
-    uri = arrow_uri(prefix)
+    return read_files(files, one_row, schema)
+
+
+def written_to_files(spark: SparkSession, folder: str, name: Column, text: Column) -> Column:
+    """A column that is true once the row's ``text`` has been added to the UTF-8 file with exactly that ``name``.
+
+    The rows of a file must follow one another in one task. Each file is written under another name and then moved
+    into place, so a reader never sees half of one and a task that is retried does no harm.
+    """
+    target = StoragePath(spark, folder)
+    target.make_folder()
+    uri = arrow_uri(str(target))
 
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def write(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         storage, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            found = [describe(storage, root + path.removeprefix(prefix)) for path in batch["path"].to_pylist()]
-            yield batch.append_column(name, pa.array(found, pa.list_(pa.string())))
+        current_name = None
+        with ExitStack() as current:
+            for names, texts in batches:
+                for first, end in pairwise([0, *pc.run_end_encode(names).run_ends.to_pylist()]):
+                    if names[first].as_py() != current_name:
+                        current.close()
+                        current_name = names[first].as_py()
+                        stream = current.enter_context(contextmanager(_new_file)(storage, root, current_name))
+                    stream.write(b"".join(texts[first:end].to_pylist()))
+                yield pa.repeat(True, len(names))
+
+    return write.asNondeterministic()(name, text.cast("binary"))
+
+
+def _new_file(storage: FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+    if "/" in name:
+        raise ValueError(f"Not a plain file name: {name!r}")
+    draft = f"{folder}/.{uuid4().hex}.draft"
+    with storage.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    storage.move(draft, f"{folder}/{name}")
+
+
+def parquet_shapes(files: DataFrame, folder: str) -> DataFrame:
+    """Each ``path`` of a Parquet file under ``folder`` with its ``shape``: its column names and types."""
+    prefix = str(StoragePath(files.sparkSession, folder))
+    below = F.substr("path", F.lit(len(prefix) + 2))
+
+    def shape(_: File, content: BinaryIO) -> tuple[list[str]]:
+        return (sorted(f"{field.name}: {field.type}" for field in read_schema(content)),)
 
-    return files.select("path").mapInArrow(describe_all, f"path string, {name} array<string>")
+    located = files.select("path", below.alias("file_name"), F.lit(arrow_uri(prefix)).alias("folder"))
+    return describe_files(located, shape, "shape array<string>").select("path", "shape")
 
 
 def arrow_uri(hadoop_path: str) -> str:

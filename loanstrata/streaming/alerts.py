@@ -2,39 +2,38 @@
 
 A loan's history has no bound, so it is not kept in the stream's state. Each micro-batch is appended to a
 timeline table instead, and only the loans that it touches are looked at again, from their earliest new event
-on. Every step gives the same result when a batch is replayed.
+on. Only the rows that this can change are written. Every step gives the same result when a batch is replayed.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanstrata.functions.dates import days, month_index
+from loanstrata.functions.dates import days
 from loanstrata.functions.risk import is_in_default
 from loanstrata.lake import Lake
 from loanstrata.operators.events import LOAN, along_timeline, event_order, loan_timeline
-from loanstrata.operators.lookup import Lookup
 from loanstrata.operators.pick import greatest_row
 from loanstrata.operators.running import MIN, NEAREST, after, before
 from loanstrata.sources.extract import Extract
-from loanstrata.sources.keyed import KeyedTable
+from loanstrata.sources.keyed import KeyedTable, revision
 from loanstrata.sources.scratch import materialize
-from loanstrata.sources.tables import read_table, replace_table
-from loanstrata.streaming.runner import for_each_batch, replay
+from loanstrata.sources.tables import read_table
+from loanstrata.streaming.runner import accumulate, for_each_batch, replay
+from loanstrata.streaming.timeline import extend_timeline
 
 DEFAULT_ALERTS = "default_alerts"
 SILENT_LOANS = "silent_loans"
 SILENT_AFTER_DAYS = 45
 
 _POINT = (*LOAN, "event_time")
+_GAP = (*LOAN, "last_seen")
 _ALERT_DETAILS = ("event_id", "days_past_due", "outstanding_balance")
 
 
 def alert_table(spark: SparkSession, lake: Lake) -> KeyedTable:
-    """The alerts that stand, kept by loan."""
-    return KeyedTable(spark, lake.mart(DEFAULT_ALERTS), "loan_id")
+    """The alerts that stand, kept by loan and time."""
+    return KeyedTable(spark, lake.mart(DEFAULT_ALERTS), _POINT)
 
 
 def follow_default_alerts(lake: Lake, events: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -44,20 +43,24 @@ def follow_default_alerts(lake: Lake, events: DataFrame, interval: str | None =
     """
     checkpoint = lake.checkpoint(DEFAULT_ALERTS)
 
-    def update(batch: DataFrame, _: int) -> None:
-        touched, tails = _extend_timeline(batch, f"{checkpoint}/timeline")
-        alert_table(batch.sparkSession, lake).revise(touched, partial(_revised_alerts, tails))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        alerts = alert_table(batch.sparkSession, lake)
+        tails = extend_timeline(batch, batch_id, f"{checkpoint}/timeline")
+        standing = alerts.read_to_update(tails.of_loans)
+        overturned = standing and standing.where("event_time >= since")
+        alerts.upsert(revision(batch_id, _alerts_in(tails.events, standing), overturned))
 
     return for_each_batch(loan_timeline(events).where(F.col("days_past_due") >= 0), update, checkpoint, interval)
 
 
-def _revised_alerts(tails: DataFrame, standing: DataFrame | None) -> DataFrame:
-    points = greatest_row(tails, _POINT, event_order(tails)[1:]).select(*_POINT, *_ALERT_DETAILS)
+def _alerts_in(tails: DataFrame, standing: DataFrame | None) -> DataFrame:
+    points = greatest_row(tails, _POINT, event_order(tails)[1:]).selectExpr(*_POINT, *_ALERT_DETAILS, "true AS is_new")
     if standing is not None:
-        # The alerts before a loan's tail stand in for all its events until then: they hold every change.
-        points = points.union(standing.where(F.col("event_time") < F.col("since")).select(*points.columns))
+        # The last alert before a loan's tail stands in for all its events until then.
+        earlier = standing.where("event_time < since").selectExpr(*_POINT, *_ALERT_DETAILS, "false AS is_new")
+        points = points.union(greatest_row(earlier, LOAN))
     scanned = along_timeline(materialize(points), was_in_default=before(NEAREST, is_in_default()))
-    changes = scanned.where(is_in_default() != F.coalesce("was_in_default", F.lit(False)))
+    changes = scanned.where(F.col("is_new") & (is_in_default() != F.coalesce("was_in_default", F.lit(False))))
     alert = F.when(is_in_default(), "entered").otherwise("cured")
     return changes.select(*_POINT, alert.alias("alert"), *_ALERT_DETAILS)
 
@@ -72,54 +75,58 @@ def follow_silences(
     """
     checkpoint = lake.checkpoint(SILENT_LOANS)
 
-    def update(batch: DataFrame, _: int) -> None:
-        gaps = KeyedTable(batch.sparkSession, f"{checkpoint}/gaps", "loan_id")
-        touched, tails = _extend_timeline(batch, f"{checkpoint}/timeline")
-        gaps.revise(touched, partial(_revised_gaps, silent_after_days, tails))
-
-        stored = gaps.read()
-        end = F.coalesce("resumed_at", stored.agg(F.max("last_seen")).scalar())
-        replace_table(stored.where(_is_silence(end, silent_after_days)), lake.mart(SILENT_LOANS))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        gaps, silences = (KeyedTable(spark, path, _GAP) for path in (f"{checkpoint}/gaps", lake.mart(SILENT_LOANS)))
+        tails = extend_timeline(batch, batch_id, f"{checkpoint}/timeline")
+        then, now = _advance_clock(tails.events, batch_id, f"{checkpoint}/clock")
+        standing = gaps.read_to_update(tails.of_loans)
+        reopened = standing and materialize(standing.where("resumed_at IS NULL OR resumed_at >= since"))
+        revised = materialize(_gaps_in(tails.events, reopened, silent_after_days))
+
+        def silent(rows: DataFrame) -> DataFrame:
+            return rows.where(_is_silence(F.coalesce("resumed_at", now), silent_after_days))
+
+        changes = revision(2 * batch_id + 1, silent(revised), reopened and silent(reopened))
+        falls_due = F.col("last_seen").between(then - days(silent_after_days), now - days(silent_after_days))
+        if due := gaps.read_to_update(lambda rows: rows.where(falls_due)):
+            changes = changes.union(revision(2 * batch_id, silent(due)))
+        # The gaps are written last, as they are what a replay of this batch would start from.
+        silences.upsert(changes)
+        gaps.upsert(revision(batch_id, revised, reopened))
 
     points = loan_timeline(events).select(*_POINT, "outstanding_balance")
     return for_each_batch(points, update, checkpoint, interval)
 
 
-def _revised_gaps(silent_after_days: int, tails: DataFrame, standing: DataFrame | None) -> DataFrame:
+def _advance_clock(events: DataFrame, batch_id: int, folder: str) -> tuple[Column, Column]:
+    """The latest event time before and after a batch."""
+
+    def combine(clocks: DataFrame) -> DataFrame:
+        return clocks.selectExpr("max(if(is_new, NULL, now)) AS then", "max(now) AS now", "false AS is_new")
+
+    latest = events.selectExpr("max(event_time) AS then", "max(event_time) AS now", "true AS is_new")
+    then, now = accumulate(latest, batch_id, folder, combine).selectExpr("string(then)", "string(now)").first()
+    return F.lit(then).cast("timestamp_ntz"), F.lit(now).cast("timestamp_ntz")
+
+
+def _gaps_in(tails: DataFrame, reopened: DataFrame | None, silent_after_days: int) -> DataFrame:
     """The gaps worth keeping: silences that have ended, and the open gap after each loan's latest event."""
     points = tails.groupBy(*_POINT).agg(F.max("outstanding_balance").alias("balance"))
-    is_settled = F.coalesce(F.col("resumed_at") < F.col("since"), F.lit(False))
-    if standing is not None:
+    if reopened is not None:
         # New events only shorten gaps, so one that was too short to be kept cannot matter.
-        interrupted = standing.where(~is_settled & (F.col("last_seen") < F.col("since")))
-        points = points.union(interrupted.select("loan_id", "last_seen", "balance"))
-
-    gaps = (
+        points = points.union(reopened.where("last_seen < since").select(*_GAP, "balance"))
+    return (
         along_timeline(materialize(points), resumed_at=after(MIN, F.col("event_time")))
         .select("loan_id", F.col("event_time").alias("last_seen"), "resumed_at", "balance")
         .where(F.isnull("resumed_at") | _is_silence(F.col("resumed_at"), silent_after_days))
     )
-    return gaps if standing is None else gaps.union(standing.where(is_settled).select(*gaps.columns))
 
 
 def _is_silence(end: Column, silent_after_days: int) -> Column:
     return (F.col("balance") > 0) & (end > F.col("last_seen") + days(silent_after_days))
 
 
-def _extend_timeline(batch: DataFrame, path: str) -> tuple[Lookup, DataFrame]:
-    """Append a batch. Returns its loans, each with its earliest new time ``since``, and their events from then.
-
-    A replayed batch is appended twice, which is harmless to readers that keep one row per loan and time.
-    Only the months from the earliest new event on are read back.
-    """
-    monthly = batch.withColumn("month", month_index("event_time"))
-    monthly.hint("rebalance", "month").write.parquet(path, mode="append", partitionBy="month")
-    touched = Lookup(materialize(batch.groupBy(*LOAN).agg(F.min("event_time").alias("since"))), "loan_id")
-    first_month = touched.table.agg(month_index(F.min("since"))).first()[0]
-    recent = batch.sparkSession.read.schema(monthly.schema).parquet(path).where(F.col("month") >= F.lit(first_month))
-    return touched, touched.join(recent.drop("month"), "semi", F.col("event_time") >= F.col("since"))
-
-
 def stream_default_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a loan enters or leaves default, revise alerts for late events, and return them."""
     return alert_table(spark, replay(Extract(spark, data_dir), follow_default_alerts)).read()

@@ -27,11 +27,11 @@ from loanstrata.schema import (
 )
 from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import Extract
-from loanstrata.sources.landing import MANY_SMALL_FILES, is_csv_file, landing_files
+from loanstrata.sources.landing import is_csv_file
+from loanstrata.streaming.arrivals import follow_arrivals
 from loanstrata.streaming.runner import (
     FILES_PER_BATCH,
     append_stream,
-    file_reader,
     files_per_replay_batch,
     finish,
     for_each_batch,
@@ -40,6 +40,8 @@ from loanstrata.streaming.runner import (
 )
 
 OTHER_FIELDS = "other_fields"
+# By default a task gets 32 files at most, however small they are, and every task writes a file of its own.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
 _RAW_EVENT_TYPES = dict.fromkeys(EVENT_COLUMNS, "string")
 
 
@@ -57,11 +59,15 @@ def follow_landing(
     A stream's schema is fixed, so the table has the given ``columns``. Fields under any other header are
     kept as JSON in ``other_fields``, and no value is lost when a source adds a column.
     """
-    files = landing_files(spark, lake.landing(source), file_reader(spark, files_per_batch))
-    records = parse_files(files, columns, rest=OTHER_FIELDS)
-    # In a stream this is the time of the micro-batch, which keeps it when it is replayed.
-    rows = with_lineage(records, source, ingest_type, in_utc(F.current_timestamp()))
-    return append_stream(rows, lake.bronze(source), lake.checkpoint(f"bronze_{source}"), interval, PARTITION)
+    checkpoint = lake.checkpoint(f"bronze_{source}")
+
+    def append(files: DataFrame) -> StreamingQuery:
+        records = parse_files(files, columns, rest=OTHER_FIELDS)
+        # In a stream this is the time of the micro-batch, which keeps it when it is replayed.
+        rows = with_lineage(records, source, ingest_type, in_utc(F.current_timestamp()))
+        return append_stream(rows, lake.bronze(source), checkpoint, interval, PARTITION)
+
+    return follow_arrivals(spark, lake.landing(source), checkpoint, files_per_batch, append)
 
 
 def follow_bronze_events(lake: Lake, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -126,7 +132,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed event files into Bronze, each exactly once, and return the Bronze rows."""
     extract = Extract(spark, data_dir)
     lake = extract.landed(EVENTS)
-    with preferred_settings(spark, MANY_SMALL_FILES):
+    with preferred_settings(spark, _MANY_SMALL_FILES):
         finish(follow_landing(spark, lake, EVENTS, INGEST_TYPES[EVENTS], EVENT_COLUMNS, _batch_size(extract)))
     columns = _RAW_EVENT_TYPES | LINEAGE_TYPES
     return spark.read.schema(ddl(columns)).parquet(lake.bronze(EVENTS)).select(*columns)
@@ -149,7 +155,7 @@ def stream_landing_to_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files through all layers, and return the current-state mart."""
     extract = Extract(spark, data_dir)
     lake = extract.landed(EVENTS, REGIONS)
-    with preferred_settings(spark, MANY_SMALL_FILES):
+    with preferred_settings(spark, _MANY_SMALL_FILES):
         follow_all_layers(spark, lake, _batch_size(extract))
     return state_overview(spark, lake)
 

@@ -11,9 +11,10 @@ from loanstrata.lake import Lake
 from loanstrata.schema import EVENTS
 from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import Extract
+from loanstrata.sources.files import StoragePath
 from loanstrata.sources.scratch import scratch_path, scratch_scope
 from loanstrata.sources.staging import is_stream_sink
-from loanstrata.sources.tables import has_data, read_table, store
+from loanstrata.sources.tables import data_files, has_data, read_table, store
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
@@ -99,14 +100,14 @@ def files_per_replay_batch(files: int) -> int:
 def replay(extract: Extract, follow: Callable[[Lake, DataFrame], StreamingQuery], table: str = EVENTS) -> Lake:
     """Backfill a streaming job from a stored table, in several micro-batches. Returns the lake it fills.
 
-    A table of many files is streamed in place. One of too few is first cut into pieces in ingest order.
+    An extract's table of many files is streamed in place. Any other is first cut into pieces in ingest order.
     """
     spark, path, lake = extract.spark, extract.path(table), extract.lake()
-    rows = read_table(spark, path)
-    files = len(rows.inputFiles())
+    rows = extract.table(table)
+    files = 0 if extract.is_lake or not StoragePath(spark, path).is_folder() else data_files(spark, path).count()
     if files < REPLAY_BATCHES:
         files, path = REPLAY_BATCHES * spark.sparkContext.defaultParallelism, scratch_path(spark, "replay")
-        numbered = rows.withColumn("_line", F.col("_metadata.row_index"))
+        numbered = rows.withColumn("_line", F.monotonically_increasing_id())
         numbered.repartitionByRange(files, "ingest_timestamp", "_line").drop("_line").write.parquet(path)
     with preferred_settings(spark):
         finish(follow(lake, table_stream(spark, path, files_per_replay_batch(files), rows.schema.toDDL())))

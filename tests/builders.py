@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+from pyarrow.parquet import read_metadata
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,6 +69,11 @@ def stored_files(path: str) -> set[str]:
     return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}
 
 
+def rows_in(path: str, files: set[str]) -> int:
+    """How many rows some of the :func:`stored_files` hold."""
+    return sum(read_metadata(Path(path, file)).num_rows for file in files)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()

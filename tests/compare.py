@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 def sample_extract(name: str) -> str:
     """The folder of one of the sample extracts, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

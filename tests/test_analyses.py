@@ -111,7 +111,8 @@ def test_a_loan_with_thousands_of_customers_is_one_group_and_null_loans_link_nob
 def test_landing_checks_run_on_a_real_folder(spark, lake):
     # The second file is malformed on purpose.
     land(lake, "a.b", {"a.b_batch_1_.csv": "x\n1\n", "a.b_batch_4_.csv": "X\n1,2\n", "axb_batch_9_.csv": "y\n1\n"})
-    files = landing_files(spark, lake.landing("a.b"), spark.read)
+    land(lake, "a.b", {"nothing.csv": "", "notes 10:30.txt": "x"})
+    files = landing_files(spark, lake.landing("a.b"))
     verdicts = validate_files(files, required=["x"])
-    assert bag(verdicts, "status") == Counter([("ok",), ("malformed",), ("missing_columns",)])
+    assert bag(verdicts, "status") == Counter([("ok",), ("malformed",), ("missing_columns",), ("empty",), ("ignored",)])
     assert bag(missing_batches(files, "a.b"), "first_missing", "last_missing") == Counter([(0, 0), (2, 3)])

@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 from loanstrata.operators.cleaning import parse_columns
 from loanstrata.plans.bronze import ingest, read_bronze
 from loanstrata.plans.compaction import compact, file_counts
-from loanstrata.plans.export import export_batches
+from loanstrata.plans.export import export_batches, raw_files, split_csv
 from loanstrata.schema import EVENT_COLUMNS, EVENT_TYPES, LINEAGE_COLUMNS
 from loanstrata.sources.extract import Extract
-from loanstrata.sources.landing import read_csv, read_landing
+from loanstrata.sources.landing import read_landing
 from loanstrata.sources.staging import UnfinishedRewrite
+from loanstrata.streaming.layers import follow_landing
+from loanstrata.streaming.runner import finish
 from tests.builders import bag, land, physical_plan, stored_files, table
 from tests.faults import Stopped, stop_while_publishing
 
 MONDAY, TUESDAY = datetime(2025, 1, 6, 23, 59), datetime(2025, 1, 7, 6)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 30, 0])
-def test_each_file_is_read_by_its_own_header(spark, lake, whole_file_bytes):
+@pytest.mark.parametrize("piece_bytes", [1 << 20, 30, 1])
+def test_each_file_is_read_by_its_own_header(spark, lake, piece_bytes):
     odd_name = "b c+d é [1] 50%.csv"
     files = {
         "plain.csv": 'x,y\n1,"a ""b"",\nc"\n\n#2\n3,NA,surplus\n',
@@ -35,7 +37,7 @@ def test_each_file_is_read_by_its_own_header(spark, lake, whole_file_bytes):
     }
     land(lake, "feed", files)
     land(lake, "feed/year=2024", {"archived.csv": "x\n9\n"})
-    records = read_landing(spark, lake.landing("feed"), whole_file_bytes)
+    records = read_landing(spark, lake.landing("feed"), piece_bytes)
     assert bag(records, "source_file", "x", "y", "z", "unnamed_2", "raw_source_file") == Counter(
         [
             ("plain.csv", "1", 'a "b",\nc', None, None, None),
@@ -45,7 +47,22 @@ def test_each_file_is_read_by_its_own_header(spark, lake, whole_file_bytes):
             ("clash.csv", "5", None, None, "6", "7"),
         ]
     )
-    assert "Exchange" not in physical_plan(records)
+    assert "Exchange" not in physical_plan(records).partition("MapInArrow")[0]
+
+
+def test_a_large_file_with_mixed_line_ends_is_read_alike_in_batch_stream_and_export(spark, lake):
+    values = [(str(number), f'say "{"x" * 1_000}",\r\n\n' * (number % 3) or None) for number in range(36_000)]
+    quoted = ((x, '"' + (y or "NA").replace('"', '""') + '"') for x, y in values)
+    text = "x,y\r\n" + "".join(",".join(row) + ("\r\n" if at % 10 else "\n") for at, row in enumerate(quoted))
+    land(lake, "feed", {"large.csv": text})
+
+    finish(follow_landing(spark, lake, "feed", "FACT", ["x", "y"]))
+    split_csv(raw_files(spark, lake.landing("feed")), lake.landing("split"), "feed", batch_size=30_000)
+
+    in_pieces = read_landing(spark, lake.landing("feed"), piece_bytes=1 << 20)
+    assert len(bag(in_pieces.select(F.spark_partition_id()))) > 8
+    for records in (in_pieces, read_bronze(spark, lake, "feed"), read_landing(spark, lake.landing("split"))):
+        assert bag(records, "x", "y") == Counter(values)
 
 
 def test_a_rerun_replaces_its_own_date_only(spark, lake):
@@ -66,17 +83,23 @@ def test_a_rerun_replaces_its_own_date_only(spark, lake):
     )
 
 
-def test_a_rerun_without_records_empties_its_date(spark, lake):
-    for text, run_time in (("x\n1\n", MONDAY), ("x\n2\n", TUESDAY), ("x\n", TUESDAY)):
+@pytest.mark.parametrize("last_text", ["x\n", ""])
+def test_a_rerun_without_records_empties_its_date(spark, lake, last_text):
+    for text, run_time in (("x\n1\n", MONDAY), ("x\n2\n", TUESDAY), (last_text, TUESDAY)):
         land(lake, "feed", {"a.csv": text})
         ingest(spark, lake, "feed", "FACT", run_time)
     assert bag(read_bronze(spark, lake, "feed"), "x", "ingest_date") == Counter([("1", MONDAY.date())])
 
 
-def test_hidden_files_are_skipped_with_a_warning(spark, lake, caplog):
-    land(lake, "feed", {"_upload.csv": "x\n1\n"})
-    assert not ingest(spark, lake, "feed", "FACT")
-    assert "_upload.csv" in caplog.text
+def test_every_csv_name_is_taken_and_all_others_are_ignored(spark, lake):
+    names = ["_a.csv", ".b.csv", "c.csv", "_d=1.csv", "_metadata.csv", "e 10:30.csv"]
+    for source in ("batch", "stream"):
+        land(lake, source, dict.fromkeys([*names, "notes 10:30.txt", "_notes"], "x\n1\n"))
+    ingest(spark, lake, "batch", "FACT")
+    for _ in range(2):
+        finish(follow_landing(spark, lake, "stream", "FACT", ["x"]))
+    for source in ("batch", "stream"):
+        assert bag(read_bronze(spark, lake, source), "source_file") == Counter(zip(names))
 
 
 def test_no_folder_fails_and_no_files_write_nothing(spark, lake):
@@ -111,6 +134,33 @@ def test_types_may_drift_between_dates_and_within_one(spark, lake):
             ("3", None, 12, TUESDAY.date()),
         ]
     )
+    one_date = read_bronze(spark, lake, "feed", TUESDAY.date())
+    assert bag(one_date, "id", "days", "term") == Counter([("A-7", 2.5, None), ("3", None, 12)])
+
+
+def test_one_date_keeps_the_columns_of_all_its_files(spark, lake):
+    for name in "ab":
+        table(spark, f"{name} string", (name,)).write.parquet(f"{lake.bronze('feed')}/ingest_date=2025-01-06", "append")
+    assert bag(read_bronze(spark, lake, "feed", MONDAY.date()), "a", "b") == Counter([("a", None), (None, "b")])
+
+
+def test_compaction_converts_no_value_even_if_it_is_stopped(spark, lake):
+    path, large = lake.bronze("feed"), 2**62 + 1
+
+    def write_thrice(day: date, kind: str, value: float) -> None:
+        for _ in range(3):
+            table(spark, f"n {kind}", (value,)).coalesce(1).write.parquet(f"{path}/ingest_date={day}", "append")
+
+    write_thrice(TUESDAY.date(), "double", 0.5)
+    write_thrice(TUESDAY.date(), "bigint", large)
+    with stop_while_publishing(), pytest.raises(Stopped):
+        compact(spark, path)
+    write_thrice(MONDAY.date(), "bigint", large)
+
+    assert compact(spark, path) == [MONDAY.date(), TUESDAY.date()]
+    assert compact(spark, path) == []
+    contents = (tuple(row.n for row in spark.read.parquet(f"{path}/{file}").collect()) for file in stored_files(path))
+    assert Counter(contents) == {(large,) * 3: 2, (0.5,) * 3: 1}
 
 
 def test_an_export_is_ingested_as_the_same_rows(spark, lake, tangled):
@@ -127,13 +177,21 @@ def test_an_export_is_ingested_as_the_same_rows(spark, lake, tangled):
     assert bag(typed, *EVENT_COLUMNS) == bag(rows.replace("", None))
 
 
-def test_a_csv_file_is_cut_into_full_batches_and_a_rest(spark, tmp_path):
-    source = tmp_path / "all.csv"
-    source.write_text("Int. Rate\n" + "".join(f"{number:04d}\n" for number in range(1_000)) + "NA\n")
-    manifest = export_batches(read_csv(spark, str(source)), str(tmp_path / "out"), "feed", run_time=MONDAY)
+@pytest.mark.parametrize(("order_by", "second_batch"), [((), "0499\n0498\n"), (["Int. Rate"], "0500\n0501\n")])
+def test_a_csv_file_is_cut_into_full_batches_and_a_rest(spark, tmp_path, order_by, second_batch):
+    source, out = tmp_path / "all.txt", tmp_path / "out"
+    source.write_text("Int. Rate\n" + "".join(f"{number:04d}\n" for number in reversed(range(1_000))) + "NA\n")
+    manifest = split_csv(raw_files(spark, str(source)), str(out), "feed", run_time=MONDAY, order_by=order_by)
     assert bag(manifest, "batch_id", "row_count") == Counter([(0, 500), (1, 500), (2, 1)])
-    assert (tmp_path / "out" / "feed_batch_1_20250106T235900.csv").read_text().startswith("Int. Rate\n0500\n0501\n")
-    assert read_landing(spark, str(tmp_path / "out")).count() == 1_001
+    assert (out / "feed_batch_1_20250106T235900.csv").read_text().startswith(f"int_rate\n{second_batch}")
+    assert read_landing(spark, str(out)).count() == 1_001
+
+
+def test_a_batch_of_millions_of_rows_is_streamed_to_its_file(spark, tmp_path):
+    rows = spark.range(3_000_000).selectExpr("repeat('x', 100) AS padding", "id", "-id AS descending")
+    export_batches(rows, str(tmp_path), "feed", 5_000_000, MONDAY, order_by=["descending"], columns=["id", "padding"])
+    with (tmp_path / "feed_batch_0_20250106T235900.csv").open() as file:
+        assert [line.partition(",")[0] for line in file] == ["id", *map(str, reversed(range(3_000_000)))]
 
 
 @pytest.fixture

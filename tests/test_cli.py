@@ -20,8 +20,9 @@ def test_layer_by_layer(spark, lake, tmp_path, capsys):
         file = tmp_path / f"{source}.csv"
         file.write_text(text)
         main(["export", "--input", str(file), "--out", lake.landing(source), "--source", source, "--batch-size", "2"])
-        main(["ingest", "--root", lake.root, "--source", source, "--run-time", "2025-03-01T06:00"])
-        main(["clean", "--root", lake.root, "--table", source, "--day-first"])
+    for command in ("ingest", "clean", "marts", "report"):
+        main([command, "--root", lake.root])
+    main(["clean", "--root", lake.root, "--table", EVENTS, "--day-first"])
     for command in ("compact", "quarantine", "marts", "report"):
         main([command, "--root", lake.root])
 
@@ -29,6 +30,12 @@ def test_layer_by_layer(spark, lake, tmp_path, capsys):
     assert mart.collect() == [("2025-02", "COAST", 3, 5.0)]
     assert "|quarantine_rows|1.0|" in capsys.readouterr().out.replace(" ", "")
 
+    for as_of, loans in (("2025-02-01", 0), ("2025-02-02", 3)):
+        main(["query", "loan_state_as_of", "--root", lake.root, "--as-of", as_of, "--out", str(tmp_path / as_of)])
+        assert read_table(spark, str(tmp_path / as_of)).count() == loans
+    main(["query", "landing_file_validation", "--root", lake.root])
+    assert capsys.readouterr().out.count("|ok") == 2
+
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])

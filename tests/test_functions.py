@@ -1,16 +1,11 @@
 """Column expressions. The malformed values here are made up for the tests."""
 
-import csv
-import io
 import math
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loanstrata.functions import csv_text
 from loanstrata.functions.annuity import implied_log_growth, level_installment, months_to_repay, scheduled_balance
 from loanstrata.functions.dates import cohort_month, in_utc, month_index, month_label, run_clock
 from loanstrata.functions.numbers import percent
@@ -111,36 +106,6 @@ def test_rules_pass_nulls_and_the_ends_of_the_range(spark):
     assert reasons == ["invalid_interest", "", "", "invalid_interest", "", "invalid_dpd,null_loan_id"]
 
 
-_FIELDS = st.text(alphabet='ab ,"\r\n\\#é\N{LINE SEPARATOR}', max_size=5)
-_FILES = st.lists(st.lists(_FIELDS, max_size=4), max_size=5)
-
-
-@settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(files=st.lists(_FILES, min_size=30, max_size=30))
-def test_csv_text_is_read_as_it_was_written(spark, files):
-    def written(records: list[list[str]]) -> str:
-        text = io.StringIO()
-        csv.writer(text).writerows(records)
-        return text.getvalue()
-
-    nonempty = {written(records): list(filter(None, records)) for records in files}
-    check(spark, _header_and_records, {text: rows or [[]] for text, rows in nonempty.items()})
-
-
-def test_csv_text_with_stray_quotes_marks_and_huge_fields(spark):
-    huge = '""x,\n' * 200_000
-    cases = {
-        'a,b\n5" pipe,1\n6" pipe,2': [["a", "b"], ['5" pipe', "1"], ['6" pipe', "2"]],
-        '\N{BYTE ORDER MARK}\r\n"a,1",b\r\n\n \n,\n': [["a,1", "b"], [" "], ["", ""]],
-        f'a\n"{huge}"\n': [["a"], [huge.replace('""', '"')]],
-    }
-    check(spark, _header_and_records, cases)
-
-
-def _header_and_records(text):
-    return F.concat(F.array(csv_text.header(text)), F.transform(csv_text.records(text), csv_text.fields))
-
-
 def test_the_level_installment_repays_the_loan_on_time(spark):
     loans = table(spark, "rate double", (0.0,), (1e-12,), (0.02,))
     principal, rate = F.lit(1000.0), F.col("rate")

@@ -8,8 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanstrata.operators.events import latest_versions
-from loanstrata.operators.lookup import Lookup
-from loanstrata.operators.pick import greatest_row
 from loanstrata.plans.gold import MARTS, build_marts, cohort_metrics, read_events
 from loanstrata.plans.incremental import (
     event_table,
@@ -19,13 +17,13 @@ from loanstrata.plans.incremental import (
     update_current_state,
 )
 from loanstrata.quality.quarantine import quarantine_events, replay_quarantine
-from loanstrata.schema import COHORT_MART, EVENTS, REGIONS
+from loanstrata.schema import COHORT_MART, EVENTS, REGIONS, STATE_MART
 from loanstrata.sources.extract import Extract
-from loanstrata.sources.keyed import KeyedTable
+from loanstrata.sources.keyed import KeyedTable, fold, revision
 from loanstrata.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from loanstrata.sources.staging import UnfinishedRewrite
 from loanstrata.sources.tables import read_table, replace_table
-from tests.builders import bag, events, regions, stored_files, table
+from tests.builders import bag, events, regions, rows_in, stored_files, table
 from tests.compare import assert_same_table
 from tests.faults import Stopped, stop_while_publishing
 
@@ -34,44 +32,87 @@ LATER = datetime(2025, 12, 8)
 
 @pytest.fixture
 def keyed(spark, lake):
-    stored = KeyedTable(spark, lake.silver("things"), "id", buckets=8)
-    stored.upsert(spark.range(800).withColumn("version", F.lit(1)), greatest_row)
+    """800 rows, of which the first load had only one."""
+    stored = KeyedTable(spark, lake.silver("things"), ["id"])
+    for rows in (1, 800):
+        stored.upsert(spark.range(rows).withColumn("version", F.lit(1)))
+    fold(spark, stored.path)
     return stored
 
 
-def test_an_upsert_rewrites_only_the_ranges_it_touches(spark, keyed):
+@pytest.mark.parametrize("changes_are_few", [True, False])
+def test_an_upsert_of_scattered_keys_writes_only_its_own_rows(spark, keyed, changes_are_few, monkeypatch):
+    monkeypatch.setattr("loanstrata.sources.changes.fits_broadcast", lambda _: changes_are_few)
     before = stored_files(keyed.path)
-    keyed.upsert(table(spark, "id bigint, version int", (798, 0), (799, 2), (800, 1)), greatest_row)
-    assert len(before) >= 8 and len(before - stored_files(keyed.path)) == 1
-    assert bag(keyed.read().where("id >= 798")) == Counter([(798, 1), (799, 2), (800, 1)])
-    assert spark.read.parquet(keyed.path).count() == 801
-    assert not stored_files(f"{keyed.path}.staging")
+    keyed.upsert(spark.range(0, 1_000, 50).selectExpr("id", "if(id = 0, 0, 2) AS version"))
 
+    assert before < stored_files(keyed.path) and rows_in(keyed.path, stored_files(keyed.path) - before) == 20
+    assert bag(keyed.read(), "version") == {(1,): 785, (2,): 19}
 
-def test_a_stopped_upsert_is_completed_by_the_next(spark, keyed):
+
+def test_changes_are_folded_in_before_they_pile_up(spark, keyed, monkeypatch):
+    monkeypatch.setattr("loanstrata.sources.keyed._NEGLIGIBLE_COST", 0)
+    for version in range(2, 10):
+        keyed.upsert(table(spark, "id bigint, version int", (version, version)))
+    assert len(stored_files(keyed.path)) < 8 and not stored_files(f"{keyed.path}.staging")
+    assert spark.read.parquet(keyed.path).where("version > 1").count() >= 4
+    assert keyed.read().where("version > 1").count() == 8
+
+
+def test_a_stopped_fold_is_completed_by_the_next_writer(spark, keyed):
+    keyed.upsert(table(spark, "id bigint, version int", (5, 2)))
     with stop_while_publishing(), pytest.raises(Stopped):
-        keyed.upsert(table(spark, "id bigint, version int", (5, 2)), greatest_row)
+        fold(spark, keyed.path)
     assert spark.read.parquet(keyed.path).count() < 800
     with pytest.raises(UnfinishedRewrite):
         keyed.read()
 
     for version in (3, 4):
-        keyed.upsert(table(spark, "id bigint, version int", (version, version)), greatest_row)
+        keyed.upsert(table(spark, "id bigint, version int", (version, version)))
     assert bag(keyed.read(), "version") == {(1,): 797, (2,): 1, (3,): 1, (4,): 1}
 
 
-def test_a_revision_can_empty_a_range(spark, keyed):
-    keyed.revise(Lookup(spark.range(400), "id"), lambda rows: rows.where("id = 399").withColumn("version", F.lit(9)))
-    assert bag(keyed.read(), "version") == {(1,): 400, (9,): 1}
+def test_a_revision_removes_and_replaces_rows(spark, keyed):
+    removed = spark.range(400).withColumn("version", F.lit(1))
+    keyed.upsert(revision(0, table(spark, "id bigint, version int", (399, 0)), removed))
+    for _ in range(2):
+        assert bag(keyed.read(), "version") == {(1,): 400, (0,): 1}
+        fold(spark, keyed.path)
+    assert spark.read.parquet(keyed.path).columns == ["id", "version"]
 
 
 def test_keys_may_be_text_or_null_and_the_first_load_empty(spark, lake):
-    stored = KeyedTable(spark, lake.silver("things"), "id")
+    stored = KeyedTable(spark, lake.silver("things"), ["id"])
     for rows in ([], [("a", 1), (None, 1)], [("b", 1), (None, 2), ("a", 0)]):
-        stored.upsert(table(spark, "id string, version int", *rows), greatest_row)
+        stored.upsert(table(spark, "id string, version int", *rows))
     assert bag(stored.read()) == Counter([("a", 1), ("b", 1), (None, 2)])
 
 
+def test_a_key_of_another_type_is_refused_before_anything_is_written(spark, keyed):
+    before = stored_files(keyed.path)
+    with pytest.raises(TypeError, match="cannot change its type"):
+        keyed.upsert(table(spark, "id double, version int", (1.0, 2)))
+    assert stored_files(keyed.path) == before
+
+
+def test_deliveries_may_change_a_type_and_add_a_column(spark, lake):
+    first = events(spark, {}, {"loan_id": 2}, {"event_id": None})
+    first = first.withColumn("principal_amount", F.col("principal_amount").cast("bigint"))
+    second = events(spark, {"event_id": 7, "principal_amount": 0.5}, {"event_id": None, "principal_amount": 1.5})
+    second = second.withColumn("channel", F.lit("app"))
+    for delivery in (first, second, second):
+        merge_events(lake, delivery)
+        update_current_state(lake, delivery, regions(spark))
+    with stop_while_publishing(), pytest.raises(Stopped):
+        fold(spark, lake.silver(EVENTS))
+    merge_events(lake, first)
+
+    columns = ("event_id", "principal_amount", "channel")
+    assert bag(read_events(spark, lake), *columns) == Counter([(1, 1000, None), (2, 1000, None), (7, 0.5, "app")])
+    assert bag(read_table(spark, lake.rejects(EVENTS)), *columns) == Counter([(None, 1000, None), (None, 1.5, "app")])
+    assert bag(read_table(spark, lake.mart(STATE_MART)), *columns) == Counter([(2, 1000, None), (7, 0.5, "app")])
+
+
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0, 1)])
 def test_deliveries_merge_alike_in_any_order_and_however_often(spark, lake, order):
     correction = {"event_id": 1, "ingest_timestamp": LATER, "outstanding_balance": None}

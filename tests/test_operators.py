@@ -148,6 +148,12 @@ def test_a_table_is_measured_before_it_is_broadcast(spark):
     assert not fits_broadcast(spark.range(2_000_000))
 
 
+def test_a_large_table_in_a_tiny_file_is_not_broadcast(spark, tmp_path):
+    spark.range(400_000, numPartitions=1).select(F.lit("x" * 200)).write.parquet(str(tmp_path / "table"))
+    assert sum(file.stat().st_size for file in (tmp_path / "table").iterdir()) < 60_000
+    assert not fits_broadcast(spark.read.parquet(str(tmp_path / "table")))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_join_equals_a_broadcast_one(spark, skewed, how):
     rows = skewed.repartition(8)

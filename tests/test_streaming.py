@@ -12,6 +12,7 @@ from loanstrata import Lake
 from loanstrata.plans.bronze import ingest, read_bronze
 from loanstrata.plans.incremental import state_overview
 from loanstrata.schema import COHORT_MART, EVENTS, REGIONS, STATE_MART
+from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.tables import read_table
 from loanstrata.statements import statement
@@ -38,7 +39,8 @@ from loanstrata.streaming.layers import (
     stream_ingest,
 )
 from loanstrata.streaming.runner import finish, table_stream
-from tests.builders import bag, events, land
+from loanstrata.streaming.timeline import extend_timeline
+from tests.builders import bag, events, land, rows_in, stored_files, table
 from tests.compare import assert_same_table, run_sql
 from tests.faults import lose_last_commit
 
@@ -68,7 +70,7 @@ def lose_last_commits(lake) -> None:
 
 @pytest.mark.parametrize("name", _STREAMS)
 def test_disorder_restarts_and_replays_change_nothing(spark, lake, tangled, name):
-    follow, takes_regions, layer, table = _STREAMS[name]
+    follow, takes_regions, layer, table_name = _STREAMS[name]
     extract = Extract(spark, tangled)
     rows = extract.bronze_events() if follow is follow_bronze_events else extract.events()
     for part in range(3):
@@ -77,7 +79,7 @@ def test_disorder_restarts_and_replays_change_nothing(spark, lake, tangled, name
         if part == 1:
             lose_last_commits(lake)
     expected = run_sql(statement(name), tangled)
-    assert_same_table(read_table(spark, layer(lake, table)).select(expected.column_names), expected)
+    assert_same_table(read_table(spark, layer(lake, table_name)).select(expected.column_names), expected)
 
 
 def test_a_stream_joins_a_lookup_that_is_too_large_to_broadcast(spark, tangled, monkeypatch):
@@ -109,6 +111,75 @@ def test_a_silence_opens_without_an_event_and_closes_with_one(spark, lake):
     assert silences_after(loan_id=1, month=2) == Counter()
 
 
+def monthly_book(spark, loans: int):
+    """Twelve events for each loan, two months apart and in default every other time."""
+    plain = events(spark, {}).drop("loan_id", "event_time", "days_past_due")
+    return plain.selectExpr("*", f"explode(sequence(1L, {loans})) AS loan_id").selectExpr(
+        "*",
+        "explode(sequence(TIMESTAMP_NTZ '2024-01-01', TIMESTAMP_NTZ '2025-11-01', INTERVAL 2 MONTHS)) AS event_time",
+    ).withColumn("days_past_due", F.expr("bigint(month(event_time) % 4 * 20)"))
+
+
+@pytest.mark.parametrize(("follow", "mart"), [(follow_default_alerts, DEFAULT_ALERTS), (follow_silences, SILENT_LOANS)])
+def test_one_very_late_event_rewrites_nothing_and_adds_little(spark, lake, follow, mart):
+    book = monthly_book(spark, 300)
+    deliver(lake, book, follow)
+    before = stored_files(lake.root)
+
+    deliver(lake, events(spark, {"loan_id": 7, "event_time": datetime(2024, 2, 1)}).select(*book.columns), follow)
+
+    assert before < stored_files(lake.root) and rows_in(lake.root, stored_files(lake.root) - before) < 40
+    assert read_table(spark, lake.mart(mart)).count() > 3_000
+
+
+def test_one_very_late_event_does_not_read_the_history_of_other_loans(spark, lake):
+    def rows_scanned(rows) -> int:
+        rows.collect()
+        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        return sum(leaves.apply(at).metrics().apply("numOutputRows").value() for at in range(leaves.size()))
+
+    book = monthly_book(spark, 10_000).select("loan_id", "event_time")
+    in_order = spark.range(1, 1_001).selectExpr("id AS loan_id", "TIMESTAMP_NTZ '2025-12-01' AS event_time")
+    late = table(spark, "loan_id bigint, event_time timestamp_ntz", (5_000, datetime(2024, 2, 1)))
+    with preferred_settings(spark, {"parquet.page.row.count.limit": "100", "spark.sql.adaptive.enabled": "false"}):
+        extend_timeline(book, 0, lake.root)
+        tails = extend_timeline(in_order.union(late), 1, lake.root)
+        assert tails.events.count() == 1_000 + 12
+        assert rows_scanned(tails.events) < 0.05 * book.count()
+
+
+def test_the_timeline_is_compacted(spark, lake, monkeypatch):
+    monkeypatch.setattr("loanstrata.streaming.timeline.SPARE_FILES", 2)
+    for batch_id in range(4):
+        tails = extend_timeline(events(spark, {"event_id": batch_id}), batch_id, lake.root)
+    assert len(stored_files(lake.root)) == 1 and tails.events.count() == 4
+
+
+@pytest.mark.parametrize("follow", [follow_default_alerts, follow_silences])
+def test_batches_without_usable_events_do_no_harm(spark, lake, follow):
+    later = {"event_time": datetime(2025, 6, 1)}
+    for change in ({"loan_id": None}, {"days_past_due": 40}, {"event_time": None}, later):
+        deliver(lake, events(spark, change), follow)
+    expected = {follow_default_alerts: (DEFAULT_ALERTS, 2), follow_silences: (SILENT_LOANS, 1)}[follow]
+    assert read_table(spark, lake.mart(expected[0])).count() == expected[1]
+
+
+def test_a_running_stream_takes_a_name_that_spark_would_pass_over(spark, lake, monkeypatch):
+    monkeypatch.setattr("loanstrata.streaming.arrivals.HIDDEN_NAME_POLL_SECONDS", 1)
+    land(lake, "feed", {"a.csv": "x\n1\n"})
+    query = follow_landing(spark, lake, "feed", "FACT", ["x"], interval="1 second")
+    try:
+        query.processAllAvailable()
+        land(lake, "feed", {"b.tmp": "x\n2\n"})
+        os.rename(f"{lake.landing('feed')}/b.tmp", f"{lake.landing('feed')}/_b.csv")
+        for _ in range(60):
+            if query.awaitTermination(1) or read_bronze(spark, lake, "feed").count() > 1:
+                break
+    finally:
+        query.stop()
+    assert bag(read_bronze(spark, lake, "feed"), "source_file") == Counter([("a.csv",), ("_b.csv",)])
+
+
 def test_streamed_ingest_equals_batch_ingest_but_for_its_time(spark, tangled):
     started = datetime.now(UTC).replace(tzinfo=None) - timedelta(seconds=1)
     streamed = stream_ingest(spark, tangled)
