@@ -1,8 +1,9 @@
 """Events that pass every fixed rule and are still implausible.
 
 Each event is measured by a few signals that set it against its own terms and its neighbours in the loan's
-history. What is normal for a signal is learned from all events, by quantiles, which the anomalies themselves
-hardly move. An event's score is its furthest signal's distance above the norm.
+history. What is normal for a signal is learned from all distinct events, by quantiles, which the anomalies
+themselves hardly move. An event's score is its furthest signal's distance above the norm. Delivering an event again
+changes no score.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from loanstrata.functions.annuity import level_installment
 from loanstrata.functions.dates import days_between
 from loanstrata.functions.rules import all_rules, breaks_any
 from loanstrata.operators.events import along_timeline, loan_timeline
+from loanstrata.operators.lookup import Lookup
+from loanstrata.operators.pick import greatest_row
 from loanstrata.operators.running import NEAREST, after, before, with_position
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.scratch import materialize
@@ -19,6 +22,7 @@ from loanstrata.sources.scratch import materialize
 ANOMALY_SCORE = 8.0
 
 _SHOWN = ("event_id", "loan_id", "event_time", "outstanding_balance", "principal_amount", "days_past_due")
+_POINT = ("loan_id", "event_time")
 _AMOUNTS = ("outstanding_balance", "principal_amount")
 # A signal's spread is its distance from the median to this quantile, in standard normal deviations.
 _TAIL, _TAIL_DEVIATIONS = 0.975, 1.96
@@ -28,13 +32,10 @@ _LEAST_SPREAD = 0.1
 
 def event_signals(events: DataFrame) -> DataFrame:
     """The events that pass all rules, with a struct of ``signals``: logarithmic ratios, high if suspect."""
-    arrears = F.when(F.isnotnull("days_past_due"), F.struct("days_past_due", "event_time"))
-    neighbours = along_timeline(
-        loan_timeline(events).where(~breaks_any(all_rules())),
-        last_arrears=before(NEAREST, arrears),
-        **{f"last_{name}": before(NEAREST, F.col(name)) for name in _AMOUNTS},
-        **{f"next_{name}": after(NEAREST, F.col(name)) for name in _AMOUNTS},
-    )
+    valid = loan_timeline(events).where(~breaks_any(all_rules())).drop("ingest_timestamp")
+    point = F.struct(*_POINT).alias("point")
+    neighbours = Lookup(_neighbours(valid).withColumn("point", point).drop(*_POINT), "point", is_small=False)
+    placed = neighbours.join(valid.select("*", point))
 
     installment = F.col("installment_amount")
     due = level_installment(F.col("principal_amount"), F.col("interest_rate") / 12, F.col("term_months"))
@@ -47,7 +48,17 @@ def event_signals(events: DataFrame) -> DataFrame:
         "installment_mismatch": F.abs(_log_ratio(installment, due, 1)),
         "arrears_jump": _log_ratio(F.col("days_past_due"), F.col("last_arrears.days_past_due") + elapsed, 30),
     }
-    return neighbours.select(*_SHOWN, F.struct(*(v.alias(name) for name, v in signals.items())).alias("signals"))
+    return placed.select(*_SHOWN, F.struct(*(v.alias(name) for name, v in signals.items())).alias("signals"))
+
+
+def _neighbours(events: DataFrame) -> DataFrame:
+    """For each loan and time, the values just before and after it. A copy of an event is thus not its neighbour."""
+    points = materialize(greatest_row(events.select(*_POINT, "event_id", *_AMOUNTS, "days_past_due"), _POINT))
+    arrears = F.when(F.isnotnull("days_past_due"), F.struct("days_past_due", "event_time"))
+    columns = {"last_arrears": before(NEAREST, arrears)}
+    for name in _AMOUNTS:
+        columns |= {f"last_{name}": before(NEAREST, F.col(name)), f"next_{name}": after(NEAREST, F.col(name))}
+    return along_timeline(points, **columns).select(*_POINT, *columns)
 
 
 def _log_ratio(value: Column, expected: Column, cushion: Column | int) -> Column:
@@ -74,19 +85,26 @@ def score_events(events: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFra
     """
     measured = materialize(event_signals(events))
     names = measured.select("signals.*").columns
-    norms = measured.select("signals.*").approxQuantile(names, [0.5, _TAIL], 0.001)
+    norms = _norms(measured.distinct().select("signals.*"))
 
     def deviation(name: str, median: float = 0.0, tail: float = 0.0) -> Column:
         spread = max((tail - median) / _TAIL_DEVIATIONS, _LEAST_SPREAD)
         score = F.greatest((F.col(f"signals.{name}") - median) / spread, F.lit(0.0))
         return F.struct(score.alias("anomaly_score"), F.when(score > 0, name).alias("reason"))
 
-    furthest = F.greatest(*(deviation(name, *norm) for name, norm in zip(names, norms, strict=True)))
+    furthest = F.greatest(*(deviation(name, *norms.get(name, ())) for name in names))
     scored = measured.withColumn("furthest", furthest).select(*_SHOWN, "furthest.*")
     ranked = with_position(scored.withColumn("plausibility", -F.col("anomaly_score")), ["plausibility", *_SHOWN])
     return ranked.select("position", *scored.columns, (F.col("anomaly_score") >= threshold).alias("is_anomaly"))
 
 
+def _norms(signals: DataFrame) -> dict[str, list[float]]:
+    """The median and the tail of each signal. They are exact, from a count of each value at three decimals."""
+    values = signals.unpivot([], None, "signal", "value").where(F.abs("value") < float("inf"))
+    counts = values.groupBy("signal", F.round("value", 3).alias("value")).count()
+    return dict(counts.groupBy("signal").agg(F.percentile("value", [0.5, _TAIL], F.col("count"))).collect())
+
+
 def event_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the events that pass the fixed rules by how implausible they are, and say why."""
     return score_events(Extract(spark, data_dir).events())

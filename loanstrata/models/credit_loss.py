@@ -1,16 +1,14 @@
-"""Lifetime expected credit loss: default, exposure and recovery, all learned from the loans' histories.
+"""Expected credit loss: default, exposure and recovery, all learned from the loans' histories and the loss ledger.
 
-Loans move month by month between four open states and two final ones. The events record no write-offs, so a
-loan that stops reporting for good while in default is taken as written off, with nothing recovered.
-
-* Default: the chance of entering default in each future month, from the moves of the loan's risk segment.
-* Exposure: the scheduled balance of that month, times the observed growth of balances as they default.
-* Recovery: the chance that a default ends in a cure or repayment instead of a write-off.
-
-Losses are discounted at the loan's own rate. A cured loan may default again.
+* Default and write-off: loans move month by month between the states of :mod:`loanstrata.models.loan_states`, at
+  the rates seen in their risk segment. A cured loan may default again.
+* Exposure: a loan follows its schedule for as long as it pays. Of what it then owes, the median share seen in the
+  ledger is written off.
+* Recovery: the share of a write-off that has come back in each month after it.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -18,179 +16,222 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.functions.annuity import months_to_repay, scheduled_balance
-from loanstrata.functions.numbers import total
-from loanstrata.functions.risk import is_in_default, is_repaid
-from loanstrata.operators.events import (
-    by_month,
-    in_next_month,
-    last_month,
-    loan_timeline,
-    month_end_events,
-    open_loans,
-    with_region_attributes,
+from loanstrata.functions.dates import timestamp
+from loanstrata.functions.risk import is_in_default
+from loanstrata.models.loan_states import (
+    DEFAULT_GRADES,
+    GRADES,
+    REPAID,
+    WRITTEN_OFF,
+    book_clock,
+    monthly_moves,
+    monthly_reports,
+    months_ago,
 )
+from loanstrata.models.loss_chain import DORMANT_AFTER_MONTHS, STATES, Outlook, as_chances, count_moves, outlook
+from loanstrata.operators.events import LOAN, open_loans, with_region_attributes
+from loanstrata.operators.ledger import LEDGER_SCHEMA, RECOVERY, WRITE_OFF, amount_of, booked_entries, written_off_loans
 from loanstrata.operators.lookup import Lookup
-from loanstrata.schema import REGION_ATTRIBUTES
+from loanstrata.schema import LEDGER, REGION_ATTRIBUTES
 from loanstrata.sources.extract import Extract
+from loanstrata.sources.scratch import materialize
 
-STATES = ("current", "late", "early_default", "deep_default", "repaid", "written_off")
-DEEP_DEFAULT_DAYS = 90
-WRITE_OFF_AFTER_MONTHS = 3
-# The longest life that is projected, and the life assumed where a loan's terms do not tell it.
-LONGEST_LIFE, ASSUMED_LIFE = 360, 36
+# The life, in months, that is assumed where a loan's terms do not tell it.
+ASSUMED_LIFE = 36
+# A balance above so many times the principal is taken for an error of units, and the principal stands in for it.
+IMPLAUSIBLE_MULTIPLE = 10
+BACKTEST_CUTOFF, BACKTEST_MONTHS = datetime(2025, 7, 1), 6
 
-_PERFORMING, _DEFAULTED, _OPEN = slice(0, 2), slice(2, 4), slice(0, 4)
-# A segment's moves are blended with this many moves at the rates of the whole book.
-_PRIOR_MOVES = 20
+# A segment's steps from each state are blended with this many at the rates of the whole book.
+_PRIOR_STEPS = 20
 _CURVE_SCHEMA = pa.schema(
-    {
-        "risk_segment": pa.string(),
-        "curve_state": pa.string(),
-        "loss_given_default": pa.float64(),
-        "default_within": pa.list_(pa.float64()),
-        "loss_in_month": pa.list_(pa.float64()),
-    }
+    {"risk_segment": pa.string(), "curve_grade": pa.string(), "curve_silence": pa.int64()}
+    | dict.fromkeys(Outlook._fields, pa.list_(pa.float64()))
 )
 
 
+@dataclass(frozen=True)
+class History:
+    """A book as known up to its ``clock``: the loans' monthly ``reports``, and the ``booked`` ledger entries."""
+
+    clock: Column
+    reports: DataFrame
+    booked: DataFrame
+    write_offs: DataFrame
+
+    @classmethod
+    def of(cls, events: DataFrame, ledger: DataFrame | None = None) -> "History":
+        """Without a ledger, losses are learned only from the loans that fall silent for good while in default."""
+        clock = book_clock(events)
+        booked = materialize(booked_entries(ledger or events.sparkSession.createDataFrame([], LEDGER_SCHEMA)))
+        return cls(clock, materialize(monthly_reports(events, clock)), booked, materialize(written_off_loans(booked)))
+
+
 @dataclass(frozen=True)
 class LossModel:
-    """Per risk segment, the matrix of monthly move chances from the open states to all :data:`STATES`."""
+    """The monthly ``chances`` of each risk segment, the share of a balance that is written off, and its recovery."""
 
     chances: dict[str | None, np.ndarray]
-    exposure_growth: float
+    written_off_share: float
+    recovered: np.ndarray
 
-    def curves(self) -> pa.Table:
-        """Per segment and open state: the loss given default, and two curves over the months ahead."""
+    def curves(self, months: int, is_lifetime: bool) -> pa.Table:
+        """The :class:`~loanstrata.models.loss_chain.Outlook` of each segment and state."""
         rows = []
         for segment, chances in self.chances.items():
-            staying = np.linalg.pinv(np.eye(2) - chances[_DEFAULTED, _DEFAULTED])
-            write_off = np.clip(staying @ chances[_DEFAULTED, STATES.index("written_off")], 0, 1)
-            entering = chances[_PERFORMING, _DEFAULTED]
-            losses = _powers(chances[:, _OPEN])[:, :, _PERFORMING] @ entering @ write_off * self.exposure_growth
-            first_defaults = _powers(chances[_PERFORMING, _PERFORMING]) @ entering.sum(axis=1)
-            default_within = np.hstack([first_defaults.cumsum(axis=0), np.ones((LONGEST_LIFE, 2))])
-            given_default = [write_off[0], write_off[0], *write_off]
-            rows += [
-                (segment, state, float(given_default[at]), default_within[:, at].tolist(), losses[:, at].tolist())
-                for at, state in enumerate(STATES[_OPEN])
-            ]
+            curves = outlook(chances, self.recovered, months, is_lifetime)
+            rows += [(segment, *state, *(curve[:, at] for curve in curves)) for at, state in enumerate(STATES)]
         return pa.table(list(zip(*rows, strict=True)), schema=_CURVE_SCHEMA)
 
 
-def _powers(matrix: np.ndarray) -> np.ndarray:
-    return np.array([np.linalg.matrix_power(matrix, months) for months in range(LONGEST_LIFE)])
+def fit_loss_model(history: History, regions: DataFrame) -> LossModel:
+    """Count the moves of all loans. Only counts by segment, grade and month leave the cluster."""
+    balance = F.col("outstanding_balance")
+    # Scoring ends a loan by its own schedule, so only early repayment is left to chance.
+    is_on_schedule = F.col("outcome").eqNullSafe(REPAID) & (_months_left(balance) <= F.col("gap"))
+    moves = monthly_moves(history.reports, history.write_offs, history.clock).where(~is_on_schedule)
+    counts = with_region_attributes(moves, regions).groupBy("risk_segment", "grade", "gap", "outcome").count().collect()
+    segments = {None, *(row[0] for row in regions.select("risk_segment").distinct().collect())}
+    steps = {segment: count_moves(row[1:] for row in counts if row[0] == segment) for segment in segments}
+    prior = _PRIOR_STEPS * as_chances(sum(steps.values()))
 
+    closed = moves.where((F.col("outcome") == WRITTEN_OFF) & (balance > 0))
+    share = closed.agg(F.median(F.round(F.col("written_off") / balance, 3))).first()[0]
+    chances = {segment: as_chances(observed + prior) for segment, observed in steps.items()}
+    return LossModel(chances, 1.0 if share is None else max(share, 0.0), _recovery_curve(history))
 
-def _state() -> Column:
-    arrears = F.col("days_past_due")
-    return (
-        F.when(is_repaid(), "repaid")
-        .when(arrears > DEEP_DEFAULT_DAYS, "deep_default")
-        .when(is_in_default(), "early_default")
-        .when(arrears > 0, "late")
-        .otherwise("current")
-    )
 
+def _recovery_curve(history: History) -> np.ndarray:
+    """The share of a write-off that is recovered after each month. Each month counts the loans that have reached it."""
+    closed = history.write_offs.select(*LOAN, "written_off", months_ago("written_off_at", history.clock).alias("age"))
+    recoveries = Lookup(closed, "loan_id").join(history.booked.where(F.col("entry_type") == RECOVERY), "inner")
+    age_then = F.greatest(F.col("age") - months_ago("entry_time", history.clock), F.lit(0))
+    received = dict(recoveries.groupBy(age_then).sum("amount").collect())
+    written_off = dict(closed.groupBy("age").sum("written_off").collect())
 
-def fit_loss_model(events: DataFrame, regions: DataFrame) -> LossModel:
-    """Count the monthly moves of all loans. Only the counts, a few dozen per segment, leave the cluster."""
-    timeline = loan_timeline(events).where(F.col("days_past_due") >= 0)
-    balance = F.col("outstanding_balance")
-    months = month_end_events(timeline).withColumns(
-        {
-            "state": _state(),
-            "next_state": in_next_month(_state()),
-            "growth": F.try_divide(in_next_month(balance), balance),
-            "is_last": F.lead("month").over(by_month()).isNull(),
-        }
-    )
-    silent_for = last_month(timeline) - F.col("month")
-    is_written_off = is_in_default() & F.col("is_last")
-    # How a recent default ends cannot be seen yet; counting only those that go on would flatter recovery.
-    moves = (
-        with_region_attributes(months.where(~is_in_default() | (silent_for >= WRITE_OFF_AFTER_MONTHS)), regions)
-        .withColumn("next_state", F.when(is_written_off, "written_off").otherwise(F.col("next_state")))
-        .where(F.col("state").isin(*STATES[_OPEN]) & F.isnotnull("next_state"))
-        .withColumn("growth", F.when(F.col("growth").between(0.5, 2), F.col("growth")))
-        .groupBy("risk_segment", "state", "next_state")
-        .agg(F.count("*").alias("moves"), total("growth").alias("growth"), F.count("growth").alias("measured"))
-        .collect()
-    )
+    ages = range(max(written_off, default=0) + 1)
+    reached = np.cumsum([written_off.get(age, 0.0) for age in reversed(ages)])[::-1]
+    return np.cumsum([received.get(age, 0.0) / reached[age] if reached[age] > 0 else 0.0 for age in ages]).clip(0, 1)
 
-    segments = {None, *(row[0] for row in regions.select("risk_segment").distinct().collect())}
-    counts = {segment: np.zeros((len(STATES[_OPEN]), len(STATES))) for segment in segments}
-    for move in moves:
-        counts[move.risk_segment][STATES.index(move.state), STATES.index(move.next_state)] = move.moves
-    prior = _PRIOR_MOVES * _as_chances(sum(counts.values()))
 
-    defaults = [move for move in moves if move.state in STATES[_PERFORMING] and move.next_state in STATES[_DEFAULTED]]
-    growth = (sum(move.growth for move in defaults) + 1) / (sum(move.measured for move in defaults) + 1)
-    return LossModel({segment: _as_chances(observed + prior) for segment, observed in counts.items()}, growth)
+def _monthly_rate() -> Column:
+    return F.when(F.col("interest_rate").between(0, 1), F.col("interest_rate") / 12).otherwise(0.0)
 
 
-def _as_chances(counts: np.ndarray) -> np.ndarray:
-    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+def _installment() -> Column:
+    return F.greatest("installment_amount", F.lit(0.0))
 
 
-def loan_losses(loans: DataFrame, regions: DataFrame, model: LossModel) -> DataFrame:
-    """For each open loan: its state, remaining life, lifetime default chance, loss severity and expected loss."""
-    balance, term = F.col("outstanding_balance"), F.col("term_months")
-    rate = F.when(F.col("interest_rate").between(0, 1), F.col("interest_rate") / 12).otherwise(0.0)
-    installment = F.greatest("installment_amount", F.lit(0.0))
-    to_repay = F.ceil(months_to_repay(balance, installment, rate))
+def _months_left(balance: Column) -> Column:
+    to_repay, term = F.ceil(months_to_repay(balance, _installment(), _monthly_rate())), F.col("term_months")
     life = F.coalesce(F.least(to_repay, F.when(term > 0, term)), F.lit(ASSUMED_LIFE))
-    described = with_region_attributes(loans, regions).withColumns(
-        {
-            "state": _state(),
-            "rate": rate,
-            "installment": installment,
-            "months_left": F.greatest(F.least(life, F.lit(LONGEST_LIFE)), F.lit(1)).cast("int"),
-        }
-    )
-    curves = loans.sparkSession.createDataFrame(model.curves())
-    modelled = Lookup(curves, "risk_segment").join(described, condition=F.col("state") == F.col("curve_state"))
+    return F.greatest(life, F.lit(1)).cast("bigint")
 
-    def add_month(loss: Column, month: Column) -> Column:
-        exposure = scheduled_balance(balance, F.col("installment"), F.col("rate"), month - 1)
-        return loss + F.get("loss_in_month", month - 1) * exposure / F.pow(1 + F.col("rate"), month)
 
-    already_at_stake = F.when(is_in_default(), balance * F.col("loss_given_default")).otherwise(0.0)
-    loss = F.aggregate(F.sequence(F.lit(1), "months_left"), already_at_stake, add_month)
-    return modelled.select(
-        "loan_id",
+def loan_losses(
+    loans: DataFrame, history: History, regions: DataFrame, model: LossModel, horizon: int | None = None
+) -> DataFrame:
+    """The outlook of each of the ``loans``, given as their latest events, over ``horizon`` months or its life.
+
+    Within a horizon, ``default_probability`` is the chance that the loan reports a default, and the amounts are
+    what the ledger will book. Over its life, a loan in default has a probability of 1, and the amounts are
+    discounted at its own rate and never exceed its exposure.
+    """
+    states = history.reports.groupBy(*LOAN).agg(
+        F.min_by("grade", F.when(F.col("grade") != REPAID, F.col("ago"))).alias("state"),
+        F.min("ago").cast("bigint").alias("months_silent"),
+    )
+    stated, principal = F.col("outstanding_balance"), F.col("principal_amount")
+    owed = F.when((principal > 0) & (stated > IMPLAUSIBLE_MULTIPLE * principal), principal).otherwise(stated)
+    standing = loans.join(states, "loan_id").fillna({"state": GRADES[0]})
+    terms = {"owed": owed, "rate": _monthly_rate(), "installment": _installment(), "months_left": _months_left(owed)}
+    described = materialize(with_region_attributes(standing, regions).withColumns(terms))
+
+    months = horizon or described.agg(F.max("months_left")).first()[0] or 1
+    curves = Lookup(loans.sparkSession.createDataFrame(model.curves(months, horizon is None)), "risk_segment")
+    same_state = F.expr(f"state = curve_grade AND least(months_silent, {DORMANT_AFTER_MONTHS}) = curve_silence")
+    is_defaulted, last_month = F.col("state").isin(*DEFAULT_GRADES), F.size("defaults") - 1
+    paying_months = F.least("months_left", last_month).cast("int")
+
+    def expected(chances: str) -> Column:
+        def add_month(amount: Column, month: Column) -> Column:
+            exposure = scheduled_balance(F.col("owed"), F.col("installment"), F.col("rate"), month)
+            discount = F.lit(1) if horizon else F.pow(1 + F.col("rate"), month)
+            return amount + F.get(chances, month) * F.nanvl(exposure / discount, F.col("owed"))
+
+        amount = F.aggregate(F.sequence(F.lit(0), paying_months - 1), F.lit(0.0), add_month) * model.written_off_share
+        return amount if horizon else F.least(amount, stated)
+
+    reports_default = F.least(F.get("defaults", F.when(is_defaulted, last_month).otherwise(paying_months)), F.lit(1.0))
+    return curves.join(described, condition=same_state).select(
+        *LOAN,
         *REGION_ATTRIBUTES,
         "state",
-        balance.alias("exposure"),
-        F.col("months_left").cast("bigint"),
-        F.get("default_within", F.col("months_left") - 1).alias("default_probability"),
-        "loss_given_default",
-        F.least(loss, balance).alias("expected_loss"),
+        "months_silent",
+        stated.alias("exposure"),
+        "months_left",
+        F.when(is_defaulted & F.lit(horizon is None), 1.0).otherwise(reports_default).alias("default_probability"),
+        expected("write_offs").alias("expected_write_off"),
+        F.least(expected("losses"), "expected_write_off").alias("expected_loss"),
     )
 
 
 def total_losses(losses: DataFrame) -> DataFrame:
-    """:func:`loan_losses` by macro region and risk segment. Rates are weighted by exposure."""
+    """:func:`loan_losses` by macro region and risk segment. The probability is weighted by exposure."""
     exposure = F.sum("exposure")
     return losses.groupBy(*REGION_ATTRIBUTES).agg(
         F.count("*").alias("loans"),
         exposure.alias("exposure"),
-        *(
-            (F.sum(F.col(name) * F.col("exposure")) / exposure).alias(name)
-            for name in ("default_probability", "loss_given_default")
-        ),
-        F.sum("expected_loss").alias("expected_loss"),
+        (F.sum(F.col("default_probability") * F.col("exposure")) / exposure).alias("default_probability"),
+        *(F.sum(name).alias(name) for name in ("expected_write_off", "expected_loss")),
         (F.sum("expected_loss") / exposure).alias("coverage"),
     )
 
 
+def backtest(events: DataFrame, ledger: DataFrame, regions: DataFrame, cutoff: datetime, horizon: int) -> DataFrame:
+    """Fit and score on what was ingested before ``cutoff``, beside what the next ``horizon`` months brought."""
+    if horizon < 1:
+        raise ValueError("The horizon is at least one month")
+    start = timestamp(cutoff)
+    known_events, known_ledger = (rows.where(F.col("ingest_timestamp") < start) for rows in (events, ledger))
+    history = History.of(known_events, known_ledger)
+    model = fit_loss_model(history, regions)
+
+    # Which loans are still open is settled with hindsight; what is expected of them is not.
+    booked = materialize(booked_entries(ledger))
+    closed = written_off_loans(booked.where(F.col("entry_time") < start))
+    loans = open_loans(known_events.where(F.col("event_time") < start))
+    estimates = loan_losses(loans.join(closed, "loan_id", "anti"), history, regions, model, horizon)
+
+    def in_horizon(time: str) -> Column:
+        return (F.col(time) >= start) & (F.col(time) < start + F.make_ym_interval(months=F.lit(horizon)))
+
+    defaults = events.where(in_horizon("event_time") & is_in_default()).select(*LOAN, F.lit(True).alias("defaulted"))
+    losses = booked.where(in_horizon("entry_time")).groupBy(*LOAN).agg(
+        amount_of(WRITE_OFF).alias("written_off"), (amount_of(WRITE_OFF) - amount_of(RECOVERY)).alias("realized_loss")
+    )
+    outcomes = {"defaulted": False, "written_off": 0.0, "realized_loss": 0.0}
+    compared = estimates.join(defaults.distinct(), "loan_id", "left").join(losses, "loan_id", "left").fillna(outcomes)
+    return compared.select(*LOAN, *outcomes, "default_probability", "expected_write_off", "expected_loss")
+
+
 def loan_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the lifetime expected loss of each open loan: the detail behind the provision."""
     extract = Extract(spark, data_dir)
     events, regions = extract.events(), extract.regions()
-    return loan_losses(open_loans(events), regions, fit_loss_model(events, regions))
+    history = History.of(events, extract.ledger() if extract.has(LEDGER) else None)
+    loans = open_loans(events).join(history.write_offs, "loan_id", "anti")
+    return loan_losses(loans, history, regions, fit_loss_model(history, regions))
 
 
 def expected_credit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the lifetime expected loss of the open loans by macro region and risk segment."""
     return total_losses(loan_expected_loss(spark, data_dir))
+
+
+def credit_loss_backtest(
+    spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF, horizon: int = BACKTEST_MONTHS
+) -> DataFrame:
+    """Fit the loss model at a past cutoff, and set each open loan's estimates beside what followed."""
+    extract = Extract(spark, data_dir)
+    return backtest(extract.events(), extract.ledger(), extract.regions(), cutoff, horizon)

@@ -42,6 +42,20 @@ _VALUES = {
     "days_past_due": (None, -1, 0, 0, 0, 1, 30, 31, 60, 61, 90, 91),
     "term_months": (None, 0, 1, 12, 12, 360),
 }
+_LEDGER_TYPES = {
+    "entry_id": "bigint",
+    "loan_id": "bigint",
+    "entry_time": "timestamp_ntz",
+    "entry_type": "string",
+    "amount": "double",
+}
+_LEDGER_VALUES = {
+    "entry_id": [None] * 5 + list(range(150)),
+    "loan_id": (None, 99, *range(15)),
+    "entry_time": (None, *_TIMES),
+    "entry_type": (None, "recovery", " WRITE_OFF", *["WRITE_OFF"] * 5, *["RECOVERY"] * 12),
+    "amount": (None, -250.0, 0.0, 0.125, 40.0, 250.0, 250.0, 999.75),
+}
 _PADDING = ("", "", "", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{EM SPACE}")
 _JUNK = ("30d", "inf", "NaN", "1e999", "10:30", "2024-13-01", "2025-02-30", "12..5", "\N{ARABIC-INDIC DIGIT ONE}")
 _BLANKS = (None, "", " ", "nan", " None ")
@@ -83,6 +97,9 @@ def write_tangled_extract(folder: Path, seed: int = 0) -> None:
     region_text = _csv(random, {" Region": "region", "Macro/Region": "macro_region"}, raw_regions[:12])
     write("landing_region_files", file_types, [{"file_name": "r.csv", "arrived_at": _RUNS[0], "csv_text": region_text}])
 
+    entries = [{name: random.choice(values) for name, values in _LEDGER_VALUES.items()} for _ in range(120)]
+    write("loss_ledger", _LEDGER_TYPES | LINEAGE_TYPES, delivered(entries))
+
 
 def _text(names) -> dict[str, str]:
     return dict.fromkeys(names, "string")

@@ -11,14 +11,27 @@ from pyspark.sql import functions as F
 from loanstrata.functions.dates import timestamp
 from loanstrata.functions.rules import all_rules, breaks_any
 from loanstrata.models.anomalies import event_anomaly_scores, score_events
-from loanstrata.models.credit_loss import expected_credit_loss, fit_loss_model, loan_expected_loss, loan_losses
+from loanstrata.models.credit_loss import (
+    BACKTEST_CUTOFF,
+    History,
+    backtest,
+    credit_loss_backtest,
+    expected_credit_loss,
+    fit_loss_model,
+    loan_expected_loss,
+    loan_losses,
+)
 from loanstrata.models.outcomes import CUTOFF, cure_prediction, default_prediction, predict_default
 from loanstrata.models.segments import TRAITS, assign_segments, loan_segments, loan_traits
+from loanstrata.operators.events import open_loans
+from loanstrata.operators.ledger import LEDGER_SCHEMA
 from loanstrata.sources.extract import Extract
 from loanstrata.statements import statement
-from tests.builders import bag, events, regions
+from tests.builders import bag, events, regions, table
 from tests.compare import assert_same_table, run_sql, sample_extract
 
+_FLAT_TERMS = {"outstanding_balance": 1000.0, "installment_amount": 0.0, "interest_rate": 0.0}
+
 
 def _area_under_curve(outcomes: np.ndarray, scores: np.ndarray) -> float:
     others = np.sort(scores[~outcomes])
@@ -106,6 +119,18 @@ def test_planted_faults_rank_first_with_their_reasons(spark):
     assert [row.position for row in scored if row.is_anomaly] == [1, 2, 3, 4, 5]
 
 
+def test_delivering_events_again_changes_no_score(spark):
+    rows = [row | {"event_id": number} for number, row in enumerate(_amortizing_events(30))]
+    rows[26] |= {"outstanding_balance": 6.8}
+    rows += [rows[40] | {"outstanding_balance": 500.0, "days_past_due": 20}]
+    again = [row | {"ingest_timestamp": datetime(2025, 12, 8)} for row in [*rows[20:50], *[rows[26]] * 200]]
+
+    once, twice = (score_events(events(spark, *delivered)).drop("position") for delivered in (rows, rows + again))
+
+    assert bag(once).keys() == bag(twice).keys()
+    assert bag(twice.where("is_anomaly"), "event_id", "reason") == {(26, "balance_spike"): 202}
+
+
 def test_hundredfold_balances_in_the_sample_are_flagged(spark):
     scored = event_anomaly_scores(spark, sample_extract("sf0.01")).toPandas()
     inflated = scored[scored.outstanding_balance > 10 * scored.principal_amount]
@@ -119,35 +144,103 @@ def test_every_event_that_passes_the_rules_gets_a_finite_score(spark, tangled):
     assert np.isfinite(scores).all()
 
 
-def test_the_loss_model_recovers_a_known_process(spark):
-    """Each month 5% of performing loans default; a month later 40% of those are gone and the rest cured."""
-    random, rows = Random(3), []
-    terms = {"outstanding_balance": 1000.0, "installment_amount": 0.0, "interest_rate": 0.0}
+@pytest.fixture(scope="module")
+def known_process(spark):
+    """Each month 5% of performing loans default; a month later 40% of those are gone and the rest cured.
+
+    A loan that is gone is written off after two months, and a month later a quarter of that is recovered.
+    """
+    random, rows, entries = Random(3), [], []
     for loan in range(3_000):
         in_default = False
         for month in range(1, 13):
             report = {"loan_id": loan, "event_time": datetime(2025, month, 1), "days_past_due": 45 * in_default}
-            rows.append(terms | report)
+            rows.append(_FLAT_TERMS | report)
             if in_default and random.random() < 0.4:
+                for wait, kind, amount in ((2, "WRITE_OFF", 1000.0), (3, "RECOVERY", 250.0)):
+                    if month + wait <= 12:
+                        time = datetime(2025, month + wait, 1)
+                        entries.append((len(entries), loan, time, kind, amount, time))
                 break
             in_default = not in_default and random.random() < 0.05
-    model = fit_loss_model(events(spark, *rows), regions(spark))
+    return events(spark, *rows), table(spark, LEDGER_SCHEMA, *entries)
+
+
+def _outlooks(spark, model, *reports, horizon=None):
+    book = events(spark, *(_FLAT_TERMS | {"event_time": datetime(2025, 12, 1)} | report for report in reports))
+    return loan_losses(open_loans(book), History.of(book), regions(spark), model, horizon).orderBy("loan_id").collect()
+
+
+@pytest.mark.parametrize(("has_ledger", "lost"), [(False, 1000), (True, 750)])
+def test_the_loss_model_recovers_a_known_process(spark, known_process, has_ledger, lost):
+    model = fit_loss_model(History.of(*known_process[: 1 + has_ledger]), regions(spark))
+    in_default = {"days_past_due": 45, "term_months": 1}
+
+    performing, defaulted, gone, unknown, long = _outlooks(
+        spark,
+        model,
+        {"term_months": 2},
+        in_default | {"loan_id": 2},
+        in_default | {"loan_id": 3, "event_time": datetime(2025, 8, 1)},
+        in_default | {"loan_id": 4, "event_time": datetime(2025, 11, 1)},
+        in_default | {"loan_id": 4, "days_past_due": None},
+        {"loan_id": 5, "term_months": 600},
+    )
 
-    book = events(spark, terms | {"term_months": 2}, terms | {"loan_id": 2, "days_past_due": 45, "term_months": 1})
-    performing, defaulted = loan_losses(book, regions(spark), model).orderBy("loan_id").collect()
     assert performing.default_probability == pytest.approx(1 - 0.95**2, rel=0.1)
-    assert performing.expected_loss == pytest.approx((1 - 0.95**2) * 0.4 * 1000, rel=0.15)
-    assert (defaulted.default_probability, defaulted.expected_loss) == pytest.approx((1, 400), rel=0.1)
+    assert performing.expected_loss == pytest.approx((1 - 0.95**2) * 0.4 * lost, rel=0.15)
+    assert (defaulted.default_probability, defaulted.expected_loss) == pytest.approx((1, 0.4 * lost), rel=0.1)
+    assert (gone.months_silent, gone.expected_write_off, gone.expected_loss) == pytest.approx((4, 1000, lost))
+    assert unknown[1:] == defaulted[1:]
+    assert (long.months_left, long.expected_loss) == pytest.approx((600, lost), rel=1e-3)
+
+
+def test_a_horizon_counts_only_what_is_booked_within_it(spark, known_process):
+    model = fit_loss_model(History.of(*known_process), regions(spark))
+    found = [_outlooks(spark, model, {"days_past_due": 45}, horizon=months)[0][-2:] for months in (1, 2, 3)]
+    assert found == [pytest.approx(amounts, rel=0.1) for amounts in ((0, 0), (400, 400), (400, 300))]
+
+
+def test_the_backtest_matches_the_defaults_and_losses_that_followed(spark):
+    data_dir = sample_extract("sf0.1")
+    known = run_sql(statement("loan_state_as_of"), data_dir).to_pandas()
+    loans = credit_loss_backtest(spark, data_dir).toPandas().merge(known, on="loan_id")
+    totals, performing = loans.sum(numeric_only=True), loans[loans.known_days_past_due <= 30]
+
+    assert _area_under_curve(performing.defaulted.to_numpy(), performing.default_probability.to_numpy()) >= 0.7
+    assert loans.default_probability.mean() == pytest.approx(loans.defaulted.mean(), abs=0.05)
+    assert totals.expected_loss == pytest.approx(totals.realized_loss, rel=0.3)
+    severity = totals.expected_loss / totals.expected_write_off
+    assert severity == pytest.approx(totals.realized_loss / totals.written_off, abs=0.12)
+    assert loans.nlargest(len(loans) // 10, "expected_loss").realized_loss.sum() >= 0.8 * totals.realized_loss
+
+
+@pytest.mark.parametrize("source", ["sample", "tangled"])
+def test_the_backtest_has_the_right_outcomes_and_never_looks_ahead(spark, tangled, source):
+    extract = Extract(spark, sample_extract("sf0.01") if source == "sample" else tangled)
+    result, estimates = credit_loss_backtest(spark, extract.folder), ["default_probability", "expected_loss"]
+    assert_same_table(result.select(result.columns[:4]), run_sql(statement("losses_after_cutoff"), extract.folder))
+    is_sound = "default_probability BETWEEN 0 AND 1 AND expected_loss BETWEEN 0 AND expected_write_off"
+    assert result.where(is_sound).count() == result.count() > 0
+
+    is_known = F.col("ingest_timestamp") < timestamp(BACKTEST_CUTOFF)
+    known = (rows.where(is_known) for rows in (extract.events(), extract.ledger()))
+    blind = backtest(*known, extract.regions(), BACKTEST_CUTOFF, 6).join(result, "loan_id", "semi")
+    # Later entries may still change which loans count as written off at the cutoff.
+    seeing = result.join(blind.select("loan_id"), "loan_id", "semi")
+    assert_same_table(blind.select("loan_id", *estimates), seeing.select("loan_id", *estimates))
 
 
 @pytest.mark.parametrize("source", ["sample", "tangled"])
 def test_losses_cover_the_open_book_and_stay_within_it(spark, tangled, source):
     data_dir = sample_extract("sf0.01") if source == "sample" else tangled
-    book = run_sql(statement("open_loans"), data_dir).to_pandas()
+    owing, closed = statement("open_loans"), statement("realized_loan_losses")
+    not_written_off = f"FROM ({owing}) ANTI JOIN ({closed}) USING (loan_id)"
+    book = run_sql(not_written_off, data_dir).to_pandas()
     loans, totals = (query(spark, data_dir).toPandas() for query in (loan_expected_loss, expected_credit_loss))
 
     assert sorted(loans.loan_id) == sorted(book.loan_id)
     assert loans.expected_loss.between(0, loans.exposure).all()
-    assert loans.default_probability.between(0, 1 + 1e-9).all()
+    assert loans.default_probability.between(0, 1).all()
     assert totals.exposure.sum() == pytest.approx(book.outstanding_balance.sum())
     assert totals.expected_loss.sum() == pytest.approx(loans.expected_loss.sum())
