@@ -8,10 +8,3 @@ Nothing else in the library imports this package. Its operators share these rule
   replaces one of the same name.
 - Intermediate tables go to ``spark.checkpoint.dir``, so a lost executor costs only its own tasks.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -75,8 +75,10 @@ class _Stripper(HTMLParser):
                 self.handle_endtag(self._open_blocks[-1])
         if tag in _VOID:
             return
-        if tag in ("main", "article", "h1") and 0 < self._furniture == self._inside["form"]:
-            self._accept_page_form()
+        if self._furniture and (tag == "main" or (tag == "h1" and self._inside["article"] == 1)):
+            self._accept_wrappers("form", "div", "section", "article")
+        elif self._furniture and tag in ("article", "h1"):
+            self._accept_wrappers("form")
         if tag in _BLOCKS:
             self._blocks += 1
             self._open_blocks.append(tag)
@@ -111,7 +113,8 @@ class _Stripper(HTMLParser):
 
     def _is_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
         is_outside = not self._inside["article"]
-        if tag in _NEVER_CONTENT or (tag == "header" and is_outside):
+        # An article within an article is how HTML marks up a reader's comment.
+        if tag in _NEVER_CONTENT or tag == ("header" if is_outside else "article"):
             return True
         if not attributes or tag in ("html", "body", "main") or self._inside["pre"] or self._inside["code"]:
             return False
@@ -125,10 +128,11 @@ class _Stripper(HTMLParser):
                 return True
         return False
 
-    def _accept_page_form(self) -> None:
-        """Some sites wrap the whole page in a form."""
-        self._open = [one._replace(is_furniture=one.is_furniture and one.tag != "form") for one in self._open]
-        self._furniture = sum(element.is_furniture for element in self._open)
+    def _accept_wrappers(self, *tags: str) -> None:
+        """What wraps the main content is no furniture, even if it is a form or has a name like ``sidebar-left``."""
+        if all(element.tag in tags for element in self._open if element.is_furniture):
+            self._open = [element._replace(is_furniture=False) for element in self._open]
+            self._furniture = 0
 
     def _close_innermost(self) -> None:
         element = self._open.pop()

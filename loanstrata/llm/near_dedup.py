@@ -114,7 +114,8 @@ def _groups(docs: DataFrame, resemblance: Resemblance, id_column: str, text_colu
     )
     postings = materialize(_rarest_postings(sets, resemblance))
     listed = materialize(only_nodes(sets, postings))
-    fetched = materialize(join_results(texts, listed.selectExpr("first AS key", "node"), "inner").drop("key").distinct())
+    listed_texts = join_results(texts, listed.selectExpr("first AS key", "node"), "inner")
+    fetched = materialize(listed_texts.drop("key").distinct())
     roots = linked_groups(postings, partial(_confirmed, resemblance, listed, fetched), _sieve(resemblance, fetched))
 
     firsts = with_group_first(sets, roots).selectExpr("digest", "group_first.id AS first_id")

@@ -14,7 +14,7 @@ from tests.llm.corpora import with_clashing_columns
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FORGERIES = st.lists(
-    st.sampled_from(["<s>", "</s>", "<|text|>", "[INST]", "<", "[", "\\", "/s>", "INST]", "s>", "\n", "é", "\U0001f600"])
+    st.sampled_from(["<s>", "</s>", "<|text|>", "[INST]", "/s>", "INST]", "s>", *"<[\\\né\U0001f600"])
 ).map("".join)
 
 

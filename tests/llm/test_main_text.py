@@ -25,6 +25,8 @@ LAYOUTS = {
     "named boxes": f'<div class="cookieBanner">{ASIDE}</div><div class="content has-sidebar">{BODY}'
     f'<div id="comments">{f"<p>{ASIDE}</p>" * 40}</div></div><div class="site-footer">{ASIDE}</div>',
     "nameless boxes": f"<div><p>{ASIDE}</p></div><div>{LINKS}</div><div>{BODY}</div><div><h3>More</h3><p>{ASIDE}</div>",
+    "a misleading wrapper": f'<div class="sidebar-left"><div class="sidebar">{ASIDE}</div><article>{BODY}'
+    f"<section><article><h1>Re</h1><p>{ASIDE}</article></section></article></div>",
     "a table": f"<table><tr><td><p>{LINKS}<td>{BODY}<td><p>{ASIDE}</table>",
     "a form around the page": f"<form><input name=q><div>{BODY}</div><form><label>{ASIDE}</label></form></form>",
     "furniture inside the article": "<article>"

@@ -12,6 +12,7 @@ from tests.builders import bag, table
 from tests.llm.corpora import with_clashing_columns
 
 SIZED = "doc_id bigint, source string, tokens bigint"
+HISTOGRAMS = st.dictionaries(st.integers(0, 40), st.integers(1, 5), min_size=1, max_size=4)
 
 
 def weights(spark, *rows):
@@ -23,7 +24,7 @@ def by_source(planned):
     return {source: (target, taken) for source, target, taken in totals.collect()}
 
 
-@given(st.dictionaries(st.integers(0, 40), st.integers(1, 5), min_size=1, max_size=4), st.integers(0, 300), st.integers())
+@given(HISTOGRAMS, st.integers(0, 300), st.integers())
 def test_the_knapsack_finds_the_nearest_sum_there_is(histogram, budget, seed):
     sizes, counts = np.array(list(histogram.items())).T
     quotas = fit_budget(sizes, counts, budget, seed)

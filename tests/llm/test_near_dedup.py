@@ -45,7 +45,8 @@ def test_matches_brute_force(spark, either_join):
 def test_odd_texts_and_the_exact_threshold(spark):
     source = random.Random(6)
     words, long = prose(source, 103), prose(source, 60_000)
-    texts = [None, None, "", " \t\n", "One", "oNE ", "É", "é", "a b c", "a\vb\fc", "a b", "a\xa0b c", "x x x x x", "x x x x"]
+    texts = [None, None, "", " \t\n", "One", "oNE ", "É", "é"]
+    texts += ["a b c", "a\vb\fc", "a b", "a\xa0b c", "x x x x x", "x x x x"]
     texts += [" ".join(words), " ".join(words[:83]), " ".join(words[21:]), " ".join(long)]
     texts += [" ".join(long[:30_000] + prose(source, 30_000)), " ".join(edited(source, long, 100))]
 

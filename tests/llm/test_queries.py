@@ -60,7 +60,8 @@ def test_conversation_digests(spark, data_dir):
 def test_page_texts(spark):
     def declared_article(page):
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*?)(</article>|$)", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     data_dir = sample_extract("sf0.1")
     found = queries.page_texts(spark, data_dir).join(queries.corpus_table(spark, data_dir, "pages"), "page_id")
