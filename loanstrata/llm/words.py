@@ -1,7 +1,7 @@
 """Turning a batch of texts into sequences of numbers inside a task, with no Python step per word."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -39,10 +39,12 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def chunk_slices(texts: pa.Array) -> list[slice]:
+def chunk_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts with about :data:`CHUNK_BYTES` each, which keep a task's working arrays small."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    return [slice(*run) for run in pairwise([0, *np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1, len(texts)])]
+    yield from starmap(slice, pairwise([0, *np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1, len(texts)]))
+    # A worker outlives its task, and Arrow would keep that memory while the worker is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
