@@ -9,12 +9,14 @@ Bloom filters on ``doc_id`` let a reader skip every stripe and row group that la
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,34 +26,38 @@ from loanstrata.llm.words import Sequences, bounds_of, chunks, per_word
 
 STRIPE_BYTES = 32 << 20
 ROW_GROUP_DOCUMENTS = 1_000
-# A remembered word takes about 150 bytes in each Python worker.
-REMEMBERED_WORDS = 1_000_000
+# What each Python worker spends on remembering words, at about 40 bytes a word.
+REMEMBERED_BYTES = 48 << 20
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 _WORDS_PER_CALL = 100
 _DIVIDER = " ~ "
-_SPACING_PROBE = " It's  1 2,\tof the\n\n(New York)\r\n\v\f. \N{COMBINING ACUTE ACCENT}e - - "
+_MARKS = ".,;:!?"
+_PROBE = " It's  1 2,\tof THE end.\n\n(New York)\r\n\v\f. \N{COMBINING ACUTE ACCENT}e - - Who?! etc., unspeakablest "
 
 
 class Encoder:
     """Encodes texts exactly as a tokenizer does, given the content of its JSON file, without special tokens.
 
-    If the tokenizer drops white space, the ids of a text are those of its words in turn. A word is then encoded
-    once and remembered, which is several times faster.
+    Some tokenizers drop white space, ignore case and end a word at punctuation. The ids of a text are then those of
+    its words in turn, so a word is encoded once and remembered, which is several times faster.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = _WORD_IDS.empty_table()
 
     def encode(self, texts: pa.Array) -> Sequences:
-        if self.drops_white_space:
-            return per_word(texts, self._encode_words)
+        if self.goes_by_word:
+            return per_word(texts, self._encode_spellings)
         return _as_sequences(list(map(self._packed_ids, texts.to_pylist())))
 
     @cached_property
-    def drops_white_space(self) -> bool:
-        whole, *words = map(self._packed_ids, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return whole == b"".join(words) and all(token.content.split() == [token.content] for token in added)
+    def goes_by_word(self) -> bool:
+        """Whether encoding by word splits no added token, and gives the right ids for a text full of pitfalls."""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if any(token.split() != [token] or not token.strip(ascii_letters + _MARKS) for token in added):
+            return False
+        return per_word(pa.array([_PROBE]), self._encode_spellings).values.tobytes() == self._packed_ids(_PROBE)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -61,8 +67,9 @@ class Encoder:
         return tokenizer
 
     def _packed_ids(self, text: str) -> bytes:
-        # The batch methods would start a thread per core of the machine, while a task owns only one.
-        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        # This skips the offsets. A larger batch would start a thread per core, while a task owns only one.
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("i", encoding.ids).tobytes()
 
     def _packed_ids_of_words(self, words: list[str]) -> Iterator[bytes]:
         """Encode many words per call, with a divider between them; one by one if they hold its ids themselves."""
@@ -73,14 +80,28 @@ class Encoder:
             is_clean = len(pieces) == len(portion) and not any(len(piece) % 4 for piece in pieces)
             yield from pieces if is_clean else map(self._packed_ids, portion)
 
+    def _encode_spellings(self, distinct: pa.Array) -> Sequences:
+        """Reduce ASCII letters with closing marks, such as ``Word,``, to the word in lower case and the marks."""
+        letters, marks = pc.ascii_rtrim(distinct, _MARKS), pc.ascii_ltrim(distinct, ascii_letters)
+        reduced = pc.binary_join_element_wise(pc.ascii_lower(letters), marks, " ")
+        return per_word(pc.if_else(pc.ascii_is_alpha(letters), reduced, distinct), self._encode_words)
+
     def _encode_words(self, distinct: pa.Array) -> Sequences:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self._remembered.get, words))
-        new_words = [word for word, ids in zip(words, known, strict=True) if ids is None]
-        new_ids = list(self._packed_ids_of_words(new_words))
-        self._remembered.update(islice(zip(new_words, new_ids, strict=True), REMEMBERED_WORDS - len(self._remembered)))
-        fresh = iter(new_ids)
-        return _as_sequences([next(fresh) if ids is None else ids for ids in known])
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], distinct))
+        new = self._encode_new(distinct.filter(pc.invert(pc.is_in(distinct, known["word"]))))
+        if self._remembered.nbytes < REMEMBERED_BYTES and len(new):
+            self._remembered = pa.concat_tables([self._remembered, new])
+        both = pa.concat_tables([known, new])
+        ids = both["ids"].combine_chunks().take(pc.index_in(distinct, both["word"]))
+        return Sequences(ids.values.to_numpy(), ids.offsets.to_numpy())
+
+    def _encode_new(self, words: pa.Array) -> pa.Table:
+        """Words of the letters a to z have nothing to be normalised or split, and go straight to the model."""
+        is_plain, tokenize = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)), self._tokenizer.model.tokenize
+        plain, others = (words.filter(mask).to_numpy(False).tolist() for mask in (is_plain, pc.invert(is_plain)))
+        packed = [array("i", [token.id for token in tokenize(word)]).tobytes() for word in plain]
+        packed += self._packed_ids_of_words(others)
+        return pa.table([plain + others, _as_sequences(packed).to_arrow()], schema=_WORD_IDS)
 
 
 def _as_sequences(packed: list[bytes]) -> Sequences:

@@ -18,7 +18,9 @@ from tests.builders import physical_plan
 from tests.llm.corpora import documents, documents_by_id, prose, with_clashing_columns
 
 BY_WORD, BY_BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = st.sampled_from([*" \n\0\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}~İ", "'s", "ΑΣ", "<|endoftext|>", "12"])
+AWKWARD = st.sampled_from(
+    [*" \n\0\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}~İ.,?!", "Re", "ll", "'s", "ΑΣ", "<|endoftext|>", "12"]
+)
 
 
 def tokenizer_file(name):
@@ -27,9 +29,10 @@ def tokenizer_file(name):
 
 @pytest.mark.parametrize("name", [BY_WORD, BY_BYTE])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
-    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 50)
-    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), Encoder(Path(tokenizer_file(name)).read_text("utf-8"))
-    assert encoder.drops_white_space == (name == BY_WORD)
+    monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 2_000)
+    definition = Path(tokenizer_file(name)).read_text("utf-8")
+    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition)
+    assert encoder.goes_by_word == (name == BY_WORD)
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(AWKWARD | st.text(max_size=4)).map("".join), max_size=4))
@@ -59,7 +62,7 @@ def test_round_trip_with_odd_rows(spark, tmp_path):
 
 
 def test_files_are_ordered_striped_and_indexed(spark, tmp_path):
-    docs = spark.range(60_000).selectExpr("id * 7919 % 60000 * 2 AS doc_id", "repeat(concat(id % 997, ' '), 40) AS text")
+    docs = spark.range(60_000).selectExpr("id * 7919 % 60000 * 2 doc_id", "repeat(concat(id % 997, ' '), 40) text")
 
     write_tokens(docs, str(tmp_path), tokenizer_file(BY_WORD), end_id=2, stripe_bytes=1 << 16)
 
@@ -71,7 +74,8 @@ def test_files_are_ordered_striped_and_indexed(spark, tmp_path):
     def rows_read(doc_id):
         wanted = spark.read.orc(str(tmp_path / "tokens")).where(f"doc_id = {doc_id}")
         wanted.collect()
-        return wanted._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     # An odd id lies within the range of a row group, so only the Bloom filter can rule it out.
     assert (rows_read(5_000), rows_read(5_001)) == (1_000, 0)
