@@ -6,7 +6,7 @@ Near-Duplicates for Web Crawling" (2007). Edit similarity is taken over words, a
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,7 @@ _BOTH_HALVES = 1 << 32 | 1
 _MAJORITY_BIT = 30
 # For a run of words that is too short to overflow them, each half holds three narrow counters instead.
 _LANES, _LANE_BITS, _MAX_WEIGHT = 3, 10, 15
+_LANE_MAX = (1 << _LANE_BITS) - 1
 _ALL_LANES = _BOTH_HALVES * sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 
 
@@ -42,7 +43,7 @@ class SimHash:
             raise ValueError("A fingerprint has an even number of blocks from 2 to 16, of 1 to 28 bits each")
 
     def of_lines(self, lines: DataFrame) -> DataFrame:
-        """Replace the ``line`` of distinct rows by its ``fingerprint``, an array of blocks.
+        """Replace the ``line`` of distinct rows by its fingerprint: columns ``blocks_<n>`` with two blocks each.
 
         Each distinct word votes on every bit with the weight of its length, up to 15, so that the short words
         that all lines have count for little.
@@ -50,22 +51,21 @@ class SimHash:
         identity = [name for name in lines.columns if name != "line"]
         pairs, bits = range(self.blocks // 2), range(self.block_bits)
 
-        def widened(pair: int, bit: int) -> Column:
+        def balance(pair: int, bit: int) -> Column:
             shift, lane = divmod(bit, _LANES)
-            counters = F.shiftright(f"narrow_{pair}_{shift}", lane * _LANE_BITS)
-            return F.sum(counters.bitwiseAND(((1 << _LANE_BITS) - 1) * _BOTH_HALVES)).alias(f"votes_{pair}_{bit}")
+            for_one = f"shiftright(narrow_{pair}_{shift}, {lane * _LANE_BITS}) & {_LANE_MAX * _BOTH_HALVES}"
+            return F.expr(f"sum(base + shiftleft({for_one}, 1)) AS votes_{pair}_{bit}")
 
-        # Added to a counter, the shortfall reaches the majority bit if more than half of the weight voted for a 1.
-        shortfall = F.expr(f"({(1 << _MAJORITY_BIT) - 1} - sum(weight) DIV 2) * {_BOTH_HALVES} AS shortfall")
-        runs = self._votes_by_run(lines, identity)
-        votes = runs.groupBy(*identity).agg(shortfall, *(widened(pair, bit) for pair in pairs for bit in bits))
+        # A counter starts just below the majority bit, loses all weight and gains twice the weight that is for a 1.
+        base = F.expr(f"(if(run = 0, {(1 << _MAJORITY_BIT) - 1}, 0) - weight) * {_BOTH_HALVES}")
+        runs = self._votes_by_run(lines, identity).withColumn("base", base)
+        votes = runs.groupBy(*identity).agg(*(balance(pair, bit) for pair in pairs for bit in bits))
 
-        def two_blocks(pair: int) -> Column:
-            counters = F.expr(f"array({', '.join(f'votes_{pair}_{bit}' for bit in reversed(bits))})")
-            both = F.aggregate(counters, F.lit(0).cast("bigint"), _append_majorities)
-            return let(both, lambda value: F.array(value.bitwiseAND((1 << 32) - 1), F.shiftright(value, 32)))
+        def majorities(pair: int, bit: int) -> str:
+            return f"(shiftright(votes_{pair}_{bit}, {_MAJORITY_BIT - bit}) & {_BOTH_HALVES << bit})"
 
-        return votes.select(*identity, F.concat(*map(two_blocks, pairs)).alias("fingerprint"))
+        blocks = (f"{' | '.join(majorities(pair, bit) for bit in bits)} AS blocks_{pair}" for pair in pairs)
+        return votes.selectExpr(*identity, *blocks)
 
     def _votes_by_run(self, lines: DataFrame, identity: list[str]) -> DataFrame:
         """Sum the votes of each short run of words in narrow counters. One addition then serves six bits."""
@@ -73,7 +73,7 @@ class SimHash:
         words = lines.select(*identity, F.posexplode(F.array_distinct(_split_words(lines.line))).alias("place", "word"))
         weighed = words.selectExpr(
             *identity,
-            f"place DIV {((1 << _LANE_BITS) - 1) // _MAX_WEIGHT} AS run",
+            f"place DIV {_LANE_MAX // _MAX_WEIGHT} AS run",
             f"bigint(least(length(word), {_MAX_WEIGHT})) AS weight",
             "xxhash64(word) AS word_hash",
         )
@@ -87,24 +87,26 @@ class SimHash:
             ),
         )
 
-    def keys(self, fingerprint: Column) -> Column:
+    def keys(self) -> Column:
         """One key for each pair of blocks: the number of the pair, followed by the bits of both."""
-
-        def key(table: int, pair: tuple[int, ...]) -> Column:
-            start = F.lit(table).cast("bigint")
-            return reduce(lambda bits, block: F.shiftleft(bits, self.block_bits) + fingerprint[block], pair, start)
-
-        return F.array(*(key(*numbered) for numbered in enumerate(combinations(range(self.blocks), 2))))
+        bits = self.block_bits
+        blocks = (f"(shiftright(blocks_{at // 2}, {at % 2 * 32}) & {(1 << bits) - 1})" for at in range(self.blocks))
+        keys = (
+            f"{table << 2 * bits} | shiftleft({one}, {bits}) | {other}"
+            for table, (one, other) in enumerate(combinations(blocks, 2))
+        )
+        return F.array(*map(F.expr, keys))
 
 
-def _append_majorities(bits: Column, counters: Column) -> Column:
-    return F.shiftleft(bits, 1) + F.shiftright(counters + F.col("shortfall"), _MAJORITY_BIT).bitwiseAND(_BOTH_HALVES)
+def _has_words(line: Column) -> Column:
+    # A pattern first decodes all of its text, and the first character nearly always settles this.
+    return F.left(line, F.lit(1)).rlike(f"[{_WORD_CHARACTERS}]") | line.rlike(f"[{_WORD_CHARACTERS}]")
 
 
 def _split_words(line: Column) -> Column:
     """The words of a line (runs of letters, marks and digits) in lower case, with empty strings among them."""
-    # Most characters are letters, so asking that first is faster than one class of all word characters.
-    return F.split(F.lower(line), rf"\P{{L}}(?<![{_WORD_CHARACTERS}])")
+    # Most characters are a to z, so asking that first is faster than one class of all word characters.
+    return F.split(F.lower(line), f"[^a-z](?<![{_WORD_CHARACTERS}])")
 
 
 def dedup_lines(
@@ -142,7 +144,7 @@ def dedup_lines(
 
 def _rewrite(lines: Column) -> Column:
     """The lines whose numbers are in ``kept``, and those without words."""
-    wordless = F.transform(lines, lambda line, number: F.when(~line.rlike(f"[{_WORD_CHARACTERS}]"), number))
+    wordless = F.transform(lines, lambda line, number: F.when(~_has_words(line), number))
     staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), F.array_compact(wordless)))
 
     def keep(numbers: Column) -> Column:
@@ -156,28 +158,28 @@ def _rewrite(lines: Column) -> Column:
 def _kept_lines(texts: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
     """For each document ``key``, the numbers of its lines that are the first of their groups: ``kept``."""
     lines = _distinct_lines(texts, simhash)
-    keys = lines.select("node", F.explode(simhash.keys(lines.fingerprint)).alias("key"))
+    keys = lines.select("node", F.explode(simhash.keys()).alias("key"))
     postings = materialize(shared_postings(keys))
     candidates = materialize(_word_symbols(texts, only_nodes(lines, postings)))
     roots = linked_groups(postings, partial(_similar_pairs, candidates, similarity))
     firsts = with_group_first(lines, roots).where("first = group_first")
-    return firsts.groupBy(F.col("first.key").alias("key")).agg(F.collect_list("first.number").alias("kept"))
+    # A document's lines lie scattered over all tasks, so partial lists before the shuffle would only cost time.
+    return firsts.select("first.*").repartition("key").groupBy("key").agg(F.collect_list("number").alias("kept"))
 
 
 def _distinct_lines(texts: DataFrame, simhash: SimHash) -> DataFrame:
-    """One ``node`` per distinct line, with its ``fingerprint`` and the document and number of its ``first`` use."""
+    """One ``node`` per distinct line, with its fingerprint and the document and number of its ``first`` use."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     distinct = (
         lines.groupBy(*(digest("line")[half].alias(half) for half in ("high", "low")))
         .agg(F.min(F.struct("key", "number")).alias("first"), F.any_value("line").alias("line"))
-        .where(F.col("line").rlike(f"[{_WORD_CHARACTERS}]"))
+        .where(_has_words(F.col("line")))
     )
     # With the digest among its keys, the vote needs no further shuffle. Flat keys make it fast.
     fingerprints = simhash.of_lines(distinct.select("high", "low", "first.key.*", "first.number", "line"))
     first = F.struct(F.struct(*texts.schema["key"].dataType.names).alias("key"), "number")
-    return materialize(
-        fingerprints.select(F.monotonically_increasing_id().alias("node"), first.alias("first"), "fingerprint")
-    )
+    blocks = fingerprints.colRegex("`blocks_.*`")
+    return materialize(fingerprints.select(F.monotonically_increasing_id().alias("node"), first.alias("first"), blocks))
 
 
 def _word_symbols(texts: DataFrame, lines: DataFrame) -> DataFrame:
