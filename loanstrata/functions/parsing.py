@@ -21,6 +21,8 @@ _ISO_DATE = rf"{_YEAR}-\d\d?-\d\d?"
 _ISO_TIME = r"[ T]\d\d?:\d\d(?::\d\d(?:\.\d++)?)?"
 _UTC_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _PLAIN_TIME = r" \d\d?:\d\d(?::\d\d)?"
+_PLAIN_FORMS = {"bigint": r"\d{1,18}+", "double": r"\d{1,18}+(?:\.\d++)?"}
+_PLAIN_FORMS |= dict.fromkeys(("timestamp", "timestamp_ntz"), f"{_ISO_DATE}(?:{_ISO_TIME})?")
 
 
 def _padded(pattern: str) -> str:
@@ -88,8 +90,8 @@ def text_kind(text: Column, day_first: bool = False) -> Column:
     parsed = (
         F.when(is_plain_number, F.when(text.contains("."), "fraction").otherwise("integer"))
         .when(may_be_date & parse_timestamp(text, day_first).isNotNull(), "time")
-        .when(parse_as(text, "bigint").isNotNull(), "integer")
-        .when(parse_as(text, "double").isNotNull(), "fraction")
+        .when(_parse_any_form(text, "bigint").isNotNull(), "integer")
+        .when(_parse_any_form(text, "double").isNotNull(), "fraction")
     )
     unparsed = (
         F.when(text.isNull(), "null")
@@ -102,6 +104,15 @@ def text_kind(text: Column, day_first: bool = False) -> Column:
 
 def parse_as(text: Column, kind: str, day_first: bool = False) -> Column:
     """Text as Silver stores it under the given type. Numbers may have thousands separators."""
+    parsed = _parse_any_form(text, kind, day_first)
+    if kind not in _PLAIN_FORMS:
+        return parsed
+    # Most values are already as a cast wants them, and need neither trimming nor a copy.
+    as_it_is = text.try_cast("timestamp_ntz" if kind == "timestamp" else kind)
+    return F.when(text.rlike(rf"\A{_PLAIN_FORMS[kind]}\z"), as_it_is).otherwise(parsed)
+
+
+def _parse_any_form(text: Column, kind: str, day_first: bool = False) -> Column:
     match kind:
         case "bigint":
             return parse_integer(without_commas(text))
