@@ -30,6 +30,7 @@ def follow_arrivals(
     checkpoint: str,
     files_per_batch: int,
     start: Callable[[DataFrame], StreamingQuery],
+    keeps_running: bool,
 ) -> StreamingQuery:
     """``start`` a query on the table of a folder's CSV files, in which each of them arrives exactly once."""
     entered = f"{checkpoint}/hidden_names"
@@ -51,7 +52,8 @@ def follow_arrivals(
     hidden_names = table_stream(spark, entered, files_per_batch, _NAME_SCHEMA)
     names = _plain_names(spark, folder, files_per_batch).union(hidden_names)
     query = start(names.withColumn("folder", F.lit(arrow_uri(str(StoragePath(spark, folder))))))
-    Thread(target=keep_entering, daemon=True).start()
+    if keeps_running:
+        Thread(target=keep_entering, daemon=True).start()
     return query
 
 

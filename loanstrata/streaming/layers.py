@@ -67,7 +67,7 @@ def follow_landing(
         rows = with_lineage(records, source, ingest_type, in_utc(F.current_timestamp()))
         return append_stream(rows, lake.bronze(source), checkpoint, interval, PARTITION)
 
-    return follow_arrivals(spark, lake.landing(source), checkpoint, files_per_batch, append)
+    return follow_arrivals(spark, lake.landing(source), checkpoint, files_per_batch, append, interval is not None)
 
 
 def follow_bronze_events(lake: Lake, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:
