@@ -17,6 +17,9 @@ from loanstrata.llm.rows import column, digest, document_key, join_results, let,
 from loanstrata.sources.scratch import materialize, materialized
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+# Lines of nothing but Latin-1 letters, digits, spaces, commas and full stops. Listed one by one, these
+# characters are matched against a bit set in a single loop.
+_PLAIN_LINE = rf"^(?>[{''.join(filter(str.isalnum, map(chr, range(256))))} ,.]*)\z"
 # A long holds two counters, in its lower and its upper half. This is a 1 in each.
 _BOTH_HALVES = 1 << 32 | 1
 _MAJORITY_BIT = 30
@@ -105,8 +108,11 @@ def _has_words(line: Column) -> Column:
 
 def _split_words(line: Column) -> Column:
     """The words of a line (runs of letters, marks and digits) in lower case, with empty strings among them."""
+    lower, space = F.lower(line), F.lit(" ")
+    at_spaces = F.split(F.replace(F.replace(lower, F.lit(","), space), F.lit("."), space), " ")
     # Most characters are a to z, so asking that first is faster than one class of all word characters.
-    return F.split(F.lower(line), f"[^a-z](?<![{_WORD_CHARACTERS}])")
+    at_any_divider = F.split(lower, f"[^a-z](?<![{_WORD_CHARACTERS}])")
+    return F.when(line.rlike(_PLAIN_LINE), at_spaces).otherwise(at_any_divider)
 
 
 def dedup_lines(
