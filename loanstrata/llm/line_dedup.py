@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.llm.linking import linked_groups, only_nodes, shared_postings, with_both_ends, with_group_first
 from loanstrata.llm.rows import column, digest, document_key, join_results, let, pack, unpack
+from loanstrata.session import preferred_settings
 from loanstrata.sources.scratch import materialize, materialized
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
@@ -27,6 +28,12 @@ _MAJORITY_BIT = 30
 _LANES, _LANE_BITS, _MAX_WEIGHT = 3, 10, 15
 _LANE_MAX = (1 << _LANE_BITS) - 1
 _ALL_LANES = _BOTH_HALVES * sum(1 << lane * _LANE_BITS for lane in range(_LANES))
+_VOTE_SETTINGS = {
+    # The counters are sized not to overflow, so checking every addition would only cost time.
+    "spark.sql.ansi.enabled": "false",
+    # Spark tries a small hash map before the main one. A task's lines soon fill it, and then every word misses it.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -163,7 +170,8 @@ def _rewrite(lines: Column) -> Column:
 @materialized
 def _kept_lines(texts: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
     """For each document ``key``, the numbers of its lines that are the first of their groups: ``kept``."""
-    lines = _distinct_lines(texts, simhash)
+    with preferred_settings(texts.sparkSession, _VOTE_SETTINGS):
+        lines = _distinct_lines(texts, simhash)
     keys = lines.select("node", F.explode(simhash.keys()).alias("key"))
     postings = materialize(shared_postings(keys))
     candidates = materialize(_word_symbols(texts, only_nodes(lines, postings)))

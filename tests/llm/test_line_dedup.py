@@ -98,6 +98,17 @@ def test_the_default_fingerprint_finds_most_light_edits_and_nothing_else(spark):
     assert sum(removed[200:]) >= 380
 
 
+def test_words_are_the_same_whatever_divides_them(spark):
+    words = ["Größe", "3½", "AÑO", "µm", "straße"]
+    dividers = [" ", ", ", ".", "\t", "_", "\N{NO-BREAK SPACE}", "\N{MULTIPLICATION SIGN}", " \N{EM DASH} "]
+    texts = [*(divider.join(words) for divider in dividers), "".join(words)]
+
+    found = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert [row.text for row in found if row.text] == [texts[0], texts[-1]]
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_odd_rows(spark):
     long_line = " ".join(prose(random.Random(4), 30_000))
     docs = documents_by_id(
