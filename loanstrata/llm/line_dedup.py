@@ -178,7 +178,9 @@ def _kept_lines(texts: DataFrame, similarity: float, simhash: SimHash) -> DataFr
     roots = linked_groups(postings, partial(_similar_pairs, candidates, similarity))
     firsts = with_group_first(lines, roots).where("first = group_first")
     # A document's lines lie scattered over all tasks, so partial lists before the shuffle would only cost time.
-    return firsts.select("first.*").repartition("key").groupBy("key").agg(F.collect_list("number").alias("kept"))
+    by_document = firsts.select("first.*").repartition("key")
+    # Lists are gathered by sorting, which is much faster if the first key is a plain number.
+    return by_document.groupBy("key.hash", "key").agg(F.collect_list("number").alias("kept")).select("key", "kept")
 
 
 def _distinct_lines(texts: DataFrame, simhash: SimHash) -> DataFrame:
