@@ -1,19 +1,18 @@
 """Removing lines that repeat across a corpus, exactly or with small edits. DataFrame operations only.
 
-Similar lines are found by SimHash (Charikar, 2002) with the block tables of Manku et al., "Detecting
-Near-Duplicates for Web Crawling" (2007). Edit similarity is taken over words, as in Lee et al.,
-"Deduplicating Training Data Makes Language Models Better" (2022).
+Similar lines are found by prefix filtering on runs of words (Xiao et al., "Ed-Join", 2008), which misses no pair.
+Edit similarity is taken over words, as in Lee et al., "Deduplicating Training Data Makes Language Models Better"
+(2022).
 """
 
-from dataclasses import dataclass
-from functools import partial
-from itertools import combinations
+from decimal import Decimal
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanstrata.llm.linking import linked_groups, only_nodes, shared_postings, with_both_ends, with_group_first
-from loanstrata.llm.rows import column, digest, document_key, join_results, let, pack, unpack
+from loanstrata.llm.linking import Sieve, linked_groups, only_nodes, shared_postings, with_both_ends, with_group_first
+from loanstrata.llm.rows import column, digest, document_key, join_results, let, lookup, pack, unpack
 from loanstrata.session import preferred_settings
 from loanstrata.sources.scratch import materialize, materialized
 
@@ -21,91 +20,16 @@ _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # Lines of nothing but Latin-1 letters, digits, spaces, commas and full stops. Listed one by one, these
 # characters are matched against a bit set in a single loop.
 _PLAIN_LINE = rf"^(?>[{''.join(filter(str.isalnum, map(chr, range(256))))} ,.]*)\z"
-# A long holds two counters, in its lower and its upper half. This is a 1 in each.
-_BOTH_HALVES = 1 << 32 | 1
-_MAJORITY_BIT = 30
-# For a run of words that is too short to overflow them, each half holds three narrow counters instead.
-_LANES, _LANE_BITS, _MAX_WEIGHT = 3, 10, 15
-_LANE_MAX = (1 << _LANE_BITS) - 1
-_ALL_LANES = _BOTH_HALVES * sum(1 << lane * _LANE_BITS for lane in range(_LANES))
-_VOTE_SETTINGS = {
-    # The counters are sized not to overflow, so checking every addition would only cost time.
-    "spark.sql.ansi.enabled": "false",
-    # Spark tries a small hash map before the main one. A task's lines soon fill it, and then every word misses it.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-}
-
-
-@dataclass(frozen=True)
-class SimHash:
-    """A fingerprint of ``blocks`` blocks. Lines are candidates if they agree in any two of them.
-
-    By the pigeonhole principle that covers all lines whose fingerprints differ in ``blocks - 2`` bits or fewer,
-    and many that differ in more. More blocks find more distant lines. Unrelated lines meet by chance about once
-    in ``4 ** block_bits`` per pair of blocks, so that number should stay above the number of distinct lines.
-    """
-
-    blocks: int = 6
-    block_bits: int = 16
-
-    def __post_init__(self) -> None:
-        if self.blocks not in range(2, 17, 2) or self.block_bits not in range(1, 29):
-            raise ValueError("A fingerprint has an even number of blocks from 2 to 16, of 1 to 28 bits each")
-
-    def of_lines(self, lines: DataFrame) -> DataFrame:
-        """Replace the ``line`` of distinct rows by its fingerprint: columns ``blocks_<n>`` with two blocks each.
-
-        Each distinct word votes on every bit with the weight of its length, up to 15, so that the short words
-        that all lines have count for little.
-        """
-        identity = [name for name in lines.columns if name != "line"]
-        pairs, bits = range(self.blocks // 2), range(self.block_bits)
-
-        def balance(pair: int, bit: int) -> Column:
-            shift, lane = divmod(bit, _LANES)
-            for_one = f"shiftright(narrow_{pair}_{shift}, {lane * _LANE_BITS}) & {_LANE_MAX * _BOTH_HALVES}"
-            return F.expr(f"sum(base + shiftleft({for_one}, 1)) AS votes_{pair}_{bit}")
-
-        # A counter starts just below the majority bit, loses all weight and gains twice the weight that is for a 1.
-        base = F.expr(f"(if(run = 0, {(1 << _MAJORITY_BIT) - 1}, 0) - weight) * {_BOTH_HALVES}")
-        runs = self._votes_by_run(lines, identity).withColumn("base", base)
-        votes = runs.groupBy(*identity).agg(*(balance(pair, bit) for pair in pairs for bit in bits))
-
-        def majorities(pair: int, bit: int) -> str:
-            return f"(shiftright(votes_{pair}_{bit}, {_MAJORITY_BIT - bit}) & {_BOTH_HALVES << bit})"
-
-        blocks = (f"{' | '.join(majorities(pair, bit) for bit in bits)} AS blocks_{pair}" for pair in pairs)
-        return votes.selectExpr(*identity, *blocks)
-
-    def _votes_by_run(self, lines: DataFrame, identity: list[str]) -> DataFrame:
-        """Sum the votes of each short run of words in narrow counters. One addition then serves six bits."""
-        pairs, shifts = range(self.blocks // 2), range(-(-self.block_bits // _LANES))
-        words = lines.select(*identity, F.posexplode(F.array_distinct(_split_words(lines.line))).alias("place", "word"))
-        weighed = words.selectExpr(
-            *identity,
-            f"place DIV {_LANE_MAX // _MAX_WEIGHT} AS run",
-            f"bigint(least(length(word), {_MAX_WEIGHT})) AS weight",
-            "xxhash64(word) AS word_hash",
-        )
-        hashed = weighed.selectExpr("*", *(f"xxhash64({pair}, word_hash) AS hash_{pair}" for pair in pairs))
-        return hashed.groupBy(*identity, "run").agg(
-            F.sum("weight").alias("weight"),
-            *(
-                F.expr(f"sum(weight * (shiftright(hash_{pair}, {shift}) & {_ALL_LANES})) AS narrow_{pair}_{shift}")
-                for pair in pairs
-                for shift in shifts
-            ),
-        )
-
-    def keys(self) -> Column:
-        """One key for each pair of blocks: the number of the pair, followed by the bits of both."""
-        bits = self.block_bits
-        blocks = (f"(shiftright(blocks_{at // 2}, {at % 2 * 32}) & {(1 << bits) - 1})" for at in range(self.blocks))
-        keys = (
-            f"{table << 2 * bits} | shiftleft({one}, {bits}) | {other}"
-            for table, (one, other) in enumerate(combinations(blocks, 2))
-        )
-        return F.array(*map(F.expr, keys))
+_GRAM_WORDS = 3
+# Up to this many characters, a longer word is taken to be a rarer one.
+_LONG_WORD = 10
+_WORD_HASH_BITS = 38
+# The hashes are sized not to overflow, so checking every addition would only cost time.
+_GRAM_SETTINGS = {"spark.sql.ansi.enabled": "false"}
+# The lines on a longer list are listed again under their rarest words, instead of being paired one by one.
+_SHORT_LIST = 32
+# Keys are shuffled in so many turns, so that only a part of them is on disk twice.
+_TURNS = 2
 
 
 def _has_words(line: Column) -> Column:
@@ -123,18 +47,13 @@ def _split_words(line: Column) -> Column:
 
 
 def dedup_lines(
-    docs: DataFrame,
-    similarity: float = 0.8,
-    simhash: SimHash = SimHash(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Keep one occurrence of each group of similar lines. Adds ``n_lines`` (before) and ``n_removed``.
 
-    Lines are compared by their words, whatever their case and punctuation. Two are linked if they are
-    :class:`SimHash` candidates, as those with the same words always are, and 1 - (edit distance in words) / (words
-    of the longer) is at least ``similarity``. Of each connected group, the first line of the document with the
-    least id stays, unchanged. Lines end at LF; a CR stays with its line.
+    Lines are compared by their words, whatever their case and punctuation. Any two are linked for which
+    1 - (edit distance in words) / (words of the longer) is at least ``similarity``. Of each connected group, the
+    first line of the document with the least id stays, unchanged. Lines end at LF; a CR stays with its line.
 
     - Lines without words, such as blank lines and rules, always stay.
     - Every row is returned, even if it loses all its lines. A null text stays null, and has no lines.
@@ -142,8 +61,11 @@ def dedup_lines(
       that are equal in id and text are one document, with one result.
     - Texts and lines may have any length, but comparing two lines takes time quadratic in their words.
     """
+    threshold = Decimal(f"{similarity:.9f}")
+    if not 0 < threshold <= 1:
+        raise ValueError("The similarity must be above 0 and at most 1")
     key = document_key(id_column, text_column)
-    kept = _kept_lines(docs.select(key.alias("key"), column(text_column).alias("text")), similarity, simhash)
+    kept = _kept_lines(docs.select(key.alias("key"), column(text_column).alias("text")), threshold)
     # There is a row for nearly every document, so this is never a broadcast.
     joined = pack(docs, key=key).join(kept, "key", "left")
     rewritten = joined.select("row", let(F.split(F.col("row")[text_column], "\n"), _rewrite).alias("new"))
@@ -168,14 +90,15 @@ def _rewrite(lines: Column) -> Column:
 
 
 @materialized
-def _kept_lines(texts: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
+def _kept_lines(texts: DataFrame, similarity: Decimal) -> DataFrame:
     """For each document ``key``, the numbers of its lines that are the first of their groups: ``kept``."""
-    with preferred_settings(texts.sparkSession, _VOTE_SETTINGS):
-        lines = _distinct_lines(texts, simhash)
-    keys = lines.select("node", F.explode(simhash.keys()).alias("key"))
-    postings = materialize(shared_postings(keys))
+    with preferred_settings(texts.sparkSession, _GRAM_SETTINGS):
+        lines = _distinct_lines(texts, similarity)
+    keys = lines.select("node", F.explode("grams").alias("key"))
+    turns = (materialize(shared_postings(keys.where(keys.key % _TURNS == turn))) for turn in range(_TURNS))
+    postings = reduce(DataFrame.union, turns)
     candidates = materialize(_word_symbols(texts, only_nodes(lines, postings)))
-    roots = linked_groups(postings, partial(_similar_pairs, candidates, similarity))
+    roots = linked_groups(postings, partial(_similar_pairs, candidates, similarity), _sieve(candidates, similarity))
     firsts = with_group_first(lines, roots).where("first = group_first")
     # A document's lines lie scattered over all tasks, so partial lists before the shuffle would only cost time.
     by_document = firsts.select("first.*").repartition("key")
@@ -183,19 +106,74 @@ def _kept_lines(texts: DataFrame, similarity: float, simhash: SimHash) -> DataFr
     return by_document.groupBy("key.hash", "key").agg(F.collect_list("number").alias("kept")).select("key", "kept")
 
 
-def _distinct_lines(texts: DataFrame, simhash: SimHash) -> DataFrame:
-    """One ``node`` per distinct line, with its fingerprint and the document and number of its ``first`` use."""
+def _distinct_lines(texts: DataFrame, similarity: Decimal) -> DataFrame:
+    """One ``node`` per distinct line, with its rare ``grams`` and the document and number of its ``first`` use."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     distinct = (
         lines.groupBy(*(digest("line")[half].alias(half) for half in ("high", "low")))
         .agg(F.min(F.struct("key", "number")).alias("first"), F.any_value("line").alias("line"))
         .where(_has_words(F.col("line")))
     )
-    # With the digest among its keys, the vote needs no further shuffle. Flat keys make it fast.
-    fingerprints = simhash.of_lines(distinct.select("high", "low", "first.key.*", "first.number", "line"))
-    first = F.struct(F.struct(*texts.schema["key"].dataType.names).alias("key"), "number")
-    blocks = fingerprints.colRegex("`blocks_.*`")
-    return materialize(fingerprints.select(F.monotonically_increasing_id().alias("node"), first.alias("first"), blocks))
+    grams = _rare_grams(F.col("line"), similarity).alias("grams")
+    return materialize(distinct.select(F.monotonically_increasing_id().alias("node"), "first", grams))
+
+
+def _rare_grams(line: Column, similarity: Decimal) -> Column:
+    """Hashes of so many of a line's grams (runs of words) that it shares one with every similar line.
+
+    An edit spoils no more grams than a gram has words, which bounds how many of them a similar line can lack. All
+    lines sort their grams in one order and take one more than that, so two similar ones both take the first that
+    they have in common. That holds for any order. This one begins with long words, which seldom meet by chance.
+    """
+    width = max(words for words in range(1, _GRAM_WORDS + 1) if words * (1 - similarity) < 1)
+    margin = F.array_repeat(F.lit(_LONG_WORD << _WORD_HASH_BITS), width - 1)
+
+    def code(word: Column) -> Column:
+        shortness = F.greatest(_LONG_WORD - F.length(word), F.lit(0)).cast("bigint")
+        return F.shiftleft(shortness, _WORD_HASH_BITS) + F.shiftrightunsigned(F.xxhash64(word), 64 - _WORD_HASH_BITS)
+
+    def rarest(codes: Column) -> Column:
+        def gram(first: Column, place: Column) -> Column:
+            # Nearly equal factors tell the places apart, and yet let every word's length count alike.
+            return sum((codes[place + ahead] * (15 + ahead) for ahead in range(1, width)), first * 15)
+
+        words = F.array_size(codes) - 2 * (width - 1)
+        grams = F.transform(F.slice(codes, 1, words + width - 1), gram)
+        spoilt = F.floor(words * F.lit(width * (1 - similarity))).cast("int")
+        return F.array_distinct(F.slice(F.sort_array(grams), 1, spoilt + 1))
+
+    return let(F.concat(margin, F.transform(F.array_remove(_split_words(line), ""), code), margin), rarest)
+
+
+def _sieve(lines: DataFrame, similarity: Decimal) -> Sieve:
+    """Tell apart the many lines that share a passage without being similar.
+
+    A long list is divided by the rare words of its lines. Two lines match in no more words than either has ``room``
+    for: those that are at least as frequent as the rarest one that they share.
+    """
+
+    def relist(postings: DataFrame) -> DataFrame:
+        is_short = F.col("list_size") <= _SHORT_LIST
+        sized = lines.withColumn("size", F.length("symbols"))
+        short = postings.where(is_short).join(sized, "node").selectExpr("node", "key", "size", "size AS room")
+        crowded = only_nodes(sized, postings.where(~is_short)).withColumn("word", F.explode(F.split("symbols", "")))
+        words = materialize(crowded.select("node", F.xxhash64("word").alias("key"), "size"))
+        counted = lookup(materialize(words.groupBy("key").count()), "key").join(words)
+        room = F.col("size") + 1 - F.rank().over(Window.partitionBy("node").orderBy("count", "key"))
+        ranked = counted.withColumn("room", room)
+        rare = ranked.where(ranked.room >= _matches(ranked.size, similarity)).where("count > 1")
+        # A list is named after its largest group. The many lists of one passage mostly get the same name that way.
+        passages = postings.where(~is_short).select("node", "largest").distinct()
+        by_word = rare.join(passages, "node").select("node", F.xxhash64("largest", "key"), "size", "room")
+        return materialize(short.union(by_word))
+
+    longer = F.greatest("left.size", "right.size")
+    return Sieve(relist, F.least("left.room", "right.room") >= _matches(longer, similarity))
+
+
+def _matches(longer: Column, similarity: Decimal) -> Column:
+    """How many words of the longer of two similar lines are unchanged, at least."""
+    return F.ceil(longer * F.lit(similarity)).cast("int")
 
 
 def _word_symbols(texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -218,8 +196,8 @@ def _word_symbols(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return found.select("node", F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32").alias("symbols")).distinct()
 
 
-def _similar_pairs(lines: DataFrame, similarity: float, pairs: DataFrame) -> DataFrame:
+def _similar_pairs(lines: DataFrame, similarity: Decimal, pairs: DataFrame) -> DataFrame:
     longer = F.greatest(F.length("one_symbols"), F.length("other_symbols"))
-    edits = (longer - F.ceil(longer * F.lit(similarity).cast("decimal(10, 9)"))).cast("int")
+    edits = longer - _matches(longer, similarity)
     distance = F.call_function("levenshtein", F.col("one_symbols"), F.col("other_symbols"), edits)
     return with_both_ends(pairs, lines).where(distance >= 0)

@@ -1,10 +1,10 @@
 import random
+from fractions import Fraction
 
 import pytest
 import regex
-from pyspark.sql import functions as F
 
-from loanstrata.llm.line_dedup import SimHash, dedup_lines
+from loanstrata.llm.line_dedup import dedup_lines
 from tests.builders import bag, physical_plan, table
 from tests.llm.corpora import (
     CLASHING_NAMES,
@@ -30,31 +30,12 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def fingerprints(spark, lines, simhash):
-    """SimHash by its definition, bit by bit. Only the hashes of the words come from Spark."""
-    vocabulary = table(spark, "word string", *{(word,) for line in lines for word in line})
-    pairs = F.array(*(F.xxhash64(F.lit(pair), F.xxhash64("word")) for pair in range(simhash.blocks // 2)))
-    hashes = dict(vocabulary.select("word", pairs).collect())
-
-    def block(line, number):
-        pair, half = divmod(number, 2)
-        places = (32 * half + 10 * (bit % 3) + bit // 3 for bit in range(simhash.block_bits))
-        votes = (
-            sum(min(len(word), 15) * (2 * (hashes[word][pair] >> place & 1) - 1) for word in set(line))
-            for place in places
-        )
-        return sum((vote > 0) << bit for bit, vote in enumerate(votes))
-
-    return {line: [block(line, number) for number in range(simhash.blocks)] for line in lines}
-
-
-def brute_force(spark, texts, simhash):
+def brute_force(texts, similarity=0.8):
     lines = list(dict.fromkeys(filter(None, (words_of(line) for text in texts for line in text.split("\n")))))
-    prints = fingerprints(spark, lines, simhash)
+    share = 1 - Fraction(str(similarity))
 
     def is_linked(one, other):
-        agreeing = sum(a == b for a, b in zip(prints[one], prints[other], strict=True))
-        return agreeing >= 2 and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        return not set(one).isdisjoint(other) and edit_distance(one, other) <= share * max(len(one), len(other))
 
     groups, seen, kept = least_reachable(lines, is_linked), set(), []
     for text in texts:
@@ -76,16 +57,14 @@ def test_matches_brute_force(spark, either_join):
         return source.choice([" ", ", ", "\t"]).join(changed[source.randint(0, 1) :]) + source.choice(["", ".", "\r"])
 
     texts = ["\n".join(line() for _ in range(source.randint(1, 8))) for _ in range(70)]
-    # Short blocks make many candidates that only the edit distance can tell apart.
-    simhash = SimHash(blocks=4, block_bits=5)
 
-    found = dedup_lines(documents(spark, texts).repartition(3), simhash=simhash).orderBy("doc_id").collect()
+    found = dedup_lines(documents(spark, texts).repartition(3)).orderBy("doc_id").collect()
 
-    assert [row.text for row in found] == brute_force(spark, texts, simhash)
+    assert [row.text for row in found] == brute_force(texts)
     assert [row.n_lines for row in found] == [text.count("\n") + 1 for text in texts]
 
 
-def test_the_default_fingerprint_finds_most_light_edits_and_nothing_else(spark):
+def test_all_light_edits_are_found_and_nothing_else(spark):
     source = random.Random(3)
     originals = [prose(source, 100) for _ in range(100)]
     crowd = [edited(source, originals[0], 1) for _ in range(400)]
@@ -94,8 +73,38 @@ def test_the_default_fingerprint_finds_most_light_edits_and_nothing_else(spark):
     removed = [row.n_removed for row in dedup_lines(documents(spark, map(" ".join, texts))).orderBy("doc_id").collect()]
 
     assert sum(removed[:100]) == 0
-    assert sum(removed[100:200]) >= 75
-    assert sum(removed[200:]) >= 380
+    assert sum(removed[100:200]) == 100
+    assert sum(removed[200:]) == 400
+
+
+@pytest.mark.parametrize("similarity", [0.4, 0.6, 0.8, 1])
+def test_lines_on_either_side_of_the_threshold(spark, similarity):
+    source, lines = random.Random(5), []
+    for length in [*range(1, 32), 50, 100] * 4:
+        words = prose(source, length)
+        lines.append(list(words))
+        edits = min(round(length * (1 - similarity)) + source.randint(0, 1), length)
+        # Evenly spaced long words spoil the most grams, and their own grams come first.
+        for edit in reversed(range(edits)):
+            place = (2 * edit + 1) * length // (2 * edits)
+            taken, given = source.choice([(1, 1), (1, 1), (1, 0), (0, 1)])
+            words[place : place + taken] = ["".join(prose(source, 4))] * given
+        lines.append(words)
+    texts = list(map(" ".join, lines))
+
+    found = dedup_lines(documents(spark, texts), similarity).orderBy("doc_id").collect()
+
+    assert [row.text for row in found] == brute_force(texts, similarity)
+
+
+def test_many_lines_that_share_a_passage(spark):
+    source = random.Random(6)
+    passage, vocabulary = prose(source, 10), prose(source, 8)
+    texts = [" ".join(passage + source.choices(vocabulary, k=source.randint(4, 12))) for _ in range(150)]
+
+    found = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert [row.text for row in found] == brute_force(texts)
 
 
 def test_words_are_the_same_whatever_divides_them(spark):
@@ -144,6 +153,7 @@ def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
 
-def test_an_impossible_fingerprint_is_refused():
-    with pytest.raises(ValueError, match="even number of blocks"):
-        SimHash(blocks=5)
+@pytest.mark.parametrize("similarity", [0, 1.1])
+def test_an_impossible_similarity_is_refused(spark, similarity):
+    with pytest.raises(ValueError, match="above 0 and at most 1"):
+        dedup_lines(documents(spark, []), similarity)
