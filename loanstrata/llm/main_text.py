@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from loanstrata.llm.markup import page_lines
+from loanstrata.llm.markup import page_layout
 from loanstrata.llm.rows import let, pack, unpack, whole_text
 
-_LINES = pa.struct({"texts": pa.list_(pa.string()), "lengths": pa.list_(pa.int64())})
+_LINES = pa.struct({"texts": pa.list_(pa.string()), "lengths": pa.list_(pa.int64()), "stories": pa.list_(pa.int32())})
 
 
 @dataclass(frozen=True)
@@ -25,21 +25,25 @@ class LineBlocks:
 
     A block runs from a surge, where the sum over the last ``window`` lines leaves 0, to the dive at which it is
     back at 0. The block with the most text is always kept. Another one is kept if its sum reaches ``min_peak``
-    somewhere, and it has at least ``min_share`` of the text of the largest.
+    somewhere, and it either has at least ``min_share`` of the text of the largest, or is part of the same story
+    (see :func:`page_layout`) as a block that has. So an article keeps all its dense blocks, however small.
     """
 
     window: int = 3
     min_peak: int = 80
     min_share: float = 0.5
 
-    def find(self, lengths: Column) -> Column:
-        """The blocks to keep, each with its ``first`` line from 1 and its number of ``lines``."""
+    def find(self, lengths: Column, stories: Column | None = None) -> Column:
+        """The blocks to keep, each with its ``first`` line from 1 and its number of ``lines``.
+
+        ``stories`` has the ascending story numbers of the lines. Without it, every block stands alone.
+        """
 
         def window_sum(last: Column) -> Column:
             return sum(F.coalesce(F.get(lengths, last - back), F.lit(0)) for back in range(self.window))
 
         distribution = F.transform(F.sequence(F.lit(0), F.size(lengths) + self.window), window_sum)
-        return let(let(distribution, partial(self._blocks, lengths)), self._main_blocks)
+        return let(let(distribution, partial(self._blocks, lengths)), partial(self._main_blocks, stories))
 
     def _blocks(self, lengths: Column, distribution: Column) -> Column:
         def is_high(line: Column) -> Column:
@@ -59,11 +63,26 @@ class LineBlocks:
         dives = F.filter(positions, lambda line: ~is_high(line) & is_high(line - 1))
         return F.zip_with(surges, dives, block)
 
-    def _main_blocks(self, blocks: Column) -> Column:
+    def _main_blocks(self, stories: Column | None, blocks: Column) -> Column:
         def is_main(block: Column, largest: Column) -> Column:
             return (block.mass == largest) | ((block.peak >= self.min_peak) & (block.mass >= self.min_share * largest))
 
-        return let(F.array_max(blocks.mass), lambda largest: F.filter(blocks, lambda block: is_main(block, largest)))
+        def stories_of(block: Column) -> Column:
+            return F.array_distinct(F.slice(stories, block.first, block.lines))
+
+        def keep(largest: Column) -> Column:
+            def with_neighbours(told: Column) -> Column:
+                def reads_on(block: Column) -> Column:
+                    return (block.peak >= self.min_peak) & F.arrays_overlap(stories_of(block), told)
+
+                return F.filter(blocks, lambda block: is_main(block, largest) | reads_on(block))
+
+            main = F.filter(blocks, lambda block: is_main(block, largest))
+            if stories is None:
+                return main
+            return let(F.array_distinct(F.flatten(F.transform(main, stories_of))), with_neighbours)
+
+        return let(F.array_max(blocks.mass), keep)
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks(), html_column: str = "html") -> DataFrame:
@@ -76,10 +95,11 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks(), html_
 
     @F.arrow_udf(from_arrow_type(_LINES))
     def strip_markup(htmls: pa.Array) -> pa.Array:
-        return pa.array([page_lines(html.as_py()) for html in htmls], _LINES)
+        return pa.array([page_layout(html.as_py()) for html in htmls], _LINES)
 
     def main_text(lines: Column) -> Column:
-        kept = F.transform(blocks.find(lines.lengths), lambda block: F.slice(lines.texts, block.first, block.lines))
+        found = blocks.find(lines.lengths, lines.stories)
+        kept = F.transform(found, lambda block: F.slice(lines.texts, block.first, block.lines))
         return F.array_join(F.array_remove(F.flatten(kept), ""), "\n")
 
     stripped = pack(pages, lines=strip_markup(whole_text(html_column)))

@@ -15,6 +15,7 @@ _NEVER_CONTENT = frozenset(
     "aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template "
     "textarea title video".split()
 )
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _ENDED_BY = {"p": _BLOCKS - {"br"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
@@ -42,19 +43,30 @@ class _Element(NamedTuple):
 
 
 def page_lines(html: str) -> tuple[list[str], list[int]]:
-    """The lines of a page, and the length with which each counts.
+    """The lines of a page, and the length with which each counts: :func:`page_layout` without the stories."""
+    return page_layout(html)[:2]
+
+
+def page_layout(html: str) -> tuple[list[str], list[int], list[int]]:
+    """The lines of a page, the length with which each counts, and the number of the story that each is part of.
 
     A line is the text of one block, with character references decoded and white space made one space. Scripts,
     styles, forms, hidden elements and whatever calls itself a menu, advert, comment or the like leave nothing.
     Outside an ``<article>``, link text has no length, and a box that holds other blocks has blank lines around it.
+
+    A story is text that reads on from box to box. It ends at the edges of an ``<article>`` or ``<main>``. Outside
+    these it also ends at a column of a layout table, at a line of nothing but links, and at a heading that opens a
+    box and does not continue the outline: an ``<h1>``, or one that skips a level.
     """
     stripper = _Stripper()
     stripper.read(html)
-    texts, lengths = [], []
+    texts, lengths, stories, story = [], [], [], 0
     for number, (text, length) in enumerate(stripper.lines):
         texts += [""] * stripper.blanks_before[number] + [text]
         lengths += [0] * stripper.blanks_before[number] + [length]
-    return texts, lengths
+        story += stripper.begins_story(number)
+        stories += [story] * (stripper.blanks_before[number] + 1)
+    return texts, lengths, stories
 
 
 class _Stripper(HTMLParser):
@@ -62,6 +74,9 @@ class _Stripper(HTMLParser):
         super().__init__()
         self.lines: list[tuple[str, int]] = []
         self.blanks_before: Counter[int] = Counter()
+        self._story_edges: set[int] = set()
+        self._new_outlines: set[int] = set()
+        self._heading_level: int | None = None
         self._open: list[_Element] = []
         self._open_blocks: list[str] = []
         self._inside: Counter[str] = Counter()
@@ -108,6 +123,12 @@ class _Stripper(HTMLParser):
         while self._open:
             self._close_innermost()
 
+    def begins_story(self, line: int) -> bool:
+        return line in self._story_edges or (line in self._new_outlines and self.blanks_before[line] > 0)
+
+    def _in_declared_content(self) -> bool:
+        return bool(self._inside["article"] or self._inside["main"])
+
     def _in_block(self) -> bool:
         return self._open[-1].tag in _BLOCKS
 
@@ -140,14 +161,22 @@ class _Stripper(HTMLParser):
         self._furniture -= element.is_furniture
         if element.tag in _BLOCKS:
             self._open_blocks.pop()
+        if (level := _HEADING_LEVELS.get(element.tag)) and len(self.lines) > element.lines_before:
+            if not self._in_declared_content() and not 1 < level <= (self._heading_level or level) + 1:
+                self._new_outlines.add(element.lines_before)
+            self._heading_level = level
         is_box = element.tag in _EMPHASIS or self._blocks > element.blocks_before
         if is_box and len(self.lines) > element.lines_before and not self._inside["article"]:
             for edge in (element.lines_before, len(self.lines)):
                 self.blanks_before[edge] += _BLANK_LINES.get(element.tag, 0)
+                if element.tag in _EMPHASIS or (element.tag == "td" and not self._in_declared_content()):
+                    self._story_edges.add(edge)
 
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             emphasis = max((factor for tag, factor in _EMPHASIS.items() if self._inside[tag]), default=1)
             self.lines.append((text, max(len(text) - self._link_length, 0) * emphasis))
+            if len(text) <= self._link_length and not self._in_declared_content():
+                self._story_edges.add(len(self.lines))
         self._pieces.clear()
         self._link_length = 0

@@ -47,6 +47,14 @@ def test_the_article_and_nothing_else(spark, layout):
     assert texts_of(spark, LAYOUTS[layout]) == [ARTICLE]
 
 
+@pytest.mark.parametrize("wrapper", ["main", "div", "body"])
+def test_an_article_spread_over_boxes_of_unequal_size(spark, wrapper):
+    boxes = [f"<h1>Title</h1><p>{ONE}</p>", f"<p>{TWO * 9}</p>", f"<h2>Part</h2><p>{THREE}</p>", f"<p>{ONE}</p>"]
+    article = "".join(f"<div>{box}</div>" for box in boxes)
+    page = f"<div><p>{ASIDE}</p></div><{wrapper}>{article}</{wrapper}><div>{LINKS}</div><div><p>{ASIDE}</p></div>"
+    assert texts_of(spark, page) == [f"Title\n{ONE}\n{TWO * 9}\nPart\n{THREE}\n{ONE}"]
+
+
 def test_references_and_white_space(spark):
     page = "<p>\n a&amp;b &lt;p&gt;\t&#233;&#x1F600;&nbsp; in<b>li</b>ne <i>word</i> 1 < 2 </p><p title='>'> &amp;lt;"
     assert texts_of(spark, page) == ["a&b <p> é\U0001f600 inline word 1 < 2\n&lt;"]
