@@ -36,7 +36,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share 13 words with a benchmark item, of which two may differ.
 
-    Each row is judged by its text, whatever its id. Null and empty texts stay.
+    An item of 8 to 12 words counts as a whole, and one of its words may differ. Each row is judged by its text,
+    whatever its id. Null and empty texts stay.
     """
     return decontaminate(docs, corpus_table(spark, sf_dir, "benchmark"))
 

@@ -30,7 +30,8 @@ class SpacedSeeds:
     """What counts as an overlap: ``window`` consecutive words, of which up to ``substitutions`` may differ.
 
     Words are runs of letters and digits, whatever their case. An item with fewer words than the window must occur
-    whole and unchanged. One with fewer than ``shortest_item`` is not looked for, as it would occur by chance.
+    whole, and the same share of its words may differ, rounded down: by default one of 8 to 12. One with fewer than
+    ``shortest_item`` is not looked for, as it would occur by chance.
     In a mask, 1 marks a word that is hashed. Masks that could let an overlap slip are refused.
     """
 
@@ -54,9 +55,15 @@ class SpacedSeeds:
     def offsets(self, length: int | None = None) -> list[Sequence[int]]:
         """The hashed positions of each mask for overlaps of ``length`` words, by default a whole window."""
         if length not in (None, self.window):
-            return [range(length)]
+            # Words are dealt into two hands more than there are substitutions, so two hands stay untouched.
+            hands = self.tolerated(length) + 2
+            return [[at for at in range(length) if at % hands in pair] for pair in combinations(range(hands), 2)]
         return [[offset for offset, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
 
+    def tolerated(self, length: int) -> int:
+        """How many words may differ in an overlap of ``length`` words."""
+        return self.substitutions * length // self.window
+
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds the seed can begin."""
@@ -229,8 +236,7 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
                 batch = mixed.filter(mixed["length"].to_numpy() == length)
                 found, wanted = as_words(batch["context"]), as_words(batch["test_context"])
                 costs = np.where((found == _NO_WORD) | (wanted == _NO_WORD), seeds.window, found != wanted)
-                allowed = seeds.substitutions if length == seeds.window else 0
-                is_close = sliding_window_view(costs, length, axis=1).sum(axis=2) <= allowed
+                is_close = sliding_window_view(costs, length, axis=1).sum(axis=2) <= seeds.tolerated(length)
                 # Windows that follow one another make one span.
                 rows, edges = np.nonzero(np.diff(is_close, axis=1, prepend=False, append=False))
                 edges = edges + batch["context_start"].to_numpy()[rows]

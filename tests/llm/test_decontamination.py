@@ -17,7 +17,7 @@ def brute_force(words, items):
     """The covered words of a document and the items that cover them, from every alignment of every window."""
     covered, found = set(), set()
     for item_id, item in enumerate(items):
-        length, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+        length, allowed = (13, 2) if len(item) >= 13 else (len(item), 1)
         windows = [item[start : start + length] for start in range(len(item) - length + 1) if length >= 8]
         for start in range(len(words) - length + 1):
             if any(sum(map(str.__ne__, words[start : start + length], window)) <= allowed for window in windows):
@@ -59,6 +59,22 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert [row.contaminated for row in found.collect()] == [len(places) == 2 for places in replaced]
 
 
+def test_short_items_tolerate_any_one_substitution_and_no_two(spark):
+    source = random.Random(13)
+    items = [prose(source, length) for length in range(8, 13)]
+    texts, expected = [], []
+    for item_id, item in enumerate(items):
+        for places in (places for count in range(3) for places in combinations(range(len(item)), count)):
+            changed = ["other" if place in places else word for place, word in enumerate(item)]
+            texts += [changed, prose(source, 9) + changed + prose(source, 9)]
+            expected += [(item_id, len(item)) if len(places) < 2 else (None, 0)] * 2
+    tests = benchmark(spark, *enumerate(map(" ".join, items)))
+
+    found = benchmark_overlaps(documents(spark, map(" ".join, texts)), tests).orderBy("doc_id")
+
+    assert [(row.item_id, row.overlap_words) for row in found.collect()] == expected
+
+
 def test_odd_rows(spark):
     # Made-up benchmark items.
     question = "Which of the seven élan rivers runs north, past the old mill and into Lake 9?"
