@@ -12,6 +12,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A cluster that is still starting has hardly any cores yet.
+_LEAST_LISTING_TASKS = 32
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -40,8 +43,22 @@ def preferred_settings(spark: SparkSession, further: dict[str, str] | None = Non
             spark.conf.unset(key)
 
 
+def share_listing_tasks(spark: SparkSession) -> None:
+    """Have the session list many files per task from now on, unless it has a setting of its own for that.
+
+    By default each file of a micro-batch is listed by a task of its own, whose result takes about 3 kB.
+    A file stream asks its reader's session before every batch, so :func:`preferred_settings` would end too soon.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, _listing_tasks(spark))
+
+
+def _listing_tasks(spark: SparkSession) -> str:
+    cores = spark.sparkContext.defaultParallelism
+    return str(cores if is_local(spark) else max(cores, _LEAST_LISTING_TASKS))
+
+
 def _set_missing(spark: SparkSession, further: dict[str, str]) -> list[str]:
-    cores = str(spark.sparkContext.defaultParallelism)
     preferred = further | {
         # The JVM does not compile longer methods, and the cleaning of a wide table would be one.
         "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -49,10 +66,10 @@ def _set_missing(spark: SparkSession, further: dict[str, str]) -> list[str]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        _LISTING_TASKS: _listing_tasks(spark),
     }
     if is_local(spark):
-        preferred["spark.sql.shuffle.partitions"] = cores
-        preferred["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     missing = [key for key in preferred if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, preferred[key])

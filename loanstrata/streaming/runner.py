@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from loanstrata.lake import Lake
 from loanstrata.schema import EVENTS
-from loanstrata.session import preferred_settings
+from loanstrata.session import preferred_settings, share_listing_tasks
 from loanstrata.sources.extract import Extract
 from loanstrata.sources.files import StoragePath
 from loanstrata.sources.scratch import scratch_path, scratch_scope
@@ -23,6 +23,7 @@ _MOST_FILES_PER_REPLAY_BATCH = 10_000
 
 def file_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip one that is a week older than the newest."""
+    share_listing_tasks(spark)
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 

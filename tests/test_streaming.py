@@ -206,6 +206,19 @@ def test_each_file_is_ingested_once_and_new_columns_are_kept(spark, lake):
         assert catch_up() == Counter([("a.csv", "1", None), ("old.csv", "2", '{"new_field":"hello"}')])
 
 
+def test_a_cluster_does_not_start_a_task_for_each_landed_file(spark, lake, monkeypatch):
+    monkeypatch.setattr("loanstrata.session.is_local", lambda _: False)
+    land(lake, "feed", {f"{number}.csv": f"x\n{number}\n" for number in range(300)})
+
+    query = follow_landing(spark.newSession(), lake, "feed", "FACT", ["x"], files_per_batch=150)
+    finish(query)
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < 100
+    assert bag(read_bronze(spark, lake, "feed"), "x") == Counter((str(number),) for number in range(300))
+
+
 def test_batch_and_stream_do_not_share_a_bronze_table(spark, lake):
     for source in ("batch", "stream"):
         land(lake, source, {"a.csv": "x\n1\n"})
