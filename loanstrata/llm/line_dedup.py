@@ -1,10 +1,12 @@
 """Removing lines that repeat across a corpus, exactly or with small edits. DataFrame operations only.
 
 Similar lines are found by prefix filtering on runs of words (Xiao et al., "Ed-Join", 2008), which misses no pair.
+Nor do the sketches that part lines which share a run by chance (Sandes et al., "Bitmap Filter", 2020).
 Edit similarity is taken over words, as in Lee et al., "Deduplicating Training Data Makes Language Models Better"
 (2022).
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 from functools import partial, reduce
 
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.llm.linking import Sieve, linked_groups, only_nodes, shared_postings, with_both_ends, with_group_first
-from loanstrata.llm.rows import column, digest, document_key, join_results, let, lookup, pack, unpack
+from loanstrata.llm.rows import column, digest, document_key, is_small, let, lookup, pack, unpack
 from loanstrata.session import preferred_settings
 from loanstrata.sources.scratch import materialize, materialized
 
@@ -23,13 +25,29 @@ _PLAIN_LINE = rf"^(?>[{''.join(filter(str.isalnum, map(chr, range(256))))} ,.]*)
 _GRAM_WORDS = 3
 # Up to this many characters, a longer word is taken to be a rarer one.
 _LONG_WORD = 10
-_WORD_HASH_BITS = 38
-# The hashes are sized not to overflow, so checking every addition would only cost time.
-_GRAM_SETTINGS = {"spark.sql.ansi.enabled": "false"}
+_WORD_HASH_BITS = 53
+# The lowest bits of a gram are left out of its key. The final comparison of two lines sees them anyway.
+_SPARE_GRAM_BITS = 15
+_CODE_SETTINGS = {
+    # The hashes are sized not to overflow, so checking every addition would only cost time.
+    "spark.sql.ansi.enabled": "false",
+    # The words of a row group fit its dictionary, so that a code takes about three bytes instead of eight.
+    "parquet.block.size": str(16 << 20),
+    "parquet.dictionary.page.size": str(8 << 20),
+}
+# 512 bits tell unrelated lines apart up to about as many words. Longer ones are compared in full.
+_SKETCH_PARTS = [f"bits_{part}" for part in range(8)]
+_SKETCH = ["size", "matches", *_SKETCH_PARTS]
+# A longer list goes on whole, as comparing all of its sketches would cost more than it saves.
+_SKETCHED_LIST = 4096
 # The lines on a longer list are listed again under their rarest words, instead of being paired one by one.
 _SHORT_LIST = 32
-# Keys are shuffled in so many turns, so that only a part of them is on disk twice.
+# Keys and codes are shuffled in so many turns, so that only a part of them is on disk twice.
 _TURNS = 2
+_LINES_PER_SAMPLE = 16
+# Sketches make postings wide. A turn takes one posting for so many words of the corpus, unless that is very few.
+_WORDS_PER_SKETCHED_POSTING = 28
+_LEAST_POSTINGS_PER_TURN = 1 << 20
 
 
 def _has_words(line: Column) -> Column:
@@ -92,60 +110,147 @@ def _rewrite(lines: Column) -> Column:
 @materialized
 def _kept_lines(texts: DataFrame, similarity: Decimal) -> DataFrame:
     """For each document ``key``, the numbers of its lines that are the first of their groups: ``kept``."""
-    with preferred_settings(texts.sparkSession, _GRAM_SETTINGS):
-        lines = _distinct_lines(texts, similarity)
-    keys = lines.select("node", F.explode("grams").alias("key"))
-    turns = (materialize(shared_postings(keys.where(keys.key % _TURNS == turn))) for turn in range(_TURNS))
-    postings = reduce(DataFrame.union, turns)
-    candidates = materialize(_word_symbols(texts, only_nodes(lines, postings)))
-    roots = linked_groups(postings, partial(_similar_pairs, candidates, similarity), _sieve(candidates, similarity))
-    firsts = with_group_first(lines, roots).where("first = group_first")
+    lines = _listed_lines(texts, similarity)
+    candidates = lines.where("symbols IS NOT NULL")
+    postings = materialize(lines.select("node", F.inline("lists")))
+    confirm = partial(_similar_pairs, candidates.select("node", "symbols"), similarity)
+    roots = linked_groups(postings, confirm, _sieve(candidates))
+    firsts = with_group_first(lines.select("node", "first"), roots).where("first = group_first")
     # A document's lines lie scattered over all tasks, so partial lists before the shuffle would only cost time.
     by_document = firsts.select("first.*").repartition("key")
     # Lists are gathered by sorting, which is much faster if the first key is a plain number.
     return by_document.groupBy("key.hash", "key").agg(F.collect_list("number").alias("kept")).select("key", "kept")
 
 
+@materialized
+def _listed_lines(texts: DataFrame, similarity: Decimal) -> DataFrame:
+    """One ``node`` per distinct line, with the document and number of its ``first`` use.
+
+    Only a line that may be similar to another also has its ``lists``, its sketch and its ``symbols``.
+    """
+    with preferred_settings(texts.sparkSession, _CODE_SETTINGS):
+        lines = _distinct_lines(texts, similarity)
+    listed = _candidate_lists(lines, similarity)
+    symbols = F.when(F.col("lists").isNotNull(), _word_symbols(F.col("codes"))).alias("symbols")
+
+    def with_lists(lists: DataFrame, part: DataFrame) -> DataFrame:
+        return part.join(lists, "node", "left").select("node", "first", "lists", *_SKETCH, symbols)
+
+    if is_small(listed):
+        return with_lists(F.broadcast(listed), lines)
+    return _in_turns(partial(with_lists, listed), lines, "node", _TURNS)
+
+
 def _distinct_lines(texts: DataFrame, similarity: Decimal) -> DataFrame:
-    """One ``node`` per distinct line, with its rare ``grams`` and the document and number of its ``first`` use."""
+    """One ``node`` per distinct line, with its ``first`` use, the ``codes`` of its words and its ``last_gram``."""
+
+    def code(word: Column) -> Column:
+        shortness = F.greatest(_LONG_WORD - F.length(word), F.lit(0)).cast("bigint")
+        return F.shiftleft(shortness, _WORD_HASH_BITS) + F.xxhash64(word).bitwiseAND((1 << _WORD_HASH_BITS) - 1)
+
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     distinct = (
         lines.groupBy(*(digest("line")[half].alias(half) for half in ("high", "low")))
         .agg(F.min(F.struct("key", "number")).alias("first"), F.any_value("line").alias("line"))
         .where(_has_words(F.col("line")))
     )
-    grams = _rare_grams(F.col("line"), similarity).alias("grams")
-    return materialize(distinct.select(F.monotonically_increasing_id().alias("node"), "first", grams))
+    codes = F.transform(F.array_remove(_split_words(F.col("line")), ""), code)
+    coded = distinct.select(F.monotonically_increasing_id().alias("node"), "first", codes.alias("codes"))
+    return materialize(_with_margins(coded, similarity).withColumn("last_gram", _last_gram(similarity)).drop("padded"))
 
 
-def _rare_grams(line: Column, similarity: Decimal) -> Column:
-    """Hashes of so many of a line's grams (runs of words) that it shares one with every similar line.
+def _gram_width(similarity: Decimal) -> int:
+    return max(words for words in range(1, _GRAM_WORDS + 1) if words * (1 - similarity) < 1)
 
-    An edit spoils no more grams than a gram has words, which bounds how many of them a similar line can lack. All
-    lines sort their grams in one order and take one more than that, so two similar ones both take the first that
-    they have in common. That holds for any order. This one begins with long words, which seldom meet by chance.
-    """
-    width = max(words for words in range(1, _GRAM_WORDS + 1) if words * (1 - similarity) < 1)
-    margin = F.array_repeat(F.lit(_LONG_WORD << _WORD_HASH_BITS), width - 1)
 
-    def code(word: Column) -> Column:
-        shortness = F.greatest(_LONG_WORD - F.length(word), F.lit(0)).cast("bigint")
-        return F.shiftleft(shortness, _WORD_HASH_BITS) + F.shiftrightunsigned(F.xxhash64(word), 64 - _WORD_HASH_BITS)
+def _with_margins(lines: DataFrame, similarity: Decimal) -> DataFrame:
+    """Add the codes ``padded`` so that the outer words are in as many grams (runs of words) as any other."""
+    margin = F.array_repeat(F.lit(_LONG_WORD << _WORD_HASH_BITS), _gram_width(similarity) - 1)
+    return lines.withColumn("padded", F.concat(margin, "codes", margin))
+
 
-    def rarest(codes: Column) -> Column:
-        def gram(first: Column, place: Column) -> Column:
-            # Nearly equal factors tell the places apart, and yet let every word's length count alike.
-            return sum((codes[place + ahead] * (15 + ahead) for ahead in range(1, width)), first * 15)
+def _gram_starts(similarity: Decimal) -> Column:
+    return F.slice("padded", 1, F.array_size("codes") + _gram_width(similarity) - 1)
 
-        words = F.array_size(codes) - 2 * (width - 1)
-        grams = F.transform(F.slice(codes, 1, words + width - 1), gram)
-        spoilt = F.floor(words * F.lit(width * (1 - similarity))).cast("int")
-        return F.array_distinct(F.slice(F.sort_array(grams), 1, spoilt + 1))
 
-    return let(F.concat(margin, F.transform(F.array_remove(_split_words(line), ""), code), margin), rarest)
+def _gram(first: Column, place: Column, similarity: Decimal) -> Column:
+    """The hash of the gram that begins with the code ``first``, at a ``place`` among the padded codes."""
+    # Nearly equal factors tell the places apart, and yet let every word's length count alike.
+    further = (F.col("padded")[place + ahead] * (15 + ahead) for ahead in range(1, _gram_width(similarity)))
+    return sum(further, first * 15)
+
+
+def _last_gram(similarity: Decimal) -> Column:
+    """The hash up to which a line takes its grams, so that it shares one with every similar line.
+
+    An edit spoils no more grams than a gram has words, which bounds how many of them a similar line can lack. All
+    lines sort their grams in one order and take one more than that, so two similar ones both take the first that
+    they have in common. That holds for any order. This one begins with long words, which seldom meet by chance.
+    """
+    # No gram is null, and an array that is known to hold no nulls is sorted much faster.
+    grams = F.transform(_gram_starts(similarity), lambda first, at: F.coalesce(_gram(first, at, similarity), F.lit(0)))
+    spoilt = F.floor(F.array_size("codes") * F.lit(_gram_width(similarity) * (1 - similarity))).cast("int")
+    return F.sort_array(grams)[spoilt]
 
 
-def _sieve(lines: DataFrame, similarity: Decimal) -> Sieve:
+@materialized
+def _candidate_lists(lines: DataFrame, similarity: Decimal) -> DataFrame:
+    """Each ``node`` that may be similar to another, with its sketch and ``lists`` on which it meets all such nodes."""
+    starts = F.posexplode(_gram_starts(similarity)).alias("place", "code")
+    gram = _gram(F.col("code"), F.col("place"), similarity)
+    rare = _with_margins(lines, similarity).select("*", starts).where(gram <= F.col("last_gram"))
+    keys = rare.select("node", F.shiftright(gram, _SPARE_GRAM_BITS).alias("key"))
+    # Any part of the lines shows which lists are too long for one task.
+    sample = keys.where(keys.node % _LINES_PER_SAMPLE == 0)
+    shared = _in_turns(lambda part: shared_postings(part, sample).distinct(), keys, "key", _TURNS)
+
+    sketches = _sketches(lines, similarity)
+    is_long = F.col("list_size") > _SKETCHED_LIST
+    ordinary = shared.where(~is_long).select("node", "key")
+    words = sketches.agg(F.sum("size")).first()[0] or 0
+    turns = ordinary.count() // max(words // _WORDS_PER_SKETCHED_POSTING, _LEAST_POSTINGS_PER_TURN) + 1
+    plausible = _in_turns(partial(_plausible_postings, sketches), ordinary, "key", turns)
+    postings = plausible.unionByName(shared.where(is_long)).repartition("node")
+    lists = postings.groupBy("node").agg(F.collect_set(F.struct("key", "list_size")).alias("lists"))
+    return lists.join(sketches, "node")
+
+
+def _in_turns(step: Callable[[DataFrame], DataFrame], rows: DataFrame, by: str, turns: int) -> DataFrame:
+    """Take all rows through a ``step``, a part at a time, so that only that part's shuffle files are on disk."""
+    parts = (rows.where(F.pmod(by, turns) == turn) for turn in range(turns))
+    return reduce(DataFrame.union, (materialize(step(part)) for part in parts))
+
+
+def _sketches(lines: DataFrame, similarity: Decimal) -> DataFrame:
+    """For each ``node``, its ``size`` in words, the ``matches`` it needs, and bits of which each word flips one."""
+    part, bit = F.shiftright("code", 6) % len(_SKETCH_PARTS), F.expr("shiftleft(1L, int(code & 63))")
+    flips = (F.bit_xor(F.when(part == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_SKETCH_PARTS))
+    words = lines.select("node", F.explode("codes").alias("code"))
+    sketches = words.groupBy("node").agg(F.count("*").cast("int").alias("size"), *flips)
+    return materialize(sketches.withColumn("matches", _matches(F.col("size"), similarity)))
+
+
+def _sketches_agree() -> Column:
+    """True for any similar ``left`` and ``right`` line: only words without a match can make their bits differ."""
+    matches = F.greatest("left.matches", "right.matches")
+    unmatched = F.col("left.size") + F.col("right.size") - 2 * matches
+    differing = sum(F.bit_count(F.col(f"left.{part}").bitwiseXOR(F.col(f"right.{part}"))) for part in _SKETCH_PARTS)
+    return (F.least("left.size", "right.size") >= matches) & (differing <= unmatched)
+
+
+def _plausible_postings(sketches: DataFrame, postings: DataFrame) -> DataFrame:
+    """The postings whose sketch agrees with another on their list, with the ``list_size`` that remains."""
+    sketched = postings.join(sketches, "node")
+    is_partner = F.expr("left.key = right.key AND left.node != right.node") & _sketches_agree()
+    left, right = sketched.alias("left"), sketched.alias("right")
+    staying = left.join(right.hint("merge"), is_partner, "semi").select("key", "node")
+    # A list is named after its members, so the many lists that near copies share become one.
+    members = Window.partitionBy("key")
+    name, size = F.bit_xor(F.xxhash64("node")).over(members), F.count("*").over(members)
+    return staying.select("node", name.alias("key"), size.alias("list_size")).distinct()
+
+
+def _sieve(lines: DataFrame) -> Sieve:
     """Tell apart the many lines that share a passage without being similar.
 
     A long list is divided by the rare words of its lines. Two lines match in no more words than either has ``room``
@@ -154,21 +259,20 @@ def _sieve(lines: DataFrame, similarity: Decimal) -> Sieve:
 
     def relist(postings: DataFrame) -> DataFrame:
         is_short = F.col("list_size") <= _SHORT_LIST
-        sized = lines.withColumn("size", F.length("symbols"))
-        short = postings.where(is_short).join(sized, "node").selectExpr("node", "key", "size", "size AS room")
-        crowded = only_nodes(sized, postings.where(~is_short)).withColumn("word", F.explode(F.split("symbols", "")))
-        words = materialize(crowded.select("node", F.xxhash64("word").alias("key"), "size"))
+        short = postings.where(is_short).selectExpr("node", "key", "0 AS rarer")
+        crowded = only_nodes(lines, postings.where(~is_short)).withColumn("word", F.explode(F.split("symbols", "")))
+        words = materialize(crowded.selectExpr("node", "xxhash64(word) AS key", "size - matches AS edits"))
         counted = lookup(materialize(words.groupBy("key").count()), "key").join(words)
-        room = F.col("size") + 1 - F.rank().over(Window.partitionBy("node").orderBy("count", "key"))
-        ranked = counted.withColumn("room", room)
-        rare = ranked.where(ranked.room >= _matches(ranked.size, similarity)).where("count > 1")
+        ranked = counted.withColumn("rarer", F.rank().over(Window.partitionBy("node").orderBy("count", "key")) - 1)
+        rare = ranked.where("rarer <= edits AND count > 1").distinct()
         # A list is named after its largest group. The many lists of one passage mostly get the same name that way.
         passages = postings.where(~is_short).select("node", "largest").distinct()
-        by_word = rare.join(passages, "node").select("node", F.xxhash64("largest", "key"), "size", "room")
-        return materialize(short.union(by_word))
+        by_word = rare.join(passages, "node").select("node", F.xxhash64("largest", "key"), "rarer")
+        sketched = short.union(by_word).join(lines, "node")
+        return materialize(sketched.selectExpr("node", "key", *_SKETCH, "size - rarer AS room"))
 
-    longer = F.greatest("left.size", "right.size")
-    return Sieve(relist, F.least("left.room", "right.room") >= _matches(longer, similarity))
+    has_room = F.least("left.room", "right.room") >= F.greatest("left.matches", "right.matches")
+    return Sieve(relist, has_room & _sketches_agree(), kind=F.col("size"))
 
 
 def _matches(longer: Column, similarity: Decimal) -> Column:
@@ -176,24 +280,13 @@ def _matches(longer: Column, similarity: Decimal) -> Column:
     return F.ceil(longer * F.lit(similarity)).cast("int")
 
 
-def _word_symbols(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch the lines as ``symbols``, one character per word, so that ``levenshtein`` counts edits of words.
+def _word_symbols(codes: Column) -> Column:
+    """A line with one character per word, so that ``levenshtein`` counts edits of words.
 
     A word is hashed to one of the million supplementary code points.
     """
-    wanted = lines.groupBy(F.col("first.key").alias("key")).agg(
-        F.collect_list(F.struct("node", "first.number")).alias("wanted")
-    )
-
-    def pick(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda one: F.struct(one.node.alias("node"), all_lines[one.number].alias("line")))
-
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
-
-    found = join_results(texts, materialize(wanted), "inner").select(F.inline(let(F.split("text", "\n"), pick)))
-    code_points = F.transform(F.array_remove(_split_words(F.col("line")), ""), code_point)
-    return found.select("node", F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32").alias("symbols")).distinct()
+    code_points = F.transform(codes, lambda code: F.lpad(F.hex(code.bitwiseAND(0xFFFFF) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
 
 
 def _similar_pairs(lines: DataFrame, similarity: Decimal, pairs: DataFrame) -> DataFrame:

@@ -17,11 +17,16 @@ from loanstrata.operators.skew import cut_points, is_large_group
 from loanstrata.sources.scratch import materialize, materialized
 
 TILE_SIDE = 1024
+# With no more nodes than this outside its largest group, a list has too few pairs to be worth further hubs.
+_FEW_OUTSIDERS = 32
 
 
-def shared_postings(postings: DataFrame) -> DataFrame:
-    """The postings on lists of two or more, with the ``list_size``. They are shuffled once."""
-    is_crowded = is_large_group(["key"], cut_points(postings, ["key"]))
+def shared_postings(postings: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+    """The postings on lists of two or more, with the ``list_size``. They are shuffled once.
+
+    ``sample_from`` is a stand-in with the same frequent keys that is cheaper to read. It only divides the work.
+    """
+    is_crowded = is_large_group(["key"], cut_points(postings if sample_from is None else sample_from, ["key"]))
     ordinary = postings.where(~is_crowded).withColumn("list_size", F.count("*").over(Window.partitionBy("key")))
     crowded = postings.where(is_crowded)
     # Lists that are too long for one task are counted where they lie. The number of cut points bounds theirs.
@@ -33,11 +38,13 @@ class Sieve(NamedTuple):
     """Finer lists for the nodes that the first ones leave unsettled. They lose no link, but cost more per node.
 
     ``relist`` makes stored postings for the nodes in a table. ``may_link`` is a condition on a ``left`` and a ``right``
-    posting of one list, which two linked nodes meet on at least one of their lists.
+    posting of one list, which two linked nodes meet on at least one of their lists. With a ``kind``, in which linked
+    postings are often equal, the finer lists get hubs of their own before any other pair on them is tried.
     """
 
     relist: Callable[[DataFrame], DataFrame]
     may_link: Column
+    kind: Column | None = None
 
 
 @materialized
@@ -61,6 +68,9 @@ def linked_groups(
     unsettled = _on_divided_lists(postings, stars)
     if sieve and not unsettled.isEmpty():
         unsettled = _on_divided_lists(sieve.relist(unsettled), stars)
+        if sieve.kind is not None and not (finer := _finer_spokes(unsettled, sieve.kind)).isEmpty():
+            stars = least_connected(stars.union(confirm(finer).select("one", "other")))
+            unsettled = _on_divided_lists(unsettled.drop("root", "largest"), stars)
     if unsettled.isEmpty():
         return stars
     across = _pairs_across_groups(unsettled, sieve.may_link if sieve else F.lit(True))
@@ -75,6 +85,17 @@ def _spokes(postings: DataFrame) -> DataFrame:
     return _distinct_pairs(lookup(hubs, "key").join(postings).where("node != hub"), "node", "hub")
 
 
+@materialized
+def _finer_spokes(postings: DataFrame, kind: Column) -> DataFrame:
+    """On lists that are still much divided, pair each node with the least of all and the least of its ``kind``."""
+    outsiders = postings.where("root != largest").groupBy("key").count()
+    split = materialize(outsiders.where(F.col("count") > _FEW_OUTSIDERS).select("key"))
+    both_keys = F.explode(F.array("key", F.xxhash64("key", kind))).alias("key")
+    keyed = materialize(lookup(split, "key").join(postings, "semi").select("node", "root", both_keys))
+    hubs = materialize(keyed.groupBy("key").agg(F.min("node").alias("hub"), F.min_by("root", "node").alias("hub_root")))
+    return _distinct_pairs(lookup(hubs, "key").join(keyed).where("root != hub_root"), "node", "hub")
+
+
 def _on_divided_lists(postings: DataFrame, roots: DataFrame) -> DataFrame:
     """The postings on lists with several groups, with the ``root`` of their own group and that of the ``largest``."""
     placed = materialize(lookup(roots, "node").join(postings).withColumn("root", F.coalesce("root", "node")))

@@ -4,7 +4,9 @@ from fractions import Fraction
 import pytest
 import regex
 
+from loanstrata.llm import line_dedup
 from loanstrata.llm.line_dedup import dedup_lines
+from loanstrata.sources import scratch
 from tests.builders import bag, physical_plan, table
 from tests.llm.corpora import (
     CLASHING_NAMES,
@@ -107,6 +109,58 @@ def test_many_lines_that_share_a_passage(spark):
     assert [row.text for row in found] == brute_force(texts)
 
 
+def test_lines_that_share_phrases_by_chance_take_little_scratch_space(spark, monkeypatch):
+    source = random.Random(7)
+    phrases = [prose(source, 4) for _ in range(1_000)]
+    originals = [[word for phrase in source.sample(phrases, 20) for word in phrase] for _ in range(1_000)]
+    texts = list(map(" ".join, [*originals, *(edited(source, words, 16) for words in originals[:20])]))
+    folder, store = scratch._application_folder(spark), scratch._stored
+    sizes = [folder.usage()[1]]
+
+    def store_and_measure(rows, path):
+        stored = store(rows, path)
+        sizes.append(folder.usage()[1])
+        return stored
+
+    monkeypatch.setattr(scratch, "_stored", store_and_measure)
+
+    found = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert [row.text for row in found] == texts[:1_000] + [""] * 20
+    assert max(sizes) - sizes[0] < 1.5 * sum(map(len, texts))
+
+
+def test_long_lists_repeated_words_and_several_turns_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("loanstrata.llm.line_dedup._SKETCHED_LIST", 12)
+    monkeypatch.setattr("loanstrata.llm.line_dedup._LEAST_POSTINGS_PER_TURN", 100)
+    source = random.Random(8)
+    originals = [prose(source, source.randint(2, 12)) * source.randint(1, 4) for _ in range(25)]
+    lines = (source.choice(originals) for _ in range(150))
+    texts = [" ".join(edited(source, words, source.randint(0, len(words) // 4))) for words in lines]
+
+    found = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert [row.text for row in found] == brute_force(texts)
+
+
+def test_near_copies_are_not_all_paired_when_a_longer_line_quotes_them(spark, monkeypatch):
+    source, tried, compare = random.Random(9), [], line_dedup._similar_pairs
+    passage = prose(source, 40)
+    quotes = [passage + list("abcdefghijklmnopqrstuvwxyz") * 2 + [end] for end in "12"]
+    texts = list(map(" ".join, [*quotes, *(passage + prose(source, 2) for _ in range(200))]))
+
+    def count_and_compare(lines, similarity, pairs):
+        tried.append(pairs.count())
+        return compare(lines, similarity, pairs)
+
+    monkeypatch.setattr(line_dedup, "_similar_pairs", count_and_compare)
+
+    found = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert [row.text for row in found if row.text] == [texts[0], texts[2]]
+    assert sum(tried) < 5 * len(texts)
+
+
 def test_words_are_the_same_whatever_divides_them(spark):
     words = ["Größe", "3½", "AÑO", "µm", "straße"]
     dividers = [" ", ", ", ".", "\t", "_", "\N{NO-BREAK SPACE}", "\N{MULTIPLICATION SIGN}", " \N{EM DASH} "]
