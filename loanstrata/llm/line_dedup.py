@@ -6,6 +6,7 @@ Edit similarity is taken over words, as in Lee et al., "Deduplicating Training D
 (2022).
 """
 
+from collections import Counter
 from collections.abc import Callable
 from decimal import Decimal
 from functools import partial, reduce
@@ -13,8 +14,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanstrata.llm.linking import Sieve, linked_groups, only_nodes, shared_postings, with_both_ends, with_group_first
+from loanstrata.llm.linking import Sieve, linked_groups, only_nodes, with_both_ends, with_group_first
 from loanstrata.llm.rows import column, digest, document_key, is_small, let, lookup, pack, unpack
+from loanstrata.operators.skew import cut_points, is_large_group
 from loanstrata.session import preferred_settings
 from loanstrata.sources.scratch import materialize, materialized
 
@@ -22,29 +24,29 @@ _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # Lines of nothing but Latin-1 letters, digits, spaces, commas and full stops. Listed one by one, these
 # characters are matched against a bit set in a single loop.
 _PLAIN_LINE = rf"^(?>[{''.join(filter(str.isalnum, map(chr, range(256))))} ,.]*)\z"
-_GRAM_WORDS = 3
-# Up to this many characters, a longer word is taken to be a rarer one.
-_LONG_WORD = 10
-_WORD_HASH_BITS = 53
-# The lowest bits of a gram are left out of its key. The final comparison of two lines sees them anyway.
-_SPARE_GRAM_BITS = 15
+# A word's code is a hash of so many bits, which is what one supplementary code point holds.
+_CODE_BITS = 20
+# One odd factor for each word of a gram. Their products with codes add up to 48 bits at most.
+_GRAM_FACTORS = (41_475_559, 35_114_287, 51_038_905, 58_457_233)
 _CODE_SETTINGS = {
     # The hashes are sized not to overflow, so checking every addition would only cost time.
     "spark.sql.ansi.enabled": "false",
-    # The words of a row group fit its dictionary, so that a code takes about three bytes instead of eight.
-    "parquet.block.size": str(16 << 20),
-    "parquet.dictionary.page.size": str(8 << 20),
+    # This version packs numbers into the bits that they need, which for hashes beats a dictionary.
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
 }
 # 512 bits tell unrelated lines apart up to about as many words. Longer ones are compared in full.
 _SKETCH_PARTS = [f"bits_{part}" for part in range(8)]
-_SKETCH = ["size", "matches", *_SKETCH_PARTS]
+_SKETCH = ["size", "matches", "repeats", *_SKETCH_PARTS]
 # A longer list goes on whole, as comparing all of its sketches would cost more than it saves.
 _SKETCHED_LIST = 4096
 # The lines on a longer list are listed again under their rarest words, instead of being paired one by one.
 _SHORT_LIST = 32
-# Keys and codes are shuffled in so many turns, so that only a part of them is on disk twice.
+# Grams are shuffled in so many turns, so that only a part of them is on disk at a time.
 _TURNS = 2
 _LINES_PER_SAMPLE = 16
+# A gram with so many cut points fills half a task in its turn. Only that is worth more passes over all grams.
+_CROWDED_CUTS = 4
 # Sketches make postings wide. A turn takes one posting for so many words of the corpus, unless that is very few.
 _WORDS_PER_SKETCHED_POSTING = 28
 _LEAST_POSTINGS_PER_TURN = 1 << 20
@@ -110,11 +112,15 @@ def _rewrite(lines: Column) -> Column:
 @materialized
 def _kept_lines(texts: DataFrame, similarity: Decimal) -> DataFrame:
     """For each document ``key``, the numbers of its lines that are the first of their groups: ``kept``."""
-    lines = _listed_lines(texts, similarity)
-    candidates = lines.where("symbols IS NOT NULL")
-    postings = materialize(lines.select("node", F.inline("lists")))
-    confirm = partial(_similar_pairs, candidates.select("node", "symbols"), similarity)
-    roots = linked_groups(postings, confirm, _sieve(candidates))
+    with preferred_settings(texts.sparkSession, _CODE_SETTINGS):
+        lines = _distinct_lines(texts)
+        listed = _rarest_grams(lines, similarity)
+        candidates = materialize(only_nodes(lines.drop("first"), listed))
+    sketches = _sketches(candidates, similarity)
+    postings = _candidate_lists(listed, sketches, words=lines.agg(F.sum("size")).first()[0] or 0)
+    symbols = materialize(only_nodes(candidates, postings).select("node", _word_symbols("codes").alias("symbols")))
+    confirm = partial(_similar_pairs, symbols, similarity)
+    roots = linked_groups(postings, confirm, _sieve(candidates, sketches, similarity))
     firsts = with_group_first(lines.select("node", "first"), roots).where("first = group_first")
     # A document's lines lie scattered over all tasks, so partial lists before the shuffle would only cost time.
     by_document = firsts.select("first.*").repartition("key")
@@ -122,31 +128,11 @@ def _kept_lines(texts: DataFrame, similarity: Decimal) -> DataFrame:
     return by_document.groupBy("key.hash", "key").agg(F.collect_list("number").alias("kept")).select("key", "kept")
 
 
-@materialized
-def _listed_lines(texts: DataFrame, similarity: Decimal) -> DataFrame:
-    """One ``node`` per distinct line, with the document and number of its ``first`` use.
-
-    Only a line that may be similar to another also has its ``lists``, its sketch and its ``symbols``.
-    """
-    with preferred_settings(texts.sparkSession, _CODE_SETTINGS):
-        lines = _distinct_lines(texts, similarity)
-    listed = _candidate_lists(lines, similarity)
-    symbols = F.when(F.col("lists").isNotNull(), _word_symbols(F.col("codes"))).alias("symbols")
-
-    def with_lists(lists: DataFrame, part: DataFrame) -> DataFrame:
-        return part.join(lists, "node", "left").select("node", "first", "lists", *_SKETCH, symbols)
-
-    if is_small(listed):
-        return with_lists(F.broadcast(listed), lines)
-    return _in_turns(partial(with_lists, listed), lines, "node", _TURNS)
-
-
-def _distinct_lines(texts: DataFrame, similarity: Decimal) -> DataFrame:
-    """One ``node`` per distinct line, with its ``first`` use, the ``codes`` of its words and its ``last_gram``."""
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """One ``node`` per distinct line, with its ``first`` use, the ``codes`` of its words and their number, ``size``."""
 
     def code(word: Column) -> Column:
-        shortness = F.greatest(_LONG_WORD - F.length(word), F.lit(0)).cast("bigint")
-        return F.shiftleft(shortness, _WORD_HASH_BITS) + F.xxhash64(word).bitwiseAND((1 << _WORD_HASH_BITS) - 1)
+        return F.xxhash64(word).bitwiseAND((1 << _CODE_BITS) - 1)
 
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     distinct = (
@@ -154,65 +140,81 @@ def _distinct_lines(texts: DataFrame, similarity: Decimal) -> DataFrame:
         .agg(F.min(F.struct("key", "number")).alias("first"), F.any_value("line").alias("line"))
         .where(_has_words(F.col("line")))
     )
-    codes = F.transform(F.array_remove(_split_words(F.col("line")), ""), code)
+    codes = F.transform(F.array_remove(_split_words(F.col("line")), ""), code).cast("array<int>")
     coded = distinct.select(F.monotonically_increasing_id().alias("node"), "first", codes.alias("codes"))
-    return materialize(_with_margins(coded, similarity).withColumn("last_gram", _last_gram(similarity)).drop("padded"))
+    return materialize(coded.withColumn("size", F.array_size("codes")))
 
 
 def _gram_width(similarity: Decimal) -> int:
-    return max(words for words in range(1, _GRAM_WORDS + 1) if words * (1 - similarity) < 1)
+    """The most words that a gram (a run of words) may have, if some gram is to outlast the edits."""
+    return max(words for words in range(1, len(_GRAM_FACTORS) + 1) if words * (1 - similarity) < 1)
 
 
-def _with_margins(lines: DataFrame, similarity: Decimal) -> DataFrame:
-    """Add the codes ``padded`` so that the outer words are in as many grams (runs of words) as any other."""
-    margin = F.array_repeat(F.lit(_LONG_WORD << _WORD_HASH_BITS), _gram_width(similarity) - 1)
-    return lines.withColumn("padded", F.concat(margin, "codes", margin))
+def _gram_count(width: int) -> Column:
+    """How many grams a line has. It is padded by half a gram at each end, so they are no fewer than its words."""
+    return F.col("size") + (1 - width % 2)
 
 
-def _gram_starts(similarity: Decimal) -> Column:
-    return F.slice("padded", 1, F.array_size("codes") + _gram_width(similarity) - 1)
+def _grams(lines: DataFrame, width: int) -> DataFrame:
+    """A row for each gram of each ``node``, with its hash as ``key``."""
+    margin = F.array_repeat(F.lit(0), width // 2)
+    padded = lines.select("node", "size", F.concat(margin, "codes", margin).alias("padded"))
+    starts = padded.select("node", "padded", F.posexplode(F.slice("padded", 1, _gram_count(width))).alias("at", "code"))
+    codes = [F.col("code"), *(F.col("padded")[F.col("at") + ahead] for ahead in range(1, width))]
+    key = sum(code.cast("bigint") * factor for code, factor in zip(codes, _GRAM_FACTORS[:width], strict=True))
+    return starts.select("node", key.alias("key"))
 
 
-def _gram(first: Column, place: Column, similarity: Decimal) -> Column:
-    """The hash of the gram that begins with the code ``first``, at a ``place`` among the padded codes."""
-    # Nearly equal factors tell the places apart, and yet let every word's length count alike.
-    further = (F.col("padded")[place + ahead] * (15 + ahead) for ahead in range(1, _gram_width(similarity)))
-    return sum(further, first * 15)
-
-
-def _last_gram(similarity: Decimal) -> Column:
-    """The hash up to which a line takes its grams, so that it shares one with every similar line.
+@materialized
+def _rarest_grams(lines: DataFrame, similarity: Decimal) -> DataFrame:
+    """Postings by which any two similar lines are on a common list, as ``node`` and ``key``.
 
     An edit spoils no more grams than a gram has words, which bounds how many of them a similar line can lack. All
     lines sort their grams in one order and take one more than that, so two similar ones both take the first that
-    they have in common. That holds for any order. This one begins with long words, which seldom meet by chance.
+    they have in common. The order begins with the grams that are rarest in the corpus. A line that has only a few
+    phrases in common with others thus takes grams that no other line has, and is on no list at all.
     """
-    # No gram is null, and an array that is known to hold no nulls is sorted much faster.
-    grams = F.transform(_gram_starts(similarity), lambda first, at: F.coalesce(_gram(first, at, similarity), F.lit(0)))
-    spoilt = F.floor(F.array_size("codes") * F.lit(_gram_width(similarity) * (1 - similarity))).cast("int")
-    return F.sort_array(grams)[spoilt]
+    width = _gram_width(similarity)
+    # Any part of the lines shows which lists are too long for one task.
+    sample = materialize(lines.where(lines.node % _LINES_PER_SAMPLE == 0).drop("first"))
+    cuts = cut_points(_grams(sample, width), ["key"])
+    cuts_of = Counter(cut.group for cut in cuts)
+    is_crowded = is_large_group(["key"], [cut for cut in cuts if cuts_of[cut.group] >= _CROWDED_CUTS])
+    shared = _in_turns(partial(_shared_grams, is_crowded), _grams(lines, width), "key", _TURNS)
+
+    spoilt = F.floor(F.col("size") * F.lit(width * (1 - similarity))).cast("int")
+    needs = lines.select("node", (_gram_count(width) - spoilt).alias("unspoilt"))
+    # A line's grams lie scattered over all tasks, so partial counts before the shuffle would only cost time.
+    counted = shared.repartition("node").groupBy("node", "key", "frequency").count()
+    # The grams that no other line has are gone, so places are counted from the frequent end.
+    so_far = Window.partitionBy("node").orderBy(F.desc("frequency"), "key").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counted.withColumn("from_end", F.sum("count").over(so_far))
+    return placed.join(needs, "node").where("from_end >= unspoilt").select("node", "key")
+
+
+def _shared_grams(is_crowded: Column, grams: DataFrame) -> DataFrame:
+    """Every use of the grams that several lines may have, with the number of these uses as ``frequency``."""
+    uses = Window.partitionBy("key")
+    repeated = grams.where(~is_crowded).withColumn("frequency", F.count("*").over(uses)).where("frequency > 1")
+    # A list is named after its members, so the many lists that near copies share become one.
+    least, greatest = F.min("node").over(uses), F.max("node").over(uses)
+    name = F.xxhash64(least, greatest, "frequency", F.bit_xor(F.xxhash64("node")).over(uses))
+    named = repeated.select("node", name.alias("key"), "frequency", (least < greatest).alias("is_shared"))
+    crowded = grams.where(is_crowded)
+    # Lists that are too long for one task are counted where they lie. The number of cut points bounds theirs.
+    sizes = F.broadcast(crowded.groupBy("key").agg(F.count("*").alias("frequency")))
+    return named.where("is_shared").drop("is_shared").unionByName(crowded.join(sizes, "key"))
 
 
 @materialized
-def _candidate_lists(lines: DataFrame, similarity: Decimal) -> DataFrame:
-    """Each ``node`` that may be similar to another, with its sketch and ``lists`` on which it meets all such nodes."""
-    starts = F.posexplode(_gram_starts(similarity)).alias("place", "code")
-    gram = _gram(F.col("code"), F.col("place"), similarity)
-    rare = _with_margins(lines, similarity).select("*", starts).where(gram <= F.col("last_gram"))
-    keys = rare.select("node", F.shiftright(gram, _SPARE_GRAM_BITS).alias("key"))
-    # Any part of the lines shows which lists are too long for one task.
-    sample = keys.where(keys.node % _LINES_PER_SAMPLE == 0)
-    shared = _in_turns(lambda part: shared_postings(part, sample).distinct(), keys, "key", _TURNS)
-
-    sketches = _sketches(lines, similarity)
-    is_long = F.col("list_size") > _SKETCHED_LIST
-    ordinary = shared.where(~is_long).select("node", "key")
-    words = sketches.agg(F.sum("size")).first()[0] or 0
+def _candidate_lists(listed: DataFrame, sketches: DataFrame, words: int) -> DataFrame:
+    """The postings that the sketches do not rule out, for a corpus of so many ``words``."""
+    sizes = listed.groupBy("key").agg(F.count("*").alias("list_size"))
+    long_lists = lookup(materialize(sizes.where(F.col("list_size") > _SKETCHED_LIST)), "key")
+    ordinary = long_lists.join(listed, "anti")
     turns = ordinary.count() // max(words // _WORDS_PER_SKETCHED_POSTING, _LEAST_POSTINGS_PER_TURN) + 1
     plausible = _in_turns(partial(_plausible_postings, sketches), ordinary, "key", turns)
-    postings = plausible.unionByName(shared.where(is_long)).repartition("node")
-    lists = postings.groupBy("node").agg(F.collect_set(F.struct("key", "list_size")).alias("lists"))
-    return lists.join(sketches, "node")
+    return plausible.distinct().unionByName(long_lists.join(listed, "inner"))
 
 
 def _in_turns(step: Callable[[DataFrame], DataFrame], rows: DataFrame, by: str, turns: int) -> DataFrame:
@@ -222,11 +224,14 @@ def _in_turns(step: Callable[[DataFrame], DataFrame], rows: DataFrame, by: str,
 
 
 def _sketches(lines: DataFrame, similarity: Decimal) -> DataFrame:
-    """For each ``node``, its ``size`` in words, the ``matches`` it needs, and bits of which each word flips one."""
-    part, bit = F.shiftright("code", 6) % len(_SKETCH_PARTS), F.expr("shiftleft(1L, int(code & 63))")
-    flips = (F.bit_xor(F.when(part == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_SKETCH_PARTS))
-    words = lines.select("node", F.explode("codes").alias("code"))
-    sketches = words.groupBy("node").agg(F.count("*").cast("int").alias("size"), *flips)
+    """For each ``node``, its ``size`` in words, the ``matches`` it needs, and bits of which each word sets one.
+
+    Every word of the line occurs at least ``repeats`` times in it.
+    """
+    part, bit = F.shiftright("key", 6) % len(_SKETCH_PARTS), F.expr("shiftleft(1L, key & 63)")
+    bits = (F.bit_or(F.when(part == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_SKETCH_PARTS))
+    words = lines.select("node", F.inline(_word_uses("codes")))
+    sketches = words.groupBy("node").agg(F.sum("uses").cast("int").alias("size"), F.min("uses").alias("repeats"), *bits)
     return materialize(sketches.withColumn("matches", _matches(F.col("size"), similarity)))
 
 
@@ -235,7 +240,9 @@ def _sketches_agree() -> Column:
     matches = F.greatest("left.matches", "right.matches")
     unmatched = F.col("left.size") + F.col("right.size") - 2 * matches
     differing = sum(F.bit_count(F.col(f"left.{part}").bitwiseXOR(F.col(f"right.{part}"))) for part in _SKETCH_PARTS)
-    return (F.least("left.size", "right.size") >= matches) & (differing <= unmatched)
+    # A bit that only one line has stands for a word of which no use has a match.
+    repeats = F.least("left.repeats", "right.repeats").cast("bigint")
+    return (F.least("left.size", "right.size") >= matches) & (differing * repeats <= unmatched)
 
 
 def _plausible_postings(sketches: DataFrame, postings: DataFrame) -> DataFrame:
@@ -250,7 +257,7 @@ def _plausible_postings(sketches: DataFrame, postings: DataFrame) -> DataFrame:
     return staying.select("node", name.alias("key"), size.alias("list_size")).distinct()
 
 
-def _sieve(lines: DataFrame) -> Sieve:
+def _sieve(lines: DataFrame, sketches: DataFrame, similarity: Decimal) -> Sieve:
     """Tell apart the many lines that share a passage without being similar.
 
     A long list is divided by the rare words of its lines. Two lines match in no more words than either has ``room``
@@ -260,32 +267,48 @@ def _sieve(lines: DataFrame) -> Sieve:
     def relist(postings: DataFrame) -> DataFrame:
         is_short = F.col("list_size") <= _SHORT_LIST
         short = postings.where(is_short).selectExpr("node", "key", "0 AS rarer")
-        crowded = only_nodes(lines, postings.where(~is_short)).withColumn("word", F.explode(F.split("symbols", "")))
-        words = materialize(crowded.selectExpr("node", "xxhash64(word) AS key", "size - matches AS edits"))
+        edits = (F.col("size") - _matches(F.col("size"), similarity)).alias("edits")
+        crowded = only_nodes(lines, postings.where(~is_short)).select("node", "codes", edits)
+        words = materialize(crowded.select("node", F.inline(_word_uses("codes")), "edits"))
         counted = lookup(materialize(words.groupBy("key").count()), "key").join(words)
-        ranked = counted.withColumn("rarer", F.rank().over(Window.partitionBy("node").orderBy("count", "key")) - 1)
-        rare = ranked.where("rarer <= edits AND count > 1").distinct()
+        so_far = Window.partitionBy("node").orderBy("count", "key").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = counted.withColumn("rarer", F.sum("uses").over(so_far) - F.col("uses"))
+        rare = ranked.where("rarer <= edits AND count > 1")
         # A list is named after its largest group. The many lists of one passage mostly get the same name that way.
         passages = postings.where(~is_short).select("node", "largest").distinct()
         by_word = rare.join(passages, "node").select("node", F.xxhash64("largest", "key"), "rarer")
-        sketched = short.union(by_word).join(lines, "node")
+        sketched = short.union(by_word).join(sketches, "node")
         return materialize(sketched.selectExpr("node", "key", *_SKETCH, "size - rarer AS room"))
 
     has_room = F.least("left.room", "right.room") >= F.greatest("left.matches", "right.matches")
     return Sieve(relist, has_room & _sketches_agree(), kind=F.col("size"))
 
 
+def _word_uses(codes: str) -> Column:
+    """Each distinct code of a line once, as ``key``, with the number of its ``uses`` there."""
+
+    def runs(ordered: Column) -> Column:
+        def run(ends: Column, end: Column, at: Column) -> Column:
+            uses = end - F.coalesce(F.get(ends, at - 1), F.lit(0))
+            return F.struct(ordered[end - 1].alias("key"), uses.alias("uses"))
+
+        marked = F.transform(ordered, lambda code, at: F.when(~code.eqNullSafe(F.get(ordered, at + 1)), at + 1))
+        return let(F.array_compact(marked), lambda ends: F.transform(ends, partial(run, ends)))
+
+    return let(F.sort_array(codes), runs)
+
+
 def _matches(longer: Column, similarity: Decimal) -> Column:
     """How many words of the longer of two similar lines are unchanged, at least."""
     return F.ceil(longer * F.lit(similarity)).cast("int")
 
 
-def _word_symbols(codes: Column) -> Column:
+def _word_symbols(codes: str) -> Column:
     """A line with one character per word, so that ``levenshtein`` counts edits of words.
 
     A word is hashed to one of the million supplementary code points.
     """
-    code_points = F.transform(codes, lambda code: F.lpad(F.hex(code.bitwiseAND(0xFFFFF) + 0x10000), 8, "0"))
+    code_points = F.transform(codes, lambda code: F.lpad(F.hex(code + 0x10000), 8, "0"))
     return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
 
 

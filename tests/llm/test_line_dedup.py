@@ -161,6 +161,66 @@ def test_near_copies_are_not_all_paired_when_a_longer_line_quotes_them(spark, mo
     assert sum(tried) < 5 * len(texts)
 
 
+def test_a_short_common_passage_puts_no_line_on_a_list(spark, monkeypatch):
+    source, listed, sift = random.Random(10), [], line_dedup._plausible_postings
+    passage = ["".join(prose(source, 4)) for _ in range(8)]
+    originals = [prose(source, 26) + passage + prose(source, 26) for _ in range(300)]
+    texts = list(map(" ".join, [*originals, *(edited(source, words, 12) for words in originals[:5])]))
+
+    def count_and_sift(sketches, postings):
+        listed.append(postings.select("node").distinct().count())
+        return sift(sketches, postings)
+
+    monkeypatch.setattr(line_dedup, "_plausible_postings", count_and_sift)
+
+    found = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert [row.text for row in found] == texts[:300] + [""] * 5
+    assert sum(listed) == 10
+
+
+def test_lines_that_differ_in_repeated_words_are_not_compared(spark, monkeypatch):
+    source, tried, compare = random.Random(12), [], line_dedup._similar_pairs
+    common = prose(source, 2)
+    originals = [common + prose(source, 4) for _ in range(25)]
+    lines = [*originals, originals[0][:5] + prose(source, 1)]
+    # This keyword spam is made up for the test.
+    texts = [" ".join(word for word in words for _ in range(100)) for words in lines]
+
+    def count_and_compare(lines, similarity, pairs):
+        tried.append(pairs.count())
+        return compare(lines, similarity, pairs)
+
+    monkeypatch.setattr(line_dedup, "_similar_pairs", count_and_compare)
+
+    found = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert [row.text for row in found] == [*texts[:25], ""]
+    assert sum(tried) == 1
+
+
+def test_lines_that_repeat_few_words_are_told_apart_by_a_row_per_distinct_word(spark, monkeypatch):
+    source, word_rows, store = random.Random(11), [], scratch._stored
+    common = prose(source, 2)
+    originals = [common + prose(source, 4) for _ in range(40)]
+    lines = [*originals, *(edited(source, words, 1 + number % 2) for number, words in enumerate(originals[:12]))]
+    # This keyword spam is made up for the test.
+    texts = [" ".join(word for word in words for _ in range(8)) + " now" for words in lines]
+
+    def store_and_count(rows, path):
+        stored = store(rows, path)
+        if "edits" in stored.columns:
+            word_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_stored", store_and_count)
+
+    found = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert [row.text for row in found] == brute_force(texts)
+    assert 0 < sum(word_rows) <= sum(len(set(words_of(text))) for text in texts)
+
+
 def test_words_are_the_same_whatever_divides_them(spark):
     words = ["Größe", "3½", "AÑO", "µm", "straße"]
     dividers = [" ", ", ", ".", "\t", "_", "\N{NO-BREAK SPACE}", "\N{MULTIPLICATION SIGN}", " \N{EM DASH} "]
