@@ -6,17 +6,18 @@ Edit similarity is taken over words, as in Lee et al., "Deduplicating Training D
 (2022).
 """
 
-from collections import Counter
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanstrata.llm.linking import Sieve, linked_groups, only_nodes, with_both_ends, with_group_first
-from loanstrata.llm.rows import column, digest, document_key, is_small, let, lookup, pack, unpack
-from loanstrata.operators.skew import cut_points, is_large_group
+from loanstrata.llm.rows import column, digest, document_key, let, lookup, pack, unpack
+from loanstrata.operators.skew import shuffle_tasks
 from loanstrata.session import preferred_settings
 from loanstrata.sources.scratch import materialize, materialized
 
@@ -34,7 +35,11 @@ _CODE_SETTINGS = {
     # This version packs numbers into the bits that they need, which for hashes beats a dictionary.
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary": "false",
+    # A task gathers so many lists in a hash table, before it resorts to sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
+# A task reads whole row groups of lines, and holds their grams in memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20), "parquet.block.row.count.limit": "8192"}
 # 512 bits tell unrelated lines apart up to about as many words. Longer ones are compared in full.
 _SKETCH_PARTS = [f"bits_{part}" for part in range(8)]
 _SKETCH = ["size", "matches", "repeats", *_SKETCH_PARTS]
@@ -44,9 +49,16 @@ _SKETCHED_LIST = 4096
 _SHORT_LIST = 32
 # Grams are shuffled in so many turns, so that only a part of them is on disk at a time.
 _TURNS = 2
-_LINES_PER_SAMPLE = 16
-# A gram with so many cut points fills half a task in its turn. Only that is worth more passes over all grams.
-_CROWDED_CUTS = 4
+# So many grams take about 30 MB of a task's memory. A larger corpus gets more tasks.
+_GRAMS_PER_TASK = 1 << 20
+_BUCKETS_PER_TASK = 8
+# A gram is crowded if it fills half a task in its turn. The sample that shows this has so many of its uses.
+_CROWDED_SAMPLES = 64
+# A magnitude is a rounded logarithm. So many bits hold that of any line's size.
+_STEPS_PER_DOUBLING = 16
+_MAGNITUDE_BITS = 9
+# The bits of ``monotonically_increasing_id`` that count the rows of a partition.
+_ROW_BITS = 33
 # Sketches make postings wide. A turn takes one posting for so many words of the corpus, unless that is very few.
 _WORDS_PER_SKETCHED_POSTING = 28
 _LEAST_POSTINGS_PER_TURN = 1 << 20
@@ -85,7 +97,8 @@ def dedup_lines(
     if not 0 < threshold <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
     key = document_key(id_column, text_column)
-    kept = _kept_lines(docs.select(key.alias("key"), column(text_column).alias("text")), threshold)
+    with preferred_settings(docs.sparkSession, _CODE_SETTINGS):
+        kept = _kept_lines(docs.select(key.alias("key"), column(text_column).alias("text")), threshold)
     # There is a row for nearly every document, so this is never a broadcast.
     joined = pack(docs, key=key).join(kept, "key", "left")
     rewritten = joined.select("row", let(F.split(F.col("row")[text_column], "\n"), _rewrite).alias("new"))
@@ -112,19 +125,21 @@ def _rewrite(lines: Column) -> Column:
 @materialized
 def _kept_lines(texts: DataFrame, similarity: Decimal) -> DataFrame:
     """For each document ``key``, the numbers of its lines that are the first of their groups: ``kept``."""
-    with preferred_settings(texts.sparkSession, _CODE_SETTINGS):
+    with preferred_settings(texts.sparkSession, _SMALL_ROW_GROUPS):
         lines = _distinct_lines(texts)
+    words = lines.agg(F.sum("size")).first()[0] or 0
+    with _small_tasks(texts.sparkSession, max(shuffle_tasks(lines), math.ceil(words / _TURNS / _GRAMS_PER_TASK))):
         listed = _rarest_grams(lines, similarity)
-        candidates = materialize(only_nodes(lines.drop("first"), listed))
+    candidates = materialize(only_nodes(lines.drop("first"), listed))
     sketches = _sketches(candidates, similarity)
-    postings = _candidate_lists(listed, sketches, words=lines.agg(F.sum("size")).first()[0] or 0)
+    postings = _candidate_lists(listed, sketches, words)
     symbols = materialize(only_nodes(candidates, postings).select("node", _word_symbols("codes").alias("symbols")))
     confirm = partial(_similar_pairs, symbols, similarity)
     roots = linked_groups(postings, confirm, _sieve(candidates, sketches, similarity))
     firsts = with_group_first(lines.select("node", "first"), roots).where("first = group_first")
     # A document's lines lie scattered over all tasks, so partial lists before the shuffle would only cost time.
     by_document = firsts.select("first.*").repartition("key")
-    # Lists are gathered by sorting, which is much faster if the first key is a plain number.
+    # Many lists are gathered by sorting, which is much faster if the first key is a plain number.
     return by_document.groupBy("key.hash", "key").agg(F.collect_list("number").alias("kept")).select("key", "kept")
 
 
@@ -156,13 +171,13 @@ def _gram_count(width: int) -> Column:
 
 
 def _grams(lines: DataFrame, width: int) -> DataFrame:
-    """A row for each gram of each ``node``, with its hash as ``key``."""
+    """A row for each gram of each line, with the line's ``tag`` and the gram's hash as ``key``."""
     margin = F.array_repeat(F.lit(0), width // 2)
-    padded = lines.select("node", "size", F.concat(margin, "codes", margin).alias("padded"))
-    starts = padded.select("node", "padded", F.posexplode(F.slice("padded", 1, _gram_count(width))).alias("at", "code"))
+    padded = lines.select("tag", "size", F.concat(margin, "codes", margin).alias("padded"))
+    starts = padded.select("tag", "padded", F.posexplode(F.slice("padded", 1, _gram_count(width))).alias("at", "code"))
     codes = [F.col("code"), *(F.col("padded")[F.col("at") + ahead] for ahead in range(1, width))]
     key = sum(code.cast("bigint") * factor for code, factor in zip(codes, _GRAM_FACTORS[:width], strict=True))
-    return starts.select("node", key.alias("key"))
+    return starts.select("tag", key.alias("key"))
 
 
 @materialized
@@ -172,38 +187,102 @@ def _rarest_grams(lines: DataFrame, similarity: Decimal) -> DataFrame:
     An edit spoils no more grams than a gram has words, which bounds how many of them a similar line can lack. All
     lines sort their grams in one order and take one more than that, so two similar ones both take the first that
     they have in common. The order begins with the grams that are rarest in the corpus. A line that has only a few
-    phrases in common with others thus takes grams that no other line has, and is on no list at all.
+    phrases in common with others of about its size thus takes grams that none of them has, and is on no list at all.
     """
     width = _gram_width(similarity)
-    # Any part of the lines shows which lists are too long for one task.
-    sample = materialize(lines.where(lines.node % _LINES_PER_SAMPLE == 0).drop("first"))
-    cuts = cut_points(_grams(sample, width), ["key"])
-    cuts_of = Counter(cut.group for cut in cuts)
-    is_crowded = is_large_group(["key"], [cut for cut in cuts if cuts_of[cut.group] >= _CROWDED_CUTS])
-    shared = _in_turns(partial(_shared_grams, is_crowded), _grams(lines, width), "key", _TURNS)
+    partition, row = F.shiftright("node", _ROW_BITS), F.col("node") % (1 << _ROW_BITS)
+    extent = lines.agg(F.max(partition) + 1, F.max(row) + 1, F.sum(_gram_count(width))).first()
+    partitions, rows, uses = (value or 0 for value in extent)
+    node_bits = (partitions * rows).bit_length()
+    # A tag names a line in few bits, and sorts by its size.
+    tagged = lines.withColumn("tag", F.shiftleft(_magnitude("size"), node_bits) + partition * rows + row)
+    shared = _shared_grams(_grams(tagged, width), uses, node_bits, similarity)
 
     spoilt = F.floor(F.col("size") * F.lit(width * (1 - similarity))).cast("int")
-    needs = lines.select("node", (_gram_count(width) - spoilt).alias("unspoilt"))
-    # A line's grams lie scattered over all tasks, so partial counts before the shuffle would only cost time.
-    counted = shared.repartition("node").groupBy("node", "key", "frequency").count()
-    # The grams that no other line has are gone, so places are counted from the frequent end.
-    so_far = Window.partitionBy("node").orderBy(F.desc("frequency"), "key").rowsBetween(Window.unboundedPreceding, 0)
-    placed = counted.withColumn("from_end", F.sum("count").over(so_far))
-    return placed.join(needs, "node").where("from_end >= unspoilt").select("node", "key")
-
-
-def _shared_grams(is_crowded: Column, grams: DataFrame) -> DataFrame:
-    """Every use of the grams that several lines may have, with the number of these uses as ``frequency``."""
-    uses = Window.partitionBy("key")
-    repeated = grams.where(~is_crowded).withColumn("frequency", F.count("*").over(uses)).where("frequency > 1")
+    needs = tagged.select("tag", "node", (_gram_count(width) - spoilt).alias("unspoilt"))
+    # A line's grams lie scattered over all tasks, so partial lists before the shuffle would only cost time.
+    by_line = shared.repartition("tag").groupBy("tag").agg(F.collect_list("key").alias("keys"))
+    # The grams that no similar line can have are gone, so places are counted from the frequent end.
+    taken = F.array_size("keys") - F.col("unspoilt") + 1
+    rarest = F.array_distinct(F.slice(F.sort_array("keys"), 1, taken))
+    return by_line.join(needs, "tag").where(taken > 0).select("node", F.explode(rarest).alias("key"))
+
+
+def _magnitude(number: Column | str) -> Column:
+    return F.floor(F.log2(number) * _STEPS_PER_DOUBLING)
+
+
+def _list_key(frequency: Column, name: Column) -> Column:
+    """A list's ``name`` behind the magnitude of its ``frequency``, so that the keys of rare grams sort first."""
+    spare_bits = _MAGNITUDE_BITS + 2
+    return (F.shiftleft(_magnitude(frequency), 64 - spare_bits) + F.shiftrightunsigned(name, spare_bits)).alias("key")
+
+
+def _shared_grams(grams: DataFrame, uses: int, node_bits: int, similarity: Decimal) -> DataFrame:
+    """Of all ``uses`` of grams, those that a similar line may share, as the line's ``tag`` and a list's ``key``."""
+    # The sample decides only which way a gram takes and its place in the order. Every crowded use goes on.
+    rate = _CROWDED_SAMPLES / max(uses / _TURNS / shuffle_tasks(grams) / 2, _CROWDED_SAMPLES)
+    counts = grams.sample(rate, seed=0).groupBy("key").count()
+    crowded = materialize(counts.where(F.col("count") >= _CROWDED_SAMPLES))
+    is_even = crowded.isEmpty()
+    ordinary = grams if is_even else grams.join(F.broadcast(crowded), "key", "anti")
+    shared = _in_turns(partial(_repeated_grams, node_bits, similarity), ordinary, "key", _TURNS)
+    if is_even:
+        return shared
+    key = _list_key(F.col("count") / rate, F.xxhash64("key"))
+    return shared.union(grams.join(F.broadcast(crowded), "key").select("tag", key))
+
+
+def _repeated_grams(node_bits: int, similarity: Decimal, grams: DataFrame) -> DataFrame:
+    """The uses of grams that lines of about the same size have in common.
+
+    Most grams occur once, and a row for each would cost far more than its content. So a use is one number, a hash
+    of the gram followed by the line's tag, and travels in an array for each bucket. When that is sorted, a use
+    lies next to those of the same gram by the lines that are nearest in size.
+    """
+    tag_mask = (1 << (node_bits + _MAGNITUDE_BITS)) - 1
+    mixed, use = F.xxhash64("key"), F.col("use")
+    bucket = F.pmod(mixed, shuffle_tasks(grams) * _BUCKETS_PER_TASK)
+    packed = grams.select(bucket.alias("bucket"), (mixed.bitwiseAND(~tag_mask) + grams.tag).alias("use"))
+    ordered = packed.groupBy("bucket").agg(F.sort_array(F.collect_list("use")).alias("uses"))
+
+    # The shorter of two similar lines has at least that share of the longer one's words.
+    reach = math.ceil(-math.log2(similarity) * _STEPS_PER_DOUBLING + 1e-6)
+    before, own, after = (F.shiftright(F.get("uses", F.col("at") + step), node_bits) for step in (-1, 0, 1))
+    repeated = (
+        ordered.select("bucket", "uses", F.posexplode("uses").alias("at", "use"))
+        .where((own - before <= reach) | (after - own <= reach))
+        .select("bucket", use.bitwiseAND(~tag_mask).alias("gram"), use.bitwiseAND(tag_mask).alias("tag"))
+    )
     # A list is named after its members, so the many lists that near copies share become one.
-    least, greatest = F.min("node").over(uses), F.max("node").over(uses)
-    name = F.xxhash64(least, greatest, "frequency", F.bit_xor(F.xxhash64("node")).over(uses))
-    named = repeated.select("node", name.alias("key"), "frequency", (least < greatest).alias("is_shared"))
-    crowded = grams.where(is_crowded)
-    # Lists that are too long for one task are counted where they lie. The number of cut points bounds theirs.
-    sizes = F.broadcast(crowded.groupBy("key").agg(F.count("*").alias("frequency")))
-    return named.where("is_shared").drop("is_shared").unionByName(crowded.join(sizes, "key"))
+    members = Window.partitionBy("gram", "bucket")
+    totals = dict(least=F.min("tag"), most=F.max("tag"), frequency=F.count("*"), mix=F.bit_xor(F.xxhash64("tag")))
+    counted = repeated.withColumns({name: total.over(members) for name, total in totals.items()})
+    return counted.where("least < most").select("tag", _list_key(F.col("frequency"), F.xxhash64(*totals)))
+
+
+@contextmanager
+def _small_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Spread the block's work over so many ``tasks``. That bounds their memory, so it overrules the session."""
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        # Otherwise a bucket's array would be copied for each of its elements.
+        "spark.sql.codegen.wholeStage": True,
+    }
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @materialized
@@ -230,8 +309,11 @@ def _sketches(lines: DataFrame, similarity: Decimal) -> DataFrame:
     """
     part, bit = F.shiftright("key", 6) % len(_SKETCH_PARTS), F.expr("shiftleft(1L, key & 63)")
     bits = (F.bit_or(F.when(part == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_SKETCH_PARTS))
-    words = lines.select("node", F.inline(_word_uses("codes")))
-    sketches = words.groupBy("node").agg(F.sum("uses").cast("int").alias("size"), F.min("uses").alias("repeats"), *bits)
+    distinct = lines.withColumn("keys", F.array_distinct("codes"))
+    # Counting uses is slow. If more than half of the words are distinct, one of them occurs only once.
+    repeats = F.when(F.array_size("keys") > F.col("size") / 2, 1).otherwise(F.array_min(_word_uses("codes")["uses"]))
+    words = distinct.withColumn("repeats", repeats).select("node", "size", "repeats", F.explode("keys").alias("key"))
+    sketches = words.groupBy("node", "size", "repeats").agg(*bits)
     return materialize(sketches.withColumn("matches", _matches(F.col("size"), similarity)))
 
 

@@ -1,4 +1,5 @@
 import random
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -49,6 +50,15 @@ def brute_force(texts, similarity=0.8):
     return ["\n".join(lines) for lines in kept]
 
 
+def shuffled_rows(plan):
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
 def test_matches_brute_force(spark, either_join):
     source = random.Random(2)
     originals = [prose(source, source.randint(1, 40)) for _ in range(25)]
@@ -179,6 +189,49 @@ def test_a_short_common_passage_puts_no_line_on_a_list(spark, monkeypatch):
     assert sum(listed) == 10
 
 
+def test_grams_are_not_shuffled_in_a_row_each(spark, monkeypatch):
+    source, shuffled, store = random.Random(13), [], scratch._stored
+    originals = [prose(source, 100) for _ in range(500)]
+    texts = map(" ".join, [*originals, *(edited(source, words, 20) for words in originals[:5])])
+    lines = line_dedup._distinct_lines(documents(spark, texts).withColumnRenamed("doc_id", "key"))
+
+    def count_and_store(rows, path):
+        rows.collect()
+        shuffled.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "_stored", count_and_store)
+
+    listed = line_dedup._rarest_grams(lines, Decimal("0.8"))
+
+    assert listed.select("node").distinct().count() == 10
+    assert 0 < sum(shuffled) < sum(map(len, originals)) / 10
+
+
+def test_a_line_is_not_listed_with_a_much_longer_one_that_quotes_it(spark):
+    source = random.Random(14)
+    originals = [prose(source, 20) for _ in range(50)]
+    texts = map(" ".join, [*originals, *(words + prose(source, 20) for words in originals)])
+    lines = line_dedup._distinct_lines(documents(spark, texts).withColumnRenamed("doc_id", "key"))
+
+    assert line_dedup._rarest_grams(lines, Decimal("0.8")).isEmpty()
+
+
+def test_unequal_sizes_crowded_grams_and_many_tasks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("loanstrata.llm.line_dedup._GRAMS_PER_TASK", 1_000)
+    source, settings = random.Random(15), spark.conf.getAll
+    # This keyword spam is made up for the test.
+    spam = ["first", *["sale"] * 1_498, "last"]
+    originals = [spam, *(prose(source, size) for size in range(5, 305, 5))]
+    shortest_similar = [words[1 : 1 + len(words) * 4 // 5] for words in originals]
+    texts = list(map(" ".join, [*originals, *shortest_similar]))
+
+    found = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert [row.text for row in found] == texts[: len(originals)] + [""] * len(originals)
+    assert spark.conf.getAll == settings
+
+
 def test_lines_that_differ_in_repeated_words_are_not_compared(spark, monkeypatch):
     source, tried, compare = random.Random(12), [], line_dedup._similar_pairs
     common = prose(source, 2)
