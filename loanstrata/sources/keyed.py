stream_default_alerts: revisit only loans whose alerts can change

Symptom: Each micro-batch sorted, stored and rescanned the recent events of every loan it touched, though most loans are nowhere near default, and worked out the standing alerts twice.
Evidence: For 2.0 million events the job read 18.9 million rows; 9.0 million of them were four passes over the stored points, whose sort was the costliest stage.
Fix: Read the standing alerts once, as they were before the batch, and use them to keep only loans that are in default, have a later alert or get a default event, ahead of the sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1177 -> 800 s, shuffle 3.64 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.14 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 403 -> 135 MB; at 6 GB of input CPU 3631 -> 2945 s, shuffle 31.56 -> 23.74 GB, spill 0.00 -> 0.00 GB, read 25.25 -> 19.91 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 472 -> 403 MB; with hot keys, at 1 GB of input CPU 924 -> 808 s, shuffle 3.15 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 176 MB.

@@ -101,6 +101,13 @@ def revision(number: int, rows: DataFrame, removed: DataFrame | None = None) ->
     return changes.withColumn(REVISION, F.lit(number).cast("bigint"))
 
 
+def before_revision(number: int, versions: DataFrame) -> DataFrame:
+    """For :meth:`KeyedTable.read_to_update`: leave out the pending changes of a :func:`revision` and of later ones."""
+    if REVISION not in versions.columns:
+        return versions
+    return versions.where(F.isnull(REVISION) | (F.col(REVISION) < number))
+
+
 def fold(spark: SparkSession, path: str) -> None:
     """Fold any pending changes into the table at ``path``. A fold that is stopped is completed by the next writer."""
     prepare_to_write(spark, path)

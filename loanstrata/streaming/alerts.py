@@ -16,7 +16,7 @@ from loanstrata.operators.events import LOAN, along_timeline, event_order, loan_
 from loanstrata.operators.pick import greatest_row
 from loanstrata.operators.running import MIN, NEAREST, after, before
 from loanstrata.sources.extract import Extract
-from loanstrata.sources.keyed import KeyedTable, revision
+from loanstrata.sources.keyed import KeyedTable, before_revision, revision
 from loanstrata.sources.scratch import materialize
 from loanstrata.sources.tables import read_table
 from loanstrata.streaming.runner import accumulate, for_each_batch, replay
@@ -45,22 +45,48 @@ def follow_default_alerts(lake: Lake, events: DataFrame, interval: str | None =
 
     def update(batch: DataFrame, batch_id: int) -> None:
         alerts = alert_table(batch.sparkSession, lake)
-        tails = extend_timeline(batch, batch_id, f"{checkpoint}/timeline")
-        standing = alerts.read_to_update(tails.of_loans)
+        first_default = F.min(F.when(is_in_default(), F.col("event_time")))
+        tails = extend_timeline(batch, batch_id, f"{checkpoint}/timeline", first_default=first_default)
+        # A stopped attempt at this batch may have written only some of its changes, so a replay ignores them.
+        stored = alerts.read_to_update(lambda rows: tails.of_loans(before_revision(batch_id, rows)))
+        standing = stored and materialize(stored)
+        unsettled = tails.narrowed(_unsettled_loans(tails.summary, standing))
         overturned = standing and standing.where("event_time >= since")
-        alerts.upsert(revision(batch_id, _alerts_in(tails.events, standing), overturned))
+        alerts.upsert(revision(batch_id, _alerts_in(unsettled.events), overturned))
 
     return for_each_batch(loan_timeline(events).where(F.col("days_past_due") >= 0), update, checkpoint, interval)
 
 
-def _alerts_in(tails: DataFrame, standing: DataFrame | None) -> DataFrame:
-    points = greatest_row(tails, _POINT, event_order(tails)[1:]).selectExpr(*_POINT, *_ALERT_DETAILS, "true AS is_new")
-    if standing is not None:
-        # The last alert before a loan's tail stands in for all its events until then.
-        earlier = standing.where("event_time < since").selectExpr(*_POINT, *_ALERT_DETAILS, "false AS is_new")
-        points = points.union(greatest_row(earlier, LOAN))
+def _unsettled_loans(touched: DataFrame, standing: DataFrame | None) -> DataFrame:
+    """The loans whose alerts a batch can change, ``since`` when, and whether each ``starts_in_default`` there.
+
+    For a loan that was out of default before its earliest new event, and has no alert from then on, nothing
+    changes until the first new event that is in default. If there is none, its history is not needed at all.
+    """
+    defaulting = touched.where("first_default IS NOT NULL")
+    if standing is None:
+        return defaulting.selectExpr(*LOAN, "first_default AS since", "false AS starts_in_default")
+    time = F.col("event_time")
+    # The last alert before a loan's tail stands in for all its events until then.
+    last_status = F.max_by(is_in_default(), F.when(time < F.col("since"), time))
+    return (
+        defaulting.unionByName(standing, allowMissingColumns=True)
+        .groupBy(*LOAN, "since")
+        .agg(
+            F.min("first_default").alias("first_default"),
+            F.max(time).alias("last_alert"),
+            F.coalesce(last_status, F.lit(False)).alias("starts_in_default"),
+        )
+        .withColumn("since", F.expr("if(starts_in_default OR last_alert >= since, since, first_default)"))
+        .where("since IS NOT NULL")
+        .select(*LOAN, "since", "starts_in_default")
+    )
+
+
+def _alerts_in(tails: DataFrame) -> DataFrame:
+    points = greatest_row(tails, _POINT, event_order(tails)[1:]).select(*_POINT, *_ALERT_DETAILS, "starts_in_default")
     scanned = along_timeline(materialize(points), was_in_default=before(NEAREST, is_in_default()))
-    changes = scanned.where(F.col("is_new") & (is_in_default() != F.coalesce("was_in_default", F.lit(False))))
+    changes = scanned.where(is_in_default() != F.coalesce("was_in_default", "starts_in_default"))
     alert = F.when(is_in_default(), "entered").otherwise("cured")
     return changes.select(*_POINT, alert.alias("alert"), *_ALERT_DETAILS)
 

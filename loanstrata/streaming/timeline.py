@@ -4,16 +4,16 @@ It is partitioned by month and sorted by loan within its files, so that Parquet'
 recent events of all loans, or to the old events of a few, without a scan of the rest.
 """
 
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import month_index
 from loanstrata.operators.events import LOAN
-from loanstrata.operators.lookup import Lookup
+from loanstrata.operators.lookup import Lookup, fits_broadcast
 from loanstrata.plans.compaction import file_counts
 from loanstrata.sources.scratch import materialize
 from loanstrata.sources.staging import prepare_to_write, rewrite
@@ -25,21 +25,35 @@ SPARE_FILES = 32
 _FAIR_FILE_BYTES = 8 << 20
 
 
-class Tails(NamedTuple):
+@dataclass(frozen=True)
+class Tails:
     """A batch's ``loans``, each with the time ``since`` of its earliest new event, and their ``events`` from then."""
 
     loans: Lookup
-    events: DataFrame
+    loans_are_few: bool
+    summary: DataFrame
+    candidates: DataFrame
     is_in_range: Column
 
+    @cached_property
+    def events(self) -> DataFrame:
+        """The old and new events of each loan from its ``since`` on, with any further columns of the loan."""
+        return self.loans.join(self.candidates, "inner", F.col("event_time") >= F.col("since")).drop("since")
+
     def of_loans(self, rows: DataFrame) -> DataFrame:
         """Those of the rows that belong to these loans, with ``since``."""
         return self.loans.join(rows.where(self.is_in_range), "inner")
 
+    def narrowed(self, loans: DataFrame) -> "Tails":
+        """The tails of only some of these loans, each from the same or a later ``since``."""
+        # A part of few loans is few, so it need not be measured.
+        return replace(self, loans=Lookup(loans, "loan_id", is_small=self.loans_are_few or None))
+
 
-def extend_timeline(batch: DataFrame, batch_id: int, path: str) -> Tails:
+def extend_timeline(batch: DataFrame, batch_id: int, path: str, **aggregates: Column) -> Tails:
     """Append a batch of events with a loan and a time, and read back what it touches.
 
+    The result's ``summary`` has a row for each loan, with ``since`` and the given ``aggregates`` of its new events.
     A replayed batch is appended twice, which is harmless to readers that keep one row per loan and time.
     """
     spark = batch.sparkSession
@@ -51,7 +65,9 @@ def extend_timeline(batch: DataFrame, batch_id: int, path: str) -> Tails:
         _compact(spark.read.schema(monthly.schema).parquet(path), path)
 
     loan, time, day = F.col("loan_id"), F.col("event_time"), F.col("day")
-    touched = materialize(batch.groupBy(*LOAN).agg(F.min(time).alias("since")))
+    further = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    summary = materialize(batch.groupBy(*LOAN).agg(F.min(time).alias("since"), *further))
+    touched = summary.select(*LOAN, "since")
     first_month, *id_range = touched.agg(month_index(F.min("since")), F.min(loan), F.max(loan)).first()
     is_in_range = loan.between(*map(F.lit, id_range))
     oldest = touched.orderBy("since", *LOAN).limit(LOANS_BY_KEY + 1).collect()
@@ -60,8 +76,8 @@ def extend_timeline(batch: DataFrame, batch_id: int, path: str) -> Tails:
 
     months = spark.read.schema(monthly.schema).parquet(path).where(F.col("month") >= F.lit(first_month))
     candidates = months.where(reduce(or_, wanted, F.lit(False))).drop("day", "month")
-    loans = Lookup(touched, "loan_id")
-    return Tails(loans, loans.join(candidates, "semi", time >= F.col("since")), is_in_range)
+    are_few = fits_broadcast(touched)
+    return Tails(Lookup(touched, "loan_id", are_few), are_few, summary, candidates, is_in_range)
 
 
 def _compact(stored: DataFrame, path: str) -> None:

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanstrata import Lake
+from loanstrata.operators.events import along_timeline
 from loanstrata.plans.bronze import ingest, read_bronze
 from loanstrata.plans.incremental import state_overview
 from loanstrata.schema import COHORT_MART, EVENTS, REGIONS, STATE_MART
 from loanstrata.session import preferred_settings
 from loanstrata.sources.extract import Extract
+from loanstrata.sources.keyed import revision
 from loanstrata.sources.tables import read_table
 from loanstrata.statements import statement
 from loanstrata.streaming.aggregates import (
@@ -99,6 +101,70 @@ def test_late_events_withdraw_and_move_alerts(spark, lake):
     assert alerts_after((2, 0), (3, 0)) == Counter()
 
 
+def reports(spark, *rows: tuple):
+    """An event for each loan, month of 2025 and number of days past due."""
+    changes = (
+        {"loan_id": loan_id, "event_time": month and datetime(2025, month, 1), "days_past_due": days}
+        for loan_id, month, days in rows
+    )
+    return events(spark, *changes)
+
+
+def standing_alerts(spark, lake) -> Counter:
+    return bag(alert_table(spark, lake).read().select("loan_id", F.month("event_time"), "alert"))
+
+
+@pytest.fixture
+def ordered_points(monkeypatch) -> list[Counter]:
+    """For each micro-batch, how many rows of each loan it puts in time order."""
+    batches = []
+
+    def record(points, **arguments):
+        batches.append(Counter(row.loan_id for row in points.collect()))
+        return along_timeline(points, **arguments)
+
+    monkeypatch.setattr("loanstrata.streaming.alerts.along_timeline", record)
+    return batches
+
+
+@pytest.mark.parametrize("loans_are_few", [True, False])
+def test_only_events_that_can_change_an_alert_are_revisited(spark, lake, monkeypatch, ordered_points, loans_are_few):
+    for module in ("streaming.timeline", "operators.lookup"):
+        monkeypatch.setattr(f"loanstrata.{module}.fits_broadcast", lambda _: loans_are_few)
+    healthy, cured, relapsing, recovering, corrected = range(5)
+    unusable = [(None, 2, 40), (healthy, None, 40), (healthy, 2, None), (healthy, 3, -1)]
+    spells = [(loan, *report) for loan in (cured, relapsing, corrected) for report in ((1, 0), (2, 40), (4, 0))]
+    deliver(lake, reports(spark, (healthy, 1, 30), (recovering, 2, 31), *spells, *unusable), follow_default_alerts)
+    in_order = [(loan, 5, 0) for loan in (healthy, cured, relapsing, recovering)]
+    later = reports(spark, *in_order, (relapsing, 6, 40), (corrected, 3, 0), *unusable)
+    deliver(lake, later.union(later), follow_default_alerts)
+
+    entries = [(cured, 2), (relapsing, 2), (relapsing, 6), (recovering, 2), (corrected, 2)]
+    cures = [(cured, 4), (relapsing, 4), (recovering, 5), (corrected, 3)]
+    expected = [(*point, "entered") for point in entries] + [(*point, "cured") for point in cures]
+    assert standing_alerts(spark, lake) == Counter(expected)
+    assert ordered_points == [
+        {cured: 2, relapsing: 2, recovering: 1, corrected: 2},
+        {relapsing: 1, recovering: 1, corrected: 2},
+    ]
+
+
+def test_a_replay_raises_the_alerts_that_a_half_written_batch_left_out(spark, lake, monkeypatch):
+    def only_withdrawals(number, rows, removed):
+        return revision(number, rows.limit(0), removed)
+
+    deliver(lake, reports(spark, (1, 2, 40), (1, 3, 70)), follow_default_alerts)
+    with monkeypatch.context() as stopped:
+        stopped.setattr("loanstrata.streaming.alerts.revision", only_withdrawals)
+        correction = reports(spark, (1, 2, 0)).withColumn("event_id", F.col("event_id") + 2)
+        deliver(lake, correction, follow_default_alerts)
+    assert standing_alerts(spark, lake) == Counter()
+
+    lose_last_commits(lake)
+    finish(follow_default_alerts(lake, table_stream(spark, f"{lake.root}/inbox")))
+    assert standing_alerts(spark, lake) == Counter([(1, 3, "entered")])
+
+
 def test_a_silence_opens_without_an_event_and_closes_with_one(spark, lake):
     def silences_after(loan_id: int, month: int) -> Counter:
         deliver(lake, events(spark, {"loan_id": loan_id, "event_time": datetime(2025, month, 1)}), follow_silences)
