stream_silent_loans: read each batch's loan histories once

Symptom: Each micro-batch scanned and joined the timeline twice, once only to learn the latest event time, then stored every point and scanned that copy four times.
Evidence: For 2.0 million events the job read 27.6 million rows: 3.4 million for the clock and 9.8 million from the stored points.
Fix: Take the clock from the batch's per-loan summary, and reduce the histories to one row per loan and silence-length period, so that no loan is large and the gaps come from a single pass without a stored copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1037 -> 942 s, shuffle 2.06 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.33 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 304 MB; at 6 GB of input CPU 3221 -> 2207 s, shuffle 17.67 -> 14.39 GB, spill 0.00 -> 0.00 GB, read 19.87 -> 12.11 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 579 -> 505 MB; with hot keys, at 1 GB of input CPU 787 -> 575 s, shuffle 1.61 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.85 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -87,11 +87,16 @@ def last_month(timeline: DataFrame) -> Column:
     return timeline.agg(month_index(F.max("event_time"))).scalar()
 
 
-def along_timeline(timeline: DataFrame, **columns: Running) -> DataFrame:
-    """Add running aggregates over each loan's events in order, however many events a loan has."""
+def along_timeline(timeline: DataFrame, *, has_large_loans: bool = True, **columns: Running) -> DataFrame:
+    """Add running aggregates over each loan's events in order, however many events a loan has.
+
+    Finding and joining up the slices of large loans takes three more scans. A timeline that cannot have any, such
+    as one with a row per loan and calendar period, is read only once with ``has_large_loans=False``.
+    """
     leading = event_order(timeline)
     order = ranking(timeline, LOAN, leading)
-    sliced = slice_groups(timeline, LOAN, leading, tie_order=order[len(leading) :])
+    may_be_cut = timeline if has_large_loans else timeline.limit(0)
+    sliced = slice_groups(timeline, LOAN, leading, tie_order=order[len(leading) :], sample_from=may_be_cut)
     return with_running(sliced, LOAN, order, **columns)
 
 

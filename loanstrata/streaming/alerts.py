@@ -104,8 +104,8 @@ def follow_silences(
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         gaps, silences = (KeyedTable(spark, path, _GAP) for path in (f"{checkpoint}/gaps", lake.mart(SILENT_LOANS)))
-        tails = extend_timeline(batch, batch_id, f"{checkpoint}/timeline")
-        then, now = _advance_clock(tails.events, batch_id, f"{checkpoint}/clock")
+        tails = extend_timeline(batch, batch_id, f"{checkpoint}/timeline", latest=F.max("event_time"))
+        then, now = _advance_clock(tails.summary, batch_id, f"{checkpoint}/clock")
         standing = gaps.read_to_update(tails.of_loans)
         reopened = standing and materialize(standing.where("resumed_at IS NULL OR resumed_at >= since"))
         revised = materialize(_gaps_in(tails.events, reopened, silent_after_days))
@@ -125,30 +125,43 @@ def follow_silences(
     return for_each_batch(points, update, checkpoint, interval)
 
 
-def _advance_clock(events: DataFrame, batch_id: int, folder: str) -> tuple[Column, Column]:
+def _advance_clock(touched: DataFrame, batch_id: int, folder: str) -> tuple[Column, Column]:
     """The latest event time before and after a batch."""
 
     def combine(clocks: DataFrame) -> DataFrame:
         return clocks.selectExpr("max(if(is_new, NULL, now)) AS then", "max(now) AS now", "false AS is_new")
 
-    latest = events.selectExpr("max(event_time) AS then", "max(event_time) AS now", "true AS is_new")
+    latest = touched.selectExpr("max(latest) AS then", "max(latest) AS now", "true AS is_new")
     then, now = accumulate(latest, batch_id, folder, combine).selectExpr("string(then)", "string(now)").first()
     return F.lit(then).cast("timestamp_ntz"), F.lit(now).cast("timestamp_ntz")
 
 
 def _gaps_in(tails: DataFrame, reopened: DataFrame | None, silent_after_days: int) -> DataFrame:
     """The gaps worth keeping: silences that have ended, and the open gap after each loan's latest event."""
-    points = tails.groupBy(*_POINT).agg(F.max("outstanding_balance").alias("balance"))
+    spans = _spans_in(tails, silent_after_days)
     if reopened is not None:
         # New events only shorten gaps, so one that was too short to be kept cannot matter.
-        points = points.union(reopened.where("last_seen < since").select(*_GAP, "balance"))
+        earlier = reopened.where("last_seen < since")
+        spans = spans.union(earlier.selectExpr(*LOAN, "last_seen AS first_seen", "last_seen", "balance"))
     return (
-        along_timeline(materialize(points), resumed_at=after(MIN, F.col("event_time")))
+        along_timeline(spans, has_large_loans=silent_after_days <= 0, resumed_at=after(MIN, F.col("first_seen")))
         .select("loan_id", F.col("event_time").alias("last_seen"), "resumed_at", "balance")
         .where(F.isnull("resumed_at") | _is_silence(F.col("resumed_at"), silent_after_days))
     )
 
 
+def _spans_in(tails: DataFrame, silent_after_days: int) -> DataFrame:
+    """Per loan and period too short to hold a silence: when it was ``first_seen``, and its last time and balance.
+
+    However often a loan reports, it has only as many of these rows as there are periods.
+    """
+    time = F.col("event_time")
+    period = F.floor(F.unix_date(time.cast("date")) / silent_after_days) if silent_after_days > 0 else time
+    last = F.max(F.struct(time, F.col("outstanding_balance").alias("balance")))
+    spans = tails.groupBy(*LOAN, period.alias("period")).agg(F.min(time).alias("first_seen"), last.alias("last"))
+    return spans.select(*LOAN, "first_seen", "last.*")
+
+
 def _is_silence(end: Column, silent_after_days: int) -> Column:
     return (F.col("balance") > 0) & (end > F.col("last_seen") + days(silent_after_days))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanstrata import Lake
 from loanstrata.operators.events import along_timeline
+from loanstrata.operators.running import MIN, after
 from loanstrata.plans.bronze import ingest, read_bronze
 from loanstrata.plans.incremental import state_overview
 from loanstrata.schema import COHORT_MART, EVENTS, REGIONS, STATE_MART
@@ -40,9 +41,9 @@ from loanstrata.streaming.layers import (
     follow_landing,
     stream_ingest,
 )
-from loanstrata.streaming.runner import finish, table_stream
+from loanstrata.streaming.runner import accumulate, finish, table_stream
 from loanstrata.streaming.timeline import extend_timeline
-from tests.builders import bag, events, land, rows_in, stored_files, table
+from tests.builders import bag, events, land, physical_plan, rows_in, stored_files, table
 from tests.compare import assert_same_table, run_sql
 from tests.faults import lose_last_commit
 
@@ -177,6 +178,50 @@ def test_a_silence_opens_without_an_event_and_closes_with_one(spark, lake):
     assert silences_after(loan_id=1, month=2) == Counter()
 
 
+def test_the_clock_of_silences_does_not_scan_the_timeline(spark, lake, monkeypatch):
+    def record(latest, *arguments):
+        scanned.extend(latest.inputFiles())
+        return accumulate(latest, *arguments)
+
+    scanned = []
+    monkeypatch.setattr("loanstrata.streaming.alerts.accumulate", record)
+    deliver(lake, events(spark, {}), follow_silences)
+    assert scanned and not [file for file in scanned if "/timeline/" in file]
+
+
+def test_a_loan_that_floods_the_feed_is_ordered_by_period(spark, lake, ordered_points):
+    hourly = ({"event_time": datetime(2025, 1, 1) + timedelta(hours=hour)} for hour in range(24 * 90))
+    deliver(lake, events(spark, *hourly, {"event_time": datetime(2025, 9, 1)}), follow_silences)
+    silence = (1, datetime(2025, 3, 31, 23), datetime(2025, 9, 1), 100.0)
+    assert bag(read_table(spark, lake.mart(SILENT_LOANS))) == Counter([silence])
+    assert ordered_points[0].total() <= 4
+
+
+def test_a_timeline_without_large_loans_is_scanned_once(spark, lake):
+    events(spark, *({"event_time": datetime(year, 1, 1)} for year in range(1980, 2025))).write.parquet(lake.root)
+    next_time = after(MIN, F.col("event_time"))
+    timeline = spark.read.parquet(lake.root)
+    scanned = along_timeline(timeline, has_large_loans=False, next_time=next_time)
+    assert physical_plan(scanned).count("FileScan") == 1
+    assert bag(scanned) == bag(along_timeline(timeline, next_time=next_time))
+
+
+@pytest.mark.parametrize("limit", [0, 1, 45])
+def test_silences_are_exact_wherever_they_fall_in_the_calendar(spark, lake, limit):
+    rows, expected = [], []
+    for loan_id in range(46):
+        start = datetime(2025, 2, 1) + timedelta(days=loan_id)
+        in_time = start + timedelta(days=limit)
+        too_late = in_time + timedelta(days=limit, microseconds=1)
+        balances = [(start, 1.0), (in_time, None), (in_time, 7.0), (in_time, 7.0), (in_time, 3.0), (too_late, None)]
+        rows += [(loan_id, *point) for point in balances] + [(loan_id, None, 9.0), (None, start, 9.0)]
+        expected.append((loan_id, in_time, too_late, 7.0))
+    changes = [dict(zip(("loan_id", "event_time", "outstanding_balance"), row, strict=True)) for row in rows]
+    for part in (changes[1::2], changes[::2]):
+        deliver(lake, events(spark, *part), follow_silences, limit)
+    assert bag(read_table(spark, lake.mart(SILENT_LOANS))) == Counter(expected)
+
+
 def monthly_book(spark, loans: int):
     """Twelve events for each loan, two months apart and in default every other time."""
     plain = events(spark, {}).drop("loan_id", "event_time", "days_past_due")
